@@ -1,0 +1,68 @@
+"""Folder listings and small control files, on any file system that the cluster can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder addressed by a path or URI such as ``hdfs://...``."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        self.uri = str(uri).rstrip("/")
+        self._spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self.uri}/{name}")
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder, leaving out those that Spark treats as hidden."""
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern."""
+        matches = self._fs.globStatus((self / pattern)._path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file in this folder that appears whole or not at all, and never replaces another."""
+        draft, target = self / f".{uuid.uuid4().hex}", self / name
+        stream = self._fs.create(draft._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if target.exists() or not self._fs.rename(draft._path, target._path):
+            raise FileExistsError(f"{target.uri} was written by another job")
+
+
+class OwnFolder(Location):
+    """A folder with a fresh random name. Nothing else can be in it, so it alone may be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)

@@ -1,0 +1,71 @@
+"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from plyflow.sources.filesystem import OwnFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="plyflow-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str = "plyflow") -> str:
+    """A new, empty folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
+    folder = OwnFolder(spark, shared_folder(spark), label)
+    folder.remove_on_exit()
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder.uri
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that streams don't pile them up."""
+    made: list[OwnFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and read them back, with no lineage and with a size that the planner knows."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Materialize the rows in one folder per value of a column, so that each value can be read alone."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+    """Materialize the rows and compute whole-table aggregates in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in figures.items()]))
+    return stored, observation.get

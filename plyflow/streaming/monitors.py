@@ -1,0 +1,183 @@
+"""Live monitors of the collectors and of the game export.
+
+Their inputs may come in any order and no row is too late to count. Without a watermark, Spark's window,
+session and join state could never be released, so each batch is reduced on its own and merged into the
+stored table instead.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from plyflow.functions.dates import seconds_between
+from plyflow.functions.text import token_count
+from plyflow.operators.captures import pick_featured_game
+from plyflow.operators.exports import newest_per_game
+from plyflow.operators.messages import decode_headers, decode_messages, is_kind
+from plyflow.operators.sequences import SESSION_GAP_SECONDS, assign_sessions, next_answer
+from plyflow.sources.scratch import materialize
+from plyflow.sources.table_set import Table, TableSet
+from plyflow.sources.tables import spread_messages
+from plyflow.streaming.sink import DEFAULT_INTERVAL, maintain
+
+MAX_LATENCY_SECONDS = 60 * 60
+
+
+def _merge_traffic(traffic: DataFrame) -> DataFrame:
+    keys = ("feed_id", "window_start")
+    return traffic.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in traffic.columns if name not in keys])
+
+
+FEED_THROUGHPUT = Table(
+    "feed_throughput",
+    "feed_id string, window_start timestamp_ntz, n_messages bigint, n_malformed bigint, "
+    "n_headers bigint, n_moves bigint, payload_bytes bigint",
+    _merge_traffic,
+)
+
+
+def stream_feed_throughput(messages: DataFrame, root: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Keep each feed's traffic in ten-minute windows that slide by five; late messages correct their windows."""
+
+    def apply_batch(batch: DataFrame, tables: TableSet) -> None:
+        traffic = decode_messages(spread_messages(batch)).select(
+            "feed_id",
+            "ingest_ts",
+            F.lit(1).alias("n_messages"),
+            is_kind("malformed").alias("n_malformed"),
+            is_kind("header").alias("n_headers"),
+            is_kind("move").alias("n_moves"),
+            F.coalesce(F.octet_length("payload"), F.lit(0)).alias("payload_bytes"),
+        )
+        window = F.window("ingest_ts", "10 minutes", "5 minutes")
+        tables.add(FEED_THROUGHPUT, traffic.withColumn("window_start", window["start"]))
+
+    return maintain(messages, root, apply_batch, interval)
+
+
+def _join_stretches(stretches: DataFrame, together: Column) -> DataFrame:
+    joined = stretches.groupBy("feed_id", together.alias("_together")).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("n_messages").alias("n_messages"),
+    )
+    return joined.drop("_together")
+
+
+def _merge_sessions(stretches: DataFrame) -> DataFrame:
+    # Stretches that start in the same gap-sized window share a session, so they can be joined before any sort.
+    coarse = _join_stretches(stretches, F.window("session_start", f"{SESSION_GAP_SECONDS} seconds"))
+    assigned = assign_sessions(coarse, ["feed_id"], ["session_start"], "session_end", SESSION_GAP_SECONDS)
+    return _join_stretches(assigned, F.col("session"))
+
+
+FEED_SESSIONS = Table(
+    "feed_sessions",
+    "feed_id string, session_start timestamp_ntz, session_end timestamp_ntz, n_messages bigint",
+    _merge_sessions,
+)
+
+
+def stream_feed_sessions(messages: DataFrame, root: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Keep each feed's stretches of activity between silences of over 30 minutes; late messages can join two."""
+
+    def apply_batch(batch: DataFrame, tables: TableSet) -> None:
+        moment = F.col("ingest_ts")
+        instants = batch.withColumns({"session_start": moment, "session_end": moment, "n_messages": F.lit(1)})
+        tables.add(FEED_SESSIONS, instants)
+
+    return maintain(messages, root, apply_batch, interval)
+
+
+def _earliest_arrivals(matches: DataFrame) -> DataFrame:
+    arrival = F.when(F.col("header_seq").isNotNull(), F.struct("arrived_ts", "header_seq", "latency_ms"))
+    return (
+        matches.groupBy("snapshot_id", "feed_id", "game_id")
+        .agg(F.min(arrival).alias("arrival"))
+        .select("snapshot_id", "feed_id", "game_id", "arrival.*")
+    )
+
+
+_PICKS = Table("picks", "feed_id string, game_id string, snapshot_id bigint, polled_ts timestamp_ntz")
+_ARRIVALS = Table("arrivals", "feed_id string, game_id string, seq bigint, ingest_ts timestamp_ntz")
+FEATURED_LATENCY = Table(
+    "featured_latency",
+    "snapshot_id bigint, feed_id string, game_id string, "
+    "arrived_ts timestamp_ntz, header_seq bigint, latency_ms bigint",
+    _earliest_arrivals,
+)
+
+
+def stream_featured_latency(
+    snapshots: DataFrame, messages: DataFrame, root: str, interval: str | None = DEFAULT_INTERVAL
+) -> StreamingQuery:
+    """Match each poll's pick with the first header of that game in its feed within the next hour.
+
+    A pick is listed at once, without an arrival, and corrected when a better header turns up. Only the
+    games that a batch touches are matched again.
+    """
+    game = ["feed_id", "game_id"]
+    picks = pick_featured_game(snapshots).drop("channel")
+    headers = decode_headers(messages).select("feed_id", F.col("id").alias("game_id"), "seq", "ingest_ts")
+    events = picks.unionByName(headers.where(F.col("game_id") != ""), allowMissingColumns=True)
+
+    def apply_batch(batch: DataFrame, tables: TableSet) -> None:
+        batch = materialize(batch)
+        tables.add(_PICKS, batch.where(F.col("snapshot_id").isNotNull()))
+        tables.add(_ARRIVALS, batch.where(F.col("snapshot_id").isNull()))
+        touched = batch.select(game).distinct()
+        matched = next_answer(
+            tables.lookup(_PICKS, touched), tables.lookup(_ARRIVALS, touched), game, "polled_ts", ["ingest_ts", "seq"]
+        )
+        waited = seconds_between(F.col("polled_ts"), F.col("answer.ingest_ts"))
+        arrival = {
+            "arrived_ts": F.col("answer.ingest_ts"),
+            "header_seq": F.col("answer.seq"),
+            "latency_ms": F.floor(waited * 1000),
+        }
+        in_time = {name: F.when(waited <= MAX_LATENCY_SECONDS, value) for name, value in arrival.items()}
+        tables.add(FEATURED_LATENCY, matched.withColumns(in_time))
+
+    return maintain(events, root, apply_batch, interval)
+
+
+def _merge_status_totals(totals: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("nb_games", "with_moves", "move_count")]
+    return totals.groupBy("status").agg(*sums).where(F.col("nb_games") > 0)
+
+
+def _status_totals(games: DataFrame, sign: int) -> DataFrame:
+    return games.select(
+        "status",
+        F.lit(sign).alias("nb_games"),
+        (sign * F.col("move_count").isNotNull().cast("int")).alias("with_moves"),
+        (sign * F.col("move_count")).alias("move_count"),
+    )
+
+
+_GAME_STATUSES = Table("game_statuses", "id string, record_id bigint, status string, move_count bigint", newest_per_game)
+_STATUS_TOTALS = Table(
+    "status_totals", "status string, nb_games bigint, with_moves bigint, move_count bigint", _merge_status_totals
+)
+STATUS_COUNTS = Table("status_counts", "status string, nb_games bigint, avg_move_count double")
+
+
+def stream_status_counts(records: DataFrame, root: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Republish the games per current status with each batch of exported records.
+
+    The games in the batch are taken out of their old groups and put into their new ones; the others are
+    not counted again.
+    """
+
+    def apply_batch(batch: DataFrame, tables: TableSet) -> None:
+        exported = batch.where(F.col("id").isNotNull()).withColumn("move_count", token_count(F.col("moves")))
+        before = materialize(tables.lookup(_GAME_STATUSES, exported.select("id").distinct()))
+        arrived = tables.add(_GAME_STATUSES, exported)
+        if arrived is None:
+            return
+        after = newest_per_game(before.unionByName(arrived))
+        changes = _status_totals(after, 1).unionByName(_status_totals(before, -1))
+        totals = tables.replace(_STATUS_TOTALS, tables.read(_STATUS_TOTALS).unionByName(changes))
+        tables.replace(STATUS_COUNTS, totals.withColumn("avg_move_count", F.try_divide("move_count", "with_moves")))
+
+    return maintain(records, root, apply_batch, interval)
