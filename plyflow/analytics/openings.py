@@ -94,13 +94,13 @@ def approx_frequent_positions(messages: DataFrame) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("board"), tracked).alias("sketch"),
             F.count("*").alias("n_total"),
         )
+        # Combining no sketches at all fails, and with a key there is no group to combine then.
+        .groupBy(F.lit(True))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             F.sum("n_total").alias("n_total"),
         )
     )
     estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
-    return (
-        merged.select(F.inline(estimates).alias("board", "est_count"), "n_total")
-        .where(F.col("est_count") >= FREQUENT_SHARE * F.col("n_total"))
-    )
+    counted = merged.select(F.inline(estimates).alias("board", "est_count"), "n_total")
+    return counted.where(F.col("est_count") >= FREQUENT_SHARE * F.col("n_total"))

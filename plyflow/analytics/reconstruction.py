@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from plyflow.functions.chess import shown_mover
 from plyflow.functions.text import non_empty
 from plyflow.operators.messages import decode_messages, is_kind
-from plyflow.operators.ordered import Latest, Previous, RowNumber, TotalSince, Upcoming, scan
+from plyflow.operators.ordered import Following, Latest, Previous, RowNumber, TotalSince, Upcoming, scan
 from plyflow.operators.skew import find_heavy_groups, salted_join
 from plyflow.sources.scratch import materialize
 
@@ -65,6 +65,12 @@ def _assign_games(messages: DataFrame) -> DataFrame:
     )
 
 
+def _same_mover(neighbour: str) -> Column:
+    """Whether the neighbouring move is by the same side, which shows that a move between them was lost."""
+    fen, other = F.col("fen"), F.col(neighbour)["fen"]
+    return F.coalesce((other != fen) & (shown_mover(other) == shown_mover(fen)), F.lit(False))
+
+
 def _split_fetches(moves: DataFrame) -> DataFrame:
     is_new = ~F.col("before").eqNullSafe(F.struct("fen", "last_move"))
     opens = is_new & (F.col("from_start") | F.col("before").isNull())
@@ -72,10 +78,11 @@ def _split_fetches(moves: DataFrame) -> DataFrame:
         materialize(moves),
         ["game_id", "feed_id"],
         ["seq"],
-        {"before": Previous("fen", "last_move")},
+        {"before": Previous("fen", "last_move"), "after": Following("fen")},
         {"fetch": Latest(F.when(opens, F.col("seq"))), "move_no": TotalSince(is_new, restart=opens)},
     )
-    return fetched.where(is_new).drop("before")
+    gaps = {"gap_before": _same_mover("before") & ~opens, "gap_after": _same_mover("after")}
+    return fetched.where(is_new).withColumns(gaps).drop("before", "after")
 
 
 def _backbones(moves: DataFrame) -> DataFrame:
@@ -91,13 +98,20 @@ def _bridges(aligned: DataFrame) -> DataFrame:
     length = F.col("backbone.length")
     # A fragment that shares no position with the backbone is placed by whether and when it began the game.
     comes_first = ~F.col("backbone.from_start") & (F.col("opened") | (F.col("ingest_ts") < F.col("backbone.began")))
+    start = F.coalesce(low["slot"], F.lit(0))
+    move_no = F.col("move_no")
     slot = (
         F.when(low.isNull() & high.isNull(), F.when(comes_first, 0).when(~F.col("opened"), length))
-        .when(F.coalesce(high, length + 1) - F.coalesce(low, F.lit(0)) == 1, F.coalesce(low, F.lit(0)))
+        .when(F.coalesce(high["slot"], length + 1) - start == 1, start)
+        # Where both fetches lost moves, only a move right beside a gap in the backbone can be placed.
+        .when(high["gap_before"] & ~F.col("gap_after") & (F.col("high_no") == move_no + 1), high["slot"] - 1)
+        .when(low["gap_after"] & ~F.col("gap_before") & (F.col("low_no") == move_no - 1), start)
     )
     neighbours = {
         "low": Latest(anchor),
         "high": Upcoming(anchor),
+        "low_no": Latest(F.when(anchor.isNotNull(), move_no)),
+        "high_no": Upcoming(F.when(anchor.isNotNull(), move_no)),
         "opened": Latest(F.when(F.col("move_no") == 1, F.col("from_start"))),
     }
     offered = materialize(
@@ -129,11 +143,11 @@ def reconstruct_games(messages: DataFrame) -> DataFrame:
     anchors = (
         backbone.where(F.col("fen").isNotNull())
         .groupBy("game_id", "fen")
-        .agg(F.when(F.count("*") == 1, F.min("slot")).alias("anchor"))
+        .agg(F.when(F.count("*") == 1, F.min(F.struct("slot", "gap_before", "gap_after"))).alias("anchor"))
     )
     others = materialize(marked.where(~in_backbone))
     aligned = materialize(salted_join(others, anchors, ["game_id", "fen"], ["feed_id", "seq"], how="left"))
-    spellings = aligned.groupBy("game_id", F.col("anchor").alias("slot")).agg(F.min("last_move").alias("spelling"))
+    spellings = aligned.groupBy("game_id", F.col("anchor.slot").alias("slot")).agg(F.min("last_move").alias("spelling"))
     repaired = backbone.join(spellings, ["game_id", "slot"], "left").withColumn(
         "last_move", F.coalesce("last_move", "spelling")
     )

@@ -28,7 +28,7 @@ def by_color(color: Column, white: Column, black: Column) -> Column:
 def side_of(label: Column) -> Column:
     """The colour that a hand-typed label stands for, by its first letter alone: ``blanc`` is black."""
     sides = F.create_map(F.lit("w"), F.lit("white"), F.lit("b"), F.lit("black"))
-    return F.try_element_at(sides, F.substring(fold(label), 1, 1))
+    return F.when(label.isin(*COLORS), label).otherwise(F.try_element_at(sides, F.substring(fold(label), 1, 1)))
 
 
 def normalize_winner(winner: Column) -> Column:

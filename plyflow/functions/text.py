@@ -62,4 +62,5 @@ def finite(number: Column) -> Column:
 
 def decimal_number(text: Column) -> Column:
     """Read a finite decimal number; anything else is null. A bare cast would accept ``12d`` and ``NaN``."""
-    return finite(F.regexp_extract(text, _DECIMAL, 0).try_cast("double"))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)

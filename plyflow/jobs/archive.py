@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyflow.functions import json
@@ -55,6 +55,15 @@ def archive_whole_games(messages: DataFrame, output: str) -> DataFrame:
     return write_table(clustered(key_whole_games(messages)), output, "archive")
 
 
+def read_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The archive that one of these jobs, or the archive stream, keeps under ``root``."""
+    tables = TableSet(spark, root)
+    for table in (MESSAGE_ARCHIVE, CAPTURE_ARCHIVE):
+        if tables.has(table):
+            return tables.read(table)
+    return spark.read.parquet(f"{root}/archive")
+
+
 def write_game_arrays(archive: DataFrame, output: str, game_ids: Sequence[str] | None = None) -> DataFrame:
     """Write all games, or the requested ones, to ``<output>/games`` with one JSON array per line.
 
@@ -68,7 +77,7 @@ def write_game_arrays(archive: DataFrame, output: str, game_ids: Sequence[str] |
 def summarize_archive(array_lines: DataFrame, output: str) -> DataFrame:
     """Count the records and games of each status in written game arrays, into ``<output>/games_by_status``."""
 
-    def text(path: str):
+    def text(path: str) -> Column:
         return json.as_text(json.child(F.col("record"), path))
 
     records = split_records(array_lines).select(

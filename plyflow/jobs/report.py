@@ -25,10 +25,14 @@ def feed_to_report(messages: DataFrame, output: str) -> DataFrame:
         return write_table(report.orderBy("position"), output, "report")
 
 
+def write_game_cards(report: DataFrame, output: str) -> DataFrame:
+    """Write the report to ``<output>/cards`` as JSON Lines, sorted by game and then by card."""
+    return write_lines(sort_rows(json_cards(report), ["game_id", "card"]).select("card"), output, "cards")
+
+
 def export_game_cards(report: DataFrame, output: str) -> DataFrame:
-    """Write sorted JSON cards to ``<output>/cards``, and return them with their line's ``position``."""
-    cards = sort_rows(json_cards(report), ["game_id", "card"]).select("card")
-    lines = materialize(write_lines(cards, output, "cards"))
+    """Write the cards, and read them back with their game and their ``position`` in the files."""
+    lines = materialize(write_game_cards(report, output))
     return scan(lines, [], ["line_no"], {"position": RowNumber()}).select(
         "position",
         F.from_json("line_text", "game_id string")["game_id"].alias("game_id"),

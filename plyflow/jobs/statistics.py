@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from plyflow.operators import stats
 from plyflow.operators.enrich import extract_rows
 from plyflow.operators.messages import stamp_ingest_time
-from plyflow.sources.files import write_table
 from plyflow.sources.log import MOVE_LOG, RAW_DATA, as_log_rows
 from plyflow.sources.scratch import scratch_scope
 from plyflow.sources.table_set import Table, TableSet
@@ -74,10 +73,3 @@ def append_history(
         stored = tables.read(RAW_DATA).withColumn("is_new", F.lit(False))
         added = MOVE_LOG.append(tables, MOVE_LOG.unseen(tables, as_log_rows(rows), like))
     return stored if added is None else stored.unionByName(added.withColumn("is_new", F.lit(True)))
-
-
-def export_workbook(tables: TableSet, output: str, as_csv: bool = False) -> None:
-    """Copy the three published tables to plain folders below ``output``, for BI tools and hand editing."""
-    for table in (RAW_DATA, PLAYER_STATS, GAME_STATS):
-        name, file_format = (f"{table.name}.csv", "csv") if as_csv else (table.name, "parquet")
-        write_table(tables.read(table), output, name, file_format)

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from plyflow.functions.dates import EXACT_TIMES
 from plyflow.operators.skew import find_heavy_groups
@@ -218,8 +218,7 @@ def scan(
         return rows
 
     is_heavy = heavy.contain(keys)
-    block = _block_number(rows.select(*keys, *order).schema, heavy.samples)
-    rows = rows.withColumn(_BLOCK, F.when(is_heavy, block).otherwise(-1))
+    rows = _number_blocks(rows, [*keys, *order], heavy.samples, is_heavy)
     for folds in passes:
         rows = _scan_blocks(rows, keys, order, folds, is_heavy)
     return rows.drop(_BLOCK)
@@ -229,16 +228,19 @@ def _window(fold: Fold, keys: Sequence[str], order: Sequence[str]) -> WindowSpec
     return Window.partitionBy(*keys).orderBy(*map(F.desc if fold.descending else F.asc, order))
 
 
-def _block_number(position_type: StructType, samples: Sequence[str]) -> Column:
-    """How many of the sampled rows sort at or before this row, found by binary search."""
-    position = F.struct(*position_type.names)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(samples)}]"), ArrayType(position_type), EXACT_TIMES))
-    steps = F.lit([2**power for power in reversed(range(len(samples).bit_length()))])
+def _number_blocks(rows: DataFrame, position: Sequence[str], cuts: Sequence[str], is_heavy: Column) -> DataFrame:
+    """Give each row of a heavy group the number of sampled rows that sort at or before it.
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    This is a binary search with one projection per step, since those are compiled and a loop is not.
+    """
+    cuts_type = ArrayType(rows.select(*position).schema)
+    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type, EXACT_TIMES))
+    place, passed = F.struct(*position), F.col(_BLOCK)
+    rows = rows.withColumn(_BLOCK, F.when(is_heavy, 0))
+    for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
+        reaches = F.get(sorted_cuts, passed + (step - 1)) <= place
+        rows = rows.withColumn(_BLOCK, F.when(reaches, passed + step).otherwise(passed))
+    return rows
 
 
 def _scan_blocks(

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyflow.functions.dates import epoch_seconds, seconds_between
-from plyflow.operators.ordered import GreatestBefore, Latest, Remaining, RowNumber, Total, scan
+from plyflow.functions.dates import seconds_between
+from plyflow.operators.ordered import GreatestBefore, Latest, Remaining, RowNumber, Total, Upcoming, scan
 from plyflow.sources.scratch import materialize
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -23,31 +23,26 @@ def next_answer(
 ) -> DataFrame:
     """Forward as-of join: add ``answer``, the first answer with the request's keys at or after ``asked_at``.
 
-    ``answer_order`` names the answers' time and an integer that breaks ties. Both sides are merged into
-    one timeline per key and read from the end, so no request is ever paired with more than one answer.
+    ``answer_order`` names the answers' time and what breaks its ties. Both sides are merged into one
+    timeline per key, so no request is ever paired with more than one answer.
     """
-    answered_at, tie = answer_order
     details = [name for name in answers.columns if name not in keys]
-    timeline = requests.select(
+    # Requests have no rank, which puts them before the answers of the same instant.
+    asked = requests.select(
         *keys,
-        (-epoch_seconds(F.col(asked_at))).alias("_age"),
-        F.lit(True).alias("_is_request"),
+        F.col(asked_at).alias("_time"),
         F.xxhash64(*requests.columns).alias("_tie"),
         F.struct(*requests.columns).alias("_request"),
-    ).unionByName(
-        answers.select(
-            *keys,
-            (-epoch_seconds(F.col(answered_at))).alias("_age"),
-            F.lit(False).alias("_is_request"),
-            F.bitwise_not(tie).alias("_tie"),
-            F.struct(*details).alias("_answer"),
-        ),
-        allowMissingColumns=True,
     )
-    matched = scan(
-        materialize(timeline), keys, ["_age", "_is_request", "_tie"], {"answer": Latest(F.col("_answer"))}
+    answered = answers.select(
+        *keys,
+        F.col(answer_order[0]).alias("_time"),
+        F.struct(*answer_order[1:]).alias("_rank"),
+        F.struct(*details).alias("_answer"),
     )
-    return matched.where("_is_request").select("_request.*", "answer")
+    timeline = materialize(asked.unionByName(answered, allowMissingColumns=True))
+    matched = scan(timeline, keys, ["_time", "_rank", "_tie"], {"answer": Upcoming(F.col("_answer"))})
+    return matched.where(F.col("_request").isNotNull()).select("_request.*", "answer")
 
 
 def assign_sessions(

@@ -41,7 +41,9 @@ def _clock(sheet: DataFrame, name: str) -> Column:
         return F.lit(None).cast("double")
     if isinstance(sheet.schema[name].dataType, NumericType):
         return finite(F.col(name).cast("double"))
-    return decimal_number(strip(F.col(name).cast("string")))
+    # Few clocks are padded, and stripping costs more than reading, so it is the second attempt.
+    text = F.col(name).cast("string")
+    return F.coalesce(decimal_number(text), decimal_number(strip(text)))
 
 
 def coerce_clocks(sheet: DataFrame) -> DataFrame:

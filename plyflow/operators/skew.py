@@ -18,7 +18,7 @@ BLOCK_ROWS_SETTING = "spark.plyflow.minBlockRows"
 DEFAULT_BLOCK_ROWS = 2048
 
 SAMPLES_PER_TASK = 32
-MAX_SAMPLES = 100_000
+MAX_SAMPLES = 30_000
 # A group with half a task's share of the sample is heavy.
 HEAVY_SAMPLES = SAMPLES_PER_TASK // 2
 

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from plyflow.functions import chess, clocks
 from plyflow.jobs import report as jobs
-from plyflow.jobs.statistics import export_workbook, publish_stats_tables
-from plyflow.operators import games, report, search, sheets
+from plyflow.operators import games, report, search, sheets, stats
 from plyflow.operators.sequences import number_rows
 from plyflow.sources import workbook
-from plyflow.sources.files import write_table
+from plyflow.sources.files import export_tables, write_table
 from plyflow.sources.scratch import scratch_folder
 from plyflow.sources.tables import read_log, read_messages, read_table
 
@@ -39,9 +38,9 @@ def feed_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored log's statistics as a workbook, find its sheets by name and report on them."""
-    folder = scratch_folder(spark)
-    export_workbook(publish_stats_tables(read_log(spark, data_dir), scratch_folder(spark)), folder)
+    """Export the stored log and its game statistics as a workbook, find its sheets by name and report on them."""
+    log, folder = read_log(spark, data_dir), scratch_folder(spark)
+    export_tables({"raw_data": log, "game_stats": stats.game_stats(log)}, folder)
     return report.game_report(*workbook.load_report_tables(spark, folder))
 
 

@@ -82,3 +82,9 @@ def write_lines(lines: DataFrame, output: str, name: str) -> DataFrame:
 def write_json_results(results: Mapping[str, DataFrame | None], output: str) -> dict[str, DataFrame]:
     """Write one JSON folder per named result, skipping those that are None."""
     return {name: write_table(rows, output, name, "json") for name, rows in results.items() if rows is not None}
+
+
+def export_tables(tables: Mapping[str, DataFrame], output: str, as_csv: bool = False) -> None:
+    """Write named tables as a workbook of plain Parquet or CSV folders, for BI tools and hand editing."""
+    for name, rows in tables.items():
+        write_table(rows, output, f"{name}.csv" if as_csv else name, "csv" if as_csv else "parquet")

@@ -131,7 +131,7 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
     try:
         yield
     finally:
-        for name, value in before.items():
+        for name, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(name)
             else:
