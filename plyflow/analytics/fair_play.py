@@ -8,7 +8,7 @@ from plyflow.operators.sequences import number_rows
 from plyflow.operators.sheets import drop_incomplete_rows
 from plyflow.operators.skew import salted_join
 from plyflow.schemas import FEED_ORDER
-from plyflow.sources.scratch import materialize
+from plyflow.sources.scratch import materialize, materialize_and_measure
 
 MIN_MOVES = 10
 MIN_SIDES_PER_CONTROL = 10
@@ -53,18 +53,24 @@ def _side_habits(log: DataFrame) -> DataFrame:
 
 
 def _below_normal(figure: str) -> Column:
-    """Aggregate: Stouffer's combination of how far each game lies below its time control's norm."""
+    """Aggregate: by how many standard deviations a player's games lie below their time controls' norms."""
     deviation = F.try_divide(F.col(f"usual_{figure}") - F.col(figure), F.col(f"{figure}_deviation"))
-    clipped = F.greatest(F.least(F.coalesce(deviation, F.lit(0.0)), F.lit(MAX_DEVIATION)), F.lit(-MAX_DEVIATION))
-    return F.sum(clipped) / F.sqrt(F.count("*"))
+    return F.avg(F.greatest(F.least(F.coalesce(deviation, F.lit(0.0)), F.lit(MAX_DEVIATION)), F.lit(-MAX_DEVIATION)))
+
+
+def _style_share(name: str) -> Column:
+    """Aggregate: the share of a figure's variance that is personal style, and so doesn't average out."""
+    luck = 1 / F.col("n_games")
+    share = F.try_divide(F.sum(F.col(name) ** 2 - luck), F.sum(1 - luck))
+    return F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
 
 
 def clock_anomalies(log: DataFrame) -> DataFrame:
     """All players with enough timed moves, ranked by ``anomaly_score``.
 
     ``speed_score`` and ``evenness_score`` say, in standard deviations, how much faster and how much more
-    evenly the player moves than others at the same time controls. The anomaly score is the length of
-    their positive part.
+    evenly the player moves than others with as many games at the same time controls. The anomaly score
+    is the length of their positive part.
     """
     control = ["base", "increment"]
     sides = materialize(_side_habits(log))
@@ -77,8 +83,7 @@ def clock_anomalies(log: DataFrame) -> DataFrame:
         )
         .where(F.col("n_sides") >= MIN_SIDES_PER_CONTROL)
     )
-    score = F.hypot(F.greatest("speed_score", F.lit(0.0)), F.greatest("evenness_score", F.lit(0.0)))
-    scored = (
+    habits, style = materialize_and_measure(
         salted_join(sides, norms, control, spread_by=["player", "game_id"])
         .groupBy("player")
         .agg(
@@ -87,7 +92,12 @@ def clock_anomalies(log: DataFrame) -> DataFrame:
             (F.sum(F.col("think_sec") * F.col("n_moves")) / F.sum("n_moves")).alias("avg_think_sec"),
             _below_normal("pace").alias("speed_score"),
             _below_normal("spread").alias("evenness_score"),
-        )
-        .withColumns({"anomaly_score": score, "_calm": -score})
+        ),
+        **{name: _style_share(name) for name in ("speed_score", "evenness_score")},
+    )
+    scored = habits.withColumns(
+        {name: F.col(name) / F.sqrt(share + (1 - share) / F.col("n_games")) for name, share in style.items()}
     )
-    return number_rows(scored, ["_calm", "player"], "place").drop("_calm")
+    score = F.hypot(F.greatest("speed_score", F.lit(0.0)), F.greatest("evenness_score", F.lit(0.0)))
+    ranked = number_rows(scored.withColumns({"anomaly_score": score, "_calm": -score}), ["_calm", "player"], "place")
+    return ranked.drop("_calm")

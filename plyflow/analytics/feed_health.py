@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyflow.functions.chess import by_color, shown_mover
+from plyflow.functions.boards import shown_mover
+from plyflow.functions.chess import by_color
 from plyflow.functions.text import tokens
 from plyflow.operators.enrich import alternate_color, attach_game_context, follow_headers
 from plyflow.operators.exports import current_games
@@ -123,7 +124,7 @@ def feed_completeness(messages: DataFrame, records: DataFrame) -> DataFrame:
         .select("game_id", "run")
         .distinct()
     )
-    exported = current_games(records, "moves").select(F.col("id").alias("game_id"), tokens(F.col("moves")).alias("moves"))
+    exported = current_games(records, "moves").select(F.col("id").alias("game_id"), "moves")
 
     def beginning(length: str) -> Column:
         first_moves = F.slice("moves", 1, F.least(length, "record_moves").cast("int"))
@@ -134,6 +135,7 @@ def feed_completeness(messages: DataFrame, records: DataFrame) -> DataFrame:
         runs.groupBy("game_id")
         .agg(F.max("run.length").alias("seen_moves"))
         .join(exported, "game_id", "left")
+        .withColumn("moves", tokens(F.col("moves")))
         .withColumn("record_moves", F.array_size("moves").cast("bigint"))
         .withColumn("run", F.explode(F.array(beginning("record_moves"), beginning("seen_moves"))))
     )

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyflow.functions.aggregates import last_known
-from plyflow.functions.chess import COLORS, board_of
+from plyflow.functions.boards import board_of
+from plyflow.functions.chess import COLORS
 from plyflow.functions.text import first_tokens
 from plyflow.operators.enrich import follow_headers
 from plyflow.operators.exports import current_games, outcome, outcome_counts
 from plyflow.operators.messages import classify_messages, decode_messages, is_kind
 from plyflow.operators.ordered import Following
 from plyflow.operators.sheets import drop_incomplete_rows
-from plyflow.operators.skew import find_heavy_groups, salted_join
+from plyflow.operators.skew import salted_join
+from plyflow.schemas import FEED_ORDER
 from plyflow.sources.scratch import materialize
 
 # The frequent-items sketch overcounts by at most 3.5 / 2**15 of all moves, about one in 9,400.
@@ -38,16 +40,22 @@ def opening_tree(records: DataFrame, max_depth: int = 10) -> DataFrame:
     )
 
 
+def _in_several_games(visits: DataFrame) -> DataFrame:
+    """Drop the boards that only one game reached, which is nearly all of them, going by hashes alone."""
+    hashed = visits.withColumn("board_hash", F.xxhash64("board"))
+    game = F.xxhash64("game_id")
+    shared = hashed.groupBy("board_hash").agg((F.min(game) < F.max(game)).alias("is_shared")).where("is_shared")
+    return salted_join(hashed, materialize(shared), ["board_hash"], spread_by=FEED_ORDER, how="left_semi")
+
+
 def position_explorer(messages: DataFrame) -> DataFrame:
     """Each board reached in two or more games, with their winners and the reply that most of them chose."""
     decoded = classify_messages(messages).withColumn("board", F.when(is_kind("move"), board_of(F.col("fen"))))
-    reply = F.when(is_kind("move"), F.col("lm")).alias("reply")
     steps = materialize(
-        follow_headers(decoded, like=messages, after=Following(reply))
+        follow_headers(decoded, like=messages, after=Following(F.when(is_kind("move"), F.col("lm")).alias("reply")))
         .where(F.col("header.id").isNotNull())
         .select(
-            "feed_id",
-            "seq",
+            *FEED_ORDER,
             F.col("header.id").alias("game_id"),
             F.when(is_kind("header"), F.col("winner")).alias("winner"),
             "board",
@@ -55,28 +63,30 @@ def position_explorer(messages: DataFrame) -> DataFrame:
         )
     )
     winners = drop_incomplete_rows(steps, "winner").groupBy("game_id").agg(last_known("winner").alias("winner"))
-    visits = drop_incomplete_rows(steps, "board").select("game_id", "board").distinct()
-    heavy_games = find_heavy_groups(steps, ["game_id"])
-    results = (
-        salted_join(visits, winners, ["game_id"], spread_by=["board"], how="left", heavy=heavy_games)
-        .groupBy("board")
+    # Each game counts once under every reply that it chose, and once under a null reply for the board itself.
+    reply, games = F.col("reply"), F.col("n_games")
+    choices = materialize(
+        _in_several_games(drop_incomplete_rows(steps, "board"))
+        .select("game_id", "board", F.explode(F.array(reply, F.lit(None))).alias("reply"))
+        .distinct()
+    )
+    top = F.min(F.when(reply.isNotNull(), F.struct(-games, reply, games)))
+    wins = [f"{color}_wins" for color in COLORS]
+    return (
+        salted_join(choices, winners, ["game_id"], spread_by=["board"], how="left")
+        .groupBy("board", "reply")
         .agg(
             F.count("*").alias("n_games"),
             *[F.count_if(F.col("winner") == color).alias(f"{color}_wins") for color in COLORS],
         )
-        .where(F.col("n_games") >= 2)
-    )
-    top_replies = (
-        drop_incomplete_rows(steps, "board", "reply")
-        .groupBy("board", "reply")
-        .agg(F.count_distinct("game_id").alias("games"))
         .groupBy("board")
         .agg(
-            F.min(F.struct(-F.col("games"), "reply"))["reply"].alias("top_reply"),
-            F.max("games").alias("top_reply_games"),
+            *[F.max(name).alias(name) for name in ("n_games", *wins)],
+            top["reply"].alias("top_reply"),
+            F.coalesce(top["n_games"], F.lit(0)).alias("top_reply_games"),
         )
+        .where(games >= 2)
     )
-    return results.join(top_replies, "board", "left").fillna({"top_reply_games": 0})
 
 
 def approx_frequent_positions(messages: DataFrame) -> DataFrame:

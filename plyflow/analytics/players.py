@@ -19,7 +19,8 @@ RECENT_MOVES = 5
 
 def weekly_leaderboard(records: DataFrame, places: int = 10) -> DataFrame:
     """The best players of each week and speed: most points, then fewest games, then name."""
-    games = current_games(records, week_start(F.col("created_at")).alias("week_start"), "speed", outcome(), *side_names())
+    week = week_start(F.col("created_at")).alias("week_start")
+    games = current_games(records, week, "speed", outcome(), *side_names())
     scores = (
         appearances(drop_incomplete_rows(games, "week_start", "outcome"))
         .groupBy("week_start", "speed", "player")
@@ -71,7 +72,8 @@ def player_streaks(records: DataFrame) -> DataFrame:
     streak = game_no - F.col("began") + 1
     return streaks.groupBy("player").agg(
         F.count("*").alias("games"),
-        *[F.max(F.when(result == kind, streak).otherwise(0)).alias(f"longest_{kind}_streak") for kind in ("win", "loss")],
+        F.max(F.when(result == "win", streak).otherwise(0)).alias("longest_win_streak"),
+        F.max(F.when(result == "loss", streak).otherwise(0)).alias("longest_loss_streak"),
         F.max_by(result, game_no).alias("current_outcome"),
         F.max_by(streak, game_no).alias("current_streak"),
     )
@@ -107,11 +109,10 @@ def rating_history(log: DataFrame) -> DataFrame:
     # Only the edges of runs go on: each run's first row, and a marker just past the player's last row.
     change = F.col("rating").cast("bigint") - F.col("before.rating")
     run = F.struct("rating", F.col("timestamp").alias("valid_from"), change.alias("rating_change"))
-    first_row = F.when(~change.eqNullSafe(0), F.struct("row_no", run.alias("run")))
-    past_end = F.when(F.col("after").isNull(), F.struct((F.col("row_no") + 1).alias("row_no"), F.lit(None).alias("run")))
-    edges = materialize(
-        rated.select("player", F.inline(F.array(first_row, past_end))).where(F.col("row_no").isNotNull())
-    )
+    first_row = F.struct("row_no", run.alias("run"))
+    past_end = F.struct((F.col("row_no") + 1).alias("row_no"), F.lit(None).alias("run"))
+    marks = F.array(F.when(~change.eqNullSafe(0), first_row), F.when(F.col("after").isNull(), past_end))
+    edges = materialize(drop_incomplete_rows(rated.select("player", F.inline(marks)), "row_no"))
     runs = scan(edges, ["player"], ["row_no"], {"version": RowNumber(), "next": Following("row_no", "run")})
     return runs.where(F.col("run").isNotNull()).select(
         "player",

@@ -6,28 +6,30 @@
    resumed and late fragments join the fetch they continue. Resends are dropped.
 3. The longest fetch is the game's *backbone*. Other fetches are aligned to it on the positions that it
    reaches exactly once, and supply the moves it lacks between two of them, before it or after it.
+4. A single move that reached no feed, or came without its text, is read off the boards around it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyflow.functions.chess import shown_mover
+from plyflow.functions.boards import START_BOARD, move_between, shown_mover, squares_of
+from plyflow.functions.chess import by_color
 from plyflow.functions.text import non_empty
 from plyflow.operators.messages import decode_messages, is_kind
-from plyflow.operators.ordered import Following, Latest, Previous, RowNumber, TotalSince, Upcoming, scan
-from plyflow.operators.skew import find_heavy_groups, salted_join
+from plyflow.operators.ordered import Following, Latest, Previous, Total, TotalSince, Upcoming, scan
+from plyflow.operators.skew import salted_join
+from plyflow.schemas import FEED_ORDER
 from plyflow.sources.scratch import materialize
 
 # Positions in which black has not moved and white has advanced a single pawn or knight.
 _AFTER_FIRST_MOVE = r"\Arnbqkbnr/pppppppp/8/8/(8/[1-7]?[PN][1-7]?|[1-7]?P[1-7]?/8)/[^ ]*+(?! w)"
-_START = "rnbqkbnr/pppppppp/8/8/8/8/PPPPPPPP/RNBQKBNR"
 
 _FETCH = ("feed_id", "fetch")
 _MOVE = ("last_move", "fen", "wc", "bc", "feed_id", "seq")
 
 
 def _assign_games(messages: DataFrame) -> DataFrame:
-    is_setup = is_kind("other") & F.col("fen").startswith(_START)
+    is_setup = is_kind("other") & F.col("fen").startswith(START_BOARD)
     is_first_move = is_kind("move") & F.col("fen").rlike(_AFTER_FIRST_MOVE)
     is_result = F.coalesce(F.col("status") != "started", F.lit(False))
     header_id, before = non_empty(F.col("id")), F.col("before")
@@ -89,7 +91,9 @@ def _backbones(moves: DataFrame) -> DataFrame:
     fetches = moves.groupBy("game_id", *_FETCH).agg(
         F.count("*").alias("length"), F.bool_or("from_start").alias("from_start"), F.min("ingest_ts").alias("began")
     )
-    return fetches.groupBy("game_id").agg(F.max(F.struct("length", "from_start", "began", *_FETCH)).alias("backbone"))
+    return fetches.groupBy("game_id").agg(
+        F.max(F.struct("length", "from_start", "began", *_FETCH)).alias("backbone"), F.count("*").alias("n_fetches")
+    )
 
 
 def _bridges(aligned: DataFrame) -> DataFrame:
@@ -129,38 +133,63 @@ def _bridges(aligned: DataFrame) -> DataFrame:
     return salted_join(offered, longest, ["slot", *_FETCH], spread_by=["seq"])
 
 
-def reconstruct_games(messages: DataFrame) -> DataFrame:
-    """One row per game and ``ply``, with the move, its position and clocks, and the message it came from.
-
-    ``follows_gap`` marks a move before which some move reached no feed at all.
-    """
-    moves = materialize(_split_fetches(_assign_games(messages)))
-    heavy_games = find_heavy_groups(moves, ["game_id"])
-    marked = salted_join(moves, materialize(_backbones(moves)), ["game_id"], ["feed_id", "seq"], heavy=heavy_games)
+def _merge_fetches(moves: DataFrame) -> DataFrame:
+    """Each game's backbone and the bridges into it, ordered by ``slot`` and then ``move_no``."""
+    marked = salted_join(moves, materialize(_backbones(moves)), ["game_id"], spread_by=FEED_ORDER)
     in_backbone = (F.col("feed_id") == F.col("backbone.feed_id")) & (F.col("fetch") == F.col("backbone.fetch"))
     backbone = marked.where(in_backbone).withColumns({"slot": F.col("move_no"), "move_no": F.lit(0)})
-
     anchors = (
-        backbone.where(F.col("fen").isNotNull())
+        backbone.where(F.col("fen").isNotNull() & (F.col("n_fetches") > 1))
         .groupBy("game_id", "fen")
         .agg(F.when(F.count("*") == 1, F.min(F.struct("slot", "gap_before", "gap_after"))).alias("anchor"))
     )
     others = materialize(marked.where(~in_backbone))
-    aligned = materialize(salted_join(others, anchors, ["game_id", "fen"], ["feed_id", "seq"], how="left"))
+    aligned = materialize(salted_join(others, anchors, ["game_id", "fen"], spread_by=FEED_ORDER, how="left"))
     spellings = aligned.groupBy("game_id", F.col("anchor.slot").alias("slot")).agg(F.min("last_move").alias("spelling"))
     repaired = backbone.join(spellings, ["game_id", "slot"], "left").withColumn(
         "last_move", F.coalesce("last_move", "spelling")
     )
-
     columns = ["game_id", "slot", "move_no", "from_start", *_MOVE]
-    merged = repaired.select(columns).unionByName(_bridges(aligned).select(columns))
-    numbered = scan(
-        materialize(merged.withColumn("color", shown_mover(F.col("fen")))),
-        ["game_id"],
-        ["slot", "move_no"],
-        {"ply": RowNumber(), "before": Previous("color")},
+    return repaired.select(columns).unionByName(_bridges(aligned).select(columns))
+
+
+def _read_off_boards(merged: DataFrame) -> DataFrame:
+    """Add ``lost``, the move missing before each row if the boards show it, and fill in missing move texts."""
+    placed = scan(merged, ["game_id"], ["slot", "move_no"], {"before": Previous("fen")})
+    is_first = F.col("before").isNull()
+    fen_before = F.when(is_first & F.col("from_start"), f"{START_BOARD} w").otherwise(F.col("before.fen"))
+    color, last_move = F.col("color"), F.col("last_move")
+    has_gap = F.coalesce(shown_mover(fen_before) == color, is_first & ~F.col("from_start"))
+    # Boards are only unpacked for the rare rows that need them.
+    is_unclear = F.col("has_gap") | last_move.isNull()
+    old, new = F.col("old_squares"), F.col("new_squares")
+    return (
+        placed.withColumn("color", shown_mover(F.col("fen")))
+        .withColumns({"has_gap": has_gap, "other_color": by_color(color, F.lit("black"), F.lit("white"))})
+        .withColumn("old_squares", F.when(is_unclear, squares_of(fen_before)))
+        .withColumn("new_squares", F.when(is_unclear, squares_of(F.col("fen"))))
+        .withColumn("lost", F.when(F.col("has_gap"), move_between(old, new, F.col("other_color"), last_move)))
+        .withColumn("last_move", F.coalesce(last_move, move_between(old, new, color, F.lit(None).cast("string"))))
+        .drop("before", "old_squares", "new_squares")
     )
-    follows_gap = F.when(F.col("ply") == 1, ~F.col("from_start")).otherwise(F.col("before.color") == F.col("color"))
-    return numbered.select(
-        "game_id", "ply", "color", *_MOVE, F.coalesce(follows_gap, F.lit(False)).alias("follows_gap")
+
+
+def reconstruct_games(messages: DataFrame) -> DataFrame:
+    """One row per game and ``ply``, with the move, its position and clocks, and the message it came from.
+
+    A move that was read off the boards has no message. ``follows_gap`` marks a move before which others
+    are still missing.
+    """
+    merged = _merge_fetches(materialize(_split_fetches(_assign_games(messages))))
+    was_lost = F.col("lost").isNotNull()
+    completed = materialize(_read_off_boards(materialize(merged)))
+    numbered = scan(completed, ["game_id"], ["slot", "move_no"], {"ply": Total(1 + was_lost.cast("int"))})
+    is_lost = F.col("is_lost")
+    return numbered.withColumn("is_lost", F.explode(F.array_distinct(F.array(was_lost, F.lit(False))))).select(
+        "game_id",
+        (F.col("ply") - is_lost.cast("int")).alias("ply"),
+        F.when(is_lost, F.col("other_color")).otherwise(F.col("color")).alias("color"),
+        F.when(is_lost, F.col("lost")).otherwise(F.col("last_move")).alias("last_move"),
+        *[F.when(~is_lost, F.col(name)).alias(name) for name in ("fen", "wc", "bc", *FEED_ORDER)],
+        (F.col("has_gap") & ~was_lost).alias("follows_gap"),
     )

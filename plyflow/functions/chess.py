@@ -1,9 +1,9 @@
-"""Colours, winners, boards and ratings."""
+"""Colours, winners and ratings."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plyflow.functions.text import MISSING, fold, non_empty, or_dash
+from plyflow.functions.text import MISSING, fold, or_dash
 
 COLORS = ("white", "black")
 
@@ -14,11 +14,6 @@ WINNER_SPELLINGS = {
     "draw": ("draw", "nulle", "null", "remis", "remise", "tie"),
 }
 
-# The customary worth of each piece, in pawns.
-PIECE_VALUES = {"p": 1, "n": 3, "b": 3, "r": 5, "q": 9}
-# The starting board from a1 to h8, white in capitals.
-_START_SQUARES = "RNBQKBNR" + "P" * 8 + "." * 32 + "p" * 8 + "rnbqkbnr"
-
 
 def by_color(color: Column, white: Column, black: Column) -> Column:
     """Choose the value that belongs to a colour; null for anything but ``white`` and ``black``."""
@@ -56,17 +51,6 @@ def winner_label(winner: Column, white_player: Column, black_player: Column) ->
     )
 
 
-def board_of(fen: Column) -> Column:
-    """The piece placement of a position, or null if it is empty."""
-    return non_empty(F.substring_index(fen, " ", 1))
-
-
-def shown_mover(fen: Column) -> Column:
-    """The colour that has just moved, going by the side that the position says is next."""
-    to_move = F.split_part(fen, F.lit(" "), F.lit(2))
-    return F.when(to_move == "b", "white").when(to_move == "w", "black")
-
-
 def expected_score(rating_gap: Column) -> Column:
     """The Elo expectation of a player who is ``rating_gap`` points above the opponent."""
     return 1 / (1 + F.pow(F.lit(10.0), -rating_gap / 400))
@@ -76,28 +60,3 @@ def band_from(rating: Column, width: int) -> Column:
     """The greatest multiple of ``width`` that is not above the rating or rating gap."""
     wide = rating.cast("bigint")
     return wide - F.pmod(wide, F.lit(width))
-
-
-def material_lead(moves: Column) -> Column:
-    """White's lead in pawns after an array of moves such as ``e2e4``, following pieces from square to square.
-
-    It is an estimate: unreadable moves are skipped, and castling rooks, promotions and captures en passant
-    are not followed.
-    """
-
-    def square(move: Column, at: int) -> Column:
-        return F.ascii(F.substring(move, at, 1)) - ord("a") + 8 * (F.ascii(F.substring(move, at + 1, 1)) - ord("1")) + 1
-
-    def play(board: Column, move: Column) -> Column:
-        piece = F.substring(board, square(move, 1), F.lit(1))
-        moved = F.overlay(F.overlay(board, F.lit("."), square(move, 1)), piece, square(move, 3))
-        return F.when(move.rlike(r"\A([a-h][1-8]){2}"), moved).otherwise(board)
-
-    def worth(board: Column) -> Column:
-        leads = [
-            value * (F.regexp_count(board, F.lit(piece.upper())) - F.regexp_count(board, F.lit(piece)))
-            for piece, value in PIECE_VALUES.items()
-        ]
-        return sum(leads[1:], leads[0])
-
-    return F.aggregate(moves, F.lit(_START_SQUARES), play, worth)

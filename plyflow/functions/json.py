@@ -12,11 +12,17 @@ from pyspark.sql import functions as F
 
 from plyflow.functions.text import decimal_number
 
+# Casting a variant to this type copies nothing, and gives null unless it is an object.
+ANY_OBJECT = "struct<_:boolean>"
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """A repeated key is valid JSON, in which the last one wins, but Spark rejects it unless told otherwise."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
 
 def _values(text: Column, value_type: str) -> Column:
     """The comma-separated JSON values that make up the whole text; null if there is any other content."""
-    # A repeated key is valid JSON (the last one wins), but Spark rejects it unless told otherwise.
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops at the end of the first value, so brackets make it read to the end of the text.
     # A stray "]" would close them early; the few texts that hold one are tried in braces too.
     balanced = ~text.contains("]") | F.json_object_keys(F.concat(F.lit('{"":'), text, F.lit("}"))).isNotNull()
@@ -26,12 +32,7 @@ def _values(text: Column, value_type: str) -> Column:
 
 def is_complete(text: Column) -> Column:
     """Whether the text is exactly one JSON value. Never null."""
-    return F.array_size(_values(text, "struct<_:boolean>")).eqNullSafe(1)
-
-
-def is_object(text: Column) -> Column:
-    """Whether the text is exactly one JSON object. Never null."""
-    return text.rlike(r"\A\s*\{") & is_complete(text)
+    return F.array_size(_values(text, ANY_OBJECT)).eqNullSafe(1)
 
 
 def object_of(keys: Sequence[str]) -> str:
@@ -45,6 +46,7 @@ def with_parsed(rows: DataFrame, name: str, text: Column, value_type: str) -> Da
     The value comes out of a generator so that later filters can't be pushed below it, where each would
     parse the text again.
     """
+    allow_repeated_keys(rows.sparkSession)
     values = F.col("_values")
     return (
         rows.withColumn("_values", _values(text, value_type))

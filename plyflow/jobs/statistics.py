@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from plyflow.operators import stats
 from plyflow.operators.enrich import extract_rows
 from plyflow.operators.messages import stamp_ingest_time
+from plyflow.schemas import FEED_ORDER
+from plyflow.session import run_together
 from plyflow.sources.log import MOVE_LOG, RAW_DATA, as_log_rows
 from plyflow.sources.scratch import scratch_scope
 from plyflow.sources.table_set import Table, TableSet
@@ -16,29 +18,30 @@ _PLAYER_TOTALS = Table("player_totals", stats.PLAYER_TOTALS, stats.merge_player_
 _GAME_TOTALS = Table("game_totals", stats.GAME_TOTALS, stats.merge_game_totals)
 
 
-def import_history(tables: TableSet, history: DataFrame | None) -> DataFrame | None:
-    """Within an update, start the log from a history kept elsewhere, unless it has been started already."""
-    if history is None or tables.has(RAW_DATA):
-        return None
-    return MOVE_LOG.append(tables, as_log_rows(history))
-
-
 def absorb_rows(
-    tables: TableSet, rows: DataFrame | None, like: DataFrame | None = None, history: DataFrame | None = None
+    tables: TableSet, rows: DataFrame, like: DataFrame | None = None, history: DataFrame | None = None
 ) -> None:
     """Within an update, log the rows that are new and republish both statistics; do nothing if none are.
 
-    The work grows with the new rows and with the number of games, not with the length of the log.
+    ``history`` seeds a log that doesn't exist yet. After that the work grows with the new rows and with
+    the number of games, not with the length of the log.
     """
-    imported = import_history(tables, history)
-    added = None if rows is None else MOVE_LOG.append(tables, MOVE_LOG.unseen(tables, as_log_rows(rows), like))
-    if imported is None and added is None:
+    new_rows = MOVE_LOG.unseen(tables, as_log_rows(rows), like)
+    if history is not None and not tables.has(RAW_DATA):
+        new_rows = as_log_rows(history).unionByName(new_rows.join(history, list(FEED_ORDER), "left_anti"))
+    added = tables.add(RAW_DATA, new_rows)
+    if added is None:
         return
-    uncounted = added if tables.has(_GAME_TOTALS) else tables.read(RAW_DATA)
-    players = tables.read(_PLAYER_TOTALS).unionByName(stats.player_totals(uncounted))
-    tables.replace(PLAYER_STATS, stats.player_stats_of(tables.replace(_PLAYER_TOTALS, players)))
-    games = tables.read(_GAME_TOTALS).unionByName(stats.game_totals(uncounted))
-    tables.replace(GAME_STATS, stats.game_stats_of(tables.replace(_GAME_TOTALS, games)))
+
+    def publish_players() -> None:
+        totals = tables.read(_PLAYER_TOTALS).unionByName(stats.player_totals(added))
+        tables.replace(PLAYER_STATS, stats.player_stats_of(tables.replace(_PLAYER_TOTALS, totals)))
+
+    def publish_games() -> None:
+        totals = tables.read(_GAME_TOTALS).unionByName(stats.game_totals(added))
+        tables.replace(GAME_STATS, stats.game_stats_of(tables.replace(_GAME_TOTALS, totals)))
+
+    run_together(tables.spark, publish_players, publish_games, lambda: tables.add(MOVE_LOG.marks, added))
 
 
 def publish_stats_tables(rows: DataFrame, root: str) -> TableSet:
@@ -69,7 +72,8 @@ def append_history(
     if tables.has(GAME_STATS):
         raise ValueError(f"{root} holds statistics, which would go stale; use publish_stats_tables")
     with scratch_scope(), tables.update():
-        import_history(tables, history)
+        if history is not None and not tables.has(RAW_DATA):
+            MOVE_LOG.append(tables, as_log_rows(history))
         stored = tables.read(RAW_DATA).withColumn("is_new", F.lit(False))
         added = MOVE_LOG.append(tables, MOVE_LOG.unseen(tables, as_log_rows(rows), like))
     return stored if added is None else stored.unionByName(added.withColumn("is_new", F.lit(True)))

@@ -39,6 +39,7 @@ def summarize_records(lines: DataFrame, output: str, schema: StructType | None =
     Both come from one pass over the lines. Supplying the ``schema`` saves the pass that infers it, and
     fields that it leaves out are treated as absent.
     """
+    absent = [] if schema is None else [name for name in ("status", "moves") if name not in schema.names]
     if schema is None:
         schema = records.infer_columns(lines)
     first_records = [row.record for row in records.preview_records(lines).collect()]
@@ -46,8 +47,8 @@ def summarize_records(lines: DataFrame, output: str, schema: StructType | None =
     for record in first_records:
         log.info("Record: %s", record)
 
-    absent = {name: F.lit(None).cast("string") for name in ("status", "moves") if name not in schema.names}
-    counted = records.with_move_counts(records.status_and_moves(lines).withColumns(absent))
+    fields = records.status_and_moves(lines).withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+    counted = records.with_move_counts(fields)
     sums = [F.sum(count).alias(count) for count in _AVERAGES.values()]
     with scratch_scope():
         by_status, totals = materialize_and_measure(

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyflow.functions.aggregates import last_known, placed
-from plyflow.functions.chess import COLORS, by_color, material_lead
+from plyflow.functions.boards import material_lead
+from plyflow.functions.chess import COLORS, by_color
 from plyflow.functions.clocks import clock_reading
 from plyflow.functions.dates import seconds_between
 from plyflow.operators.exports import current_games, side_ratings

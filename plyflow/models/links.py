@@ -7,7 +7,7 @@ folder after each iteration, so a lost executor costs one iteration's tasks at m
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyflow.functions.chess import COLORS, by_color
@@ -16,17 +16,14 @@ from plyflow.operators.skew import SALT, HeavyGroups, find_heavy_groups, salted_
 from plyflow.sources.scratch import materialize
 
 
-def link(source: Column | str, target: Column | str, **values: Column) -> Column:
-    """A link as a struct; ``inline`` turns an array of them into rows."""
-    ends = [F.col(end) if isinstance(end, str) else end for end in (source, target)]
-    return F.struct(ends[0].alias("source"), ends[1].alias("target"), *[v.alias(n) for n, v in values.items()])
-
-
 def rivalries(records: DataFrame) -> DataFrame:
     """Decided games as a link in each direction, with the source's ``wins`` and ``losses`` against the target."""
     white, black, result = F.col("white_player"), F.col("black_player"), F.col("outcome")
     winner, loser = by_color(result, white, black), by_color(result, black, white)
-    both_ways = F.array(link(winner, loser, won=F.lit(True)), link(loser, winner, won=F.lit(False)))
+    both_ways = F.array(
+        F.struct(winner.alias("source"), loser.alias("target"), F.lit(True).alias("won")),
+        F.struct(loser.alias("source"), winner.alias("target"), F.lit(False).alias("won")),
+    )
     return materialize(
         meetings(records)
         .where(result.isin(*COLORS))

@@ -1,5 +1,7 @@
 """Group players into types by the length of their games, their time on the clock and their rating."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plyflow.functions.clocks import mover_clock
 from plyflow.operators.sheets import drop_incomplete_rows
+from plyflow.session import run_together
 from plyflow.sources.scratch import materialize_and_measure
 
 FIGURES = ("moves_per_game", "log_clock", "avg_rating")
@@ -38,8 +41,8 @@ def player_clusters(log: DataFrame, n_clusters: int = 4, restarts: int = 3) -> D
         return players.withColumn("cluster", F.lit(0))
     scaled = [(F.col(name) - found[f"{name}_mean"]) / (found[f"{name}_deviation"] or 1.0) for name in FIGURES]
     points = players.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = [
-        KMeans(k=n_clusters, seed=seed, maxIter=15, tol=0.02, predictionCol="cluster").fit(points)
-        for seed in range(restarts)
+    learners = [
+        KMeans(k=n_clusters, seed=seed, maxIter=15, tol=0.02, predictionCol="cluster") for seed in range(restarts)
     ]
+    fits = run_together(log.sparkSession, *[partial(learner.fit, points) for learner in learners])
     return min(fits, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

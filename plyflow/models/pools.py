@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyflow.models.links import follow_merges, link, name_groups, sender, with_both_ends
+from plyflow.models.links import follow_merges, name_groups, sender, with_both_ends
 from plyflow.operators.exports import appearances, current_games, side_names
 from plyflow.operators.skew import find_heavy_groups, salted_join
 from plyflow.sources.scratch import materialize, materialize_and_measure
 
-MAX_SWEEPS = 6
+MAX_SWEEPS = 4
+# One node in this many sits each sweep out.
+RESTING = 4
 # A level ends early once fewer than this share of its nodes would rather be elsewhere.
 SETTLED_SHARE = 0.02
 
@@ -40,7 +42,8 @@ def opponent_components(records: DataFrame) -> DataFrame:
     links, size = materialize_and_measure(_acquaintances(records), links=F.count("*"))
     merges = []
     while size["links"] or not merges:
-        draws = [F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("name")) for end in ("source", "target")]
+        seed = F.lit(len(merges))
+        draws = [F.struct(F.xxhash64(seed, end), F.col(end).alias("name")) for end in ("source", "target")]
         chosen = links.groupBy(F.col("source").alias("player")).agg(F.min(F.least(*draws))["name"].alias("group"))
         merges.append(materialize(chosen))
         remaining = _contract(links, size["links"], merges[-1]).where(F.col("source") != F.col("target"))
@@ -48,61 +51,72 @@ def opponent_components(records: DataFrame) -> DataFrame:
     return name_groups(follow_merges(merges), "pool")
 
 
-def _move_nodes(links: DataFrame, total_games: int, resolution: float) -> DataFrame | None:
-    """Let nodes move to the neighbouring group that raises modularity most; None if none wants to.
-
-    Only a hashed half of the nodes moves in a sweep, since two that moved at once could just swap places.
-    """
-    nodes, size = materialize_and_measure(
-        links.groupBy(F.col("source").alias("player")).agg(F.sum("games").alias("degree")), nodes=F.count("*")
-    )
-    state = nodes.withColumn("group", F.col("player"))
-    heavy = find_heavy_groups(links, ["target"])
-    to_self = nodes.select(link("player", "player", games=F.lit(0), degree=F.col("degree")).alias("l")).select("l.*")
-    to_others = salted_join(
-        links.where(F.col("source") != F.col("target")), nodes.toDF("target", "degree"), ["target"], ["source"], heavy=heavy
-    )
+def _best_groups(offers: DataFrame, penalty: float) -> DataFrame:
+    """Each node's ``own`` group and the ``best`` one: most games with it, beyond what chance would give."""
     degree, is_own = F.col("degree"), F.col("is_own")
-    expected = degree * (resolution / total_games) * (F.col("volume") - F.when(is_own, degree).otherwise(0))
-    preference = F.struct(F.col("games") - expected, is_own, F.xxhash64("group"), "group")
+    by_chance = penalty * degree * (F.col("volume") - F.when(is_own, degree).otherwise(0))
+    preference = F.struct(F.col("games") - by_chance, is_own, F.struct("volume", "group").alias("offer"))
+    return (
+        offers.groupBy("target", "degree", "group", "volume")
+        .agg(F.sum("games").alias("games"), F.bool_or(F.col("source") == F.col("target")).alias("is_own"))
+        .groupBy(F.col("target").alias("player"), "degree")
+        .agg(F.max(preference)["offer"].alias("best"), F.max(F.when(is_own, F.col("group"))).alias("own"))
+    )
 
-    has_moved, sweep = False, 0
+
+def _move_nodes(links: DataFrame, penalty: float) -> DataFrame | None:
+    """Let nodes move to their best group, sweep after sweep; None if all would rather stay alone.
+
+    Two nodes that moved at once could just swap places. So at first a node may only join a larger one, and
+    afterwards nodes take turns to rest.
+    """
+    degrees = links.groupBy("target").agg(F.sum("games").alias("degree"))
+    degrees, size = materialize_and_measure(degrees, nodes=F.count("*"))
+    # Every node hears of its neighbours' groups over its links, and of its own over an empty one.
+    to_self = degrees.withColumns({"source": F.col("target"), "games": F.lit(0)})
+    to_others = salted_join(links.where(F.col("source") != F.col("target")), degrees, ["target"], ["source"])
+    state = degrees.select(F.col("target").alias("player"), "degree", F.col("target").alias("group"))
+    has_moved = False
     with sender(to_others.unionByName(to_self)) as send:
-        while sweep < MAX_SWEEPS or not has_moved:
+        for sweep in range(MAX_SWEEPS):
             volumes = state.groupBy("group").agg(F.sum("degree").alias("volume"))
-            big_groups = find_heavy_groups(state, ["group"], n_rows=size["nodes"])
-            offers = salted_join(state.drop("degree"), volumes, ["group"], ["player"], heavy=big_groups)
-            may_move = F.pmod(F.xxhash64(F.lit(sweep // 2), "player"), F.lit(2)) == sweep % 2
-            choices, found = materialize_and_measure(
-                send(offers)
-                .groupBy("target", "degree", "group", "volume")
-                .agg(F.sum("games").alias("games"), F.bool_or(F.col("source") == F.col("target")).alias("is_own"))
-                .groupBy(F.col("target").alias("player"), "degree")
-                .agg(F.max(preference)["group"].alias("best"), F.max(F.when(is_own, F.col("group"))).alias("own"))
-                .withColumn("group", F.when(may_move, F.col("best")).otherwise(F.col("own"))),
-                restless=F.count_if(F.col("best") != F.col("own")),
+            heavy = find_heavy_groups(state, ["group"], n_rows=size["nodes"])
+            groups = salted_join(state.select("player", "group"), volumes, ["group"], ["player"], heavy=heavy)
+            is_larger = F.col("best") > F.struct(F.col("degree").alias("volume"), F.col("player").alias("group"))
+            is_awake = F.pmod(F.xxhash64("player"), F.lit(RESTING)) != sweep % RESTING
+            choice = F.when(is_awake if sweep else is_larger, F.col("best.group")).otherwise(F.col("own"))
+            state, found = materialize_and_measure(
+                _best_groups(send(groups), penalty).withColumn("group", choice),
+                restless=F.count_if(F.col("best.group") != F.col("own")),
                 moved=F.count_if(F.col("group") != F.col("own")),
             )
-            state = choices.select("player", "degree", "group")
-            has_moved, sweep = has_moved or found["moved"] > 0, sweep + 1
+            has_moved = has_moved or found["moved"] > 0
             if found["restless"] <= (SETTLED_SHARE * size["nodes"] if has_moved else 0):
                 break
     return state.select("player", "group") if has_moved else None
 
 
 def player_communities(records: DataFrame, resolution: float = 1.0, levels: int = 3) -> DataFrame:
-    """Each player's circle, named after its smallest player, by the Louvain method (Blondel et al., 2008).
+    """Each player's circle, named after its smallest player, and how many of their games lie inside it.
 
-    Each of the ``levels`` groups the nodes and then treats the groups as nodes. A higher ``resolution``
-    gives smaller circles. A circle never spans two pools.
+    This is the Louvain method (Blondel et al., 2008): each of the ``levels`` groups the nodes and then
+    treats the groups as nodes. A higher ``resolution`` gives smaller circles. None spans two pools.
     """
-    links, size = materialize_and_measure(_acquaintances(records), links=F.count("*"), games=F.sum("games"))
-    alone = links.select(F.col("source").alias("player"), F.col("source").alias("group")).distinct()
-    merges = []
-    while size["games"] and (merge := _move_nodes(links, size["games"], resolution)) is not None:
+    figures = {"links": F.count("*"), "games": F.sum("games")}
+    played, size = materialize_and_measure(_acquaintances(records), **figures)
+    links, merges = played, []
+    while size["games"] and (merge := _move_nodes(links, resolution / size["games"])) is not None:
         merges.append(merge)
         if len(merges) == levels:
             break
-        contracted = _contract(links, size["links"], merge)
-        links, size = materialize_and_measure(contracted, links=F.count("*"), games=F.sum("games"))
-    return name_groups(follow_merges(merges or [alone]), "community")
+        links, size = materialize_and_measure(_contract(links, size["links"], merge), **figures)
+    alone = played.select(F.col("source").alias("player"), F.col("source").alias("group")).distinct()
+    members = materialize(name_groups(follow_merges(merges or [alone]), "community"))
+
+    is_inside = F.col("source_community") == F.col("target_community")
+    games = (
+        with_both_ends(played, members, "community", find_heavy_groups(played, ["source"]))
+        .groupBy(F.col("source").alias("player"))
+        .agg(F.sum("games").alias("games"), F.sum(F.col("games") * is_inside.cast("int")).alias("games_inside"))
+    )
+    return members.join(games, "player")

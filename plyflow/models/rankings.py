@@ -109,8 +109,8 @@ def win_chain_distance(records: DataFrame) -> DataFrame:
     """The length and first step of each player's shortest chain of wins to the player with the most wins."""
     rivals = rivalries(records)
     players = records_of(rivals)
-    champion = players.orderBy(F.desc("wins"), "player").limit(1)
-    frontier = materialize(champion.select("player", F.lit(0).alias("distance"), F.lit(None).cast("string").alias("via")))
+    champion = players.orderBy(F.desc("wins"), "player").limit(1).select("player")
+    frontier = materialize(champion.withColumns({"distance": F.lit(0), "via": F.lit(None).cast("string")}))
     reached = [frontier]
     with sender(rivals.where(F.col("losses") > 0).select("source", "target")) as send:
         while True:
@@ -131,10 +131,10 @@ def win_chain_distance(records: DataFrame) -> DataFrame:
 
 def weekly_elo_ratings(records: DataFrame) -> DataFrame:
     """Each player's rating after every week they played, with all of a week's games rated as of its start."""
-    games = meetings(records, week_start(F.col("created_at")).alias("week_start"))
+    games = meetings(records, F.unix_date(week_start(F.col("created_at"))).alias("week"))
     pairings = materialize_by(
-        appearances(drop_incomplete_rows(games, "week_start", "outcome"))
-        .groupBy(F.col("player").alias("source"), F.col("opponent").alias("target"), F.unix_date("week_start").alias("week"))
+        appearances(drop_incomplete_rows(games, "week", "outcome"))
+        .groupBy(F.col("player").alias("source"), F.col("opponent").alias("target"), "week")
         .agg(F.count("*").alias("games"), F.sum(points(F.col("color"))).alias("points")),
         "week",
     )
@@ -147,8 +147,9 @@ def weekly_elo_ratings(records: DataFrame) -> DataFrame:
     for week, n_pairings in sorted(pairings.groupBy("week").count().collect()):
         played = pairings.where(F.col("week") == week)
         rated = with_both_ends(played, ratings, "rating", find_heavy_groups(played, ["source"], n_rows=n_pairings))
+        surprises = rated.select(F.col("source").alias("player"), "week", "games", surprise.alias("surprise"))
         after = materialize(
-            _union([ratings, rated.select(F.col("source").alias("player"), "week", "games", surprise.alias("surprise"))])
+            _union([ratings, surprises])
             .groupBy("player")
             .agg(
                 F.date_from_unix_date(F.max("week")).alias("week_start"),

@@ -62,6 +62,7 @@ def featured_messages(snapshots: DataFrame, captures: DataFrame) -> DataFrame:
     Numbers are worked out on the picks, from each capture's line count; the lines themselves are only
     shuffled once, a capture at a time.
     """
+    json.allow_repeated_keys(captures.sparkSession)
     picks = pick_featured_game(snapshots).drop("channel")
     messages = F.filter(lines(F.col("body")), json.is_complete)
     fetches = captures.select("capture_id", "game_id", "fetched_ts", messages.alias("messages"))

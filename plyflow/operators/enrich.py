@@ -95,4 +95,5 @@ def extract_rows(messages: DataFrame) -> DataFrame:
 
 def header_rows(messages: DataFrame) -> DataFrame:
     """The log rows of the headers alone. Each is its own context, so no window is needed."""
-    return project_log_rows(decode_headers(messages).withColumns({"header": F.struct(*HEADER_FIELDS), "turn": F.lit(0)}))
+    own_context = {"header": F.struct(*HEADER_FIELDS), "turn": F.lit(0)}
+    return project_log_rows(decode_headers(messages).withColumns(own_context))

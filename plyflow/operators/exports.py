@@ -55,10 +55,9 @@ def meetings(records: DataFrame, *columns: Column | str) -> DataFrame:
 
 def appearances(games: DataFrame) -> DataFrame:
     """One row per named side of each game, with its ``color``, ``player`` and ``opponent``."""
+    name = {color: F.col(f"{color}_player") for color in COLORS}
     sides = [
-        F.struct(
-            F.lit(own).alias("color"), F.col(f"{own}_player").alias("player"), F.col(f"{other}_player").alias("opponent")
-        )
+        F.struct(F.lit(own).alias("color"), name[own].alias("player"), name[other].alias("opponent"))
         for own, other in (COLORS, COLORS[::-1])
     ]
     both = games.select("*", F.inline(F.array(*sides))).drop("white_player", "black_player")

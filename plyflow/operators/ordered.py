@@ -246,23 +246,19 @@ def _number_blocks(rows: DataFrame, position: Sequence[str], cuts: Sequence[str]
 def _scan_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold], is_heavy: Column
 ) -> DataFrame:
-    block_key = F.struct(*keys, _BLOCK)
-    within = {name: f"_within_{name}" for name in folds}
-    carried = {name: f"_carried_{name}" for name in folds}
-
-    local = rows.withColumns({within[name]: fold.within(_window(fold, [*keys, _BLOCK], order)) for name, fold in folds.items()})
-    summaries = [fold.summary(F.col(within[name]), F.struct(*order)).alias(name) for name, fold in folds.items()]
-    carries = [fold.carry(F.col(name), _window(fold, keys, [_BLOCK])).alias(carried[name]) for name, fold in folds.items()]
-    handed_on = (
-        local.where(is_heavy).groupBy(*keys, _BLOCK).agg(*summaries).select(block_key.alias("_to"), *carries)
-    )
-    results = {
-        name: fold.result(fold.combine(F.col(carried[name]), F.col(within[name])))
-        for name, fold in folds.items()
-    }
+    """One pass: window within each block, summarise the heavy groups' blocks, and add what each receives."""
+    within, summaries, carries, results = {}, [], {}, {}
+    for name, fold in folds.items():
+        own, received = f"_within_{name}", f"_carried_{name}"
+        within[own] = fold.within(_window(fold, [*keys, _BLOCK], order))
+        summaries.append(fold.summary(F.col(own), F.struct(*order)).alias(name))
+        carries[received] = fold.carry(F.col(name), _window(fold, keys, [_BLOCK]))
+        results[name] = fold.result(fold.combine(F.col(received), F.col(own)))
+
+    block = F.struct(*keys, _BLOCK)
+    local = rows.withColumns(within)
+    blocks = local.where(is_heavy).groupBy(*keys, _BLOCK).agg(*summaries)
+    handed_on = blocks.withColumns(carries).select(block.alias("_to"), *carries)
     # There is one row per block of a heavy group, so the sample size bounds this broadcast.
-    return (
-        local.join(F.broadcast(handed_on), block_key == F.col("_to"), "left")
-        .withColumns(results)
-        .drop("_to", *within.values(), *carried.values())
-    )
+    joined = local.join(F.broadcast(handed_on), block == F.col("_to"), "left")
+    return joined.withColumns(results).drop("_to", *within, *carries)

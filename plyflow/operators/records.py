@@ -20,7 +20,7 @@ def split_records(lines: DataFrame, text_fields: str | None = None) -> DataFrame
     text, value = F.col("line_text"), F.col("_value")
     is_array = text.rlike(r"\A\s*\[")
     items = F.when(is_array, value.try_cast("array<variant>")).otherwise(F.array(value))
-    all_objects = F.forall("_items", lambda item: item.try_cast("struct<_:boolean>").isNotNull())
+    all_objects = F.forall("_items", lambda item: item.try_cast(json.ANY_OBJECT).isNotNull())
     parsed = json.with_parsed(lines.where(text.rlike(r"\S")), "_value", text, "variant").withColumn("_items", items)
     if text_fields:
         parsed = parsed.withColumn("_written", F.from_json(text, f"array<struct<{text_fields}>>"))
@@ -71,26 +71,32 @@ def _fields(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
 
-def infer_columns(lines: DataFrame) -> StructType:
-    """The records' top-level fields. Those that are nested or of mixed types are typed as variants."""
+def infer_columns(lines: DataFrame, max_columns: int = 10_000) -> StructType:
+    """The records' top-level fields, for people to read. Nested and mixed ones are typed as variants.
+
+    Records that use data as keys could have any number of fields; ``schema_report`` lists them all.
+    """
     found = (
         split_records(lines)
         .select(F.explode(_fields(F.col("record"))))
         .groupBy("key")
         .agg(F.schema_of_variant_agg("value"))
-        .collect()
+        .orderBy("key")
+        .take(max_columns)
     )
     return StructType(
         [
             StructField(name, DataType.fromDDL("variant" if "<" in kind or kind == "VOID" else kind))
-            for name, kind in sorted(found)
+            for name, kind in found
         ]
     )
 
 
 def preview_records(lines: DataFrame, n: int = 5) -> DataFrame:
     """The first records in file order, each as whole JSON text."""
-    first = split_records(lines).orderBy("line_no", "item_no").limit(n)
+    # Every line but a blank one or an empty array holds a record, so no other lines need parsing.
+    holds_none = F.col("line_text").rlike(r"\A(\s*+|[ \t\r\n]*+\[[ \t\r\n]*+\][ \t\r\n]*+)\z")
+    first = split_records(lines.where(~holds_none).orderBy("line_no").limit(n)).orderBy("line_no", "item_no").limit(n)
     return first.select("line_no", "item_no", F.to_json("record").alias("record"))
 
 

@@ -60,23 +60,22 @@ class HeavyGroups:
 def find_heavy_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), n_rows: int | None = None
 ) -> HeavyGroups:
-    """Sample about ``MAX_SAMPLES`` rows at most, reading only the key and order columns.
+    """Look at a uniform sample of at most ``MAX_SAMPLES`` rows, reading only the key and order columns.
 
-    This runs the plan behind ``rows``, so pass stored rows or a light projection of them.
+    This runs the plan behind ``rows``, so pass stored rows or a light projection of them. If ``n_rows`` is
+    known and too small for any group to be heavy, nothing is read.
     """
     settings = rows.sparkSession.conf
-    if n_rows is None:
-        n_rows = rows.count()
-    wanted = min(
-        SAMPLES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions")),
-        n_rows // int(settings.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS))),
-        MAX_SAMPLES,
-    )
-    if wanted < HEAVY_SAMPLES:
+    block_rows = int(settings.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    if n_rows is not None and n_rows < HEAVY_SAMPLES * block_rows:
         return HeavyGroups({}, [])
     sample = (
         rows.select(*keys, *order)
-        .sample(wanted / n_rows, seed=1)
+        .sample(1 / block_rows, seed=1)
+        .withColumn("_draw", F.rand(seed=2**40))
+        .repartition("_draw")
+        .orderBy("_draw")
+        .limit(min(SAMPLES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions")), MAX_SAMPLES))
         .select(F.expr(_key_hash(keys)), F.to_json(F.struct(*keys, *order), EXACT_TIMES))
         .collect()
     )

@@ -11,16 +11,16 @@ from plyflow.sources.tables import read_messages, read_table
 
 def key_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that name their game, with that game."""
-    return key_records(read_table(spark, data_dir, "feed_messages")).select("position.*", "game_id", "payload")
+    return key_records(read_messages(spark, data_dir)).select("position.*", "game_id", "payload")
 
 
 def collect_game_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's own records in order, and their number."""
-    return collect_records(key_records(read_table(spark, data_dir, "feed_messages")))
+    return collect_records(key_records(read_messages(spark, data_dir)))
 
 
 def _archive_as_arrays(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    return jobs.write_game_arrays(jobs.archive_messages(read_table(spark, data_dir, "feed_messages"), output), output)
+    return jobs.write_game_arrays(jobs.archive_messages(read_messages(spark, data_dir), output), output)
 
 
 def write_game_archive(spark: SparkSession, data_dir: str) -> DataFrame:

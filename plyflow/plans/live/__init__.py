@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from plyflow.jobs.archive import MESSAGE_ARCHIVE, write_game_arrays
-from plyflow.jobs.statistics import GAME_STATS
+from plyflow.jobs.statistics import GAME_STATS, publish_stats_tables
 from plyflow.operators.archive import collect_records
 from plyflow.sources.log import RAW_DATA
 from plyflow.sources.scratch import scratch_folder
@@ -41,7 +41,11 @@ def stream_enrich_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refresh_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last ``game_stats`` that the stream publishes on top of the stored log."""
     history = read_log(spark, data_dir)
-    return _catch_up(moves.stream_refresh_stats, _messages(spark, data_dir), history=history).read(GAME_STATS)
+    tables = _catch_up(moves.stream_refresh_stats, _messages(spark, data_dir), history=history)
+    if not tables.has(GAME_STATS):
+        # Without a single message no batch has run, and the stored log is the whole history.
+        tables = publish_stats_tables(history, tables.root)
+    return tables.read(GAME_STATS)
 
 
 def stream_archive_games(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
-"""The Spark session that the command line runs jobs in."""
+"""Starting a Spark session, and running several of its jobs at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -20,3 +23,10 @@ SETTINGS = {
 def build_session(app_name: str = "plyflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master, memory and partition count are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, so that one's tasks fill the cores that another leaves idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

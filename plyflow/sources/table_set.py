@@ -50,6 +50,7 @@ class TableSet:
         self._made: dict[OwnFolder, int] = {}
 
     def has(self, table: Table) -> bool:
+        """Whether the table has ever been written."""
         return table.name in self._folders
 
     def has_batch(self, batch_id: int) -> bool:
@@ -58,7 +59,7 @@ class TableSet:
 
     def paths(self, table: Table) -> list[str]:
         """The Parquet folders that hold the table now."""
-        return [f"{self.root}/{folder['path']}" for folder in self._folders.get(table.name, [])]
+        return self._uris(self._folders.get(table.name, []))
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it has never been written."""
@@ -80,16 +81,17 @@ class TableSet:
         except BaseException:
             self._folders = before
             raise
+        self._remove_own_leftovers()
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame | None:
         """Append or upsert rows. Returns them as stored, or None, changing nothing, if there are none."""
         folder = self._write(table, rows, level=0)
-        added = self._read(table, [f"{self.root}/{folder['path']}"])
+        added = self._read(table, self._uris([folder]))
         if added.isEmpty():
             return None
         folders = [*self._folders.get(table.name, []), folder]
         while len(folders) >= COMPACT_AT and folders[-COMPACT_AT]["level"] == folders[-1]["level"]:
-            peers = self._scan(table, [f"{self.root}/{peer['path']}" for peer in folders[-COMPACT_AT:]])
+            peers = self._scan(table, self._uris(folders[-COMPACT_AT:]))
             folders[-COMPACT_AT:] = [self._write(table, peers, folders[-1]["level"] + 1)]
         self._folders[table.name] = folders
         return added
@@ -99,6 +101,9 @@ class TableSet:
         self._folders[table.name] = [self._write(table, rows, level=0)]
         return self.read(table)
 
+    def _uris(self, folders: Sequence[dict]) -> list[str]:
+        return [f"{self.root}/{folder['path']}" for folder in folders]
+
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return empty_table(self.spark, table.schema)
@@ -111,22 +116,21 @@ class TableSet:
         return table.merge(rows) if table.merge and len(paths) > 1 else rows
 
     def _write(self, table: Table, rows: DataFrame, level: int) -> dict:
-        folder = OwnFolder(self.spark, f"{self.root}/{table.name}", f"v{self.version + 1}")
+        folder = OwnFolder(self.spark, f"{self.root}/tables/{table.name}", f"v{self.version + 1}")
         self._made[folder] = self.version
         rows = conform(rows, table.schema)
         (conform(table.merge(rows), table.schema) if table.merge else rows).write.parquet(folder.uri)
-        return {"path": f"{table.name}/{folder.name}", "level": level}
+        return {"path": f"tables/{table.name}/{folder.name}", "level": level}
 
     def _commit(self, batch_id: int | None) -> None:
         version = self.version + 1
         commit = {"version": version, "last_batch": batch_id, "tables": self._folders}
         self._commits.publish_text(f"{version:012d}.json", json.dumps(commit, indent=1))
         self.version, self.last_batch = version, batch_id
-        self._remove_own_leftovers()
 
     def _remove_own_leftovers(self) -> None:
         """Remove folders that this very object wrote and that no recent version lists."""
-        listed = {f"{self.root}/{folder['path']}" for folders in self._folders.values() for folder in folders}
+        listed = {uri for folders in self._folders.values() for uri in self._uris(folders)}
         for folder, last_listed in list(self._made.items()):
             if folder.uri in listed:
                 self._made[folder] = self.version

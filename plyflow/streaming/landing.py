@@ -7,6 +7,7 @@ from plyflow.jobs.archive import MESSAGE_ARCHIVE, clustered
 from plyflow.operators.archive import key_records
 from plyflow.sources.log import PositionLog
 from plyflow.sources.table_set import Table, TableSet
+from plyflow.sources.tables import spread_messages
 from plyflow.sources.topic import decode_records
 from plyflow.streaming.sink import DEFAULT_INTERVAL, maintain
 
@@ -35,6 +36,6 @@ def stream_archive_games(messages: DataFrame, root: str, interval: str | None =
     """Extend ``message_archive`` with the messages that name their game; stored records are never touched."""
 
     def apply_batch(batch: DataFrame, tables: TableSet) -> None:
-        tables.add(MESSAGE_ARCHIVE, clustered(key_records(batch)))
+        tables.add(MESSAGE_ARCHIVE, clustered(key_records(spread_messages(batch))))
 
     return maintain(messages, root, apply_batch, interval)

@@ -15,6 +15,7 @@ from plyflow.operators.captures import pick_featured_game
 from plyflow.operators.exports import newest_per_game
 from plyflow.operators.messages import decode_headers, decode_messages, is_kind
 from plyflow.operators.sequences import SESSION_GAP_SECONDS, assign_sessions, next_answer
+from plyflow.operators.skew import salted_join
 from plyflow.sources.scratch import materialize
 from plyflow.sources.table_set import Table, TableSet
 from plyflow.sources.tables import spread_messages
@@ -126,9 +127,9 @@ def stream_featured_latency(
         tables.add(_PICKS, batch.where(F.col("snapshot_id").isNotNull()))
         tables.add(_ARRIVALS, batch.where(F.col("snapshot_id").isNull()))
         touched = batch.select(game).distinct()
-        matched = next_answer(
-            tables.lookup(_PICKS, touched), tables.lookup(_ARRIVALS, touched), game, "polled_ts", ["ingest_ts", "seq"]
-        )
+        asked = salted_join(tables.read(_PICKS), touched, game, ["snapshot_id"], "left_semi")
+        arrived = salted_join(tables.read(_ARRIVALS), touched, game, ["seq"], "left_semi")
+        matched = next_answer(asked, arrived, game, "polled_ts", ["ingest_ts", "seq"])
         waited = seconds_between(F.col("polled_ts"), F.col("answer.ingest_ts"))
         arrival = {
             "arrived_ts": F.col("answer.ingest_ts"),
@@ -155,7 +156,9 @@ def _status_totals(games: DataFrame, sign: int) -> DataFrame:
     )
 
 
-_GAME_STATUSES = Table("game_statuses", "id string, record_id bigint, status string, move_count bigint", newest_per_game)
+_GAME_STATUSES = Table(
+    "game_statuses", "id string, record_id bigint, status string, move_count bigint", newest_per_game
+)
 _STATUS_TOTALS = Table(
     "status_totals", "status string, nb_games bigint, with_moves bigint, move_count bigint", _merge_status_totals
 )

@@ -47,10 +47,11 @@ def stream_refresh_stats(
 
     ``history`` seeds a log that doesn't exist yet.
     """
-    seeded = TableSet(messages.sparkSession, root)
-    with seeded.update():
-        absorb_rows(seeded, None, history=history)
-    return maintain(messages, root, lambda batch, tables: absorb_rows(tables, _advance_feeds(batch, tables)), interval)
+
+    def apply_batch(batch: DataFrame, tables: TableSet) -> None:
+        absorb_rows(tables, _advance_feeds(batch, tables), history=history)
+
+    return maintain(messages, root, apply_batch, interval)
 
 
 def _merge_scores(scores: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from plyflow.functions import chess, clocks, text
+from plyflow.functions import boards, chess, clocks, text
 from tests.support import frame
 
 
@@ -42,10 +42,10 @@ CASES = {
         {"white": "⚪ ana", "black": "⚫ —", "tie": "½–½", "1-0": "—", None: "—"},
     ),
     "side_of": (chess.side_of, "string", {" White": "white", "b": "black", "blanc": "black", "noir": None, "": None}),
-    "shown_mover": (chess.shown_mover, "string", {"x b KQ": "white", "x w": "black", "x  w": None, "x": None}),
+    "shown_mover": (boards.shown_mover, "string", {"x b KQ": "white", "x w": "black", "x  w": None, "x": None}),
     "band_from": (lambda value: chess.band_from(value, 100), "int", {-1: -100, 0: 0, 199: 100, -(2**31): -2147483700}),
     "material_lead": (
-        lambda value: chess.material_lead(text.tokens(value)),
+        lambda value: boards.material_lead(text.tokens(value)),
         "string",
         {"": 0, "e2e4 d7d5 e4d5": 1, "e2e4 d7d5 e4d5 d8d5 b1c3 a7a6 ?? c3d5": 9},
     ),
@@ -56,3 +56,22 @@ CASES = {
 def test_edge_cases(spark, name):
     function, value_type, expected = CASES[name]
     assert apply(spark, function, value_type, expected) == list(expected.values())
+
+
+def test_a_move_is_read_off_the_boards_around_it(spark):
+    corners, pawn = "r3k2r/8/8/8/8/8/8/R3K2R", "7k/P7/8/8/8/8/8/7K"
+    cases = {
+        (corners, "r3k2r/8/8/8/R7/8/8/4K2R", "white", None): "a1a4",
+        (corners, "2kr3r/8/8/8/8/8/8/R3K2R", "black", None): "e8c8",
+        (corners, "4k2r/8/8/8/r7/8/8/4K2R", "white", "a8a4"): "a1a4",
+        (corners, "4k2r/8/8/8/7R/8/8/r3K3", "white", "a8a1"): "h1h4",
+        (pawn, "Q6k/8/8/8/8/8/8/7K", "white", None): "a7a8q",
+        (corners, "r3k2r/8/8/8/R6R/8/8/4K3", "white", None): None,
+        (corners, corners, "white", None): None,
+        (corners, "junk", "white", None): None,
+    }
+
+    def infer(case):
+        return boards.move_between(boards.squares_of(case[0]), boards.squares_of(case[1]), case[2], case[3])
+
+    assert apply(spark, infer, "array<string>", cases) == list(cases.values())

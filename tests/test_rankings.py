@@ -121,4 +121,7 @@ def test_planted_circles_are_recovered(spark, tiny_blocks):
     pairs = [pair for circle in circles for pair in combinations(circle, 2) if rng.random() < 0.5]
     pairs += [tuple(rng.choice(circle) for circle in rng.sample(circles, 2)) for _ in range(25)]
     found = rows_of(pools.player_communities(games_between(spark, [*pairs, ("solo", None)])))
-    assert [row[:3] for row in found] == [(p, circle[0], 20) for circle in circles for p in circle] + [("solo", "solo", 1)]
+    games = Counter(player for pair in pairs for player in pair)
+    inside = Counter(player for pair in pairs for player in pair if pair[0][0] == pair[1][0])
+    members = [(player, circle[0], 20, games[player], inside[player]) for circle in circles for player in circle]
+    assert found == [*members, ("solo", "solo", 1, 0, 0)]

@@ -6,7 +6,7 @@ from plyflow import schemas
 from plyflow.analytics.reconstruction import reconstruct_games
 from plyflow.plans import audits
 from plyflow.plans.sql import equivalent_sql
-from tests.support import feed, frame, header, move, rows_of, run_sql
+from tests.support import feed, frame, header, move, rows_of, run_sql, tuples
 
 SETUP = {"fen": "rnbqkbnr/pppppppp/8/8/8/8/PPPPPPPP/RNBQKBNR w"}
 FIRST_POSITION = "rnbqkbnr/pppppppp/8/8/4P3/8/PPPP1PPP/RNBQKBNR b"
@@ -82,10 +82,14 @@ def test_fragments_of_every_kind(spark, tiny_blocks):
 
 def test_more_games_match_their_export_than_any_single_run_does(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
-    exported = {game["id"]: game["move_list"] for game in run_sql(data_dir, equivalent_sql("current_games")).to_pylist()}
+    exported = dict(tuples(run_sql(data_dir, equivalent_sql("current_games")).select(["id", "move_list"])))
     verdicts = run_sql(data_dir, equivalent_sql("feed_completeness")).to_pylist()
     received_whole = {game["game_id"] for game in verdicts if game["verdict"] == "complete" and game["record_moves"]}
     lists = move_lists(audits.reconstruct_games(spark, data_dir))
     rebuilt_whole = {game for game, moves in lists.items() if moves == exported.get(game)}
     assert len(received_whole - rebuilt_whole) <= 0.005 * len(received_whole)
     assert len(rebuilt_whole) >= 1.1 * len(received_whole)
+    rebuilt = [(moves, exported[game]) for game, moves in lists.items() if exported.get(game)]
+    # Either list may be cut short, and a feed that begins in mid-game only has the game's end.
+    agrees = [ours[: len(site)] == site[: len(ours)] or ours == site[-len(ours) :] for ours, site in rebuilt]
+    assert sum(agrees) >= 0.99 * len(rebuilt)

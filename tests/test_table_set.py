@@ -59,7 +59,7 @@ def test_compaction_keeps_the_content_and_removes_only_own_folders(spark, tmp_pa
     assert tables.read(LOG).count() == 9
     assert rows_of(tables.read(SUMS)) == [(None, 4), ("a", 15)]
     assert rows_of(tables.lookup(SUMS, frame(spark, "key string", [("a",)]))) == [("a", 15)]
-    assert set((tmp_path / "log").iterdir()) == set(map(Path, tables.paths(LOG) + earlier_run.paths(LOG)))
+    assert set((tmp_path / "tables" / "log").iterdir()) == set(map(Path, tables.paths(LOG) + earlier_run.paths(LOG)))
 
 
 def test_scratch_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spark, tmp_path):
