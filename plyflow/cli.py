@@ -91,6 +91,13 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     statistics.refresh_stats_tables(_parquet(spark, args.messages, schemas.MESSAGES), args.root, history)
 
 
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Archive messages per game, deliver the games as JSON arrays and count their records by status."""
+    store = archive.archive_whole_games if args.whole_games else archive.archive_messages
+    stored = store(_parquet(spark, args.messages, schemas.MESSAGES), args.output)
+    archive.summarize_archive(archive.write_game_arrays(stored, args.output), args.output)
+
+
 def _archive_captures(spark: SparkSession, args: Namespace) -> None:
     """Add a load of captures to a per-game archive."""
     archive.extend_capture_archive(_captures(spark, args), args.root, args.load)
@@ -106,6 +113,11 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
     records.upsert_game_records(_parquet(spark, args.records, schemas.GAME_RECORDS), args.root)
 
 
+def _export_records(spark: SparkSession, args: Namespace) -> None:
+    """Write a move log as JSON Lines game records."""
+    records.export_game_records(load_history(spark, args.history), args.output)
+
+
 def _summarize(spark: SparkSession, args: Namespace) -> None:
     """Count JSON Lines game records by status and average their moves."""
     schema = StructType.fromDDL(args.schema) if args.schema else None
@@ -199,12 +211,16 @@ def build_parser() -> argparse.ArgumentParser:
     command(_extract, "messages", "output")
     command(_refresh, "messages", "root").add_argument("--history", **history)
 
+    options = command(_archive, "messages", "output")
+    options.add_argument("--whole-games", action="store_true", help="also keep the moves that don't name their game")
+
     options = command(_archive_captures, "captures", "root")
     options.add_argument("--capture-files", **from_files)
     options.add_argument("--load", type=int, required=True, help="a number that rises with each load")
 
     command(_deliver, "root", "output").add_argument("--game", action="append", help="only this game; repeatable")
     command(_upsert, "records", "root")
+    command(_export_records, "history", "output")
     command(_summarize, "records", "output").add_argument("--schema", help="columns in DDL, instead of inferring them")
     command(_report, "workbook", "output")
     command(_feed_to_report, "messages", "output")

@@ -1,16 +1,23 @@
-"""Keep one current record per game as running, finished and corrected exports arrive."""
+"""Game record jobs: export them from the move log, and keep the current one of each exported game."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyflow import schemas
 from plyflow.operators.exports import newest_per_game
+from plyflow.operators.games import game_records
+from plyflow.sources.files import write_table
 from plyflow.sources.table_set import Table, TableSet
 
 CURRENT_RECORDS = Table("current_records", schemas.GAME_RECORDS, newest_per_game)
 UNIDENTIFIED_RECORDS = Table("unidentified_records", schemas.GAME_RECORDS, lambda rows: rows.distinct())
 
 
+def export_game_records(log: DataFrame, output: str) -> DataFrame:
+    """Overwrite ``<output>/game_records`` with one JSON line per logged game: the summary job's input."""
+    return write_table(game_records(log), output, "game_records", "json")
+
+
 def upsert_game_records(load: DataFrame, root: str) -> TableSet:
     """Merge one load into the tables under ``root``: the greater ``record_id`` wins, in any order of loads.
 

@@ -15,6 +15,8 @@ from plyflow.operators.exports import meetings
 from plyflow.operators.skew import SALT, HeavyGroups, find_heavy_groups, salted_join
 from plyflow.sources.scratch import materialize
 
+LINKS_PER_TASK = 20_000
+
 
 def rivalries(records: DataFrame) -> DataFrame:
     """Decided games as a link in each direction, with the source's ``wins`` and ``losses`` against the target."""
@@ -46,11 +48,19 @@ def sender(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
 
     The links of a player with very many opponents are spread over several partitions.
     """
-    heavy = find_heavy_groups(links, ["source"])
+    n_links = links.count()
+    heavy = find_heavy_groups(links, ["source"], n_rows=n_links)
+    # Adaptive execution doesn't merge cached partitions, so a small graph is given few to begin with.
+    partitions = min(n_links // LINKS_PER_TASK + 1, int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     keys = ["source", SALT]
-    placed = heavy.scatter(links, ["source"], ["target"]).repartition(*keys).sortWithinPartitions(keys).persist()
+    placed = heavy.scatter(links, ["source"], ["target"]).repartition(partitions, *keys).sortWithinPartitions(keys)
+
+    def send(state: DataFrame) -> DataFrame:
+        return placed.join(heavy.replicate(state.withColumnRenamed("player", "source"), ["source"]), keys)
+
+    placed.persist()
     try:
-        yield lambda state: placed.join(heavy.replicate(state.withColumnRenamed("player", "source"), ["source"]), keys)
+        yield send
     finally:
         placed.unpersist()
 

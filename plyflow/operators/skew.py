@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyflow.functions.dates import EXACT_TIMES
+from plyflow.sources.scratch import materialize_and_measure
 
 # The sample takes at most one row in this many, so small inputs are never split.
 BLOCK_ROWS_SETTING = "spark.plyflow.minBlockRows"
@@ -22,6 +23,8 @@ MAX_SAMPLES = 30_000
 # A group with half a task's share of the sample is heavy.
 HEAVY_SAMPLES = SAMPLES_PER_TASK // 2
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 SALT = "_salt"
 
 
@@ -109,3 +112,12 @@ def salted_join(
         # A heavy key has rows, so a copy of it that met none is not an unmatched lookup row.
         joined = joined.where(F.col("_matched").isNotNull() | ~heavy.contain(keys))
     return joined.drop(SALT, "_matched")
+
+
+def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys``. While the keys are few, the rows are not shuffled."""
+    row_bytes = F.octet_length(F.to_json(F.struct(*keys.columns)))
+    keys, size = materialize_and_measure(keys.distinct(), n_bytes=F.sum(row_bytes))
+    if (size["n_bytes"] or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return salted_join(rows, keys, keys.columns, spread_by=rows.columns, how="left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plyflow.functions.text import token_count
 from plyflow.jobs import records as jobs
 from plyflow.jobs.summary import summarize_records
-from plyflow.operators import games, records
+from plyflow.operators import records
 from plyflow.operators.exports import side_names
 from plyflow.sources import files
 from plyflow.sources.scratch import scratch_folder
@@ -30,15 +30,7 @@ def record_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_game_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored log as JSON Lines game records for the summary job, and return them."""
-    exported = games.game_records(read_log(spark, data_dir))
-    return files.write_table(exported, scratch_folder(spark), "game_records", "json")
-
-
-def scan_game_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the game facts as JSON Lines, and read them as a consumer would, with an inferred schema."""
-    output = scratch_folder(spark)
-    files.write_table(games.game_facts(read_log(spark, data_dir)), output, "games", "json")
-    return files.scan_game_records(spark, f"{output}/games")
+    return jobs.export_game_records(read_log(spark, data_dir), scratch_folder(spark))
 
 
 def games_by_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,17 +13,22 @@ def sql_files() -> dict[str, Path]:
     return {path.stem: path for path in sorted(Path(__file__).parent.rglob("*.sql"))}
 
 
-def equivalent_sql(name: str) -> str:
-    """A complete statement: the named file, after the files in its ``-- uses:`` line as table expressions."""
+def complete_statement(path: Path) -> str:
+    """A file's statement, preceded by the files that its ``-- uses:`` line names as table expressions."""
     parts: dict[str, str] = {}
 
-    def include(part: str) -> None:
-        text = sql_files()[part].read_text(encoding="utf-8")
+    def include(part: Path) -> None:
+        text = part.read_text(encoding="utf-8")
         for line in _USES.findall(text):
             for used in line.split(", "):
-                include(used)
-        parts.setdefault(part, text)
+                include(sql_files()[used])
+        parts.setdefault(part.stem, text)
+
+    include(path)
+    definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in parts.items())
+    return f"WITH {definitions}\nSELECT * FROM {path.stem}"
 
-    include(name)
-    definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+
+def equivalent_sql(name: str) -> str:
+    """The complete statement for a query, or for a step that several of them share."""
+    return complete_statement(sql_files()[name])

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plyflow.operators.skew import rows_matching
 from plyflow.sources.filesystem import Location, OwnFolder
 from plyflow.sources.tables import conform, empty_table
 
@@ -111,8 +112,8 @@ class TableSet:
 
     def _read(self, table: Table, paths: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         rows = self._scan(table, paths)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+        if keys is not None and paths:
+            rows = rows_matching(rows, keys)
         return table.merge(rows) if table.merge and len(paths) > 1 else rows
 
     def _write(self, table: Table, rows: DataFrame, level: int) -> dict:

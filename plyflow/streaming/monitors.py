@@ -15,7 +15,7 @@ from plyflow.operators.captures import pick_featured_game
 from plyflow.operators.exports import newest_per_game
 from plyflow.operators.messages import decode_headers, decode_messages, is_kind
 from plyflow.operators.sequences import SESSION_GAP_SECONDS, assign_sessions, next_answer
-from plyflow.operators.skew import salted_join
+from plyflow.session import run_together
 from plyflow.sources.scratch import materialize
 from plyflow.sources.table_set import Table, TableSet
 from plyflow.sources.tables import spread_messages
@@ -109,6 +109,13 @@ FEATURED_LATENCY = Table(
 )
 
 
+def _store_and_recall(tables: TableSet, table: Table, rows: DataFrame, games: DataFrame) -> DataFrame:
+    """Add the rows to the table, and return them together with the earlier rows of these games."""
+    earlier = tables.lookup(table, games)
+    added = tables.add(table, rows)
+    return earlier if added is None else earlier.unionByName(added)
+
+
 def stream_featured_latency(
     snapshots: DataFrame, messages: DataFrame, root: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
@@ -124,11 +131,12 @@ def stream_featured_latency(
 
     def apply_batch(batch: DataFrame, tables: TableSet) -> None:
         batch = materialize(batch)
-        tables.add(_PICKS, batch.where(F.col("snapshot_id").isNotNull()))
-        tables.add(_ARRIVALS, batch.where(F.col("snapshot_id").isNull()))
-        touched = batch.select(game).distinct()
-        asked = salted_join(tables.read(_PICKS), touched, game, ["snapshot_id"], "left_semi")
-        arrived = salted_join(tables.read(_ARRIVALS), touched, game, ["seq"], "left_semi")
+        new_picks, new_arrivals = batch.where("snapshot_id IS NOT NULL"), batch.where("snapshot_id IS NULL")
+        asked, arrived = run_together(
+            batch.sparkSession,
+            lambda: _store_and_recall(tables, _PICKS, new_picks, batch.select(game)),
+            lambda: _store_and_recall(tables, _ARRIVALS, new_arrivals, batch.select(game)),
+        )
         matched = next_answer(asked, arrived, game, "polled_ts", ["ingest_ts", "seq"])
         waited = seconds_between(F.col("polled_ts"), F.col("answer.ingest_ts"))
         arrival = {
@@ -174,7 +182,7 @@ def stream_status_counts(records: DataFrame, root: str, interval: str | None = D
 
     def apply_batch(batch: DataFrame, tables: TableSet) -> None:
         exported = batch.where(F.col("id").isNotNull()).withColumn("move_count", token_count(F.col("moves")))
-        before = materialize(tables.lookup(_GAME_STATUSES, exported.select("id").distinct()))
+        before = materialize(tables.lookup(_GAME_STATUSES, exported.select("id")))
         arrived = tables.add(_GAME_STATUSES, exported)
         if arrived is None:
             return

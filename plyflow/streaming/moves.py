@@ -25,7 +25,7 @@ CURSORS = Table("feed_cursors", FEED_CURSORS, feed_cursors)
 def _advance_feeds(batch: DataFrame, tables: TableSet, *extra: str) -> DataFrame:
     """The batch's log rows, with the feeds' cursors moved past them."""
     messages = spread_messages(stamp_ingest_time(batch))
-    cursors = tables.lookup(CURSORS, batch.select("feed_id").distinct()) if tables.has(CURSORS) else None
+    cursors = tables.lookup(CURSORS, batch.select("feed_id")) if tables.has(CURSORS) else None
     rows = materialize(project_log_rows(attach_game_context(messages, cursors), "header", "turn", *extra))
     tables.add(CURSORS, rows)
     return rows

@@ -115,14 +115,18 @@ def tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
-    """The result has the columns, types and rows of the SQL of that name."""
-    actual, expected = result.toArrow(), run_sql(data_dir, equivalent_sql(name))
+def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+    actual = result.toArrow()
     assert actual.schema.names == expected.schema.names, f"{actual.schema.names} != {expected.schema.names}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
     assert_same_rows(tuples(actual), tuples(expected))
 
 
+def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
+    """The result has the columns, types and rows of the SQL of that name."""
+    assert_same_table(result, run_sql(data_dir, equivalent_sql(name)))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -8,7 +8,7 @@ import pytest
 
 from plyflow import schemas
 from plyflow.cli import main
-from plyflow.jobs import archive, records, statistics
+from plyflow.jobs import records, statistics
 from plyflow.operators.archive import json_arrays, key_records
 from plyflow.operators.captures import scan_captures
 from plyflow.operators.records import avg_moves, games_by_status
@@ -174,9 +174,18 @@ def test_a_later_load_extends_the_archive_once_and_behind_the_old_records(run, t
     assert json_lines(tmp_path / "games") == [[{"id": "a", "n": 1}, {"id": "a", "n": 2}, {"game_id": "a", "id": "b"}]]
 
 
-def test_a_whole_game_is_delivered_with_its_moves(spark, run, tmp_path):
-    archive.archive_whole_games(frame(spark, schemas.MESSAGES, feed([*GAME, '{"id":\n"g2"}'])), str(tmp_path))
-    run("deliver", tmp_path, tmp_path)
+def test_exported_records_feed_the_summary(run, messages, tmp_path):
+    run("extract", messages, tmp_path)
+    run("export-records", tmp_path / "raw_data", tmp_path)
+    run("summarize", tmp_path / "game_records", tmp_path)
+    assert json_lines(tmp_path / "avg_moves") == [{"avg_moves": 1.0, "avg_move_count": 2.0}]
+
+
+def test_a_whole_game_is_delivered_with_its_moves(run, tmp_path):
+    folder = write_tables(tmp_path / "in", feed_messages=feed([*GAME, '{"id":\n"g2"}']))
+    run("archive", f"{folder}/feed_messages.parquet", tmp_path, "--whole-games")
+    run("deliver", tmp_path, tmp_path / "one", "--game", "g2")
+    assert json_lines(tmp_path / "one" / "games") == [[{"id": "g2"}]]
     assert sorted(json_lines(tmp_path / "games"), key=len) == [[{"id": "g2"}], [*GAME[:2], *GAME[3:]]]
 
 
