@@ -29,6 +29,7 @@ _MOVE = ("last_move", "fen", "wc", "bc", "feed_id", "seq")
 
 
 def _assign_games(messages: DataFrame) -> DataFrame:
+    """The moves whose game can be told, with ``from_start`` on those that begin it."""
     is_setup = is_kind("other") & F.col("fen").startswith(START_BOARD)
     is_first_move = is_kind("move") & F.col("fen").rlike(_AFTER_FIRST_MOVE)
     is_result = F.coalesce(F.col("status") != "started", F.lit(False))
@@ -37,6 +38,7 @@ def _assign_games(messages: DataFrame) -> DataFrame:
     def owned_by(game_id: Column) -> Column:
         return F.struct(game_id.cast("string").alias("owner"))
 
+    # A stretch begins at a header, at a starting position, or at a first move that nothing announced.
     stretch = (
         F.when(is_kind("header"), owned_by(F.when(~is_result, header_id)))
         .when(is_setup, owned_by(before["header_id"]))
@@ -74,6 +76,7 @@ def _same_mover(neighbour: str) -> Column:
 
 
 def _split_fetches(moves: DataFrame) -> DataFrame:
+    """Drop resends, and add each move's ``fetch`` (its first ``seq``), its ``move_no`` and the gaps beside it."""
     is_new = ~F.col("before").eqNullSafe(F.struct("fen", "last_move"))
     opens = is_new & (F.col("from_start") | F.col("before").isNull())
     fetched = scan(
@@ -88,6 +91,7 @@ def _split_fetches(moves: DataFrame) -> DataFrame:
 
 
 def _backbones(moves: DataFrame) -> DataFrame:
+    """Each game's longest fetch and its number of fetches."""
     fetches = moves.groupBy("game_id", *_FETCH).agg(
         F.count("*").alias("length"), F.bool_or("from_start").alias("from_start"), F.min("ingest_ts").alias("began")
     )

@@ -10,17 +10,18 @@ one further entry.
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyflow.functions.text import first_tokens
 from plyflow.operators.exports import appearances, current_games, side_names
 from plyflow.operators.ordered import Following, scan
-from plyflow.operators.skew import salted_join
+from plyflow.operators.skew import HeavyGroups, find_heavy_groups, salted_join
 from plyflow.sources.scratch import materialize, materialize_and_measure
 
 OPENING_MOVES = 6
 MIN_ENTRIES = 5
+SIGNATURE_WORDS = 4
 
 
 def repertoires(records: DataFrame) -> DataFrame:
@@ -46,48 +47,71 @@ def _next_entries(entries: DataFrame, branching: int | None) -> DataFrame:
     return linked.where(F.col("next").isNotNull()).select("player", "entry", F.col("next.entry").alias("added"))
 
 
-def _with_leaders(members: DataFrame, n_leaders: int) -> DataFrame:
-    smallest_first = Window.partitionBy("bucket").orderBy("size", "player")
-    leaders = (
-        members.withColumn("place", F.dense_rank().over(smallest_first))
-        .where(F.col("place") <= n_leaders)
-        .groupBy("bucket")
-        .agg(F.collect_set(F.struct("size", "player")).alias("leaders"))
-        .where(F.array_size("leaders") > 1)
-    )
-    return salted_join(members, leaders, ["bucket"], spread_by=["player"])
+def _profiles(held: DataFrame) -> DataFrame:
+    """The ``size`` of each repertoire that is large enough, and a ``signature`` with one bit set per entry."""
+    word = F.pmod(F.shiftright("entry", 6), F.lit(SIGNATURE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("entry", F.lit(64)).cast("int"))
+    signature = F.array(*[F.bit_or(F.when(word == i, bit).otherwise(0)) for i in range(SIGNATURE_WORDS)])
+    profiles = held.groupBy("player").agg(F.count("*").alias("size"), signature.alias("signature"))
+    return profiles.where(F.col("size") >= MIN_ENTRIES)
+
+
+def _jaccard(shared: Column, sizes: Column) -> Column:
+    return shared / (sizes - shared)
+
 
+def _fill_buckets(
+    entries: DataFrame, n_leaders: int, branching: int | None, max_depth: float
+) -> tuple[DataFrame, DataFrame]:
+    """The members and the leaders of all buckets.
 
-def _candidate_pairs(entries: DataFrame, n_leaders: int, branching: int | None, max_depth: float) -> DataFrame:
-    """Pairs of a ``small`` and a ``large`` repertoire that met in some bucket."""
+    A member's ``floor`` is a similarity that it is known to reach with every leader of the bucket it came from.
+    """
     next_entries = materialize(_next_entries(entries, branching))
-    members = entries.withColumn("bucket", F.array("entry"))
-    is_crowded = F.array_size("leaders") == n_leaders
-    levels = []
+    members = entries.withColumns({"shared": F.array("entry"), "bucket": F.col("entry"), "floor": F.lit(0.0)})
+    place = F.dense_rank().over(Window.partitionBy("bucket").orderBy("size", "player"))
+    is_last = F.col("place") == n_leaders
+    all_members, all_leaders = [], []
     while True:
-        met, found = materialize_and_measure(_with_leaders(members, n_leaders), crowded=F.count_if(is_crowded))
-        levels.append(met.select(F.struct("size", "player").alias("member"), F.explode("leaders").alias("leader")))
-        if not found["crowded"] or len(levels) >= max_depth:
-            break
+        ranked = members.select("bucket", "player", "size", place.alias("place")).where(F.col("place") <= n_leaders)
+        leaders, found = materialize_and_measure(ranked.distinct(), crowded=F.count_if(is_last))
+        all_members.append(members)
+        all_leaders.append(leaders)
+        if not found["crowded"] or len(all_members) >= max_depth:
+            return reduce(DataFrame.unionByName, all_members), reduce(DataFrame.unionByName, all_leaders)
+        crowded = leaders.where(is_last).select("bucket", F.col("size").alias("last_size"))
         members = materialize(
-            met.where(is_crowded)
+            salted_join(members, crowded, ["bucket"], spread_by=["player"])
             .join(next_entries, ["player", "entry"])
-            .where(~F.array_contains("bucket", F.col("added")))
+            .where(~F.array_contains("shared", F.col("added")))
             .select(
                 "player",
                 "size",
                 F.col("added").alias("entry"),
-                F.sort_array(F.array_append("bucket", F.col("added"))).alias("bucket"),
+                F.array_append("shared", F.col("added")).alias("shared"),
+                F.col("bucket").bitwiseXOR(F.col("added")).alias("bucket"),
+                _jaccard(F.array_size("shared"), F.col("size") + F.col("last_size")).alias("floor"),
             )
         )
+
+
+def _promising_pairs(members: DataFrame, leaders: DataFrame, profiles: DataFrame, hubs: HeavyGroups) -> DataFrame:
+    """Each member with its leaders, less those whose signatures prove them to be below its best floor."""
+    floors = members.groupBy("player").agg(F.max("floor").alias("floor")).join(profiles, "player")
+    asking = salted_join(members.select("bucket", "player"), floors, ["player"], ["bucket"], heavy=hubs)
+    leading = salted_join(leaders.select("bucket", "player"), profiles, ["player"], ["bucket"], heavy=hubs)
+    leading = leading.select("bucket", F.struct("size", "player").alias("leader"), F.col("signature").alias("theirs"))
+    member, leader = F.struct("size", "player"), F.col("leader")
+    sizes = F.col("size") + leader["size"]
+    # Every bit in which two signatures differ stands for at least one entry that only one of them has.
+    unshared = sum(F.bit_count(F.col("signature")[i].bitwiseXOR(F.col("theirs")[i])) for i in range(SIGNATURE_WORDS))
     return (
-        reduce(DataFrame.unionByName, levels)
-        .where(F.col("member") != F.col("leader"))
-        .select(F.least("member", "leader").alias("small"), F.greatest("member", "leader").alias("large"))
+        salted_join(asking, leading, ["bucket"], ["player"], heavy=find_heavy_groups(members, ["bucket"]))
+        .where((member != leader) & (_jaccard(F.floor((sizes - unshared) / 2), sizes) >= F.col("floor")))
         .select(
-            F.col("small.player").alias("small"),
-            F.col("large.player").alias("large"),
-            (F.col("small.size") + F.col("large.size")).alias("sizes"),
+            F.least(member, leader)["player"].alias("small"),
+            F.greatest(member, leader)["player"].alias("large"),
+            sizes.alias("sizes"),
         )
         .distinct()
     )
@@ -100,7 +124,7 @@ def _score(pairs: DataFrame, entries: DataFrame) -> DataFrame:
         salted_join(materialize(pairs), held.toDF("small", "entry"), ["small"], spread_by=["large"])
         .join(held.toDF("large", "entry"), ["large", "entry"], "left_semi")
         .groupBy("small", "large", "sizes")
-        .agg((F.count("*") / (F.col("sizes") - F.count("*"))).alias("similarity"))
+        .agg(_jaccard(F.count("*"), F.col("sizes")).alias("similarity"))
     )
 
 
@@ -112,15 +136,14 @@ def similar_repertoires(records: DataFrame, neighbours: int = 5, branching: int
     cost that only small pools can afford.
     """
     held = materialize(repertoires(records))
-    sizes, found = materialize_and_measure(
-        held.groupBy("player").agg(F.count("*").alias("size")).where(F.col("size") >= MIN_ENTRIES),
-        players=F.count("*"),
-    )
-    entries = materialize(salted_join(held, sizes, ["player"], spread_by=["entry"]))
+    profiles, found = materialize_and_measure(_profiles(held), players=F.count("*"))
+    hubs = find_heavy_groups(held, ["player"])
+    entries = materialize(salted_join(held, profiles.drop("signature"), ["player"], ["entry"], heavy=hubs))
     # Each further entry makes buckets about ten times smaller.
     max_depth = math.inf if branching is None else max(2, math.log10(max(found["players"], 1)))
     # One leader may be the member itself, and one more shows that the bucket has members beyond them.
-    scored = _score(_candidate_pairs(entries, neighbours + 2, branching, max_depth), entries)
+    members, leaders = _fill_buckets(entries, neighbours + 2, branching, max_depth)
+    scored = _score(_promising_pairs(members, leaders, profiles, hubs), entries)
     both_ways = [
         F.struct(F.col(one).alias("player"), F.col(other).alias("neighbour"))
         for one, other in (("small", "large"), ("large", "small"))

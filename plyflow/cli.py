@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from plyflow import schemas
 from plyflow.jobs import archive, collect, extract, records, report, statistics, summary
-from plyflow.operators.captures import featured_messages
+from plyflow.operators.captures import captures_as_feeds, featured_messages
 from plyflow.operators.report import game_report
 from plyflow.operators.search import find_games
 from plyflow.plans.catalog import QUERIES
@@ -18,7 +18,7 @@ from plyflow.session import build_session
 from plyflow.sources import files, topic
 from plyflow.sources.log import RAW_DATA, load_history
 from plyflow.sources.table_set import TableSet
-from plyflow.sources.tables import stream_parquet
+from plyflow.sources.tables import spread_messages, stream_parquet
 from plyflow.sources.workbook import load_report_tables
 from plyflow.streaming import headers, landing, monitors, moves
 from plyflow.streaming.sink import CATCH_UP, DEFAULT_INTERVAL
@@ -26,7 +26,6 @@ from plyflow.streaming.sink import CATCH_UP, DEFAULT_INTERVAL
 MESSAGE_STREAMS = {
     "moves": moves.stream_enrich_moves,
     "scoreboard": moves.stream_live_scoreboard,
-    "archive": landing.stream_archive_games,
     "results": headers.stream_game_results,
     "profiles": headers.stream_player_profiles,
     "throughput": monitors.stream_feed_throughput,
@@ -64,6 +63,12 @@ def _captures(spark: SparkSession, args: Namespace) -> DataFrame:
     return _parquet(spark, args.captures, schemas.GAME_CAPTURES)
 
 
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.capture_files:
+        return captures_as_feeds(files.read_capture_files(spark, args.messages))
+    return spread_messages(_parquet(spark, args.messages, schemas.MESSAGES))
+
+
 def _workbook(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame | None]:
     published = TableSet(spark, location)
     if published.has(RAW_DATA):
@@ -82,19 +87,19 @@ def _collect(spark: SparkSession, args: Namespace) -> None:
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Turn messages into the move log and quarantine the unreadable ones."""
-    extract.extract_raw_data(_parquet(spark, args.messages, schemas.MESSAGES), args.output)
+    extract.extract_raw_data(_messages(spark, args), args.output)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Add messages to the stored log and publish it with player and game statistics."""
     history = load_history(spark, args.history) if args.history else None
-    statistics.refresh_stats_tables(_parquet(spark, args.messages, schemas.MESSAGES), args.root, history)
+    statistics.refresh_stats_tables(_messages(spark, args), args.root, history)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Archive messages per game, deliver the games as JSON arrays and count their records by status."""
     store = archive.archive_whole_games if args.whole_games else archive.archive_messages
-    stored = store(_parquet(spark, args.messages, schemas.MESSAGES), args.output)
+    stored = store(_messages(spark, args), args.output)
     archive.summarize_archive(archive.write_game_arrays(stored, args.output), args.output)
 
 
@@ -104,8 +109,9 @@ def _archive_captures(spark: SparkSession, args: Namespace) -> None:
 
 
 def _deliver(spark: SparkSession, args: Namespace) -> None:
-    """Write archived games as JSON arrays, one per line."""
-    archive.write_game_arrays(archive.read_archive(spark, args.root), args.output, args.game)
+    """Write archived games as JSON arrays, one per line or one per file."""
+    write = archive.write_game_files if args.game_files else archive.write_game_arrays
+    write(archive.read_archive(spark, args.root, args.game), args.output)
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
@@ -132,7 +138,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _feed_to_report(spark: SparkSession, args: Namespace) -> None:
     """Take messages through published statistics to the game report."""
-    report.feed_to_report(_parquet(spark, args.messages, schemas.MESSAGES), args.output)
+    report.feed_to_report(_messages(spark, args), args.output)
 
 
 def _search(spark: SparkSession, args: Namespace) -> None:
@@ -158,6 +164,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
     if args.job == "land":
         query = landing.land_topic(topic_records(), args.root, interval)
+    elif args.job == "archive":
+        query = landing.stream_archive_games(messages(), args.root, interval, args.game_files)
     elif args.job == "statuses":
         query = monitors.stream_status_counts(parquet(args.input, schemas.GAME_RECORDS), args.root, interval)
     elif args.job == "latency":
@@ -199,13 +207,14 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         for location in locations:
             options.add_argument(location)
+            if location in ("captures", "messages"):
+                options.add_argument("--capture-files", action="store_true", help=f"read {location} from text files")
         return options
 
-    from_files = {"action": "store_true", "help": "the captures are a folder of text files, not a Parquet table"}
+    game_files = {"action": "store_true", "help": "write one file per game"}
     history = {"metavar": "PATH", "help": "a move log with which to start, if the root has none yet"}
 
     options = command(_collect, "snapshots", "captures", "output")
-    options.add_argument("--capture-files", **from_files)
     options.add_argument("--kafka", metavar="SERVERS", help="the output is a topic on these servers")
 
     command(_extract, "messages", "output")
@@ -215,10 +224,12 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--whole-games", action="store_true", help="also keep the moves that don't name their game")
 
     options = command(_archive_captures, "captures", "root")
-    options.add_argument("--capture-files", **from_files)
     options.add_argument("--load", type=int, required=True, help="a number that rises with each load")
 
-    command(_deliver, "root", "output").add_argument("--game", action="append", help="only this game; repeatable")
+    options = command(_deliver, "root", "output")
+    options.add_argument("--game", action="append", help="only this game; repeatable")
+    options.add_argument("--game-files", **game_files)
+
     command(_upsert, "records", "root")
     command(_export_records, "history", "output")
     command(_summarize, "records", "output").add_argument("--schema", help="columns in DDL, instead of inferring them")
@@ -227,7 +238,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_search, "workbook", "searches", "output")
 
     options = command(_stream)
-    options.add_argument("job", choices=["land", "stats", *MESSAGE_STREAMS, "latency", "statuses"])
+    options.add_argument("job", choices=["land", "stats", "archive", *MESSAGE_STREAMS, "latency", "statuses"])
     options.add_argument("input")
     options.add_argument("root")
     options.add_argument("--kafka", metavar="SERVERS", help="the input is a topic on these servers")
@@ -235,6 +246,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--once", action="store_true", help="catch up with the input, then stop")
     options.add_argument("--batch-limit", type=int, help="the most files, or Kafka records, in one batch")
     options.add_argument("--history", **history)
+    options.add_argument("--game-files", **game_files)
     options.add_argument("--snapshots", metavar="PATH", help="the channel snapshots, for the latency job")
 
     options = command(_export, "root", "output")

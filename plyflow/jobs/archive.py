@@ -55,23 +55,32 @@ def archive_whole_games(messages: DataFrame, output: str) -> DataFrame:
     return write_table(clustered(key_whole_games(messages)), output, "archive")
 
 
-def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    """The archive that one of these jobs, or the archive stream, keeps under ``root``."""
+def read_archive(spark: SparkSession, root: str, game_ids: Sequence[str] | None = None) -> DataFrame:
+    """All games, or the requested ones, of the archive that a job or the archive stream keeps under ``root``."""
     tables = TableSet(spark, root)
-    for table in (MESSAGE_ARCHIVE, CAPTURE_ARCHIVE):
-        if tables.has(table):
-            return tables.read(table)
-    return spark.read.parquet(f"{root}/archive")
+    kept = [table for table in (MESSAGE_ARCHIVE, CAPTURE_ARCHIVE) if tables.has(table)]
+    archive = tables.read(kept[0]) if kept else spark.read.parquet(f"{root}/archive")
+    return archive if game_ids is None else archive.where(F.col("game_id").isin(list(game_ids)))
 
 
-def write_game_arrays(archive: DataFrame, output: str, game_ids: Sequence[str] | None = None) -> DataFrame:
-    """Write all games, or the requested ones, to ``<output>/games`` with one JSON array per line.
+def _array_line() -> Column:
+    # A line break in a valid record can only be spacing between its tokens.
+    return F.regexp_replace("json", r"[\r\n]", " ")
 
-    A line break in a valid record can only be spacing between its tokens, and becomes a space.
+
+def write_game_arrays(archive: DataFrame, output: str) -> DataFrame:
+    """Write the games to ``<output>/games`` with one JSON array per line, and return those lines."""
+    return write_lines(json_arrays(archive).select(_array_line()), output, "games")
+
+
+def write_game_files(archive: DataFrame, output: str) -> None:
+    """Replace each given game's JSON array in ``<output>/game_files/game_id=<id>/page=0``; other games stay.
+
+    A file per game suits the few that were requested or just changed. It is too many files for a whole archive.
     """
-    if game_ids is not None:
-        archive = archive.where(F.col("game_id").isin(list(game_ids)))
-    return write_lines(json_arrays(archive).select(F.regexp_replace("json", r"[\r\n]", " ")), output, "games")
+    arrays = json_arrays(archive).select("game_id", "page", _array_line())
+    writer = arrays.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("game_id", "page").text(f"{output}/game_files")
 
 
 def summarize_archive(array_lines: DataFrame, output: str) -> DataFrame:

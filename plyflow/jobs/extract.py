@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plyflow.operators.enrich import follow_headers, project_log_rows
 from plyflow.operators.messages import decode_messages, is_kind, stamp_ingest_time
+from plyflow.session import run_together
 from plyflow.sources.files import write_table
 from plyflow.sources.scratch import materialize, scratch_scope
 
@@ -21,6 +22,10 @@ def extract_raw_data(messages: DataFrame, output: str) -> DataFrame:
             .drop("fen", "game_id")
         )
         malformed = decoded.where(is_kind("malformed")).select("feed_id", "seq", "ingest_ts", "payload")
-        write_table(malformed, output, "quarantine")
-        followed = follow_headers(decoded.where(is_kind("header", "move")), like=decoded)
-        return write_table(project_log_rows(followed), output, "raw_data")
+        log = project_log_rows(follow_headers(decoded.where(is_kind("header", "move")), like=decoded))
+        raw_data, _ = run_together(
+            messages.sparkSession,
+            lambda: write_table(log, output, "raw_data"),
+            lambda: write_table(malformed, output, "quarantine"),
+        )
+    return raw_data

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plyflow.operators import records
-from plyflow.sources.files import write_json_results
+from plyflow.session import run_together
+from plyflow.sources.files import write_table
 from plyflow.sources.filesystem import Location
 from plyflow.sources.scratch import materialize_and_measure, scratch_scope
 
@@ -33,37 +34,44 @@ class Summary:
         return self.games_by_status.withColumns({name: F.lit(averages.get(name)).cast("double") for name in _AVERAGES})
 
 
-def summarize_records(lines: DataFrame, output: str, schema: StructType | None = None) -> Summary:
-    """Overwrite the JSON folders ``games_by_status`` and ``avg_moves`` below ``output``.
-
-    Both come from one pass over the lines. Supplying the ``schema`` saves the pass that infers it, and
-    fields that it leaves out are treated as absent.
-    """
-    absent = [] if schema is None else [name for name in ("status", "moves") if name not in schema.names]
+def _describe(lines: DataFrame, schema: StructType | None) -> tuple[StructType, list[str | None]]:
     if schema is None:
         schema = records.infer_columns(lines)
     first_records = [row.record for row in records.preview_records(lines).collect()]
     log.info("Columns: %s", schema.simpleString())
     for record in first_records:
         log.info("Record: %s", record)
+    return schema, first_records
 
-    fields = records.status_and_moves(lines).withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
-    counted = records.with_move_counts(fields)
+
+def _write_results(fields: DataFrame, output: str) -> tuple[DataFrame, DataFrame | None]:
     sums = [F.sum(count).alias(count) for count in _AVERAGES.values()]
+    by_status, totals = materialize_and_measure(
+        records.games_by_status(records.with_move_counts(fields), F.count("moves").alias("with_moves"), *sums),
+        with_moves=F.sum("with_moves"),
+    )
+    counts = write_table(by_status.select("status", "nb_games"), output, "games_by_status", "json")
+    averages = by_status.agg(
+        *[F.try_divide(F.sum(count), F.sum("with_moves")).alias(name) for name, count in _AVERAGES.items()]
+    )
+    if totals["with_moves"]:
+        return counts, write_table(averages, output, "avg_moves", "json")
+    if Location(fields.sparkSession, f"{output}/avg_moves").exists():
+        # An average left by an earlier run would pass for this run's, so it is emptied.
+        write_table(averages.limit(0), output, "avg_moves", "json")
+    return counts, None
+
+
+def summarize_records(lines: DataFrame, output: str, schema: StructType | None = None) -> Summary:
+    """Log the columns and first records, and overwrite the JSON folders ``games_by_status`` and ``avg_moves``.
+
+    Both results come from one pass over the lines. Supplying the ``schema`` saves the pass that infers
+    it, and fields that it leaves out are treated as absent.
+    """
+    absent = [] if schema is None else [name for name in ("status", "moves") if name not in schema.names]
+    fields = records.status_and_moves(lines).withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
     with scratch_scope():
-        by_status, totals = materialize_and_measure(
-            records.games_by_status(counted, F.count("moves").alias("with_moves"), *sums),
-            with_moves=F.sum("with_moves"),
+        described, written = run_together(
+            lines.sparkSession, lambda: _describe(lines, schema), lambda: _write_results(fields, output)
         )
-        averages = by_status.agg(
-            *[F.try_divide(F.sum(count), F.sum("with_moves")).alias(name) for name, count in _AVERAGES.items()]
-        )
-        if not totals["with_moves"]:
-            # An average left by an earlier run would pass for this run's, so it is emptied.
-            is_stale = Location(lines.sparkSession, f"{output}/avg_moves").exists()
-            averages = averages.limit(0) if is_stale else None
-        results = {"games_by_status": by_status.select("status", "nb_games"), "avg_moves": averages}
-        written = write_json_results(results, output)
-    return Summary(
-        schema, first_records, written["games_by_status"], written["avg_moves"] if totals["with_moves"] else None
-    )
+    return Summary(*described, *written)

@@ -48,10 +48,10 @@ def sender(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
 
     The links of a player with very many opponents are spread over several partitions.
     """
-    n_links = links.count()
-    heavy = find_heavy_groups(links, ["source"], n_rows=n_links)
+    heavy = find_heavy_groups(links, ["source"])
     # Adaptive execution doesn't merge cached partitions, so a small graph is given few to begin with.
-    partitions = min(n_links // LINKS_PER_TASK + 1, int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    most = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(links.count() // LINKS_PER_TASK + 1, most)
     keys = ["source", SALT]
     placed = heavy.scatter(links, ["source"], ["target"]).repartition(partitions, *keys).sortWithinPartitions(keys)
 
@@ -65,8 +65,10 @@ def sender(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
         placed.unpersist()
 
 
-def with_both_ends(links: DataFrame, state: DataFrame, value: str, heavy: HeavyGroups) -> DataFrame:
+def with_both_ends(links: DataFrame, state: DataFrame, value: str, heavy: HeavyGroups | None = None) -> DataFrame:
     """Add ``source_<value>`` and ``target_<value>`` to links that exist in both directions."""
+    if heavy is None:
+        heavy = find_heavy_groups(links, ["source"])
     for end, other in (("source", "target"), ("target", "source")):
         lookup = state.select(F.col("player").alias(end), F.col(value).alias(f"{end}_{value}"))
         links = salted_join(links, lookup, [end], spread_by=[other], how="left", heavy=heavy)

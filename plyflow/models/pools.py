@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plyflow.models.links import follow_merges, name_groups, sender, with_both_ends
 from plyflow.operators.exports import appearances, current_games, side_names
-from plyflow.operators.skew import find_heavy_groups, salted_join
+from plyflow.operators.skew import salted_join
 from plyflow.sources.scratch import materialize, materialize_and_measure
 
 MAX_SWEEPS = 4
@@ -23,10 +23,10 @@ def _acquaintances(records: DataFrame) -> DataFrame:
     )
 
 
-def _contract(links: DataFrame, n_links: int, merge: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
     """The links between groups; those within a group become its link to itself."""
     return (
-        with_both_ends(links, merge, "group", find_heavy_groups(links, ["source"], n_rows=n_links))
+        with_both_ends(links, merge, "group")
         .groupBy(F.col("source_group").alias("source"), F.col("target_group").alias("target"))
         .agg(F.sum("games").alias("games"))
     )
@@ -46,7 +46,7 @@ def opponent_components(records: DataFrame) -> DataFrame:
         draws = [F.struct(F.xxhash64(seed, end), F.col(end).alias("name")) for end in ("source", "target")]
         chosen = links.groupBy(F.col("source").alias("player")).agg(F.min(F.least(*draws))["name"].alias("group"))
         merges.append(materialize(chosen))
-        remaining = _contract(links, size["links"], merges[-1]).where(F.col("source") != F.col("target"))
+        remaining = _contract(links, merges[-1]).where(F.col("source") != F.col("target"))
         links, size = materialize_and_measure(remaining, links=F.count("*"))
     return name_groups(follow_merges(merges), "pool")
 
@@ -80,8 +80,7 @@ def _move_nodes(links: DataFrame, penalty: float) -> DataFrame | None:
     with sender(to_others.unionByName(to_self)) as send:
         for sweep in range(MAX_SWEEPS):
             volumes = state.groupBy("group").agg(F.sum("degree").alias("volume"))
-            heavy = find_heavy_groups(state, ["group"], n_rows=size["nodes"])
-            groups = salted_join(state.select("player", "group"), volumes, ["group"], ["player"], heavy=heavy)
+            groups = salted_join(state.select("player", "group"), volumes, ["group"], spread_by=["player"])
             is_larger = F.col("best") > F.struct(F.col("degree").alias("volume"), F.col("player").alias("group"))
             is_awake = F.pmod(F.xxhash64("player"), F.lit(RESTING)) != sweep % RESTING
             choice = F.when(is_awake if sweep else is_larger, F.col("best.group")).otherwise(F.col("own"))
@@ -102,20 +101,19 @@ def player_communities(records: DataFrame, resolution: float = 1.0, levels: int
     This is the Louvain method (Blondel et al., 2008): each of the ``levels`` groups the nodes and then
     treats the groups as nodes. A higher ``resolution`` gives smaller circles. None spans two pools.
     """
-    figures = {"links": F.count("*"), "games": F.sum("games")}
-    played, size = materialize_and_measure(_acquaintances(records), **figures)
+    played, total = materialize_and_measure(_acquaintances(records), games=F.sum("games"))
     links, merges = played, []
-    while size["games"] and (merge := _move_nodes(links, resolution / size["games"])) is not None:
+    while total["games"] and (merge := _move_nodes(links, resolution / total["games"])) is not None:
         merges.append(merge)
         if len(merges) == levels:
             break
-        links, size = materialize_and_measure(_contract(links, size["links"], merge), **figures)
+        links = materialize(_contract(links, merge))
     alone = played.select(F.col("source").alias("player"), F.col("source").alias("group")).distinct()
     members = materialize(name_groups(follow_merges(merges or [alone]), "community"))
 
     is_inside = F.col("source_community") == F.col("target_community")
     games = (
-        with_both_ends(played, members, "community", find_heavy_groups(played, ["source"]))
+        with_both_ends(played, members, "community")
         .groupBy(F.col("source").alias("player"))
         .agg(F.sum("games").alias("games"), F.sum(F.col("games") * is_inside.cast("int")).alias("games_inside"))
     )

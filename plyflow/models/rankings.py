@@ -144,9 +144,8 @@ def weekly_elo_ratings(records: DataFrame) -> DataFrame:
     surprise = F.col("points") - F.col("games") * expected_score(own - other)
     change = F.coalesce(WEEKLY_GAIN * F.sum("surprise") / (F.sum("games") + PRIOR_GAMES), F.lit(0.0))
     # One row per calendar week is collected, however many games there are.
-    for week, n_pairings in sorted(pairings.groupBy("week").count().collect()):
-        played = pairings.where(F.col("week") == week)
-        rated = with_both_ends(played, ratings, "rating", find_heavy_groups(played, ["source"], n_rows=n_pairings))
+    for (week,) in sorted(pairings.select("week").distinct().collect()):
+        rated = with_both_ends(pairings.where(F.col("week") == week), ratings, "rating")
         surprises = rated.select(F.col("source").alias("player"), "week", "games", surprise.alias("surprise"))
         after = materialize(
             _union([ratings, surprises])

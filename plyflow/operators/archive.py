@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from plyflow.functions.text import non_empty
 from plyflow.operators.enrich import attach_game_context
 from plyflow.operators.messages import decode_messages, is_kind, may_have_key
-from plyflow.operators.ordered import RowNumber, scan
+from plyflow.operators.ordered import Total, scan
 from plyflow.schemas import FEED_ORDER
 
-# Far above the longest possible game, so only an id that many games were filed under needs a second page.
-RECORDS_PER_PAGE = 50_000
+# A thousand times a usual game, so only an id that many games were filed under needs a second page.
+PAGE_BYTES = 16 * 2**20
 
 
 def archive_key(own_game_id: Column, header_id: Column) -> Column:
@@ -57,14 +57,20 @@ def _in_order() -> Column:
 def collect_records(archive: DataFrame, *figures: Column) -> DataFrame:
     """One row per game with its ``records`` in order, their number and any further aggregates.
 
-    A row holds a whole game. Use ``json_arrays`` where one id may have more records than fit in a row.
+    A row holds a whole game. Use ``record_pages`` where one id may have more records than fit in a row.
     """
     return archive.groupBy("game_id").agg(_in_order().alias("records"), F.count("*").alias("n_records"), *figures)
 
 
-def json_arrays(archive: DataFrame, records_per_page: int = RECORDS_PER_PAGE) -> DataFrame:
-    """Each game's records as one JSON array in ``json``; an outsized game goes on in further pages."""
-    numbered = scan(archive, ["game_id"], ["position"], {"record_no": RowNumber()})
-    page = F.floor((F.col("record_no") - 1) / records_per_page).alias("page")
-    text = F.concat(F.lit("["), F.array_join(_in_order(), ","), F.lit("]"))
-    return numbered.groupBy("game_id", page).agg(text.alias("json"))
+def record_pages(archive: DataFrame, page_bytes: int = PAGE_BYTES) -> DataFrame:
+    """Each game's ``records`` in order as page 0; an outsized game goes on in further pages."""
+    size = F.octet_length("payload")
+    numbered = scan(archive, ["game_id"], ["position"], {"bytes_so_far": Total(size)})
+    page = F.floor((F.col("bytes_so_far") - size) / page_bytes).alias("page")
+    return numbered.groupBy("game_id", page).agg(_in_order().alias("records"), F.count("*").alias("n_records"))
+
+
+def json_arrays(archive: DataFrame, page_bytes: int = PAGE_BYTES) -> DataFrame:
+    """Each page of records as the text of one JSON array."""
+    text = F.concat(F.lit("["), F.array_join("records", ","), F.lit("]"))
+    return record_pages(archive, page_bytes).select("game_id", "page", text.alias("json"))

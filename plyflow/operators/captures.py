@@ -11,17 +11,20 @@ from plyflow.operators.skew import find_heavy_groups, salted_join
 from plyflow.sources.scratch import materialize
 
 
-def scan_captures(captures: DataFrame, *keep: str) -> DataFrame:
+def scan_captures(captures: DataFrame) -> DataFrame:
     """One message per line that holds more than spaces and tabs; ``seq`` is its line number from 0."""
     return (
-        captures.select(
-            "capture_id", "fetched_ts", *keep, F.posexplode(lines(F.col("body"))).alias("seq", "payload")
-        )
+        captures.select("capture_id", "fetched_ts", F.posexplode(lines(F.col("body"))).alias("seq", "payload"))
         .where(F.col("payload").rlike(r"[^ \t]"))
-        .select("capture_id", F.col("seq").cast("bigint"), F.col("fetched_ts").alias("ingest_ts"), "payload", *keep)
+        .select("capture_id", F.col("seq").cast("bigint"), F.col("fetched_ts").alias("ingest_ts"), "payload")
     )
 
 
+def captures_as_feeds(captures: DataFrame) -> DataFrame:
+    """The captured lines as messages, each capture being a feed of its own."""
+    return scan_captures(captures).withColumn("feed_id", F.col("capture_id").cast("string")).drop("capture_id")
+
+
 def read_listings(snapshots: DataFrame) -> DataFrame:
     """Keep the snapshots that are JSON objects and add ``listed``, a map from channel to ``gameId`` variant.
 

@@ -17,6 +17,8 @@ from plyflow.sources.scratch import materialize_and_measure
 # The sample takes at most one row in this many, so small inputs are never split.
 BLOCK_ROWS_SETTING = "spark.plyflow.minBlockRows"
 DEFAULT_BLOCK_ROWS = 2048
+# Stored rows hardly ever compress to less than this.
+MIN_ROW_BYTES = 8
 
 SAMPLES_PER_TASK = 32
 MAX_SAMPLES = 30_000
@@ -60,17 +62,19 @@ class HeavyGroups:
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts(keys) - 1)))
 
 
-def find_heavy_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), n_rows: int | None = None
-) -> HeavyGroups:
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def find_heavy_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HeavyGroups:
     """Look at a uniform sample of at most ``MAX_SAMPLES`` rows, reading only the key and order columns.
 
-    This runs the plan behind ``rows``, so pass stored rows or a light projection of them. If ``n_rows`` is
-    known and too small for any group to be heavy, nothing is read.
+    This runs the plan behind ``rows``, so pass stored rows or a light projection of them. Files too small
+    to hold a heavy group are not read at all.
     """
     settings = rows.sparkSession.conf
     block_rows = int(settings.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    if n_rows is not None and n_rows < HEAVY_SAMPLES * block_rows:
+    if _estimated_bytes(rows) < HEAVY_SAMPLES * block_rows * MIN_ROW_BYTES:
         return HeavyGroups({}, [])
     sample = (
         rows.select(*keys, *order)

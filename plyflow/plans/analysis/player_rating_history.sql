@@ -3,7 +3,7 @@ WITH marked AS (
     FROM move_history
     WHERE player IS NOT NULL AND rating IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY player ORDER BY ingest_ts, feed_id, seq) AS version
+    SELECT *, sum(opens::INTEGER) OVER (PARTITION BY player ORDER BY ingest_ts, feed_id, seq)::BIGINT AS version
     FROM marked
 )
 SELECT player, version, rating, min(ingest_ts) AS valid_from, lead(min(ingest_ts)) OVER runs AS valid_to,

@@ -1,3 +1,3 @@
 -- uses: collect_game_records
-SELECT regexp_replace('[' || array_to_string(records[first:first + 49999], ',') || ']', '[\r\n]', ' ', 'g') AS json
-FROM (SELECT records, unnest(generate_series(1, n_records, 50000)) AS first FROM collect_game_records)
+SELECT regexp_replace('[' || array_to_string(records, ',') || ']', '[\r\n]', ' ', 'g') AS json
+FROM collect_game_records

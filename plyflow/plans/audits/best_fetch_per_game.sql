@@ -4,7 +4,7 @@ WITH marked AS (
     FROM move_history
     WINDOW feed AS (PARTITION BY feed_id ORDER BY seq)
 ), fetches AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY feed_id ORDER BY seq) AS fetch_no
+    SELECT *, sum(opens::INTEGER) OVER (PARTITION BY feed_id ORDER BY seq) AS fetch_no
     FROM marked
     WHERE color IS NOT NULL AND game_id IS NOT NULL
 ), best AS (

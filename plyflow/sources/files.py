@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from plyflow.functions.dates import EXACT_TIMES
 
 _FORMAT_OPTIONS = {
-    "json": EXACT_TIMES,
+    "json": {**EXACT_TIMES, "maxStringLen": str(2**31 - 1), "mode": "FAILFAST"},
     "csv": {
         **EXACT_TIMES,
         "header": "true",

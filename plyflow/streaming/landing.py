@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from plyflow.jobs.archive import MESSAGE_ARCHIVE, clustered
+from plyflow.jobs.archive import MESSAGE_ARCHIVE, clustered, write_game_files
 from plyflow.operators.archive import key_records
 from plyflow.sources.log import PositionLog
+from plyflow.sources.scratch import materialize
 from plyflow.sources.table_set import Table, TableSet
 from plyflow.sources.tables import spread_messages
 from plyflow.sources.topic import decode_records
@@ -32,10 +33,18 @@ def land_topic(records: DataFrame, root: str, interval: str | None = DEFAULT_INT
     return maintain(records, root, apply_batch, interval)
 
 
-def stream_archive_games(messages: DataFrame, root: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-    """Extend ``message_archive`` with the messages that name their game; stored records are never touched."""
+def stream_archive_games(
+    messages: DataFrame, root: str, interval: str | None = DEFAULT_INTERVAL, game_files: bool = False
+) -> StreamingQuery:
+    """Extend ``message_archive`` with the messages that name their game; stored records are never touched.
+
+    A game's JSON array is put together when it is asked for, and so is always current. With ``game_files``
+    each batch also rewrites one file per game that it touches, which costs a scan of the archive.
+    """
 
     def apply_batch(batch: DataFrame, tables: TableSet) -> None:
-        tables.add(MESSAGE_ARCHIVE, clustered(key_records(spread_messages(batch))))
+        added = tables.add(MESSAGE_ARCHIVE, clustered(key_records(spread_messages(batch))))
+        if game_files and added is not None:
+            write_game_files(materialize(tables.lookup(MESSAGE_ARCHIVE, added.select("game_id"))), tables.root)
 
     return maintain(messages, root, apply_batch, interval)

@@ -81,7 +81,9 @@ def test_the_whole_chain_and_a_search(run, messages, tmp_path):
     assert sorted(row[:3] for row in parquet_rows(tmp_path / "answers")) == [(1, "prefix", "g1"), (2, "none", None)]
 
 
-def test_appending_matches_columns_by_name_and_keeps_stored_rows(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [0, 1])
+def test_appending_matches_columns_by_name_and_keeps_stored_rows(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("plyflow.sources.log.MAX_BROADCAST_SPANS", broadcast_limit)
     first = frame(spark, "player string, seq int, feed_id string", [("ana", 5, "f")])
     again = frame(spark, "feed_id string, seq int, color string", [("f", 5, "white"), ("f", 2, "black")])
     statistics.append_history(first, str(tmp_path))
@@ -150,6 +152,12 @@ def test_collector_reads_capture_files_and_keeps_each_feed_in_order(spark, run,
     assert parquet_rows(tmp_path / "topic") == [(i, 2 - i // 2, "g1", b"f", values[i % 2]) for i in range(4)]
 
 
+def test_capture_files_can_stand_in_for_messages(run, tmp_path):
+    folder = write_files(tmp_path / "captures", {"g1.ndjson": "\n".join(row[3] for row in feed(GAME))})
+    run("feed-to-report", folder, tmp_path, "--capture-files")
+    assert parquet_rows(tmp_path / "report") == [(1, *REPORT_ROW)]
+
+
 def test_records_for_and_from_kafka(spark):
     sent = topic.producer_records(frame(spark, schemas.MESSAGES, feed(["é", None, "c"])[::-1])).collect()
     assert [tuple(row) for row in sent] == [(b"f", "é".encode()), (b"f", None), (b"f", b"c")]
@@ -190,8 +198,9 @@ def test_a_whole_game_is_delivered_with_its_moves(run, tmp_path):
 
 
 def test_an_outsized_game_continues_on_further_pages(spark, tiny_blocks):
-    records_of_one_game = [{"id": "g", "n": n} for n in range(100)]
-    pages = rows_of(json_arrays(key_records(frame(spark, schemas.MESSAGES, feed(records_of_one_game))), 40))
+    records_of_one_game = [{"id": "g", "n": n} for n in range(100, 200)]
+    archived = key_records(frame(spark, schemas.MESSAGES, feed(records_of_one_game)))
+    pages = rows_of(json_arrays(archived, page_bytes=40 * len(json.dumps(records_of_one_game[0]))))
     assert [json.loads(text) for _, _, text in pages] == [records_of_one_game[n : n + 40] for n in (0, 40, 80)]
 
 

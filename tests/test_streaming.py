@@ -1,5 +1,6 @@
 """Streams give the batch answer for any split into batches, across restarts and repeated batches."""
 
+import json
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -73,9 +74,10 @@ class Pipe:
 
     def send(self, rows, table="feed_messages"):
         self.n_files += 1
-        path = self.folder / table / f"{self.n_files}.parquet"
-        pq.write_table(arrow_table(schemas.TABLES[table], rows), path)
-        os.utime(path, (1e9 + self.n_files, 1e9 + self.n_files))
+        draft = self.folder / "draft.parquet"
+        pq.write_table(arrow_table(schemas.TABLES[table], rows), draft)
+        os.utime(draft, (1e9 + self.n_files, 1e9 + self.n_files))
+        draft.rename(self.folder / table / f"{self.n_files}.parquet")
 
     def run(self) -> TableSet:
         streams = [stream_parquet(self.spark, str(self.folder / name), schemas.TABLES[name], 1) for name in self.inputs]
@@ -159,3 +161,24 @@ def test_streamed_tables_without_their_checkpoint_are_refused(spark, tmp_path):
         tables.add(MESSAGE_ARCHIVE, spark.range(1))
     with pytest.raises(ValueError, match="no checkpoint"):
         pipe.run()
+
+
+def test_a_running_stream_keeps_a_json_file_per_game_current(spark, tmp_path):
+    pipe = Pipe(spark, tmp_path, landing.stream_archive_games)
+    messages = stream_parquet(spark, str(tmp_path / "feed_messages"), schemas.MESSAGES)
+
+    def game_file(game):
+        (path,) = (pipe.root / "game_files").glob(f"game_id={game}/*/part-*")
+        return path
+
+    pipe.send(feed([header("a"), header("b")]))
+    query = landing.stream_archive_games(messages, str(pipe.root), "100 milliseconds", game_files=True)
+    try:
+        query.processAllAvailable()
+        untouched = game_file("b")
+        pipe.send(feed([move("e2e4", game_id="a")], first_seq=2))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert json.loads(game_file("a").read_text()) == [header("a"), move("e2e4", game_id="a")]
+    assert game_file("b") == untouched

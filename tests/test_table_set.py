@@ -62,6 +62,13 @@ def test_compaction_keeps_the_content_and_removes_only_own_folders(spark, tmp_pa
     assert set((tmp_path / "tables" / "log").iterdir()) == set(map(Path, tables.paths(LOG) + earlier_run.paths(LOG)))
 
 
+def test_a_lookup_with_too_many_keys_to_broadcast(spark, tmp_path, monkeypatch, tiny_blocks):
+    monkeypatch.setattr("plyflow.operators.skew.MAX_BROADCAST_BYTES", 0)
+    tables = TableSet(spark, tmp_path)
+    add_to_both(tables, ("b", 0), *[("a", n) for n in range(50)])
+    assert rows_of(tables.lookup(LOG, frame(spark, "key string", [("a",), ("a",)]))) == [("a", n) for n in range(50)]
+
+
 def test_scratch_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spark, tmp_path):
     (tmp_path / "not-ours").mkdir()
     session = spark.newSession()
@@ -71,7 +78,14 @@ def test_scratch_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spa
     assert [path.name for path in tmp_path.iterdir()] == ["not-ours"]
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_without_checkpoint_folder(master):
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
+def test_only_a_single_machine_may_do_without_a_checkpoint_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    assert Path(shared_folder(session_without_checkpoint_folder("local[4]"))).parent == tmp_path
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session_without_checkpoint_folder("yarn"))
