@@ -228,19 +228,25 @@ def _window(fold: Fold, keys: Sequence[str], order: Sequence[str]) -> WindowSpec
     return Window.partitionBy(*keys).orderBy(*map(F.desc if fold.descending else F.asc, order))
 
 
+def _fenced(value: Column) -> Column:
+    """The value out of a generator, which the optimizer doesn't look through and which starts a new method."""
+    return F.explode(F.array(value))
+
+
 def _number_blocks(rows: DataFrame, position: Sequence[str], cuts: Sequence[str], is_heavy: Column) -> DataFrame:
-    """Give each row of a heavy group the number of sampled rows that sort at or before it.
+    """Give each row of a heavy group the number of sorted ``cuts`` at or before it, by binary search.
 
-    This is a binary search with one projection per step, since those are compiled and a loop is not.
+    Each bit of the number is a projection of its own, since those are compiled and a loop is not. Without
+    fences, the optimizer would expand them into one another and the code would be too long for the JIT.
     """
     cuts_type = ArrayType(rows.select(*position).schema)
-    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type, EXACT_TIMES))
-    place, passed = F.struct(*position), F.col(_BLOCK)
-    rows = rows.withColumn(_BLOCK, F.when(is_heavy, 0))
-    for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
-        reaches = F.get(sorted_cuts, passed + (step - 1)) <= place
-        rows = rows.withColumn(_BLOCK, F.when(reaches, passed + step).otherwise(passed))
-    return rows
+    number = F.col("_number")
+    rows = rows.withColumn("_place", _fenced(F.struct(*position))).withColumn("_number", F.when(is_heavy, 0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        is_beyond = F.get(F.from_json(F.lit(f"[{midpoints}]"), cuts_type, EXACT_TIMES), number) <= F.col("_place")
+        rows = rows.withColumn("_number", F.shiftleft(number, 1) + F.when(is_beyond, 1).otherwise(0))
+    return rows.withColumn(_BLOCK, _fenced(number)).drop("_place", "_number")
 
 
 def _scan_blocks(

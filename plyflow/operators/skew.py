@@ -4,8 +4,8 @@ A small sample decides which groups are heavy. It only steers how work is divide
 whichever groups it picks.
 """
 
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,9 +34,13 @@ def _key_hash(keys: Sequence[str]) -> str:
     return "xxhash64(0" + "".join(f", `{key}`" for key in keys) + ")"
 
 
+def _key_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    return F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
+
+
 @dataclass(frozen=True)
 class HeavyGroups:
-    """The heavy groups of a table: their sampled row counts by key hash, and those rows as JSON."""
+    """The heavy groups of a table: their sampled row counts by key hash, and those rows, sorted, as JSON."""
 
     weights: dict[int, int]
     samples: list[str]
@@ -46,12 +50,14 @@ class HeavyGroups:
 
     def contain(self, keys: Sequence[str]) -> Column:
         """Whether the row's values in these columns are the key of a heavy group."""
-        if not self:
-            return F.lit(False)
-        return F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{key}L' for key in self.weights)})")
+        return _key_among(keys, self.weights) if self else F.lit(False)
 
     def _salts(self, keys: Sequence[str]) -> Column:
-        return F.when(self.contain(keys), max(self.weights.values(), default=1)).otherwise(1)
+        """How many ways a key is divided: the power of two next below its weight, or 1 if it is not heavy."""
+        by_salts = defaultdict(list)
+        for key, weight in self.weights.items():
+            by_salts[2 ** (weight.bit_length() - 1)].append(key)
+        return F.coalesce(*[F.when(_key_among(keys, hashes), n) for n, hashes in by_salts.items()], F.lit(1))
 
     def scatter(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
         """Give each row a salt. It is a hash, so a task that runs again sends its rows the same way."""
@@ -83,6 +89,7 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
         .repartition("_draw")
         .orderBy("_draw")
         .limit(min(SAMPLES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions")), MAX_SAMPLES))
+        .orderBy(*keys, *order)
         .select(F.expr(_key_hash(keys)), F.to_json(F.struct(*keys, *order), EXACT_TIMES))
         .collect()
     )

@@ -1,9 +1,14 @@
 """The shape of the plans that carry most of the data."""
 
+import json
 import re
 
+from plyflow.operators.enrich import extract_rows
+from plyflow.operators.skew import MAX_SAMPLES, HeavyGroups
 from plyflow.plans import analysis, ingest, statistics
 from plyflow.plans.report import game_card
+from plyflow.sources.tables import read_table
+from tests.support import settings
 
 
 def plan_of(result) -> str:
@@ -18,6 +23,15 @@ def test_messages_are_parsed_once_and_their_payloads_are_not_shuffled_into_windo
     assert "payload" not in above_the_parser
 
 
+def test_a_feed_cut_into_the_most_blocks_still_gets_code_that_the_jit_compiles(spark, data_root, monkeypatch):
+    cuts = [json.dumps({"feed_id": "main", "seq": seq}) for seq in range(MAX_SAMPLES)]
+    monkeypatch.setattr("plyflow.operators.ordered.find_heavy_groups", lambda *_: HeavyGroups({1: len(cuts)}, cuts))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        execution = extract_rows(read_table(spark, f"{data_root}/sf0.001", "feed_messages"))._jdf.queryExecution()
+        code = spark._jvm.PythonSQLUtils.explainString(execution, "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_headers_are_picked_out_before_parsing_and_need_no_shuffle(spark, data_root):
     plan = plan_of(ingest.project_header_rows(spark, f"{data_root}/sf0.001"))
     assert re.search(r"PushedFilters: \[.*StringContains\(payload", plan)
