@@ -8,7 +8,7 @@ from plyflow.functions.clocks import mover_clock
 from plyflow.functions.dates import hour_start
 from plyflow.operators.exports import current_games
 from plyflow.operators.ordered import Total, scan
-from plyflow.sources.scratch import materialize
+from plyflow.scratch import materialize
 
 # 2**14 registers give distinct counts a standard error below 1%, in a few kilobytes per day.
 HLL_PRECISION = 14

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plyflow.operators.captures import shown_games
 from plyflow.operators.messages import decode_headers
 from plyflow.operators.ordered import RowNumber, scan
-from plyflow.sources.scratch import materialize
+from plyflow.scratch import materialize
 
 
 def featured_coverage(snapshots: DataFrame, messages: DataFrame, captures: DataFrame) -> DataFrame:

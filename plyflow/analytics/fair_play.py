@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyflow.analytics.players import clock_use
+from plyflow.operators.rows import drop_incomplete_rows
 from plyflow.operators.sequences import number_rows
-from plyflow.operators.sheets import drop_incomplete_rows
 from plyflow.operators.skew import salted_join
 from plyflow.schemas import FEED_ORDER
-from plyflow.sources.scratch import materialize, materialize_and_measure
+from plyflow.scratch import materialize, materialize_and_measure
 
 MIN_MOVES = 10
 MIN_SIDES_PER_CONTROL = 10

@@ -1,17 +1,15 @@
-"""Audits of the message feeds: what arrived, what is unreadable, and which moves were misattributed."""
+"""Audits of the message feeds: what arrived, what is unreadable and what is missing."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyflow.functions.boards import shown_mover
-from plyflow.functions.chess import by_color
 from plyflow.functions.text import tokens
-from plyflow.operators.enrich import alternate_color, attach_game_context, follow_headers
+from plyflow.operators.enrich import attach_game_context
 from plyflow.operators.exports import current_games
-from plyflow.operators.messages import classify_messages, decode_messages, is_kind
-from plyflow.operators.ordered import GreatestBefore, Latest, Previous, Total, scan
+from plyflow.operators.messages import decode_messages, is_kind
+from plyflow.operators.ordered import GreatestBefore, Previous, Total, scan
 from plyflow.schemas import FEED_ORDER
-from plyflow.sources.scratch import materialize
+from plyflow.scratch import materialize
 
 
 def quality_profile(messages: DataFrame) -> DataFrame:
@@ -57,49 +55,6 @@ def feed_segments(messages: DataFrame) -> DataFrame:
     )
 
 
-def color_drift(messages: DataFrame) -> DataFrame:
-    """Per game, how many moves were counted for another colour than their position shows, and the first."""
-    decoded = classify_messages(messages).withColumn("shown", shown_mover(F.col("fen")))
-    drifted = F.col("color") != F.col("shown")
-    return (
-        alternate_color(follow_headers(decoded, like=messages))
-        .withColumn("game_id", F.col("header.id"))
-        .where(F.col("game_id").isNotNull() & drifted.isNotNull())
-        .groupBy("game_id")
-        .agg(
-            F.count("*").alias("n_checked"),
-            F.count_if(drifted).alias("n_drifted"),
-            *[F.min(F.when(drifted, F.struct(*FEED_ORDER)))[name].alias(f"first_{name}") for name in FEED_ORDER],
-        )
-    )
-
-
-def reroute_late_moves(messages: DataFrame) -> DataFrame:
-    """The moves that name another game than the one they were counted for, with their real colour and player."""
-    is_stray = (F.col("game_id") != "") & ~F.col("game_id").eqNullSafe(F.col("header.id"))
-    headers_and_strays = materialize(
-        attach_game_context(messages)
-        .where(F.when(is_kind("header"), F.col("id") != "").otherwise(is_stray))
-        .select(
-            *FEED_ORDER,
-            F.col("header.id").alias("counted_game_id"),
-            F.when(is_kind("header"), F.col("id")).otherwise(F.col("game_id")).alias("game_id"),
-            F.col("lm").alias("last_move"),
-            shown_mover(F.col("fen")).alias("color"),
-            F.when(is_kind("header"), F.col("header")).alias("header"),
-        )
-    )
-    own = F.col("own_header")
-    return (
-        scan(headers_and_strays, ["feed_id", "game_id"], ["seq"], {"own_header": Latest(F.col("header"))})
-        .where(F.col("header").isNull())
-        .withColumns(
-            {"header_seq": own["seq"], "player": by_color(F.col("color"), own["white_player"], own["black_player"])}
-        )
-        .drop("header", "own_header")
-    )
-
-
 def _move_hash(ply: Column, move: Column) -> Column:
     return F.xxhash64(ply.cast("bigint"), move)
 

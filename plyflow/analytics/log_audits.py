@@ -11,7 +11,7 @@ from plyflow.operators.games import by_game, clock_durations
 from plyflow.operators.ordered import Latest, Previous, Total, scan
 from plyflow.operators.skew import salted_join
 from plyflow.schemas import FEED_ORDER
-from plyflow.sources.scratch import materialize
+from plyflow.scratch import materialize
 
 SILENCE_SECONDS = 60 * 60
 

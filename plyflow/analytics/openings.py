@@ -11,10 +11,10 @@ from plyflow.operators.enrich import follow_headers
 from plyflow.operators.exports import current_games, outcome, outcome_counts
 from plyflow.operators.messages import classify_messages, decode_messages, is_kind
 from plyflow.operators.ordered import Following
-from plyflow.operators.sheets import drop_incomplete_rows
+from plyflow.operators.rows import drop_incomplete_rows
 from plyflow.operators.skew import salted_join
 from plyflow.schemas import FEED_ORDER
-from plyflow.sources.scratch import materialize
+from plyflow.scratch import materialize
 
 # The frequent-items sketch overcounts by at most 3.5 / 2**15 of all moves, about one in 9,400.
 TRACKED_BOARDS = 24_576

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from plyflow.functions.aggregates import last_known
 from plyflow.functions.chess import COLORS, band_from, expected_score
-from plyflow.functions.clocks import duration_of_game
+from plyflow.functions.clocks import CLOCKS, duration_of_game
 from plyflow.functions.text import finite
 from plyflow.operators.exports import current_games, outcome, outcome_counts, points, side_ratings
 from plyflow.operators.games import by_game
+from plyflow.operators.rows import drop_incomplete_rows
 from plyflow.operators.sequences import exact_median
-from plyflow.operators.sheets import CLOCKS, drop_incomplete_rows
 from plyflow.schemas import FEED_ORDER
-from plyflow.sources.scratch import materialize_and_measure
+from plyflow.scratch import materialize_and_measure
 
 TIME_TROUBLE_SECONDS = (5, 15, 60)
 

@@ -9,10 +9,10 @@ from plyflow.functions.dates import week_start
 from plyflow.functions.text import finite
 from plyflow.operators.exports import appearances, current_games, meetings, outcome, points, side_names
 from plyflow.operators.ordered import Following, Latest, Previous, RowNumber, Trailing, scan
+from plyflow.operators.rows import drop_incomplete_rows
 from plyflow.operators.sequences import SESSION_GAP_SECONDS, assign_sessions
-from plyflow.operators.sheets import drop_incomplete_rows
 from plyflow.schemas import FEED_ORDER
-from plyflow.sources.scratch import materialize
+from plyflow.scratch import materialize
 
 RECENT_MOVES = 5
 

@@ -19,7 +19,7 @@ from plyflow.operators.messages import decode_messages, is_kind
 from plyflow.operators.ordered import Following, Latest, Previous, Total, TotalSince, Upcoming, scan
 from plyflow.operators.skew import salted_join
 from plyflow.schemas import FEED_ORDER
-from plyflow.sources.scratch import materialize
+from plyflow.scratch import materialize
 
 # Positions in which black has not moved and white has advanced a single pawn or knight.
 _AFTER_FIRST_MOVE = r"\Arnbqkbnr/pppppppp/8/8/(8/[1-7]?[PN][1-7]?|[1-7]?P[1-7]?/8)/[^ ]*+(?! w)"

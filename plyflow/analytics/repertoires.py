@@ -17,7 +17,7 @@ from plyflow.functions.text import first_tokens
 from plyflow.operators.exports import appearances, current_games, side_names
 from plyflow.operators.ordered import Following, scan
 from plyflow.operators.skew import HeavyGroups, find_heavy_groups, salted_join
-from plyflow.sources.scratch import materialize, materialize_and_measure
+from plyflow.scratch import materialize, materialize_and_measure
 
 OPENING_MOVES = 6
 MIN_ENTRIES = 5

@@ -20,7 +20,7 @@ from plyflow.sources.log import RAW_DATA, load_history
 from plyflow.sources.table_set import TableSet
 from plyflow.sources.tables import spread_messages, stream_parquet
 from plyflow.sources.workbook import load_report_tables
-from plyflow.streaming import headers, landing, monitors, moves
+from plyflow.streaming import headers, landing, latency, moves, statuses, traffic
 from plyflow.streaming.sink import CATCH_UP, DEFAULT_INTERVAL
 
 MESSAGE_STREAMS = {
@@ -28,8 +28,8 @@ MESSAGE_STREAMS = {
     "scoreboard": moves.stream_live_scoreboard,
     "results": headers.stream_game_results,
     "profiles": headers.stream_player_profiles,
-    "throughput": monitors.stream_feed_throughput,
-    "sessions": monitors.stream_feed_sessions,
+    "throughput": traffic.stream_feed_throughput,
+    "sessions": traffic.stream_feed_sessions,
 }
 STORED_TABLES = {
     table.name: table
@@ -45,10 +45,10 @@ STORED_TABLES = {
         moves.SCOREBOARD,
         headers.ANNOUNCEMENTS,
         headers.PLAYER_PROFILES,
-        monitors.FEED_THROUGHPUT,
-        monitors.FEED_SESSIONS,
-        monitors.FEATURED_LATENCY,
-        monitors.STATUS_COUNTS,
+        traffic.FEED_THROUGHPUT,
+        traffic.FEED_SESSIONS,
+        latency.FEATURED_LATENCY,
+        statuses.STATUS_COUNTS,
     )
 }
 
@@ -167,10 +167,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     elif args.job == "archive":
         query = landing.stream_archive_games(messages(), args.root, interval, args.game_files)
     elif args.job == "statuses":
-        query = monitors.stream_status_counts(parquet(args.input, schemas.GAME_RECORDS), args.root, interval)
+        query = statuses.stream_status_counts(parquet(args.input, schemas.GAME_RECORDS), args.root, interval)
     elif args.job == "latency":
         snapshots = parquet(args.snapshots, schemas.CHANNEL_SNAPSHOTS)
-        query = monitors.stream_featured_latency(snapshots, messages(), args.root, interval)
+        query = latency.stream_featured_latency(snapshots, messages(), args.root, interval)
     elif args.job == "stats":
         history = load_history(spark, args.history) if args.history else None
         query = moves.stream_refresh_stats(messages(), args.root, interval, history)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from plyflow.operators.enrich import follow_headers, project_log_rows
 from plyflow.operators.messages import decode_messages, is_kind, stamp_ingest_time
+from plyflow.scratch import materialize, scratch_scope
 from plyflow.session import run_together
 from plyflow.sources.files import write_table
-from plyflow.sources.scratch import materialize, scratch_scope
 
 
 def extract_raw_data(messages: DataFrame, output: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from plyflow.jobs.statistics import GAME_STATS, refresh_stats_tables
 from plyflow.operators.ordered import RowNumber, scan
 from plyflow.operators.report import game_report, json_cards
+from plyflow.operators.rows import sort_rows
 from plyflow.operators.sequences import number_rows
-from plyflow.sources.files import sort_rows, write_lines, write_table
+from plyflow.scratch import materialize, scratch_scope
+from plyflow.sources.files import write_lines, write_table
 from plyflow.sources.log import RAW_DATA
-from plyflow.sources.scratch import materialize, scratch_scope
 
 
 def write_game_report(log_sheet: DataFrame, results: DataFrame | None, output: str) -> DataFrame:

@@ -7,9 +7,9 @@ from plyflow.operators import stats
 from plyflow.operators.enrich import extract_rows
 from plyflow.operators.messages import stamp_ingest_time
 from plyflow.schemas import FEED_ORDER
+from plyflow.scratch import scratch_scope
 from plyflow.session import run_together
 from plyflow.sources.log import MOVE_LOG, RAW_DATA, as_log_rows
-from plyflow.sources.scratch import scratch_scope
 from plyflow.sources.table_set import Table, TableSet
 
 PLAYER_STATS = Table("player_stats", stats.PLAYER_STATS)

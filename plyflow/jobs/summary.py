@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plyflow.filesystem import Location
 from plyflow.operators import records
+from plyflow.scratch import materialize_and_measure, scratch_scope
 from plyflow.session import run_together
 from plyflow.sources.files import write_table
-from plyflow.sources.filesystem import Location
-from plyflow.sources.scratch import materialize_and_measure, scratch_scope
 
 log = logging.getLogger(__name__)
 

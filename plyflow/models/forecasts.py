@@ -15,10 +15,10 @@ from plyflow.functions.clocks import clock_reading
 from plyflow.functions.dates import seconds_between
 from plyflow.operators.exports import current_games, side_ratings
 from plyflow.operators.ordered import Total, scan
-from plyflow.operators.sheets import drop_incomplete_rows
+from plyflow.operators.rows import drop_incomplete_rows
 from plyflow.operators.skew import find_heavy_groups, salted_join
 from plyflow.schemas import FEED_ORDER
-from plyflow.sources.scratch import materialize, materialize_and_measure
+from plyflow.scratch import materialize, materialize_and_measure
 
 # No forecast is closer to certain than this.
 MIN_CHANCE = 0.005

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plyflow.functions.chess import COLORS, by_color
 from plyflow.operators.exports import meetings
 from plyflow.operators.skew import SALT, HeavyGroups, find_heavy_groups, salted_join
-from plyflow.sources.scratch import materialize
+from plyflow.scratch import materialize
 
 LINKS_PER_TASK = 20_000
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyflow.functions.clocks import mover_clock
-from plyflow.operators.sheets import drop_incomplete_rows
+from plyflow.operators.rows import drop_incomplete_rows
+from plyflow.scratch import materialize_and_measure
 from plyflow.session import run_together
-from plyflow.sources.scratch import materialize_and_measure
 
 FIGURES = ("moves_per_game", "log_clock", "avg_rating")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plyflow.models.links import follow_merges, name_groups, sender, with_both_ends
 from plyflow.operators.exports import appearances, current_games, side_names
 from plyflow.operators.skew import salted_join
-from plyflow.sources.scratch import materialize, materialize_and_measure
+from plyflow.scratch import materialize, materialize_and_measure
 
 MAX_SWEEPS = 4
 # One node in this many sits each sweep out.

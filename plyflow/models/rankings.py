@@ -9,10 +9,9 @@ from plyflow.functions.chess import expected_score
 from plyflow.functions.dates import week_start
 from plyflow.models.links import records_of, rivalries, sender, with_both_ends
 from plyflow.operators.exports import appearances, meetings, points
-from plyflow.operators.sheets import drop_incomplete_rows
+from plyflow.operators.rows import drop_incomplete_rows, empty_table
 from plyflow.operators.skew import find_heavy_groups
-from plyflow.sources.scratch import materialize, materialize_and_measure, materialize_by
-from plyflow.sources.tables import empty_table
+from plyflow.scratch import materialize, materialize_and_measure, materialize_by
 
 DAMPING = 0.85
 

@@ -8,7 +8,7 @@ from plyflow.functions.text import lines, non_empty
 from plyflow.operators.ordered import Total, scan
 from plyflow.operators.sequences import next_answer
 from plyflow.operators.skew import find_heavy_groups, salted_join
-from plyflow.sources.scratch import materialize
+from plyflow.scratch import materialize
 
 
 def scan_captures(captures: DataFrame) -> DataFrame:

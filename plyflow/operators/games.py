@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from plyflow.functions.aggregates import last_known, placed
 from plyflow.functions.chess import COLORS, winning_color
-from plyflow.functions.clocks import clock_duration, clock_reading, duration_of_game, format_duration
+from plyflow.functions.clocks import CLOCKS, clock_duration, clock_reading, duration_of_game, format_duration
 from plyflow.operators.ordered import RowNumber, scan
-from plyflow.operators.sheets import CLOCKS, drop_incomplete_rows
+from plyflow.operators.rows import drop_incomplete_rows
 from plyflow.schemas import FEED_ORDER
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from plyflow.functions import json
 from plyflow.functions.text import token_count
-from plyflow.sources.scratch import materialize_and_measure
+from plyflow.scratch import materialize_and_measure
 
 
 def split_records(lines: DataFrame, text_fields: str | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ from plyflow.functions.clocks import format_duration
 from plyflow.functions.text import or_dash
 from plyflow.operators.games import summarize_games
 from plyflow.operators.messages import encode_records
-from plyflow.operators.sheets import clean_log_sheet, drop_incomplete_rows, row_order, select_result_columns
+from plyflow.operators.rows import drop_incomplete_rows
+from plyflow.operators.sheets import clean_log_sheet, row_order, select_result_columns
 from plyflow.operators.skew import salted_join
 
 

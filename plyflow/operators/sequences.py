@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plyflow.functions.dates import seconds_between
 from plyflow.operators.ordered import GreatestBefore, Latest, Remaining, RowNumber, Total, Upcoming, scan
-from plyflow.sources.scratch import materialize
+from plyflow.scratch import materialize
 
 SESSION_GAP_SECONDS = 30 * 60
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from plyflow.functions.chess import side_of
+from plyflow.functions.clocks import CLOCKS
 from plyflow.functions.text import decimal_number, finite, strip
 from plyflow.schemas import FEED_ORDER
 
 REQUIRED_COLUMNS = ("game_id", "player", "color")
-CLOCKS = ("wc", "bc")
 # What a results column is called in the report, and the word by which it is recognised in a sheet.
 RESULT_COLUMNS = {"total_moves": "move", "status": "status", "winner": "winner"}
 
@@ -51,13 +51,6 @@ def coerce_clocks(sheet: DataFrame) -> DataFrame:
     return sheet.withColumns({name: _clock(sheet, name) for name in CLOCKS})
 
 
-def drop_incomplete_rows(rows: DataFrame, *columns: str) -> DataFrame:
-    """Drop the rows in which any of these columns is null."""
-    for name in columns:
-        rows = rows.where(F.col(name).isNotNull())
-    return rows
-
-
 def clean_log_sheet(sheet: DataFrame) -> DataFrame:
     """A log sheet with conformed names, numeric clocks, and ``color`` as white, black or null."""
     conformed = conform_columns(sheet, REQUIRED_COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyflow.functions.dates import EXACT_TIMES
-from plyflow.sources.scratch import materialize_and_measure
+from plyflow.scratch import materialize_and_measure
 
 # The sample takes at most one row in this many, so small inputs are never split.
 BLOCK_ROWS_SETTING = "spark.plyflow.minBlockRows"

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyflow.functions.aggregates import placed
-from plyflow.operators.sheets import CLOCKS, drop_incomplete_rows
+from plyflow.functions.clocks import CLOCKS
+from plyflow.operators.rows import drop_incomplete_rows
 
 PLAYER_STATS = "player string, num_games bigint, total_moves bigint, avg_wc double, avg_bc double, wins bigint"
 GAME_STATS = "game_id string, total_moves bigint, status string, winner string"

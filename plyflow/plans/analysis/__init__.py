@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plyflow.analytics import activity, fair_play, openings, outcomes, players, repertoires
+from plyflow.scratch import scratch_folder
 from plyflow.sources.files import write_table
-from plyflow.sources.scratch import scratch_folder
 from plyflow.sources.tables import read_log, read_messages, read_table
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plyflow.jobs import archive as jobs
 from plyflow.operators.archive import collect_records, key_records, record_pages
-from plyflow.sources.scratch import materialize, scratch_folder
+from plyflow.scratch import materialize, scratch_folder
 from plyflow.sources.tables import read_messages, read_table
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plyflow.analytics import channels, feed_health, log_audits, reconstruction
+from plyflow.analytics import attribution, channels, feed_health, log_audits, reconstruction
 from plyflow.operators.enrich import extract_rows
 from plyflow.sources.tables import read_log, read_messages, read_table
 
@@ -19,12 +19,17 @@ def feed_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def color_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where counting turns gave moves another colour than their positions show."""
-    return feed_health.color_drift(read_messages(spark, data_dir))
+    return attribution.color_drift(read_messages(spark, data_dir))
 
 
 def reroute_late_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves counted for the wrong game, with the game, colour and player they belong to."""
-    return feed_health.reroute_late_moves(read_messages(spark, data_dir))
+    return attribution.reroute_late_moves(read_messages(spark, data_dir))
+
+
+def repaired_raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The move log with late moves rerouted, drifted colours and their players corrected, and resends dropped."""
+    return attribution.repaired_log(read_messages(spark, data_dir))
 
 
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

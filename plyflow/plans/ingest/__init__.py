@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from plyflow.jobs import collect, extract, statistics
 from plyflow.operators import captures, enrich, messages
 from plyflow.schemas import FEED_ORDER
+from plyflow.scratch import scratch_folder
 from plyflow.sources import log, topic
-from plyflow.sources.scratch import scratch_folder
 from plyflow.sources.tables import read_log, read_messages, read_table
 
 

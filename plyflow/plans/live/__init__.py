@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from plyflow.jobs.archive import MESSAGE_ARCHIVE, write_game_arrays
 from plyflow.jobs.statistics import GAME_STATS, publish_stats_tables
 from plyflow.operators.archive import collect_records
+from plyflow.scratch import scratch_folder
 from plyflow.sources.log import RAW_DATA
-from plyflow.sources.scratch import scratch_folder
 from plyflow.sources.table_set import TableSet
 from plyflow.sources.tables import read_log, stream_table
-from plyflow.streaming import headers, landing, monitors, moves
+from plyflow.streaming import headers, landing, latency, moves, statuses, traffic
 from plyflow.streaming.sink import CATCH_UP
 
 
@@ -74,21 +74,21 @@ def stream_player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported games per current status."""
     records = stream_table(spark, data_dir, "game_records")
-    return _catch_up(monitors.stream_status_counts, records).read(monitors.STATUS_COUNTS)
+    return _catch_up(statuses.stream_status_counts, records).read(statuses.STATUS_COUNTS)
 
 
 def stream_feed_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's traffic in sliding ten-minute windows."""
-    return _catch_up(monitors.stream_feed_throughput, _messages(spark, data_dir)).read(monitors.FEED_THROUGHPUT)
+    return _catch_up(traffic.stream_feed_throughput, _messages(spark, data_dir)).read(traffic.FEED_THROUGHPUT)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each collector was up."""
-    return _catch_up(monitors.stream_feed_sessions, _messages(spark, data_dir)).read(monitors.FEED_SESSIONS)
+    return _catch_up(traffic.stream_feed_sessions, _messages(spark, data_dir)).read(traffic.FEED_SESSIONS)
 
 
 def stream_featured_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each picked game took to arrive, if it did."""
     snapshots = stream_table(spark, data_dir, "channel_snapshots")
-    tables = _catch_up(monitors.stream_featured_latency, snapshots, _messages(spark, data_dir))
-    return tables.read(monitors.FEATURED_LATENCY).drop("arrived_ts")
+    tables = _catch_up(latency.stream_featured_latency, snapshots, _messages(spark, data_dir))
+    return tables.read(latency.FEATURED_LATENCY).drop("arrived_ts")

@@ -8,8 +8,8 @@ from plyflow.jobs import records as jobs
 from plyflow.jobs.summary import summarize_records
 from plyflow.operators import records
 from plyflow.operators.exports import side_names
+from plyflow.scratch import scratch_folder
 from plyflow.sources import files
-from plyflow.sources.scratch import scratch_folder
 from plyflow.sources.tables import read_log, read_table
 
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from plyflow.functions import chess, clocks
 from plyflow.jobs import report as jobs
-from plyflow.operators import games, report, search, sheets
+from plyflow.operators import games, report, rows, search, sheets
 from plyflow.operators.sequences import number_rows
+from plyflow.scratch import scratch_folder
 from plyflow.sources.files import write_table
-from plyflow.sources.scratch import scratch_folder
 from plyflow.sources.tables import read_messages, read_table
 
 _SHEET_ORDER = ("row_no",)
@@ -95,7 +95,7 @@ def coerce_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log sheet's rows that have a game, a player and a colour."""
-    return sheets.drop_incomplete_rows(read_table(spark, data_dir, "sheet_rows"), *sheets.REQUIRED_COLUMNS)
+    return rows.drop_incomplete_rows(read_table(spark, data_dir, "sheet_rows"), *sheets.REQUIRED_COLUMNS)
 
 
 def distinct_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +115,8 @@ def pivot_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_row_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet row's place within its game."""
-    rows = read_table(spark, data_dir, "sheet_rows").select("row_no", "game_id")
-    return games.game_row_order(rows, _SHEET_ORDER)
+    sheet = read_table(spark, data_dir, "sheet_rows").select("row_no", "game_id")
+    return games.game_row_order(sheet, _SHEET_ORDER)
 
 
 def clock_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def join_game_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duration in seconds of each timed game in the log sheet."""
-    return sheets.drop_incomplete_rows(join_game_durations(spark, data_dir), "duration_sec")
+    return rows.drop_incomplete_rows(join_game_durations(spark, data_dir), "duration_sec")
 
 
 def format_duration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plyflow.jobs import statistics
 from plyflow.operators import games, stats
+from plyflow.scratch import scratch_folder
 from plyflow.sources.files import write_table
-from plyflow.sources.scratch import scratch_folder
 from plyflow.sources.tables import read_log, read_messages
 
 

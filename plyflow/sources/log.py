@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyflow import schemas
-from plyflow.sources.filesystem import Location
-from plyflow.sources.scratch import materialize_and_measure
+from plyflow.filesystem import Location
+from plyflow.operators.rows import conform, empty_table
+from plyflow.scratch import materialize_and_measure
 from plyflow.sources.table_set import Table, TableSet
-from plyflow.sources.tables import conform, empty_table
 
 MAX_BROADCAST_SPANS = 200_000
 

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plyflow.filesystem import Location, OwnFolder
+from plyflow.operators.rows import conform, empty_table
 from plyflow.operators.skew import rows_matching
-from plyflow.sources.filesystem import Location, OwnFolder
-from plyflow.sources.tables import conform, empty_table
 
 # This many folders of the same age class are rewritten as one, which keeps their number logarithmic.
 COMPACT_AT = 16

@@ -1,26 +1,9 @@
 """Parquet inputs, always read with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from plyflow import schemas
-from plyflow.sources.filesystem import Location
-
-
-def conform(rows: DataFrame, schema: str) -> DataFrame:
-    """Give the rows exactly the schema's columns, matched by name; absent ones are null."""
-    present = set(rows.columns)
-    columns = [
-        (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-        for field in StructType.fromDDL(schema)
-    ]
-    return rows.select(columns)
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, in a form that the optimizer prunes from joins and unions."""
-    return conform(spark.range(0).select(), schema).limit(0)
+from plyflow.filesystem import Location
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

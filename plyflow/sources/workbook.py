@@ -4,9 +4,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plyflow.filesystem import Location
 from plyflow.operators.sheets import conform_columns, has_row_order
 from plyflow.sources.files import with_file_order
-from plyflow.sources.filesystem import Location
 
 # Accepted names of the two sheets, after trimming and lower-casing.
 LOG_SHEET_NAMES = ("raw_data", "raw-data", "rawdata")

@@ -5,8 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plyflow.jobs.archive import MESSAGE_ARCHIVE, clustered, write_game_files
 from plyflow.operators.archive import key_records
+from plyflow.scratch import materialize
 from plyflow.sources.log import PositionLog
-from plyflow.sources.scratch import materialize
 from plyflow.sources.table_set import Table, TableSet
 from plyflow.sources.tables import spread_messages
 from plyflow.sources.topic import decode_records

@@ -13,8 +13,8 @@ from plyflow.functions.aggregates import last_known
 from plyflow.jobs.statistics import absorb_rows
 from plyflow.operators.enrich import FEED_CURSORS, attach_game_context, feed_cursors, project_log_rows
 from plyflow.operators.messages import stamp_ingest_time
+from plyflow.scratch import materialize
 from plyflow.sources.log import MOVE_LOG
-from plyflow.sources.scratch import materialize
 from plyflow.sources.table_set import Table, TableSet
 from plyflow.sources.tables import spread_messages
 from plyflow.streaming.sink import DEFAULT_INTERVAL, maintain

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from plyflow.sources.filesystem import Location
-from plyflow.sources.scratch import scratch_scope
+from plyflow.filesystem import Location
+from plyflow.scratch import scratch_scope
 from plyflow.sources.table_set import TableSet
 
 DEFAULT_INTERVAL = "60 seconds"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plyflow.operators import ordered
 from plyflow.operators.sequences import exact_median, number_rows
 from plyflow.operators.skew import find_heavy_groups, salted_join
-from plyflow.sources.scratch import materialize
+from plyflow.scratch import materialize
 from tests.support import assert_same_rows, frame, rows_of, settings
 
 UNMERGED_PARTITIONS = {

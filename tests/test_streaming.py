@@ -16,7 +16,7 @@ from plyflow.operators.skew import BLOCK_ROWS_SETTING
 from plyflow.sources.log import RAW_DATA
 from plyflow.sources.table_set import TableSet
 from plyflow.sources.tables import read_log, stream_parquet
-from plyflow.streaming import headers, landing, monitors, moves
+from plyflow.streaming import headers, landing, latency, moves, statuses, traffic
 from plyflow.streaming.sink import CATCH_UP
 from tests.support import arrow_table, assert_matches_sql, at, feed, header, move, rows_of, settings
 
@@ -40,23 +40,23 @@ JOBS = {
         lambda t: t.read(headers.PLAYER_PROFILES),
     ),
     "stream_feed_throughput": (
-        monitors.stream_feed_throughput,
+        traffic.stream_feed_throughput,
         MESSAGES,
         False,
-        lambda t: t.read(monitors.FEED_THROUGHPUT),
+        lambda t: t.read(traffic.FEED_THROUGHPUT),
     ),
-    "stream_feed_sessions": (monitors.stream_feed_sessions, MESSAGES, False, lambda t: t.read(monitors.FEED_SESSIONS)),
+    "stream_feed_sessions": (traffic.stream_feed_sessions, MESSAGES, False, lambda t: t.read(traffic.FEED_SESSIONS)),
     "stream_featured_latency": (
-        monitors.stream_featured_latency,
+        latency.stream_featured_latency,
         ["channel_snapshots", "feed_messages"],
         False,
-        lambda t: t.read(monitors.FEATURED_LATENCY).drop("arrived_ts"),
+        lambda t: t.read(latency.FEATURED_LATENCY).drop("arrived_ts"),
     ),
     "stream_status_counts": (
-        monitors.stream_status_counts,
+        statuses.stream_status_counts,
         ["game_records"],
         False,
-        lambda t: t.read(monitors.STATUS_COUNTS),
+        lambda t: t.read(statuses.STATUS_COUNTS),
     ),
     "read_topic": (landing.land_topic, ["topic_records"], False, lambda t: t.read(landing.LANDED_MESSAGES)),
 }
@@ -147,11 +147,11 @@ def test_a_result_is_announced_once_even_if_its_batch_first_fails(spark, tmp_pat
 
 
 def test_a_late_message_joins_two_sessions(spark, tmp_path):
-    pipe = Pipe(spark, tmp_path, monitors.stream_feed_sessions)
+    pipe = Pipe(spark, tmp_path, traffic.stream_feed_sessions)
     pipe.send([("f", 0, at(0), None), ("f", 1, at(3600), None)])
-    assert pipe.run().read(monitors.FEED_SESSIONS).count() == 2
+    assert pipe.run().read(traffic.FEED_SESSIONS).count() == 2
     pipe.send([("f", 2, at(1800), None)])
-    assert rows_of(pipe.run().read(monitors.FEED_SESSIONS)) == [("f", at(0), at(3600), 3)]
+    assert rows_of(pipe.run().read(traffic.FEED_SESSIONS)) == [("f", at(0), at(3600), 3)]
 
 
 def test_streamed_tables_without_their_checkpoint_are_refused(spark, tmp_path):

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from plyflow.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 from plyflow.sources import table_set
-from plyflow.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 from plyflow.sources.table_set import Table, TableSet
 from tests.support import frame, rows_of, settings
 
