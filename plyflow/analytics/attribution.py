@@ -65,20 +65,17 @@ def repaired_log(messages: DataFrame) -> DataFrame:
     once. The result has the columns of ``raw_data``, so every statistic and the report can run on it.
     """
     is_move = is_kind("move")
-    seats = F.struct("white_player", "white_rating", "black_player", "black_rating")
-    names_someone = is_kind("header") & F.coalesce("white_player", "black_player").isNotNull()
-    decoded = classify_messages(messages).withColumns(
+    followed = enrich.attach_game_context(messages).withColumns(
         {
             "own_game": F.when(is_move, non_empty(F.col("game_id"))),
             "own_color": F.when(is_move, shown_mover(F.col("fen"))),
             "played": F.when(is_move & F.col("fen").isNotNull(), F.struct("fen", "lm")),
-            "seats": F.when(names_someone, seats),
         }
     )
-    followed = enrich.follow_headers(decoded, like=messages)
-    counted = enrich.project_log_rows(followed, "own_game", "own_color", "played", "seats")
+    counted = enrich.project_log_rows(followed, "own_game", "own_color", "played", "header")
     corrected = {"game_id": F.coalesce("own_game", "game_id"), "color": F.coalesce("own_color", "color")}
-    in_game = {"known": Latest(F.col("seats")), "before": Previous("played")}
+    names_someone = F.col("color").isNull() & F.coalesce("header.white_player", "header.black_player").isNotNull()
+    in_game = {"known": Latest(F.when(names_someone, F.col("header"))), "before": Previous("played")}
     rows = scan(materialize(counted.withColumns(corrected)), ["feed_id", "game_id"], ["seq"], in_game)
     is_resend = F.coalesce(F.col("played") == F.col("before.played"), F.lit(False))
-    return conform(enrich.attribute_player(rows.where(~is_resend).withColumnRenamed("known", "header")), RAW_DATA)
+    return conform(enrich.attribute_player(rows.where(~is_resend).withColumn("header", F.col("known"))), RAW_DATA)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyflow.operators.captures import shown_games
+from plyflow.operators.captures import read_listings, shown_games
 from plyflow.operators.messages import decode_headers
 from plyflow.operators.ordered import RowNumber, scan
 from plyflow.scratch import materialize
@@ -11,7 +11,7 @@ from plyflow.scratch import materialize
 
 def featured_coverage(snapshots: DataFrame, messages: DataFrame, captures: DataFrame) -> DataFrame:
     """Per channel, how many of its distinct games were published, only captured, or missed."""
-    listed = shown_games(snapshots).select(F.explode("shown").alias("channel", "game_id")).distinct()
+    listed = shown_games(read_listings(snapshots)).select("channel", "game_id").distinct()
     published = decode_headers(messages).select(F.col("id").alias("game_id"), F.lit(True).alias("published"))
     captured = captures.select("game_id", F.lit(False).alias("published"))
     reached = published.unionByName(captured).groupBy("game_id").agg(F.bool_or("published").alias("published"))
@@ -32,9 +32,9 @@ def featured_spells(snapshots: DataFrame) -> DataFrame:
     """One row per unbroken run of a feed's readable polls in which a channel showed the same game."""
     showing = ["feed_id", "channel", "game_id"]
     polls = scan(
-        shown_games(snapshots), ["feed_id"], ["polled_ts", "snapshot_id"], {"poll_no": RowNumber()}, like=snapshots
+        read_listings(snapshots), ["feed_id"], ["polled_ts", "snapshot_id"], {"poll_no": RowNumber()}, like=snapshots
     )
-    sightings = materialize(polls.select("*", F.explode("shown").alias("channel", "game_id")).drop("shown"))
+    sightings = materialize(shown_games(polls))
     # The two numberings keep the same distance for as long as no poll is missed.
     spell = F.col("poll_no") - F.col("sighting_no")
     return (

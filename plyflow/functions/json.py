@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyflow.functions.text import decimal_number
+from plyflow.functions.text import finite, is_decimal
 
 # Casting a variant to this type copies nothing, and gives null unless it is an object.
 ANY_OBJECT = "struct<_:boolean>"
@@ -68,9 +68,23 @@ def type_name(value: Column) -> Column:
     return F.when(value.isNotNull(), F.coalesce(name, F.lit("number")))
 
 
+def is_text(value: Column) -> Column:
+    """Whether the variant is a JSON string."""
+    return F.schema_of_variant(value) == "STRING"
+
+
 def as_text(value: Column) -> Column:
-    """The variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """The variant's text if it is a JSON string, else null. Only ASCII is sure to survive; see ``intact``."""
+    return F.when(is_text(value), value.cast("string"))
+
+
+def intact(text: Column, document: Column, path: str) -> Column:
+    """Text from ``as_text``, read again from its place in the JSON document unless it is plain ASCII.
+
+    Spark decodes a variant's strings in the JVM's default charset, which up to Java 17 depends on the
+    executor's locale and is often not UTF-8.
+    """
+    return F.when(F.octet_length(text) > F.length(text), F.get_json_object(document, f"$.{path}")).otherwise(text)
 
 
 def as_integer(value: Column) -> Column:
@@ -80,5 +94,5 @@ def as_integer(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """The variant's value if it is a JSON number or text that spells one, else null."""
-    is_integer = F.schema_of_variant(value) == "BIGINT"
-    return F.when(is_integer, value.try_cast("double")).otherwise(decimal_number(value.cast("string")))
+    is_integer, number = F.schema_of_variant(value) == "BIGINT", value.try_cast("double")
+    return F.when(is_integer, number).when(is_decimal(value.cast("string")), finite(number))

@@ -60,7 +60,11 @@ def finite(number: Column) -> Column:
     return F.when(is_finite(number), number)
 
 
+def is_decimal(text: Column) -> Column:
+    """Whether the text spells a decimal number. A bare cast would also accept ``12d`` and ``NaN``."""
+    return text.rlike(_DECIMAL)
+
+
 def decimal_number(text: Column) -> Column:
-    """Read a finite decimal number; anything else is null. A bare cast would accept ``12d`` and ``NaN``."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
+    """Read a finite decimal number; anything else is null."""
+    return F.when(is_decimal(text), finite(text.try_cast("double")))

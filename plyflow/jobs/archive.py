@@ -86,12 +86,14 @@ def write_game_files(archive: DataFrame, output: str) -> None:
 def summarize_archive(array_lines: DataFrame, output: str) -> DataFrame:
     """Count the records and games of each status in written game arrays, into ``<output>/games_by_status``."""
 
-    def text(path: str) -> Column:
-        return json.as_text(json.child(F.col("record"), path))
-
-    records = split_records(array_lines).select(
-        F.coalesce(text("status.name"), text("status")).alias("status"),
-        archive_key(text("game_id"), text("id")).alias("game_id"),
+    def if_text(path: str, written: Column) -> Column:
+        return F.when(json.is_text(json.child(F.col("record"), path)), written)
+
+    status, own_id, header_id = (F.col("written")[key] for key in ("status", "game_id", "id"))
+    status_name = if_text("status.name", F.get_json_object(status, "$.name"))
+    records = split_records(array_lines, "status:string,game_id:string,id:string").select(
+        F.coalesce(status_name, if_text("status", status)).alias("status"),
+        archive_key(if_text("game_id", own_id), if_text("id", header_id)).alias("game_id"),
     )
     counts = games_by_status(records, F.count_distinct("game_id").alias("distinct_games"))
     return write_json_results({"games_by_status": counts}, output)["games_by_status"]

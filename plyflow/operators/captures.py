@@ -1,11 +1,12 @@
 """From channel listings and captured game feeds to the messages that collectors publish."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyflow.functions import json
 from plyflow.functions.text import lines, non_empty
 from plyflow.operators.ordered import Total, scan
+from plyflow.operators.rows import drop_incomplete_rows
 from plyflow.operators.sequences import next_answer
 from plyflow.operators.skew import find_heavy_groups, salted_join
 from plyflow.scratch import materialize
@@ -26,21 +27,37 @@ def captures_as_feeds(captures: DataFrame) -> DataFrame:
 
 
 def read_listings(snapshots: DataFrame) -> DataFrame:
-    """Keep the snapshots that are JSON objects and add ``listed``, a map from channel to ``gameId`` variant.
+    """The snapshots that are JSON objects, with ``listed``: the channels that have a ``gameId`` key.
 
-    Channels without that key are left out of the map; a null or ill-typed value stays in it.
+    They are in written order, each with its ``channel`` and its ``game_id`` if that is non-empty text.
     """
-    channels = f"map<string,{json.object_of(['gameId'])}>"
-    parsed = json.with_parsed(snapshots, "listed", F.col("payload"), channels).where(F.col("listed").isNotNull())
-    game_ids = F.transform_values("listed", lambda _, channel: channel["gameId"])
-    return parsed.withColumn("listed", F.map_filter(game_ids, lambda _, game: game.isNotNull()))
+    payload = F.col("payload")
 
+    def entry(typed: Column, text: Column) -> Column:
+        game = json.child(typed["value"], "gameId")
+        game_id = F.when(json.is_text(game), non_empty(F.get_json_object(text, "$.gameId")))
+        return F.struct(typed["key"].alias("channel"), game_id.alias("game_id"), game.isNotNull().alias("has_key"))
 
-def shown_games(snapshots: DataFrame) -> DataFrame:
-    """The readable snapshots with ``shown``, a map from each channel that shows a game to that game's id."""
-    games = F.transform_values("listed", lambda _, game: json.as_text(game))
-    shown = F.map_filter(games, lambda _, game: game != "")
-    return read_listings(snapshots).select("snapshot_id", "feed_id", "polled_ts", shown.alias("shown"))
+    def last_entry(name: Column) -> Column:
+        return F.element_at(F.filter("entries", lambda other: other["channel"] == name), -1)
+
+    # A variant sorts its keys, so the channels are read as maps, which keep the order of the text.
+    typed, texts = F.from_json(payload, "map<string,variant>"), F.from_json(payload, "map<string,string>")
+    # A channel that is written twice has its first place and its last value.
+    names = F.array_distinct("entries.channel")
+    channels = F.when(F.size(names) < F.size("entries"), F.transform(names, last_entry)).otherwise(F.col("entries"))
+    return (
+        json.with_parsed(snapshots, "_listing", payload, json.ANY_OBJECT)
+        .where(F.col("_listing").isNotNull())
+        .withColumn("entries", F.zip_with(F.map_entries(typed), F.map_values(texts), entry))
+        .select("snapshot_id", "feed_id", "polled_ts", F.filter(channels, lambda one: one["has_key"]).alias("listed"))
+    )
+
+
+def shown_games(listings: DataFrame) -> DataFrame:
+    """One row per listing and channel that shows a game."""
+    entries = listings.select("*", F.inline_outer("listed")).drop("listed", "has_key")
+    return drop_incomplete_rows(entries, "game_id")
 
 
 def pick_featured_game(snapshots: DataFrame) -> DataFrame:
@@ -48,15 +65,7 @@ def pick_featured_game(snapshots: DataFrame) -> DataFrame:
 
     If that value is not a non-empty text, the snapshot picks nothing, even if later channels have games.
     """
-    # A variant sorts its keys, so the written order has to come from the text.
-    candidates = F.filter(F.json_object_keys("payload"), lambda name: F.map_contains_key("listed", name))
-    game_id = non_empty(json.as_text(F.try_element_at("listed", "channel")))
-    return (
-        read_listings(snapshots)
-        .withColumn("channel", F.explode(F.slice(candidates, 1, 1)))
-        .select("snapshot_id", "feed_id", "polled_ts", "channel", game_id.alias("game_id"))
-        .where(F.col("game_id").isNotNull())
-    )
+    return shown_games(read_listings(snapshots).withColumn("listed", F.slice("listed", 1, 1)))
 
 
 def featured_messages(snapshots: DataFrame, captures: DataFrame) -> DataFrame:

@@ -12,9 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyflow.functions import json
-from plyflow.functions.chess import COLORS
 
-MESSAGE_KEYS = ("id", "game_id", "status", "winner", "players", "fen", "lm", "wc", "bc")
+# Each decoded column, where it stands in a message, and how it is read.
+FIELDS = {
+    "id": ("id", json.as_text),
+    "game_id": ("game_id", json.as_text),
+    "status": ("status.name", json.as_text),
+    "winner": ("winner", json.as_text),
+    "white_player": ("players.white.user.name", json.as_text),
+    "white_rating": ("players.white.rating", json.as_integer),
+    "black_player": ("players.black.user.name", json.as_text),
+    "black_rating": ("players.black.rating", json.as_integer),
+    "fen": ("fen", json.as_text),
+    "lm": ("lm", json.as_text),
+    "wc": ("wc", json.as_number),
+    "bc": ("bc", json.as_number),
+}
+MESSAGE_KEYS = sorted({path.partition(".")[0] for path, _ in FIELDS.values()})
 
 
 def is_kind(*kinds: str) -> Column:
@@ -25,22 +39,24 @@ def is_kind(*kinds: str) -> Column:
 @cache
 def _typed_fields() -> dict[str, Column]:
     message = F.col("_message")
-    fields = {
-        "kind": F.when(message.isNull(), "malformed")
-        .when(message["id"].isNotNull(), "header")
-        .when(message["fen"].isNotNull() & message["lm"].isNotNull(), "move")
-        .otherwise("other"),
-        "id": json.as_text(message["id"]),
-        "game_id": json.as_text(message["game_id"]),
-        "status": json.as_text(json.child(message["status"], "name")),
-        "winner": json.as_text(message["winner"]),
-    }
-    for color in COLORS:
-        fields[f"{color}_player"] = json.as_text(json.child(message["players"], f"{color}.user.name"))
-        fields[f"{color}_rating"] = json.as_integer(json.child(message["players"], f"{color}.rating"))
-    fields |= {name: json.as_text(message[name]) for name in ("fen", "lm")}
-    fields |= {name: json.as_number(message[name]) for name in ("wc", "bc")}
-    return fields
+
+    def at(path: str) -> Column:
+        key, _, below = path.partition(".")
+        return json.child(message[key], below) if below else message[key]
+
+    kind = (
+        F.when(message.isNull(), "malformed")
+        .when(at("id").isNotNull(), "header")
+        .when(at("fen").isNotNull() & at("lm").isNotNull(), "move")
+        .otherwise("other")
+    )
+    return {"kind": kind} | {name: read(at(path)) for name, (path, read) in FIELDS.items()}
+
+
+@cache
+def _intact_texts() -> dict[str, Column]:
+    texts = {name: path for name, (path, read) in FIELDS.items() if read is json.as_text}
+    return {name: json.intact(F.col(name), F.col("payload"), path) for name, path in texts.items()}
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -50,7 +66,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     converted.
     """
     parsed = json.with_parsed(messages, "_message", F.col("payload"), json.object_of(MESSAGE_KEYS))
-    return parsed.withColumns(_typed_fields()).drop("_message")
+    return parsed.withColumns(_typed_fields()).withColumns(_intact_texts()).drop("_message")
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Up to Java 17 the locale sets the default charset, in which Spark spells the keys of parsed JSON.
+    "spark.executorEnv.LC_ALL": "C.UTF-8",
     # Streaming state has a row per game or player, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

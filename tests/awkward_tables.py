@@ -13,7 +13,7 @@ NAMES = ["ana", "Ana", "bo", "NA", "null", "", "é", "ｚ", "\U0001d50e", 'q"\\\
 GAMES = ["ab02", "AB02", "ab02x", "Gm01", " g", "%", ".*", "é1", "", *(f"g{i:02d}" for i in range(24))]
 FEEDS = ["a", "B", "ｚ", "\U0001d50e", ""]
 MOVES = ["e2e4", "e7e5", "g1f3"]
-STATUSES = ["started", "started", "mate", "resign", "outoftime", "draw", "stalemate", "Draw", "", None]
+STATUSES = ["started", "started", "mate", "resign", "outoftime", "draw", "stalemate", "Draw", "mât", "", None]
 WINNERS = ["white", "white", "black", "black", " Blanc ", "NOIR", "remise", "null", "", None, None]
 NUMBERS = [0.0, 2.5, 3.5, 5.0, 14.0, 59.5, 60.0, 180.0, 6005.0, -1.0, None, float("nan"), float("inf")]
 CLOCK_TEXTS = ["13", " 13\t", "+13", "1.3e+01", "59.5", ".5", "7.", "600", "12d", "NaN", "1:05", "1e999", "٣", "", None]
@@ -112,7 +112,7 @@ class _Maker(random.Random):
     def listing(self):
         if self.random() < 0.1:
             return self.choice([*UNREADABLE, "{}", "<html></html>"])
-        channels = self.sample(["top", "blitz", "Blitz", "a.b", ""], self.randrange(1, 5))
+        channels = self.sample(["top", "blitz", "Blitz", "a.b", "", "é", "ü"], self.randrange(1, 5))
         odd_entries = [{}, {"gameId": 5}, {"gameid": "g01"}, {"user": {"gameId": "g01"}}, '{"gameId":"g01"}', None]
         return json.dumps({name: self.choice([*[{"gameId": self.game()}] * 14, *odd_entries]) for name in channels})
 

@@ -2,6 +2,10 @@
 
 import json
 import logging
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +15,7 @@ from plyflow.cli import main
 from plyflow.jobs import records, statistics
 from plyflow.operators.archive import json_arrays, key_records
 from plyflow.operators.captures import scan_captures
-from plyflow.operators.records import avg_moves, games_by_status
+from plyflow.operators.records import avg_moves, games_by_status, preview_records
 from plyflow.sources import files, topic
 from plyflow.sources.log import load_history
 from plyflow.sources.table_set import TableSet
@@ -132,6 +136,13 @@ def test_summary_reports_columns_and_overwrites_its_results(run, tmp_path, caplo
     assert not (tmp_path / "fresh" / "avg_moves").exists()
 
 
+def test_the_preview_is_the_first_five_records_whole(spark):
+    long_record = {"moves": "e2e4 " * 9000}
+    lines = [*[" ", "[ ]"] * 5, json.dumps(long_record), "{torn", '[{"n":1},{"n":2},{"n":3},{"n":4}]', '{"n":5}']
+    shown = rows_of(preview_records(frame(spark, schemas.RECORD_LINES, list(enumerate(lines))[::-1])))
+    assert [text and json.loads(text) for _, _, text in shown] == [long_record, None, {"n": 1}, {"n": 2}, {"n": 3}]
+
+
 def test_typed_records_may_have_a_nested_status_and_no_moves(spark, tmp_path):
     folder = write_files(tmp_path / "records", {"a.json": '[{"status":{"name":"mate"}},{"status":{"name":"mate"}}]\n'})
     scanned = files.scan_game_records(spark, str(folder))
@@ -219,3 +230,10 @@ def test_a_stream_and_a_query_from_the_command_line(run, messages, tmp_path):
     assert parquet_rows(tmp_path / "scoreboard") == [("f", "g1", "mate", "black", 2, "f", "e7e5", 100.0, 170.0, 4)]
     run("query", "feed_segments", tmp_path / "in", tmp_path)
     assert len(parquet_rows(tmp_path / "feed_segments")) == 2
+
+
+def test_names_survive_on_a_machine_whose_locale_is_not_utf8(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", feed_messages=feed([header("é", "棋\U0001d50e"), move("e2e4")]))
+    command = [sys.executable, "-m", "plyflow", "extract", f"{folder}/feed_messages.parquet", str(tmp_path)]
+    subprocess.run(command, cwd=Path(__file__).parents[1], env=os.environ | {"LC_ALL": "C"}, check=True, timeout=300)
+    assert max(parquet_rows(tmp_path / "raw_data"))[3:5] == ("é", "棋\U0001d50e")

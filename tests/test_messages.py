@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from plyflow import schemas
 from plyflow.operators import games, stats
 from plyflow.operators.archive import key_records
+from plyflow.operators.captures import pick_featured_game
 from plyflow.operators.enrich import extract_rows
 from plyflow.operators.messages import decode_headers, decode_messages, stamp_ingest_time
 from plyflow.operators.report import game_report
@@ -120,6 +121,18 @@ def test_headers_with_escaped_or_repeated_keys_are_found(spark):
     assert rows_of(decode_headers(messages(spark, payloads)), "id") == [("a",), ("b",)]
 
 
+def test_the_first_channel_with_the_key_decides_the_pick(spark):
+    listings = {
+        '{"z":{},"y":"gameId","m":{"gameId":"M"},"a":{"gameId":"A"}}': "M",
+        '{"m":{"gameId":null},"a":{"gameId":"A"}}': None,
+        '{"m":{"gameId":"old"},"a":{"gameId":"A"},"m":{"gameId":"new"}}': "new",
+        json.dumps({f"c{n}": {"gameId": f"g{n}"} for n in range(99, 0, -1)}): "g99",
+    }
+    snapshots = frame(spark, schemas.CHANNEL_SNAPSHOTS, [(n, "f", T0, text) for n, text in enumerate(listings)])
+    picks = rows_of(pick_featured_game(snapshots), "snapshot_id", "game_id")
+    assert picks == [(n, game) for n, game in enumerate(listings.values()) if game]
+
+
 def test_processing_time_fills_in_for_a_missing_ingest_time(spark):
     rows = frame(spark, schemas.MESSAGES, [("f", 0, T0, "{}"), ("f", 1, None, "{}")])
     (_, sent), (_, stamped) = rows_of(stamp_ingest_time(rows), "seq", "ingest_ts")

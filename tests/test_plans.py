@@ -3,7 +3,7 @@
 import json
 import re
 
-from plyflow.operators.enrich import extract_rows
+from plyflow.operators.enrich import attach_game_context, extract_rows
 from plyflow.operators.skew import MAX_SAMPLES, HeavyGroups
 from plyflow.plans import analysis, ingest, statistics
 from plyflow.plans.report import game_card
@@ -11,24 +11,29 @@ from plyflow.sources.tables import read_table
 from tests.support import settings
 
 
+def explained(result, mode: str) -> str:
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
+
+
 def plan_of(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+    return explained(result, "simple")
 
 
 def test_messages_are_parsed_once_and_their_payloads_are_not_shuffled_into_windows(spark, data_root):
-    plan = plan_of(ingest.project_move_rows(spark, f"{data_root}/sf0.001"))
+    moves = ingest.project_move_rows(spark, f"{data_root}/sf0.001")
+    plan = explained(moves, "formatted")
     assert plan.count("parseJson") == 1
-    above_the_parser = plan[: plan.index("Generate explode")]
-    assert above_the_parser.count("Exchange") == 1
-    assert "payload" not in above_the_parser
+    after_the_parser = plan[plan.index("parseJson") :]
+    (shuffled_columns,) = re.findall(r"\) Exchange\nInput (.*)", after_the_parser)
+    assert "payload" not in shuffled_columns
 
 
 def test_a_feed_cut_into_the_most_blocks_still_gets_code_that_the_jit_compiles(spark, data_root, monkeypatch):
     cuts = [json.dumps({"feed_id": "main", "seq": seq}) for seq in range(MAX_SAMPLES)]
     monkeypatch.setattr("plyflow.operators.ordered.find_heavy_groups", lambda *_: HeavyGroups({1: len(cuts)}, cuts))
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        execution = extract_rows(read_table(spark, f"{data_root}/sf0.001", "feed_messages"))._jdf.queryExecution()
-        code = spark._jvm.PythonSQLUtils.explainString(execution, "codegen")
+        messages = read_table(spark, f"{data_root}/sf0.001", "feed_messages")
+        code = explained(extract_rows(messages), "codegen") + explained(attach_game_context(messages), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
