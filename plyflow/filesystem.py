@@ -33,22 +33,32 @@ class Location:
         matches = self._fs.globStatus((self / pattern)._path)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a file in this folder that appears whole or not at all, and never replaces another."""
-        draft, target = self / f".{uuid.uuid4().hex}", self / name
+        draft = self / f".{uuid.uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if target.exists() or not self._fs.rename(draft._path, target._path):
+        draft.rename_to(self / name)
+
+    def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def rename_to(self, target: "Location") -> None:
+        """Give this file a name that is not yet taken."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"{target.uri} was written by another job")
 
 
