@@ -35,7 +35,7 @@ def reroute_late_moves(messages: DataFrame) -> DataFrame:
     """The moves that name another game than the one they were counted for, with their real colour and player."""
     is_stray = (F.col("game_id") != "") & ~F.col("game_id").eqNullSafe(F.col("header.id"))
     headers_and_strays = materialize(
-        enrich.attach_game_context(messages)
+        enrich.attach_game_context(messages, keep=["id", "game_id", "fen"])
         .where(F.when(is_kind("header"), F.col("id") != "").otherwise(is_stray))
         .select(
             *FEED_ORDER,
@@ -65,7 +65,7 @@ def repaired_log(messages: DataFrame) -> DataFrame:
     once. The result has the columns of ``raw_data``, so every statistic and the report can run on it.
     """
     is_move = is_kind("move")
-    followed = enrich.attach_game_context(messages).withColumns(
+    followed = enrich.attach_game_context(messages, keep=["game_id", "fen"]).withColumns(
         {
             "own_game": F.when(is_move, non_empty(F.col("game_id"))),
             "own_color": F.when(is_move, shown_mover(F.col("fen"))),

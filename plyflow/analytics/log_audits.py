@@ -26,7 +26,7 @@ def best_fetch_per_game(log: DataFrame) -> DataFrame:
     opens = ~F.col("before.game").eqNullSafe(game)
     is_kept = opens | (F.col("before.content") != content)
     scanned = scan(
-        log,
+        log.select(*FEED_ORDER, "game_id", "color", "last_move", "wc", "bc"),
         ["feed_id"],
         ["seq"],
         {"before": Previous(game.alias("game"), content.alias("content"))},

@@ -105,7 +105,8 @@ def player_sessions(records: DataFrame) -> DataFrame:
 def rating_history(log: DataFrame) -> DataFrame:
     """One row per unbroken run of a player's moves at the same rating, valid until the next run begins."""
     neighbours = {"before": Previous("rating"), "after": Following("rating"), "row_no": RowNumber()}
-    rated = scan(drop_incomplete_rows(log, "player", "rating"), ["player"], ["timestamp", *FEED_ORDER], neighbours)
+    moves = drop_incomplete_rows(log, "player", "rating").select("player", "rating", "timestamp", *FEED_ORDER)
+    rated = scan(moves, ["player"], ["timestamp", *FEED_ORDER], neighbours)
     # Only the edges of runs go on: each run's first row, and a marker just past the player's last row.
     change = F.col("rating").cast("bigint") - F.col("before.rating")
     run = F.struct("rating", F.col("timestamp").alias("valid_from"), change.alias("rating_change"))
@@ -138,8 +139,9 @@ def clock_use(log: DataFrame) -> DataFrame:
         & (before["game_id"] == F.col("game_id"))
     )
     clock_before = finite(by_color(color, before["wc"], before["bc"]))
+    clocked = log.select(*FEED_ORDER, "game_id", "player", "color", "wc", "bc")
     return (
-        scan(log, ["feed_id"], ["seq"], {"before": Previous("game_id", "color", "wc", "bc")})
+        scan(clocked, ["feed_id"], ["seq"], {"before": Previous("game_id", "color", "wc", "bc")})
         .where(is_answer)
         .select(
             *FEED_ORDER,

@@ -44,8 +44,9 @@ def _assign_games(messages: DataFrame) -> DataFrame:
         .when(is_setup, owned_by(before["header_id"]))
         .when(is_first_move & (before["kind"] == "move") & (before["fen"] != F.col("fen")), owned_by(F.lit(None)))
     )
+    needed = ["feed_id", "seq", "ingest_ts", "kind", "id", "game_id", "status", "fen", "lm", "wc", "bc"]
     followed = scan(
-        decode_messages(messages).where(is_kind("header", "move") | is_setup),
+        decode_messages(messages).where(is_kind("header", "move") | is_setup).select(needed),
         ["feed_id"],
         ["seq"],
         {

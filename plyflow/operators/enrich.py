@@ -4,6 +4,8 @@ Moves rarely say which game they belong to. They inherit it from the latest head
 their colour comes from counting turns since that header.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,29 +14,33 @@ from plyflow.operators.messages import classify_messages, decode_headers, is_kin
 from plyflow.operators.ordered import Fold, Latest, TotalSince, scan
 
 HEADER_FIELDS = ("seq", "id", "status", "white_player", "white_rating", "black_player", "black_rating")
+_NOT_LOGGED = ("payload", "fen", "id", "game_id", "white_player", "white_rating", "black_player", "black_rating")
 FEED_CURSORS = (
     "feed_id string, seq bigint, header struct<seq:bigint,id:string,status:string,"
     "white_player:string,white_rating:int,black_player:string,black_rating:int>, turn bigint"
 )
 
 
-def attach_game_context(messages: DataFrame, cursors: DataFrame | None = None, **folds: Fold) -> DataFrame:
+def attach_game_context(
+    messages: DataFrame, cursors: DataFrame | None = None, keep: Sequence[str] = (), **folds: Fold
+) -> DataFrame:
     """Decode the headers and moves, and add the context described at ``follow_headers``."""
-    return follow_headers(classify_messages(messages), messages, cursors, **folds)
+    return follow_headers(classify_messages(messages), messages, cursors, keep, **folds)
 
 
 def follow_headers(
-    decoded: DataFrame, like: DataFrame, cursors: DataFrame | None = None, **folds: Fold
+    decoded: DataFrame, like: DataFrame, cursors: DataFrame | None = None, keep: Sequence[str] = (), **folds: Fold
 ) -> DataFrame:
     """Add ``header``, the feed's latest header, and ``turn``, the number of moves since it.
 
     A header replaces the whole context, so one without players clears them. ``cursors`` holds each feed's
     last row from an earlier run, to go on from there. Further ``folds`` over the feeds share the shuffle,
-    whose blocks are sampled from the undecoded messages in ``like``.
+    whose blocks are sampled from the undecoded messages in ``like``. The payload, and the fields that the log
+    has no use for, are dropped before it unless ``keep`` names them.
     """
     steps = decoded.withColumns(
         {"_header": F.when(is_kind("header"), F.struct(*HEADER_FIELDS)), "_turns": is_kind("move").cast("bigint")}
-    )
+    ).drop(*[name for name in _NOT_LOGGED if name not in keep])
     if cursors is not None:
         resumed = cursors.withColumnsRenamed({"header": "_header", "turn": "_turns"})
         steps = steps.unionByName(resumed, allowMissingColumns=True)

@@ -10,12 +10,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from plyflow.functions.dates import EXACT_TIMES
-from plyflow.operators.skew import find_heavy_groups
+from plyflow.operators.skew import HeavyGroups, find_heavy_groups, key_hash
+from plyflow.scratch import materialize
 
 _BLOCK = "_block"
+# A node in the search tree of block boundaries settles this many bits of the block number.
+_NODE_BITS = 6
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -206,8 +207,11 @@ def scan(
     """Add one column per fold, computed over each group of ``keys`` in ascending ``order``.
 
     ``order`` must be unique within a group, and no keys means one group. Each pass may use the columns
-    of earlier passes; all of them share one shuffle. Block boundaries are sampled at once from ``like``,
-    a table with the same key and order columns that is cheap to read, by default ``rows`` itself.
+    of earlier passes. Block boundaries are sampled at once from ``like``, a table with the same key and
+    order columns that is cheap to read, by default ``rows`` itself.
+
+    Apart from that sample, ``rows`` is computed once. Without heavy groups, all passes share one shuffle.
+    With them, each pass shuffles and stores all columns, so leave out those that nothing needs.
     """
     heavy = find_heavy_groups(rows if like is None else like, keys, order)
     if not heavy:
@@ -217,10 +221,9 @@ def scan(
             )
         return rows
 
-    is_heavy = heavy.contain(keys)
-    rows = _number_blocks(rows, [*keys, *order], heavy.samples, is_heavy)
+    rows = _number_blocks(rows, keys, order, heavy)
     for folds in passes:
-        rows = _scan_blocks(rows, keys, order, folds, is_heavy)
+        rows = _scan_blocks(rows, keys, order, folds, heavy)
     return rows.drop(_BLOCK)
 
 
@@ -233,24 +236,34 @@ def _fenced(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _number_blocks(rows: DataFrame, position: Sequence[str], cuts: Sequence[str], is_heavy: Column) -> DataFrame:
-    """Give each row of a heavy group the number of sorted ``cuts`` at or before it, by binary search.
+def _number_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: HeavyGroups) -> DataFrame:
+    """Give each row of a heavy group the number of the group's samples at or before it; other rows get 0.
 
-    Each bit of the number is a projection of its own, since those are compiled and a loop is not. Without
-    fences, the optimizer would expand them into one another and the code would be too long for the JIT.
+    The samples form a search tree. A join fetches each row's node on the next level, and a binary search in
+    it gives the next bits of the number. Each bit is a projection of its own, since those are compiled and a
+    loop is not. Without fences, the optimizer would merge them and the code would be too long for the JIT.
     """
-    cuts_type = ArrayType(rows.select(*position).schema)
-    number = F.col("_number")
-    rows = rows.withColumn("_place", _fenced(F.struct(*position))).withColumn("_number", F.when(is_heavy, 0))
-    for bit in reversed(range(len(cuts).bit_length())):
-        midpoints = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
-        is_beyond = F.get(F.from_json(F.lit(f"[{midpoints}]"), cuts_type, EXACT_TIMES), number) <= F.col("_place")
-        rows = rows.withColumn("_number", F.shiftleft(number, 1) + F.when(is_beyond, 1).otherwise(0))
-    return rows.withColumn(_BLOCK, _fenced(number)).drop("_place", "_number")
+    number, rank, passed = F.col(_BLOCK), F.col("rank"), F.col("_passed")
+    rows = rows.withColumn("_place", _fenced(F.struct(*order))).withColumn(_BLOCK, F.lit(0))
+    bits = heavy.greatest_weight.bit_length()
+    for below in reversed(range(0, bits, _NODE_BITS)):
+        nodes = (
+            heavy.samples.where((rank % 2**below == 0) & (rank % 2 ** (below + _NODE_BITS) != 0))
+            .groupBy(F.col("key_hash").alias("_group"), F.shiftright(rank, below + _NODE_BITS).alias("_node"))
+            .agg(F.sort_array(F.collect_list("place")).alias("_cuts"))
+        )
+        rows = rows.join(F.broadcast(nodes), (key_hash(keys) == F.col("_group")) & (number == F.col("_node")), "left")
+        rows = rows.withColumn("_passed", F.lit(0))
+        for bit in reversed(range(min(_NODE_BITS, bits - below))):
+            is_beyond = F.get("_cuts", passed + (2**bit - 1)) <= F.col("_place")
+            rows = rows.withColumn("_passed", passed + F.when(is_beyond, 2**bit).otherwise(0))
+        rows = rows.withColumn(_BLOCK, _fenced(F.shiftleft(number, _NODE_BITS) + passed))
+        rows = rows.drop("_group", "_node", "_cuts", "_passed")
+    return rows.drop("_place")
 
 
 def _scan_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold], is_heavy: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold], heavy: HeavyGroups
 ) -> DataFrame:
     """One pass: window within each block, summarise the heavy groups' blocks, and add what each receives."""
     within, summaries, carries, results = {}, [], {}, {}
@@ -262,9 +275,10 @@ def _scan_blocks(
         results[name] = fold.result(fold.combine(F.col(received), F.col(own)))
 
     block = F.struct(*keys, _BLOCK)
-    local = rows.withColumns(within)
-    blocks = local.where(is_heavy).groupBy(*keys, _BLOCK).agg(*summaries)
+    local = materialize(heavy.mark(rows, keys, "_is_heavy").withColumns(within))
+    # The stored rows are sorted by group, so this filter skips the pages of the light ones.
+    blocks = local.where(F.col("_is_heavy")).groupBy(*keys, _BLOCK).agg(*summaries)
     handed_on = blocks.withColumns(carries).select(block.alias("_to"), *carries)
     # There is one row per block of a heavy group, so the sample size bounds this broadcast.
     joined = local.join(F.broadcast(handed_on), block == F.col("_to"), "left")
-    return joined.withColumns(results).drop("_to", *within, *carries)
+    return joined.withColumns(results).drop("_to", "_is_heavy", *within, *carries)

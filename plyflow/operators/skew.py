@@ -4,14 +4,12 @@ A small sample decides which groups are heavy. It only steers how work is divide
 whichever groups it picks.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plyflow.functions.dates import EXACT_TIMES
 from plyflow.scratch import materialize_and_measure
 
 # The sample takes at most one row in this many, so small inputs are never split.
@@ -21,51 +19,55 @@ DEFAULT_BLOCK_ROWS = 2048
 MIN_ROW_BYTES = 8
 
 SAMPLES_PER_TASK = 32
-MAX_SAMPLES = 30_000
 # A group with half a task's share of the sample is heavy.
 HEAVY_SAMPLES = SAMPLES_PER_TASK // 2
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 SALT = "_salt"
+_SALTS = "_salts"
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return "xxhash64(0" + "".join(f", `{key}`" for key in keys) + ")"
-
-
-def _key_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
-    return F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
+def key_hash(keys: Sequence[str]) -> Column:
+    """A group's key as one number. Groups that share it are merely treated alike."""
+    return F.xxhash64(F.lit(0), *[F.col(f"`{key}`") for key in keys])
 
 
 @dataclass(frozen=True)
 class HeavyGroups:
-    """The heavy groups of a table: their sampled row counts by key hash, and those rows, sorted, as JSON."""
+    """The heavy groups of a table, as a stored table of their sampled rows.
+
+    A sample has its group's ``key_hash`` and ``weight`` (number of samples), its ``place`` in the order and its
+    ``rank`` among the group's samples. There are about ``SAMPLES_PER_TASK`` per shuffle partition at most, however
+    large the table is, which bounds everything that is broadcast from them.
+    """
 
-    weights: dict[int, int]
-    samples: list[str]
+    samples: DataFrame | None = None
+    greatest_weight: int = 0
 
     def __bool__(self) -> bool:
-        return bool(self.weights)
+        return self.samples is not None
 
-    def contain(self, keys: Sequence[str]) -> Column:
-        """Whether the row's values in these columns are the key of a heavy group."""
-        return _key_among(keys, self.weights) if self else F.lit(False)
+    def _with_salts(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add how many ways each row's key is divided: its weight, or 1 if it is not heavy."""
+        if not self:
+            return rows.withColumn(_SALTS, F.lit(1))
+        weights = self.samples.where(F.col("rank") == 1).select("key_hash", "weight").toDF("_heavy", _SALTS)
+        weighed = rows.join(F.broadcast(weights), key_hash(keys) == F.col("_heavy"), "left")
+        return weighed.withColumn(_SALTS, F.coalesce(_SALTS, F.lit(1))).drop("_heavy")
 
-    def _salts(self, keys: Sequence[str]) -> Column:
-        """How many ways a key is divided: the power of two next below its weight, or 1 if it is not heavy."""
-        by_salts = defaultdict(list)
-        for key, weight in self.weights.items():
-            by_salts[2 ** (weight.bit_length() - 1)].append(key)
-        return F.coalesce(*[F.when(_key_among(keys, hashes), n) for n, hashes in by_salts.items()], F.lit(1))
+    def mark(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Add a column that tells whether the row's group is heavy."""
+        return self._with_salts(rows, keys).withColumn(name, F.col(_SALTS) > 1).drop(_SALTS)
 
     def scatter(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
         """Give each row a salt. It is a hash, so a task that runs again sends its rows the same way."""
-        return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), self._salts(keys)).cast("int"))
+        salt = F.pmod(F.xxhash64(*spread_by), _SALTS).cast("int")
+        return self._with_salts(rows, keys).withColumn(SALT, salt).drop(_SALTS)
 
     def replicate(self, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Repeat the rows of heavy keys once for every salt; other rows stay single."""
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts(keys) - 1)))
+        return self._with_salts(lookup, keys).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1)))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -73,7 +75,7 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 
 def find_heavy_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HeavyGroups:
-    """Look at a uniform sample of at most ``MAX_SAMPLES`` rows, reading only the key and order columns.
+    """Look at a uniform sample that grows with the shuffle partitions, reading only the key and order columns.
 
     This runs the plan behind ``rows``, so pass stored rows or a light projection of them. Files too small
     to hold a heavy group are not read at all.
@@ -81,20 +83,21 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     settings = rows.sparkSession.conf
     block_rows = int(settings.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     if _estimated_bytes(rows) < HEAVY_SAMPLES * block_rows * MIN_ROW_BYTES:
-        return HeavyGroups({}, [])
-    sample = (
-        rows.select(*keys, *order)
-        .sample(1 / block_rows, seed=1)
-        .withColumn("_draw", F.rand(seed=2**40))
-        .repartition("_draw")
-        .orderBy("_draw")
-        .limit(min(SAMPLES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions")), MAX_SAMPLES))
-        .orderBy(*keys, *order)
-        .select(F.expr(_key_hash(keys)), F.to_json(F.struct(*keys, *order), EXACT_TIMES))
-        .collect()
+        return HeavyGroups()
+    n_rows = rows.count()
+    if n_rows < HEAVY_SAMPLES * block_rows:
+        return HeavyGroups()
+    wanted = SAMPLES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
+    group = Window.partitionBy("key_hash")
+    samples, found = materialize_and_measure(
+        rows.select(key_hash(keys).alias("key_hash"), F.struct(*order or [F.lit(0)]).alias("place"))
+        .sample(min(1 / block_rows, wanted / n_rows), seed=1)
+        .withColumn("weight", F.count("*").over(group).cast("int"))
+        .withColumn("rank", F.row_number().over(group.orderBy("place")))
+        .where(F.col("weight") >= HEAVY_SAMPLES),
+        weight=F.max("weight"),
     )
-    weights = {key: n for key, n in Counter(key for key, _ in sample).items() if n >= HEAVY_SAMPLES}
-    return HeavyGroups(weights, [row for key, row in sample if key in weights])
+    return HeavyGroups(samples, found["weight"]) if found["weight"] else HeavyGroups()
 
 
 def salted_join(
@@ -121,8 +124,8 @@ def salted_join(
     joined = scattered.join(heavy.replicate(lookup, keys), [*keys, SALT], how)
     if how == "right":
         # A heavy key has rows, so a copy of it that met none is not an unmatched lookup row.
-        joined = joined.where(F.col("_matched").isNotNull() | ~heavy.contain(keys))
-    return joined.drop(SALT, "_matched")
+        joined = joined.where(F.col("_matched").isNotNull() | (F.col(_SALTS) == 1))
+    return joined.drop(SALT, _SALTS, "_matched")
 
 
 def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -27,13 +27,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str = "plyflow") -> str:
+def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
-    folder = OwnFolder(spark, shared_folder(spark), label)
+    return _new_folder(spark).uri
+
+
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    folder = OwnFolder(spark, shared_folder(spark), "plyflow")
     folder.remove_on_exit()
     if (made := _scope.get()) is not None:
         made.append(folder)
-    return folder.uri
+    return folder
 
 
 @contextmanager
@@ -51,10 +55,12 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back, with no lineage and with a size that the planner knows."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_folder(rows.sparkSession))
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize_by(rows: DataFrame, column: str) -> DataFrame:
@@ -66,6 +72,30 @@ def materialize_by(rows: DataFrame, column: str) -> DataFrame:
 
 def materialize_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
     """Materialize the rows and compute whole-table aggregates in the same pass."""
+    return _write_and_measure(rows, scratch_folder(rows.sparkSession), figures)
+
+
+def _write_and_measure(rows: DataFrame, folder: str, figures: dict[str, Column]) -> tuple[DataFrame, dict]:
     observation = Observation()
-    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in figures.items()]))
+    stored = _write(rows.observe(observation, *[value.alias(name) for name, value in figures.items()]), folder)
     return stored, observation.get
+
+
+class Iteration:
+    """The successive states of an iterative algorithm. Each is removed once ``keep`` later ones are stored."""
+
+    def __init__(self, keep: int = 1):
+        self._keep = keep
+        self._folders: list[OwnFolder] = []
+
+    def advance(self, state: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+        """Like ``materialize_and_measure``, for the next state."""
+        self._folders.append(_new_folder(state.sparkSession))
+        stored = _write_and_measure(state, self._folders[-1].uri, figures)
+        if len(self._folders) > self._keep:
+            self._folders.pop(0).remove()
+        return stored
+
+    def step_back(self) -> None:
+        """Remove the newest state, so that the one before it is the newest again."""
+        self._folders.pop().remove()

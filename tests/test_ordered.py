@@ -77,7 +77,8 @@ def scan_with_every_fold(table):
 def test_every_fold_matches_brute_force(request, table, readings, split):
     if split:
         request.getfixturevalue("tiny_blocks")
-    assert len(find_heavy_groups(table, ["key"]).weights) == (2 if split else 0)
+    marked = find_heavy_groups(table, ["key"]).mark(table, ["key"], "is_heavy")
+    assert set(rows_of(marked.where("is_heavy"), "key")) == ({("hot",), (None,)} if split else set())
     expected = []
     for _, group in groupby(sorted(readings, key=lambda row: (str(row[0]), row[1])), lambda row: row[0]):
         rows = list(group)
@@ -99,6 +100,19 @@ def test_a_heavy_group_is_spread_over_tasks(spark, table, tiny_blocks):
         assert largest_share_of_the_hot_key(joined) < 0.3
 
 
+def test_blocks_keep_shrinking_as_the_cluster_grows(spark, tiny_blocks):
+    rows = materialize(spark.range(1_500_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id AS place"))
+    largest = []
+    for partitions in (250, 1000, 4000, 16_000):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            heavy = find_heavy_groups(rows, ["key"], ["place"])
+        blocks = ordered._number_blocks(rows, ["key"], ["place"], heavy).where("key = -1").groupBy("_block")
+        spans = blocks.agg(F.count("*"), F.min("place"), F.max("place")).orderBy("_block").toPandas().to_numpy()
+        assert (spans[:-1, 3] < spans[1:, 2]).all()
+        largest.append(spans[:, 1].max())
+    assert all(before > 2 * after for before, after in zip(largest, largest[1:]))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(spark, table, tiny_blocks, how):
     lookup = frame(spark, "key string, label string", [("hot", "a"), ("hot", "b"), ("k1", "c"), ("absent", "d")])

@@ -1,10 +1,14 @@
 """The shape of the plans that carry most of the data."""
 
-import json
 import re
 
+import pytest
+
+from plyflow import scratch
+from plyflow.analytics.reconstruction import reconstruct_games
+from plyflow.operators import ordered
 from plyflow.operators.enrich import attach_game_context, extract_rows
-from plyflow.operators.skew import MAX_SAMPLES, HeavyGroups
+from plyflow.operators.skew import HeavyGroups
 from plyflow.plans import analysis, ingest, statistics
 from plyflow.plans.report import game_card
 from plyflow.sources.tables import read_table
@@ -28,12 +32,25 @@ def test_messages_are_parsed_once_and_their_payloads_are_not_shuffled_into_windo
     assert "payload" not in shuffled_columns
 
 
-def test_a_feed_cut_into_the_most_blocks_still_gets_code_that_the_jit_compiles(spark, data_root, monkeypatch):
-    cuts = [json.dumps({"feed_id": "main", "seq": seq}) for seq in range(MAX_SAMPLES)]
-    monkeypatch.setattr("plyflow.operators.ordered.find_heavy_groups", lambda *_: HeavyGroups({1: len(cuts)}, cuts))
+@pytest.mark.parametrize("job", [extract_rows, reconstruct_games])
+def test_a_heavy_feed_is_parsed_once_in_any_number_of_passes(spark, awkward_dir, tiny_blocks, monkeypatch, job):
+    steps, write = [], scratch._write
+    monkeypatch.setattr(scratch, "_write", lambda rows, folder: steps.append(rows) or write(rows, folder))
+    steps.append(job(read_table(spark, awkward_dir, "feed_messages")))
+    everything = "".join(explained(step, "formatted") for step in steps)
+    assert "_carried_" in everything
+    assert everything.count("parseJson") == len(re.findall(r"ReadSchema: .*payload", everything)) == 1
+
+
+def test_a_feed_cut_into_a_million_blocks_still_gets_code_that_the_jit_compiles(spark, data_root, monkeypatch):
+    samples = spark.range(10**6).selectExpr("1L AS key_hash", "struct(id AS seq) AS place", "int(id + 1) AS rank")
+    heavy, steps = HeavyGroups(samples.selectExpr("*", "rank AS weight"), 10**6), []
+    monkeypatch.setattr(ordered, "find_heavy_groups", lambda *_: heavy)
+    monkeypatch.setattr(ordered, "materialize", lambda rows: steps.append(rows) or rows)
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         messages = read_table(spark, f"{data_root}/sf0.001", "feed_messages")
-        code = explained(extract_rows(messages), "codegen") + explained(attach_game_context(messages), "codegen")
+        steps += [extract_rows(messages), attach_game_context(messages)]
+        code = "".join(explained(step, "codegen") for step in steps)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
