@@ -93,7 +93,9 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Add messages to the stored log and publish it with player and game statistics."""
     history = load_history(spark, args.history) if args.history else None
-    statistics.refresh_stats_tables(_messages(spark, args), args.root, history)
+    tables = statistics.refresh_stats_tables(_messages(spark, args), args.root, history)
+    if args.export:
+        statistics.export_statistics(tables, args.export)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
@@ -109,7 +111,7 @@ def _archive_captures(spark: SparkSession, args: Namespace) -> None:
 
 
 def _deliver(spark: SparkSession, args: Namespace) -> None:
-    """Write archived games as JSON arrays, one per line or one per file."""
+    """Write archived games as one JSON array each, in shared files or in a file per game."""
     write = archive.write_game_files if args.game_files else archive.write_game_arrays
     write(archive.read_archive(spark, args.root, args.game), args.output)
 
@@ -173,7 +175,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         query = latency.stream_featured_latency(snapshots, messages(), args.root, interval)
     elif args.job == "stats":
         history = load_history(spark, args.history) if args.history else None
-        query = moves.stream_refresh_stats(messages(), args.root, interval, history)
+        query = moves.stream_refresh_stats(messages(), args.root, interval, history, args.export)
     else:
         query = MESSAGE_STREAMS[args.job](messages(), args.root, interval)
     query.awaitTermination()
@@ -213,18 +215,21 @@ def build_parser() -> argparse.ArgumentParser:
 
     game_files = {"action": "store_true", "help": "write one file per game"}
     history = {"metavar": "PATH", "help": "a move log with which to start, if the root has none yet"}
+    export = {"metavar": "FOLDER", "help": "after each refresh, copy both statistics here as plain Parquet"}
 
     options = command(_collect, "snapshots", "captures", "output")
     options.add_argument("--kafka", metavar="SERVERS", help="the output is a topic on these servers")
 
     command(_extract, "messages", "output")
-    command(_refresh, "messages", "root").add_argument("--history", **history)
+    options = command(_refresh, "messages", "root")
+    options.add_argument("--history", **history)
+    options.add_argument("--export", **export)
 
     options = command(_archive, "messages", "output")
     options.add_argument("--whole-games", action="store_true", help="also keep the moves that don't name their game")
 
     options = command(_archive_captures, "captures", "root")
-    options.add_argument("--load", type=int, required=True, help="a number that rises with each load")
+    options.add_argument("--load", type=int, required=True, help="the load's number; each is added once")
 
     options = command(_deliver, "root", "output")
     options.add_argument("--game", action="append", help="only this game; repeatable")
@@ -246,6 +251,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--once", action="store_true", help="catch up with the input, then stop")
     options.add_argument("--batch-limit", type=int, help="the most files, or Kafka records, in one batch")
     options.add_argument("--history", **history)
+    options.add_argument("--export", **export)
     options.add_argument("--game-files", **game_files)
     options.add_argument("--snapshots", metavar="PATH", help="the channel snapshots, for the latency job")
 

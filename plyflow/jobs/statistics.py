@@ -7,15 +7,15 @@ from plyflow.operators import stats
 from plyflow.operators.enrich import extract_rows
 from plyflow.operators.messages import stamp_ingest_time
 from plyflow.schemas import FEED_ORDER
-from plyflow.scratch import scratch_scope
+from plyflow.scratch import materialize, scratch_scope
 from plyflow.session import run_together
+from plyflow.sources.files import export_tables
 from plyflow.sources.log import MOVE_LOG, RAW_DATA, as_log_rows
 from plyflow.sources.table_set import Table, TableSet
 
-PLAYER_STATS = Table("player_stats", stats.PLAYER_STATS)
-GAME_STATS = Table("game_stats", stats.GAME_STATS)
-_PLAYER_TOTALS = Table("player_totals", stats.PLAYER_TOTALS, stats.merge_player_totals)
-_GAME_TOTALS = Table("game_totals", stats.GAME_TOTALS, stats.merge_game_totals)
+PLAYER_STATS = Table("player_stats", stats.PLAYER_TOTALS, stats.merge_player_totals, stats.player_stats_of)
+GAME_STATS = Table("game_stats", stats.GAME_TOTALS, stats.merge_game_totals, stats.game_stats_of)
+_SEATS = Table("seats", "player string, game_id string", bucket_by="game_id")
 
 
 def absorb_rows(
@@ -23,8 +23,8 @@ def absorb_rows(
 ) -> None:
     """Within an update, log the rows that are new and republish both statistics; do nothing if none are.
 
-    ``history`` seeds a log that doesn't exist yet. After that the work grows with the new rows and with
-    the number of games, not with the length of the log.
+    ``history`` seeds a log that doesn't exist yet. After that only the totals of the new rows' games and
+    players are written. Of the earlier ones, only the seats of those games are read.
     """
     new_rows = MOVE_LOG.unseen(tables, as_log_rows(rows), like)
     if history is not None and not tables.has(RAW_DATA):
@@ -34,16 +34,22 @@ def absorb_rows(
         return
 
     def publish_players() -> None:
-        totals = tables.read(_PLAYER_TOTALS).unionByName(stats.player_totals(added))
-        tables.replace(PLAYER_STATS, stats.player_stats_of(tables.replace(_PLAYER_TOTALS, totals)))
+        counted = tables.lookup(_SEATS, added.select("game_id"))
+        totals = materialize(stats.player_totals(stats.seat_totals(added), counted))
+        new_seats = totals.where(F.col("num_games") > 0)
+        run_together(tables.spark, lambda: tables.add(PLAYER_STATS, totals), lambda: tables.add(_SEATS, new_seats))
 
     def publish_games() -> None:
-        totals = tables.read(_GAME_TOTALS).unionByName(stats.game_totals(added))
-        tables.replace(GAME_STATS, stats.game_stats_of(tables.replace(_GAME_TOTALS, totals)))
+        tables.add(GAME_STATS, stats.game_totals(added))
 
     run_together(tables.spark, publish_players, publish_games, lambda: tables.add(MOVE_LOG.marks, added))
 
 
+def export_statistics(tables: TableSet, output: str) -> None:
+    """Copy both statistics, whole, to plain Parquet folders of fixed names that any dashboard can read."""
+    export_tables({table.name: tables.read(table) for table in (PLAYER_STATS, GAME_STATS)}, output)
+
+
 def publish_stats_tables(rows: DataFrame, root: str) -> TableSet:
     """Publish ``raw_data``, ``player_stats`` and ``game_stats`` under ``root`` from ready-made log rows."""
     tables = TableSet(rows.sparkSession, root)
@@ -69,7 +75,7 @@ def append_history(
 ) -> DataFrame:
     """Add the unseen positions among ``rows`` to a bare log, and return the log with ``is_new`` on them."""
     tables = TableSet(rows.sparkSession, root)
-    if tables.has(GAME_STATS):
+    if tables.has(GAME_STATS) or tables.has(PLAYER_STATS):
         raise ValueError(f"{root} holds statistics, which would go stale; use publish_stats_tables")
     with scratch_scope(), tables.update():
         if history is not None and not tables.has(RAW_DATA):

@@ -1,7 +1,7 @@
 """Player and game statistics over the move log.
 
-Each is computed by way of *totals* that can be merged, so a refresh adds the totals of the new rows to
-the stored ones instead of reading the history again.
+Each is computed by way of *totals* that can be merged, so a refresh stores the totals of the new rows
+beside the earlier ones instead of reading the history again.
 """
 
 from pyspark.sql import DataFrame
@@ -11,30 +11,37 @@ from plyflow.functions.aggregates import placed
 from plyflow.functions.clocks import CLOCKS
 from plyflow.operators.rows import drop_incomplete_rows
 
-PLAYER_STATS = "player string, num_games bigint, total_moves bigint, avg_wc double, avg_bc double, wins bigint"
-GAME_STATS = "game_id string, total_moves bigint, status string, winner string"
-
+_SUMS = ("total_moves", "wc_sum", "wc_count", "bc_sum", "bc_count")
 PLAYER_TOTALS = (
-    "player string, game_id string, total_moves bigint, "
+    "player string, num_games bigint, total_moves bigint, "
     "wc_sum double, wc_count bigint, bc_sum double, bc_count bigint"
 )
 _PLACED = "struct<feed_id:string,seq:bigint,value:string>"
 GAME_TOTALS = f"game_id string, total_moves bigint, status {_PLACED}, winner {_PLACED}"
 
 
-def player_totals(rows: DataFrame) -> DataFrame:
-    """What each log row adds to its player's totals for its game."""
+def seat_totals(rows: DataFrame) -> DataFrame:
+    """The totals of each *seat*: a player in a game."""
     figures = [F.col("last_move").isNotNull().cast("bigint").alias("total_moves")]
     for name in CLOCKS:
         clock = F.nanvl(F.col(name), F.lit(None))
         figures += [clock.alias(f"{name}_sum"), clock.isNotNull().cast("bigint").alias(f"{name}_count")]
-    return drop_incomplete_rows(rows, "player").select("player", "game_id", *figures)
+    added = drop_incomplete_rows(rows, "player").select("player", "game_id", *figures)
+    return added.groupBy("player", "game_id").agg(*[F.sum(name).alias(name) for name in _SUMS])
+
+
+def player_totals(seats: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """What each seat adds to its player's totals. Its game counts, unless the seat is among the ``counted`` ones."""
+    is_new = F.col("game_id").isNotNull()
+    if counted is not None:
+        seats = seats.join(counted.withColumn("is_counted", F.lit(True)), ["player", "game_id"], "left")
+        is_new &= F.col("is_counted").isNull()
+    return seats.select("player", "game_id", is_new.cast("bigint").alias("num_games"), *_SUMS)
 
 
 def merge_player_totals(totals: DataFrame) -> DataFrame:
-    """One row of totals per player and game."""
-    figures = [name for name in totals.columns if name not in ("player", "game_id")]
-    return totals.groupBy("player", "game_id").agg(*[F.sum(name).alias(name) for name in figures])
+    """One row of totals per player."""
+    return totals.groupBy("player").agg(*[F.sum(name).alias(name) for name in ("num_games", *_SUMS)])
 
 
 def player_stats_of(merged_totals: DataFrame) -> DataFrame:
@@ -43,17 +50,18 @@ def player_stats_of(merged_totals: DataFrame) -> DataFrame:
     ``wins`` is always 0, because rows that name a player never hold a result. It stays for the dashboards
     that expect the column; ``plyflow.operators.games.player_wins`` has the real figure.
     """
-    return merged_totals.groupBy("player").agg(
-        F.count("game_id").alias("num_games"),
-        F.sum("total_moves").alias("total_moves"),
-        *[F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"avg_{name}") for name in CLOCKS],
+    return merged_totals.select(
+        "player",
+        "num_games",
+        "total_moves",
+        *[F.try_divide(f"{name}_sum", f"{name}_count").alias(f"avg_{name}") for name in CLOCKS],
         F.lit(0).cast("bigint").alias("wins"),
     )
 
 
 def player_stats(rows: DataFrame) -> DataFrame:
     """The ``player_stats`` table of a move log."""
-    return player_stats_of(merge_player_totals(player_totals(rows)))
+    return player_stats_of(merge_player_totals(player_totals(seat_totals(rows))))
 
 
 def game_totals(rows: DataFrame) -> DataFrame:

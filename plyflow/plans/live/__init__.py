@@ -42,7 +42,7 @@ def stream_refresh_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last ``game_stats`` that the stream publishes on top of the stored log."""
     history = read_log(spark, data_dir)
     tables = _catch_up(moves.stream_refresh_stats, _messages(spark, data_dir), history=history)
-    if not tables.has(GAME_STATS):
+    if not tables.has(RAW_DATA):
         # Without a single message no batch has run, and the stored log is the whole history.
         tables = publish_stats_tables(history, tables.root)
     return tables.read(GAME_STATS)

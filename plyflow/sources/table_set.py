@@ -6,11 +6,13 @@ the previous tables as they were. One job writes to a set at a time.
 """
 
 import json
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from plyflow.filesystem import Location, OwnFolder
 from plyflow.operators.rows import conform, empty_table
@@ -20,6 +22,8 @@ from plyflow.operators.skew import rows_matching
 COMPACT_AT = 16
 # A replaced folder stays this many versions longer, for readers that are still using it.
 GRACE_VERSIONS = 60
+# A folder with more rows than this is divided into buckets of about this many, if its table has a bucket column.
+BUCKET_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -28,12 +32,18 @@ class Table:
 
     Adding rows to a table with a ``merge`` function is an upsert: only the added rows are written, and
     ``merge`` folds the rows of each key when the table is read or compacted. It must give the same result
-    however its input was folded before.
+    however its input was folded before. If the stored rows are running totals, ``present`` turns them into
+    the columns that readers see. A lookup reads only the buckets that hold its values of ``bucket_by``.
     """
 
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
+    present: Callable[[DataFrame], DataFrame] | None = None
+    bucket_by: str | None = None
+
+    def bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("string")), buckets)
 
 
 class TableSet:
@@ -68,7 +78,15 @@ class TableSet:
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         """The table's rows that match a row of ``keys``, picked out before anything is merged."""
-        return self._read(table, self.paths(table), keys)
+        folders = self._folders.get(table.name, [])
+        counts = list({folder["buckets"] for folder in folders if "buckets" in folder})
+        wanted = keys.agg(*[F.collect_set(table.bucket(count)) for count in counts]).first() if counts else ()
+        paths = self._uris([folder for folder in folders if "buckets" not in folder])
+        for count, buckets in zip(counts, wanted):
+            names = {f"bucket={bucket}" for bucket in buckets}
+            for uri in self._uris([folder for folder in folders if folder.get("buckets") == count]):
+                paths += [f"{uri}/{name}" for name in names if Location(self.spark, f"{uri}/{name}").exists()]
+        return self._read(table, paths, keys)
 
     @contextmanager
     def update(self, batch_id: int | None = None) -> Iterator[None]:
@@ -87,15 +105,17 @@ class TableSet:
     def add(self, table: Table, rows: DataFrame) -> DataFrame | None:
         """Append or upsert rows. Returns them as stored, or None, changing nothing, if there are none."""
         folder = self._write(table, rows, level=0)
-        added = self._read(table, self._uris([folder]))
-        if added.isEmpty():
+        if not folder["rows"]:
             return None
+        if table.bucket_by and folder["rows"] > BUCKET_ROWS:
+            folder = self._write(table, self._scan(table, self._uris([folder])), 0, folder["rows"])
         folders = [*self._folders.get(table.name, []), folder]
         while len(folders) >= COMPACT_AT and folders[-COMPACT_AT]["level"] == folders[-1]["level"]:
             peers = self._scan(table, self._uris(folders[-COMPACT_AT:]))
-            folders[-COMPACT_AT:] = [self._write(table, peers, folders[-1]["level"] + 1)]
+            n_rows = sum(peer.get("rows", 0) for peer in folders[-COMPACT_AT:])
+            folders[-COMPACT_AT:] = [self._write(table, peers, folders[-1]["level"] + 1, n_rows)]
         self._folders[table.name] = folders
-        return added
+        return self._read(table, self._uris([folder]))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table's content. The rows may be computed from the content they replace."""
@@ -108,20 +128,30 @@ class TableSet:
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return empty_table(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _read(self, table: Table, paths: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         rows = self._scan(table, paths)
         if keys is not None and paths:
             rows = rows_matching(rows, keys)
-        return table.merge(rows) if table.merge and len(paths) > 1 else rows
+        if table.merge and len(paths) > 1:
+            rows = table.merge(rows)
+        return table.present(rows) if table.present else rows
 
-    def _write(self, table: Table, rows: DataFrame, level: int) -> dict:
+    def _write(self, table: Table, rows: DataFrame, level: int, expected_rows: int = 0) -> dict:
         folder = OwnFolder(self.spark, f"{self.root}/tables/{table.name}", f"v{self.version + 1}")
         self._made[folder] = self.version
+        entry, written = {"path": f"tables/{table.name}/{folder.name}", "level": level}, Observation()
         rows = conform(rows, table.schema)
-        (conform(table.merge(rows), table.schema) if table.merge else rows).write.parquet(folder.uri)
-        return {"path": f"tables/{table.name}/{folder.name}", "level": level}
+        if table.merge:
+            rows = conform(table.merge(rows), table.schema)
+        if table.bucket_by and expected_rows > BUCKET_ROWS:
+            entry["buckets"] = math.ceil(expected_rows / BUCKET_ROWS)
+            rows = rows.withColumn("bucket", table.bucket(entry["buckets"]))
+            rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", table.bucket_by)
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(folder.uri, partitionBy="bucket" if "buckets" in entry else None)
+        return entry | written.get
 
     def _commit(self, batch_id: int | None) -> None:
         version = self.version + 1

@@ -1,7 +1,6 @@
 """Streams over the headers alone: result announcements and player profiles.
 
-Both are streaming aggregations, so a batch is combined before its shuffle and touches only the state
-of the games or players in it.
+Both combine a batch before its shuffle, and touch only the state of the games or players in it.
 """
 
 from pyspark.sql import DataFrame
@@ -12,34 +11,35 @@ from plyflow.functions.aggregates import last_known
 from plyflow.functions.chess import COLORS, by_color
 from plyflow.operators.messages import decode_headers
 from plyflow.schemas import FEED_ORDER
-from plyflow.sources.table_set import Table
+from plyflow.scratch import materialize
+from plyflow.sources.table_set import Table, TableSet
 from plyflow.streaming.sink import DEFAULT_INTERVAL, maintain
 
 ANNOUNCEMENTS = Table(
     "announcements",
     "feed_id string, game_id string, seq bigint, ingest_ts timestamp_ntz, "
     "status string, winner string, winner_name string",
+    bucket_by="game_id",
 )
 
 
 def stream_game_results(messages: DataFrame, root: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
     """Append each game's first result in each feed to ``announcements``; later ones are never announced."""
     winner_name = by_color(F.col("winner"), F.col("white_player"), F.col("black_player")).alias("winner_name")
-    # Update mode emits a game whenever a result for it arrives. The batch time, which is fixed per batch
-    # and kept across replays, tells the batch that brought the first result from those that bring more.
-    first_results = (
-        decode_headers(messages)
-        .where((F.col("id") != "") & (F.col("status") != "started"))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("feed_id", F.col("id").alias("game_id"))
-        .agg(
-            F.min(F.struct("seq", "ingest_ts", "status", "winner", winner_name)).alias("result"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_first"),
+    game = ["feed_id", "game_id"]
+
+    def apply_batch(batch: DataFrame, tables: TableSet) -> None:
+        first_results = materialize(
+            decode_headers(batch)
+            .where((F.col("id") != "") & (F.col("status") != "started"))
+            .groupBy("feed_id", F.col("id").alias("game_id"))
+            .agg(F.min(F.struct("seq", "ingest_ts", "status", "winner", winner_name)).alias("result"))
+            .select(*game, "result.*")
         )
-        .where("is_first")
-        .select("feed_id", "game_id", "result.*")
-    )
-    return maintain(first_results, root, lambda batch, tables: tables.add(ANNOUNCEMENTS, batch), interval)
+        announced = tables.lookup(ANNOUNCEMENTS, first_results.select(game))
+        tables.add(ANNOUNCEMENTS, first_results.join(announced, game, "left_anti"))
+
+    return maintain(messages, root, apply_batch, interval)
 
 
 def _newest_profiles(profiles: DataFrame) -> DataFrame:

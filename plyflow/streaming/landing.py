@@ -39,7 +39,7 @@ def stream_archive_games(
     """Extend ``message_archive`` with the messages that name their game; stored records are never touched.
 
     A game's JSON array is put together when it is asked for, and so is always current. With ``game_files``
-    each batch also rewrites one file per game that it touches, which costs a scan of the archive.
+    each batch also rewrites one file per game that it touches, reading only those games' buckets.
     """
 
     def apply_batch(batch: DataFrame, tables: TableSet) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plyflow.functions.dates import seconds_between
+from plyflow.functions.dates import epoch_seconds, seconds_between
 from plyflow.operators.captures import pick_featured_game
 from plyflow.operators.messages import decode_headers
 from plyflow.operators.sequences import next_answer
@@ -29,8 +29,9 @@ def _earliest_arrivals(matches: DataFrame) -> DataFrame:
     )
 
 
-_PICKS = Table("picks", "feed_id string, game_id string, snapshot_id bigint, polled_ts timestamp_ntz")
-_ARRIVALS = Table("arrivals", "feed_id string, game_id string, seq bigint, ingest_ts timestamp_ntz")
+_GAME_AND_PERIOD = "feed_id string, game_id string, period bigint"
+_PICKS = Table("picks", f"{_GAME_AND_PERIOD}, snapshot_id bigint, polled_ts timestamp_ntz", bucket_by="period")
+_ARRIVALS = Table("arrivals", f"{_GAME_AND_PERIOD}, seq bigint, ingest_ts timestamp_ntz", bucket_by="period")
 FEATURED_LATENCY = Table(
     "featured_latency",
     "snapshot_id bigint, feed_id string, game_id string, "
@@ -39,9 +40,13 @@ FEATURED_LATENCY = Table(
 )
 
 
-def _store_and_recall(tables: TableSet, table: Table, rows: DataFrame, games: DataFrame) -> DataFrame:
-    """Add the rows to the table, and return them together with the earlier rows of these games."""
-    earlier = tables.lookup(table, games)
+def _store_and_recall(tables: TableSet, table: Table, rows: DataFrame, partners: DataFrame, reach: int) -> DataFrame:
+    """Add the rows to the table, and return them with the earlier ones that these new partners may match.
+
+    A period is as long as the greatest latency, so those lie in a partner's own period or in the one beside it.
+    """
+    periods = F.explode(F.array("period", F.col("period") + reach)).alias("period")
+    earlier = tables.lookup(table, partners.select("feed_id", "game_id", periods))
     added = tables.add(table, rows)
     return earlier if added is None else earlier.unionByName(added)
 
@@ -52,20 +57,21 @@ def stream_featured_latency(
     """Match each poll's pick with the first header of that game in its feed within the next hour.
 
     A pick is listed at once, without an arrival, and corrected when a better header turns up. Only the
-    games that a batch touches are matched again.
+    games and hours that a batch touches are read and matched again.
     """
     game = ["feed_id", "game_id"]
     picks = pick_featured_game(snapshots).drop("channel")
     headers = decode_headers(messages).select("feed_id", F.col("id").alias("game_id"), "seq", "ingest_ts")
     events = picks.unionByName(headers.where(F.col("game_id") != ""), allowMissingColumns=True)
+    age = epoch_seconds(F.coalesce("polled_ts", "ingest_ts"))
 
     def apply_batch(batch: DataFrame, tables: TableSet) -> None:
-        batch = materialize(batch)
+        batch = materialize(batch.withColumn("period", F.floor(age / MAX_LATENCY_SECONDS).cast("bigint")))
         new_picks, new_arrivals = batch.where("snapshot_id IS NOT NULL"), batch.where("snapshot_id IS NULL")
         asked, arrived = run_together(
             batch.sparkSession,
-            lambda: _store_and_recall(tables, _PICKS, new_picks, batch.select(game)),
-            lambda: _store_and_recall(tables, _ARRIVALS, new_arrivals, batch.select(game)),
+            lambda: _store_and_recall(tables, _PICKS, new_picks, partners=new_arrivals, reach=-1),
+            lambda: _store_and_recall(tables, _ARRIVALS, new_arrivals, partners=new_picks, reach=1),
         )
         matched = next_answer(asked, arrived, game, "polled_ts", ["ingest_ts", "seq"])
         waited = seconds_between(F.col("polled_ts"), F.col("answer.ingest_ts"))

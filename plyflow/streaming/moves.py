@@ -5,12 +5,14 @@ feed's game, players and turn are kept as one row of a cursor table, committed w
 Unlike a per-key state function, this lets one busy feed be spread over many tasks.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plyflow.functions.aggregates import last_known
-from plyflow.jobs.statistics import absorb_rows
+from plyflow.jobs.statistics import absorb_rows, export_statistics
 from plyflow.operators.enrich import FEED_CURSORS, attach_game_context, feed_cursors, project_log_rows
 from plyflow.operators.messages import stamp_ingest_time
 from plyflow.scratch import materialize
@@ -19,14 +21,14 @@ from plyflow.sources.table_set import Table, TableSet
 from plyflow.sources.tables import spread_messages
 from plyflow.streaming.sink import DEFAULT_INTERVAL, maintain
 
-CURSORS = Table("feed_cursors", FEED_CURSORS, feed_cursors)
+CURSORS = Table("feed_cursors", FEED_CURSORS, feed_cursors, bucket_by="feed_id")
 
 
 def _advance_feeds(batch: DataFrame, tables: TableSet, *extra: str) -> DataFrame:
     """The batch's log rows, with the feeds' cursors moved past them."""
     messages = spread_messages(stamp_ingest_time(batch))
     cursors = tables.lookup(CURSORS, batch.select("feed_id")) if tables.has(CURSORS) else None
-    rows = materialize(project_log_rows(attach_game_context(messages, cursors), "header", "turn", *extra))
+    rows = materialize(project_log_rows(attach_game_context(messages, cursors, extra), "header", "turn", *extra))
     tables.add(CURSORS, rows)
     return rows
 
@@ -41,17 +43,23 @@ def stream_enrich_moves(messages: DataFrame, root: str, interval: str | None = D
 
 
 def stream_refresh_stats(
-    messages: DataFrame, root: str, interval: str | None = DEFAULT_INTERVAL, history: DataFrame | None = None
+    messages: DataFrame,
+    root: str,
+    interval: str | None = DEFAULT_INTERVAL,
+    history: DataFrame | None = None,
+    export_to: str | None = None,
 ) -> StreamingQuery:
     """Extend ``raw_data`` and republish it with both statistics whenever a batch brings new rows.
 
-    ``history`` seeds a log that doesn't exist yet.
+    ``history`` seeds a log that doesn't exist yet. With ``export_to``, each refresh is followed by a plain copy
+    of both statistics.
     """
 
     def apply_batch(batch: DataFrame, tables: TableSet) -> None:
         absorb_rows(tables, _advance_feeds(batch, tables), history=history)
 
-    return maintain(messages, root, apply_batch, interval)
+    export = partial(export_statistics, output=export_to) if export_to else None
+    return maintain(messages, root, apply_batch, interval, export)
 
 
 def _merge_scores(scores: DataFrame) -> DataFrame:

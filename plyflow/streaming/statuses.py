@@ -26,7 +26,7 @@ def _status_totals(games: DataFrame, sign: int) -> DataFrame:
 
 
 _GAME_STATUSES = Table(
-    "game_statuses", "id string, record_id bigint, status string, move_count bigint", newest_per_game
+    "game_statuses", "id string, record_id bigint, status string, move_count bigint", newest_per_game, bucket_by="id"
 )
 _STATUS_TOTALS = Table(
     "status_totals", "status string, nb_games bigint, with_moves bigint, move_count bigint", _merge_status_totals

@@ -18,7 +18,7 @@ from plyflow.sources.table_set import TableSet
 from plyflow.sources.tables import read_log, stream_parquet
 from plyflow.streaming import headers, landing, latency, moves, statuses, traffic
 from plyflow.streaming.sink import CATCH_UP
-from tests.support import arrow_table, assert_matches_sql, at, feed, header, move, rows_of, settings
+from tests.support import arrow_table, assert_matches_sql, at, feed, header, move, record, rows_of, settings
 
 MESSAGES = ["feed_messages"]
 # For each query: its job, its input tables, whether feeds must arrive in order, and how to read the result.
@@ -127,7 +127,7 @@ def test_a_failed_batch_publishes_nothing_and_resumes_with_the_turn_intact(spark
 
     pipe.send(feed([move("e7e5")], first_seq=3))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr("plyflow.operators.stats.game_stats_of", lambda totals: 1 / 0)
+        patch.setattr("plyflow.operators.stats.game_totals", lambda rows: 1 / 0)
         pipe.run()
     assert TableSet(spark, pipe.root).read(RAW_DATA).count() == 2
 
@@ -146,6 +146,66 @@ def test_a_result_is_announced_once_even_if_its_batch_first_fails(spark, tmp_pat
     assert rows_of(pipe.run().read(headers.ANNOUNCEMENTS), "seq", "status", "winner_name") == [(0, "mate", "bo")]
 
 
+@pytest.fixture
+def share_read(monkeypatch):
+    """Make buckets tiny, and give a function for the share of a table's buckets that its last lookup read."""
+    monkeypatch.setattr("plyflow.sources.table_set.BUCKET_ROWS", 10)
+    lookup, shares = TableSet.lookup, {}
+
+    def watched(tables, table, keys):
+        found = lookup(tables, table, keys)
+        stored = {path for path in tables.read(table).inputFiles() if "/bucket=" in path}
+        shares[table.name] = len(stored & set(found.inputFiles())) / max(len(stored), 1)
+        return found
+
+    monkeypatch.setattr(TableSet, "lookup", watched)
+    return shares.get
+
+
+def test_a_small_batch_reads_few_stored_statuses(spark, tmp_path, share_read):
+    pipe = Pipe(spark, tmp_path, statuses.stream_status_counts, ["game_records"])
+    pipe.send([record(n, "ana", "bo") for n in range(200)], "game_records")
+    pipe.send([record(200, "ana", "bo", "white", id="g7")], "game_records")
+    assert rows_of(pipe.run().read(statuses.STATUS_COUNTS), "status", "nb_games") == [("draw", 199), ("resign", 1)]
+    assert 0 < share_read("game_statuses") < 0.1
+
+
+def test_a_small_batch_reads_few_archived_games(spark, tmp_path, share_read):
+    pipe = Pipe(spark, tmp_path, landing.stream_archive_games, game_files=True)
+    pipe.send(feed([header(f"g{n % 50}") for n in range(200)]))
+    pipe.send(feed([move("e2e4", game_id="g7")], first_seq=200))
+    pipe.run()
+    (path,) = (pipe.root / "game_files").glob("game_id=g7/part-*")
+    assert json.loads(path.read_text()) == [*[header("g7")] * 4, move("e2e4", game_id="g7")]
+    assert 0 < share_read("message_archive") < 0.1
+
+
+def test_a_small_batch_reads_only_the_hours_it_can_match(spark, tmp_path, share_read):
+    def arrival(seq, game, seconds):
+        return "f", seq, at(seconds), json.dumps(header(game))
+
+    def poll(number, game, seconds):
+        return number, "f", at(seconds), json.dumps({"tv": {"gameId": game}})
+
+    pipe = Pipe(spark, tmp_path, latency.stream_featured_latency, ["channel_snapshots", "feed_messages"])
+    pipe.send([poll(n, f"p{n}", 3600 * n + 3000) for n in range(300)], "channel_snapshots")
+    pipe.send([arrival(n, f"a{n}", 3600 * n) for n in range(300)])
+    pipe.send([poll(300, "a9", 3600 * 8)], "channel_snapshots")
+    pipe.send([arrival(300, "p7", 3600 * 8)])
+    matched = pipe.run().read(latency.FEATURED_LATENCY).where("latency_ms IS NOT NULL")
+    assert rows_of(matched, "game_id", "latency_ms") == [("a9", 3_600_000), ("p7", 600_000)]
+    assert 0 < share_read("picks") < 0.1 > share_read("arrivals") > 0
+
+
+def test_dashboards_get_plain_statistics_after_each_refresh(spark, tmp_path):
+    pipe = Pipe(spark, tmp_path, moves.stream_refresh_stats, export_to=str(tmp_path / "plain"))
+    pipe.send(feed([header("g", "ana", "bo"), move("e2e4", 60, 60)]))
+    pipe.send(feed([move("e7e5"), move("g1f3", 50, 40)], first_seq=2))
+    pipe.run()
+    players = sorted(tuple(row.values()) for row in pq.read_table(tmp_path / "plain" / "player_stats").to_pylist())
+    assert players == [("ana", 1, 2, 55.0, 50.0, 0), ("bo", 1, 1, None, None, 0)]
+
+
 def test_a_late_message_joins_two_sessions(spark, tmp_path):
     pipe = Pipe(spark, tmp_path, traffic.stream_feed_sessions)
     pipe.send([("f", 0, at(0), None), ("f", 1, at(3600), None)])
@@ -168,7 +228,7 @@ def test_a_running_stream_keeps_a_json_file_per_game_current(spark, tmp_path):
     messages = stream_parquet(spark, str(tmp_path / "feed_messages"), schemas.MESSAGES)
 
     def game_file(game):
-        (path,) = (pipe.root / "game_files").glob(f"game_id={game}/*/part-*")
+        (path,) = (pipe.root / "game_files").glob(f"game_id={game}/part-*")
         return path
 
     pipe.send(feed([header("a"), header("b")]))

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from plyflow.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
+from plyflow.scratch import CHECKPOINT_SETTING, Iteration, materialize, scratch_scope, shared_folder
 from plyflow.sources import table_set
 from plyflow.sources.table_set import Table, TableSet
 from tests.support import frame, rows_of, settings
@@ -69,6 +69,28 @@ def test_a_lookup_with_too_many_keys_to_broadcast(spark, tmp_path, monkeypatch,
     assert rows_of(tables.lookup(LOG, frame(spark, "key string", [("a",), ("a",)]))) == [("a", n) for n in range(50)]
 
 
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_set, "BUCKET_ROWS", 20)
+    monkeypatch.setattr(table_set, "COMPACT_AT", 2)
+    table, tables = Table("sums", SCHEMA, SUMS.merge, bucket_by="key"), TableSet(spark, tmp_path)
+    for size in (15, 15, 400):
+        with tables.update():
+            tables.add(table, frame(spark, SCHEMA, [(f"k{n}", n) for n in range(size)]))
+    found = TableSet(spark, tmp_path).lookup(table, frame(spark, "key string", [("k7",)]))
+    assert rows_of(found) == [("k7", 21)]
+    assert sum("/sums/" in path for path in found.inputFiles()) == 2 < len(tables.read(table).inputFiles()) / 10
+
+
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    states, files = Iteration(), []
+    state = spark.range(1, numPartitions=1)
+    for _ in range(3):
+        state, found = states.advance(state.selectExpr("id + 1 AS id"), value=F.max("id"))
+        files += state.inputFiles()
+    assert found == {"value": 3}
+    assert [Path(path.removeprefix("file:")).exists() for path in files] == [False, False, True]
+
+
 def test_scratch_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spark, tmp_path):
     (tmp_path / "not-ours").mkdir()
     session = spark.newSession()
