@@ -1,24 +1,30 @@
 """Archive jobs: store each game's untouched records, and hand them out as JSON arrays."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyflow.functions import json
-from plyflow.operators.archive import archive_key, json_arrays, key_records, key_whole_games
+from plyflow.operators.archive import archive_key, array_lines, key_records, key_whole_games, record_of
 from plyflow.operators.captures import scan_captures
 from plyflow.operators.records import games_by_status, split_records
 from plyflow.sources.files import write_json_results, write_lines, write_table
 from plyflow.sources.table_set import Table, TableSet
 
-MESSAGE_ARCHIVE = Table("message_archive", "game_id string, position struct<feed_id:string,seq:bigint>, payload string")
+log = logging.getLogger(__name__)
+
+MESSAGE_ARCHIVE = Table(
+    "message_archive", "game_id string, position struct<feed_id:string,seq:bigint>, payload string", bucket_by="game_id"
+)
 CAPTURE_ARCHIVE = Table(
     "capture_archive",
     "game_id string, "
     "position struct<load_no:bigint,ingest_ts:timestamp_ntz,capture_no:bigint,capture_name:string,seq:bigint>, "
     "payload string",
 )
+_APPLIED_LOADS = Table("applied_loads", "load_no bigint")
 
 
 def clustered(records: DataFrame) -> DataFrame:
@@ -27,9 +33,13 @@ def clustered(records: DataFrame) -> DataFrame:
 
 
 def extend_capture_archive(captures: DataFrame, root: str, load_no: int) -> TableSet:
-    """Add a load of captures behind the records already under ``root``. A load number is applied only once."""
+    """Add a load of captures to the archive under ``root``, unless one with this number was added before.
+
+    Loads may come in any order. A game's records are ordered by load number first.
+    """
     tables = TableSet(captures.sparkSession, root)
-    if tables.has_batch(load_no):
+    if not tables.read(_APPLIED_LOADS).where(F.col("load_no") == load_no).isEmpty():
+        log.warning("Load %d is already in %s and was not added again", load_no, root)
         return tables
     # Captures are identified by number in a table and by path in a folder; each sorts in its own way.
     messages = scan_captures(captures).withColumns(
@@ -40,8 +50,9 @@ def extend_capture_archive(captures: DataFrame, root: str, load_no: int) -> Tabl
         }
     )
     records = key_records(messages, ["load_no", "ingest_ts", "capture_no", "capture_name", "seq"])
-    with tables.update(load_no):
+    with tables.update():
         tables.add(CAPTURE_ARCHIVE, clustered(records))
+        tables.add(_APPLIED_LOADS, tables.spark.range(1, numPartitions=1).select(F.lit(load_no).alias("load_no")))
     return tables
 
 
@@ -63,27 +74,21 @@ def read_archive(spark: SparkSession, root: str, game_ids: Sequence[str] | None
     return archive if game_ids is None else archive.where(F.col("game_id").isin(list(game_ids)))
 
 
-def _array_line() -> Column:
-    # A line break in a valid record can only be spacing between its tokens.
-    return F.regexp_replace("json", r"[\r\n]", " ")
-
-
 def write_game_arrays(archive: DataFrame, output: str) -> DataFrame:
-    """Write the games to ``<output>/games`` with one JSON array per line, and return those lines."""
-    return write_lines(json_arrays(archive).select(_array_line()), output, "games")
+    """Write one JSON array per game to ``<output>/games``, a record to a line, and return those lines."""
+    return write_lines(array_lines(archive).select("line"), output, "games")
 
 
 def write_game_files(archive: DataFrame, output: str) -> None:
-    """Replace each given game's JSON array in ``<output>/game_files/game_id=<id>/page=0``; other games stay.
+    """Replace each given game's JSON array in ``<output>/game_files/game_id=<id>``; other games stay.
 
     A file per game suits the few that were requested or just changed. It is too many files for a whole archive.
     """
-    arrays = json_arrays(archive).select("game_id", "page", _array_line())
-    writer = arrays.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("game_id", "page").text(f"{output}/game_files")
+    writer = array_lines(archive).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("game_id").text(f"{output}/game_files")
 
 
-def summarize_archive(array_lines: DataFrame, output: str) -> DataFrame:
+def summarize_archive(lines: DataFrame, output: str) -> DataFrame:
     """Count the records and games of each status in written game arrays, into ``<output>/games_by_status``."""
 
     def if_text(path: str, written: Column) -> Column:
@@ -91,7 +96,8 @@ def summarize_archive(array_lines: DataFrame, output: str) -> DataFrame:
 
     status, own_id, header_id = (F.col("written")[key] for key in ("status", "game_id", "id"))
     status_name = if_text("status.name", F.get_json_object(status, "$.name"))
-    records = split_records(array_lines, "status:string,game_id:string,id:string").select(
+    elements = lines.withColumn("line_text", record_of(F.col("line_text")))
+    records = split_records(elements, "status:string,game_id:string,id:string").select(
         F.coalesce(status_name, if_text("status", status)).alias("status"),
         archive_key(if_text("game_id", own_id), if_text("id", header_id)).alias("game_id"),
     )

@@ -1,8 +1,8 @@
 """Per-game archives of untouched messages.
 
 An archive is stored as one row per record: ``game_id``, a ``position`` struct that orders the game's
-records, and ``payload``. Extending a game therefore appends rows and rewrites nothing. Records are only
-gathered into arrays when they are handed out.
+records, and ``payload``. Extending a game therefore appends rows and rewrites nothing. It is handed out
+as JSON arrays with one record per line, so no row ever has to hold a game.
 """
 
 from collections.abc import Sequence
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from plyflow.functions.text import non_empty
 from plyflow.operators.enrich import attach_game_context
 from plyflow.operators.messages import decode_messages, is_kind, may_have_key
-from plyflow.operators.ordered import Total, scan
+from plyflow.operators.ordered import Following, Total, scan
 from plyflow.schemas import FEED_ORDER
 
-# A thousand times a usual game, so only an id that many games were filed under needs a second page.
-PAGE_BYTES = 16 * 2**20
+# The most of one game that a single task writes. A usual game has a hundred thousandth of this.
+PART_BYTES = 2**30
 
 
 def archive_key(own_game_id: Column, header_id: Column) -> Column:
@@ -39,7 +39,7 @@ def key_records(messages: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataF
 def key_whole_games(messages: DataFrame) -> DataFrame:
     """The archive rows of all headers and moves, each under the game of its feed's latest header."""
     return (
-        attach_game_context(messages)
+        attach_game_context(messages, keep=["payload"])
         .where(F.col("header.id") != "")
         .select(
             F.col("header.id").alias("game_id"),
@@ -57,20 +57,30 @@ def _in_order() -> Column:
 def collect_records(archive: DataFrame, *figures: Column) -> DataFrame:
     """One row per game with its ``records`` in order, their number and any further aggregates.
 
-    A row holds a whole game. Use ``record_pages`` where one id may have more records than fit in a row.
+    A row holds a whole game. Use ``array_lines`` where one id may have more records than fit in a row.
     """
     return archive.groupBy("game_id").agg(_in_order().alias("records"), F.count("*").alias("n_records"), *figures)
 
 
-def record_pages(archive: DataFrame, page_bytes: int = PAGE_BYTES) -> DataFrame:
-    """Each game's ``records`` in order as page 0; an outsized game goes on in further pages."""
-    size = F.octet_length("payload")
-    numbered = scan(archive, ["game_id"], ["position"], {"bytes_so_far": Total(size)})
-    page = F.floor((F.col("bytes_so_far") - size) / page_bytes).alias("page")
-    return numbered.groupBy("game_id", page).agg(_in_order().alias("records"), F.count("*").alias("n_records"))
+def array_lines(archive: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """``(game_id, line)``, sorted so that each game's lines spell one JSON array of its records.
+
+    A line is ``[`` or a comma, then a record, then ``]`` after the game's last one. A game lies within one
+    partition, unless it exceeds ``part_bytes``; then its array may run on through the following ones.
+    """
+    size, end = F.octet_length("payload"), F.col("bytes_so_far")
+    folds = {"bytes_so_far": Total(size), "next": Following(F.lit(True).alias("exists"))}
+    placed = scan(archive.select("game_id", "position", "payload"), ["game_id"], ["position"], folds)
+    line = F.concat(
+        F.when(end == size, "[").otherwise(","),
+        # A line break in a valid record can only be spacing between its tokens.
+        F.regexp_replace("payload", r"[\r\n]", " "),
+        F.when(F.col("next").isNull(), "]").otherwise(""),
+    )
+    lines = placed.select("game_id", end, line.alias("line")).repartitionByRange("game_id", F.floor(end / part_bytes))
+    return lines.sortWithinPartitions("game_id", end).drop("bytes_so_far")
 
 
-def json_arrays(archive: DataFrame, page_bytes: int = PAGE_BYTES) -> DataFrame:
-    """Each page of records as the text of one JSON array."""
-    text = F.concat(F.lit("["), F.array_join("records", ","), F.lit("]"))
-    return record_pages(archive, page_bytes).select("game_id", "page", text.alias("json"))
+def record_of(line: Column) -> Column:
+    """The record in one of the ``array_lines``."""
+    return F.rtrim(F.substr(line, F.lit(2)), F.lit("]"))

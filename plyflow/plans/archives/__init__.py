@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyflow.jobs import archive as jobs
-from plyflow.operators.archive import collect_records, key_records, record_pages
-from plyflow.scratch import materialize, scratch_folder
+from plyflow.operators.archive import collect_records, key_records
+from plyflow.scratch import scratch_folder
 from plyflow.sources.tables import read_messages, read_table
 
 
@@ -15,8 +15,8 @@ def key_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_game_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's own records in order and their number, in pages that always fit a row."""
-    return record_pages(materialize(key_records(read_messages(spark, data_dir))))
+    """Each game's own records in order and their number."""
+    return collect_records(key_records(read_messages(spark, data_dir)))
 
 
 def _archive_as_arrays(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
@@ -24,8 +24,8 @@ def _archive_as_arrays(spark: SparkSession, data_dir: str, output: str) -> DataF
 
 
 def write_game_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the messages, write one JSON array per game, and return those arrays."""
-    return _archive_as_arrays(spark, data_dir, scratch_folder(spark)).select(F.col("line_text").alias("json"))
+    """Archive the messages, write one JSON array per game, and return the lines of those arrays."""
+    return _archive_as_arrays(spark, data_dir, scratch_folder(spark)).select("line_text")
 
 
 def archive_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:

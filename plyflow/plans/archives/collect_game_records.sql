@@ -1,9 +1,4 @@
 -- uses: key_archive_records
-WITH placed AS (
-    SELECT *, sum(strlen(payload)) OVER (PARTITION BY game_id ORDER BY feed_id, seq) - strlen(payload) AS bytes_before
-    FROM key_archive_records
-)
-SELECT game_id, bytes_before::BIGINT // (16 * 1024 * 1024) AS page,
-       list(payload ORDER BY feed_id, seq) AS records, count(*) AS n_records
-FROM placed
-GROUP BY game_id, page
+SELECT game_id, list(payload ORDER BY feed_id, seq) AS records, count(*) AS n_records
+FROM key_archive_records
+GROUP BY game_id

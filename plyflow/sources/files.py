@@ -42,10 +42,11 @@ def read_capture_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_file_order(rows: DataFrame, name: str) -> DataFrame:
     """Add a column that sorts rows, straight from a file reader, by file and place in the file."""
+    # Spark pads part numbers to five digits only, so longer ones wouldn't sort as text.
+    padded = F.regexp_replace("_metadata.file_path", r"(?<=/part-)(?=\d)", "0" * 10)
+    file = F.regexp_replace(padded, r"(?<=/part-)0+(?=\d{10})", "").alias("file")
     # Each split is read from start to end by one task, so the counter rises along it on every attempt.
-    place = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("counter")
-    )
+    place = F.struct(file, "_metadata.file_block_start", F.monotonically_increasing_id().alias("counter"))
     return rows.withColumn(name, place)
 
 
