@@ -15,6 +15,8 @@ from plyflow.functions.text import finite, is_decimal
 # Casting a variant to this type copies nothing, and gives null unless it is an object.
 ANY_OBJECT = "struct<_:boolean>"
 
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """A repeated key is valid JSON, in which the last one wins, but Spark rejects it unless told otherwise."""
@@ -96,3 +98,56 @@ def as_number(value: Column) -> Column:
     """The variant's value if it is a JSON number or text that spells one, else null."""
     is_integer, number = F.schema_of_variant(value) == "BIGINT", value.try_cast("double")
     return F.when(is_integer, number).when(is_decimal(value.cast("string")), finite(number))
+
+
+def members(container: Column) -> Column:
+    """The elements of a valid array, or the ``"key": value`` pairs of a valid object, exactly as they are written.
+
+    Spark's parsers all respell numbers and escapes. This walks the text instead, which is much slower.
+    """
+
+    def step(state: Column, token: Column) -> Column:
+        opens, closes = token.isin("[", "{"), token.isin("]", "}")
+        depth, read = state["depth"], state["read"] + F.length(token)
+        is_cut = (opens & (depth == 0)) | ((closes | (token == ",")) & (depth == 1))
+        cuts = F.when(is_cut, F.array_append(state["cuts"], read)).otherwise(state["cuts"])
+        return _walked(depth + opens.cast("int") - closes.cast("int"), read, cuts)
+
+    def between(cuts: Column) -> Column:
+        texts = F.transform(cuts, lambda cut, at: F.substring(container, cut + 1, F.get(cuts, at + 1) - cut - 1))
+        return F.filter(F.transform(texts, without_margins), lambda text: text != "")
+
+    tokens = F.regexp_extract_all(container, F.lit(rf'[\[\]{{}},]|(?:{_STRING}|[^"\[\]{{}},]++)++'), 0)
+    start = _walked(F.lit(0), F.lit(0), F.array().cast("array<int>"))
+    return F.aggregate(tokens, start, step, lambda state: between(state["cuts"]))
+
+
+def _walked(depth: Column, read: Column, cuts: Column) -> Column:
+    return F.struct(depth.alias("depth"), read.alias("read"), cuts.alias("cuts"))
+
+
+def without_margins(text: Column) -> Column:
+    return F.trim(text, F.lit(" \t\r\n"))
+
+
+def as_written(document: Column, key: str) -> Column:
+    """The last value of a key in a valid object, spelled as it is there but with no white space between tokens."""
+    pairs = F.filter(members(document), lambda pair: F.json_object_keys(F.format_string("{%s}", pair))[0] == key)
+    compact = F.regexp_replace(F.try_element_at(pairs, F.lit(-1)), rf"({_STRING})|\s++", "$1")
+    return F.regexp_replace(compact, rf"\A{_STRING}:", "")
+
+
+def to_ascii(document: Column) -> Column:
+    """Respell JSON so that its keys and strings parse to ASCII, which variants keep intact in any locale.
+
+    Other characters, and the percent sign, become percent escapes that ``from_ascii`` turns back.
+    """
+    bytes_escaped = F.url_decode(F.regexp_replace(F.url_encode(document), "%([89A-F].|25)", "%25$1"))
+    units_escaped = F.regexp_replace(bytes_escaped, r"(?<!\\)((?:\\\\)*+)\\u(?=0025|(?!00[0-7])\p{XDigit}{4})", "$1%u")
+    return F.when(document.rlike(r"[^\x00-\x7F]|%|\\u"), units_escaped).otherwise(document)
+
+
+def from_ascii(text: Column) -> Column:
+    """The real text of a key or string that was parsed from the result of ``to_ascii``."""
+    quoted = F.replace(F.replace(F.to_json(F.array(text)), F.lit("%u"), F.lit("\\u")), F.lit("+"), F.lit("%2B"))
+    return F.from_json(F.url_decode(quoted), "array<string>")[0]

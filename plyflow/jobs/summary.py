@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from plyflow.filesystem import Location
 from plyflow.operators import records
+from plyflow.operators.rows import literal_table
 from plyflow.scratch import materialize_and_measure, scratch_scope
 from plyflow.session import run_together
 from plyflow.sources.files import write_table
@@ -23,7 +24,7 @@ _AVERAGES = {"avg_moves": "nb_moves", "avg_move_count": "move_count"}
 class Summary:
     """What the job found and wrote. ``avg_moves`` is None if no record has moves."""
 
-    schema: StructType
+    columns: DataFrame
     first_records: list[str | None]
     games_by_status: DataFrame
     avg_moves: DataFrame | None
@@ -34,14 +35,18 @@ class Summary:
         return self.games_by_status.withColumns({name: F.lit(averages.get(name)).cast("double") for name in _AVERAGES})
 
 
-def _describe(lines: DataFrame, schema: StructType | None) -> tuple[StructType, list[str | None]]:
+def _describe(lines: DataFrame, schema: StructType | None, output: str) -> tuple[DataFrame, list[str | None]]:
     if schema is None:
-        schema = records.infer_columns(lines)
+        columns = records.infer_columns(lines)
+    else:
+        supplied = [(field.name, field.dataType.simpleString()) for field in schema]
+        columns = literal_table(lines.sparkSession, supplied, "name: string, type: string")
+    columns = write_table(columns, output, "columns", "json")
     first_records = [row.record for row in records.preview_records(lines).collect()]
-    log.info("Columns: %s", schema.simpleString())
+    log.info("The columns are listed in %s/columns", output)
     for record in first_records:
         log.info("Record: %s", record)
-    return schema, first_records
+    return columns, first_records
 
 
 def _write_results(fields: DataFrame, output: str) -> tuple[DataFrame, DataFrame | None]:
@@ -63,15 +68,14 @@ def _write_results(fields: DataFrame, output: str) -> tuple[DataFrame, DataFrame
 
 
 def summarize_records(lines: DataFrame, output: str, schema: StructType | None = None) -> Summary:
-    """Log the columns and first records, and overwrite the JSON folders ``games_by_status`` and ``avg_moves``.
+    """Log the first records, and overwrite the JSON folders ``columns``, ``games_by_status`` and ``avg_moves``.
 
-    Both results come from one pass over the lines. Supplying the ``schema`` saves the pass that infers
-    it, and fields that it leaves out are treated as absent.
+    The last two come from one pass over the lines. Supplying the ``schema`` saves the pass that finds the
+    columns; fields are then read as its types, and those that it leaves out are treated as absent.
     """
-    absent = [] if schema is None else [name for name in ("status", "moves") if name not in schema.names]
-    fields = records.status_and_moves(lines).withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+    fields = records.status_and_moves(lines, schema)
     with scratch_scope():
         described, written = run_together(
-            lines.sparkSession, lambda: _describe(lines, schema), lambda: _write_results(fields, output)
+            lines.sparkSession, lambda: _describe(lines, schema, output), lambda: _write_results(fields, output)
         )
     return Summary(*described, *written)

@@ -4,37 +4,68 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, AtomicType, StringType, StructType
 
 from plyflow.functions import json
 from plyflow.functions.text import token_count
 from plyflow.scratch import materialize_and_measure
 
+# What a parser may spell differently when it writes JSON again: an escape, a fraction, an exponent or a negative zero.
+_RESPELLED = r"\\|[:,\[]\s*+(-0|-?\d++[.eE])"
 
-def split_records(lines: DataFrame, text_fields: str | None = None) -> DataFrame:
+
+def split_records(lines: DataFrame, text_fields: str | None = None, verbatim: Column | None = None) -> DataFrame:
     """One row per record, as a variant in ``record``: an object line is one, an array of objects several.
 
-    Blank lines give none, and any other line gives one null record. ``text_fields`` declares fields to
-    read into a ``written`` struct as well, where nested values are compact JSON in their written key order.
+    Blank lines give none, and any other line gives one null record. Keys and strings in the variant are as
+    ``json.to_ascii`` spells them. ``text_fields`` declares fields to read into a ``written`` struct as well, where
+    nested values are compact JSON in their written key order. On the lines for which ``verbatim`` holds, ``text``
+    is each record exactly as it is written.
     """
     text, value = F.col("line_text"), F.col("_value")
     is_array = text.rlike(r"\A\s*\[")
     items = F.when(is_array, value.try_cast("array<variant>")).otherwise(F.array(value))
     all_objects = F.forall("_items", lambda item: item.try_cast(json.ANY_OBJECT).isNotNull())
-    parsed = json.with_parsed(lines.where(text.rlike(r"\S")), "_value", text, "variant").withColumn("_items", items)
+    # The generator keeps the optimizer from respelling the line once for each use of it.
+    respelled = lines.where(text.rlike(r"\S")).withColumn("_ascii", F.explode(F.array(json.to_ascii(text))))
+    parsed = json.with_parsed(respelled, "_value", F.col("_ascii"), "variant").withColumn("_items", items)
     if text_fields:
         parsed = parsed.withColumn("_written", F.from_json(text, f"array<struct<{text_fields}>>"))
+    if verbatim is not None:
+        texts = F.when(is_array, json.members(text)).otherwise(F.array(json.without_margins(text)))
+        parsed = parsed.withColumn("_text", F.when(verbatim, texts))
     records = F.when(all_objects, F.col("_items")).otherwise(F.array(F.lit(None).cast("variant")))
     split = parsed.select("*", F.posexplode(records).alias("item_no", "record"))
-    written = F.when(F.col("record").isNotNull(), F.get("_written", "item_no")).alias("written")
-    return split.select("line_no", "item_no", "record", *([written] if text_fields else []))
+    asked = [name for name in ("written", "text") if f"_{name}" in parsed.columns]
+    forms = [F.when(F.col("record").isNotNull(), F.get(f"_{name}", "item_no")).alias(name) for name in asked]
+    return split.select("line_no", "item_no", "record", *forms)
 
 
-def status_and_moves(lines: DataFrame) -> DataFrame:
-    """Each record's ``status``, whole and as JSON text unless it is text, and its ``moves`` if they are text."""
-    return split_records(lines, "status:string").select(
-        "written.status", json.as_text(json.child(F.col("record"), "moves")).alias("moves")
-    )
+def status_and_moves(lines: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Each record's ``status``, whole and as JSON text unless it is text, and its ``moves`` if they are text.
+
+    A ``schema`` can leave either out, or give it another type. The field is then read as that type and turned
+    into text, a list of moves by joining them with spaces.
+    """
+    record, types = F.col("record"), {field.name: field.dataType for field in schema or ()}
+    typed = {name: types[name] for name in ("status", "moves") if not isinstance(types.get(name), StringType | None)}
+    declared = {"status": "string"} | {name: kind.simpleString() for name, kind in typed.items()}
+    records = split_records(lines, ",".join(map(":".join, declared.items())), F.col("line_text").rlike(_RESPELLED))
+
+    status = F.col("written.status")
+    may_be_respelled = F.col("text").isNotNull() & status.isNotNull() & ~json.is_text(json.child(record, "status"))
+    fields = {
+        "status": F.when(may_be_respelled, json.as_written(F.col("text"), "status")).otherwise(status),
+        "moves": json.as_text(json.child(record, "moves")),
+    }
+    for name, kind in typed.items():
+        value = F.col("written")[name]
+        if name == "moves" and isinstance(kind, ArrayType):
+            fields[name] = F.array_join(value.cast("array<string>"), " ")
+        else:
+            fields[name] = value.cast("string") if isinstance(kind, AtomicType) else F.to_json(value)
+    absent = {name: F.lit(None).cast("string") for name in fields if schema is not None and name not in types}
+    return records.withColumns(fields | absent).select(*fields)
 
 
 def games_by_status(records: DataFrame, *figures: Column) -> DataFrame:
@@ -71,33 +102,24 @@ def _fields(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
 
-def infer_columns(lines: DataFrame, max_columns: int = 10_000) -> StructType:
-    """The records' top-level fields, for people to read. Nested and mixed ones are typed as variants.
-
-    Records that use data as keys could have any number of fields; ``schema_report`` lists them all.
-    """
-    found = (
+def infer_columns(lines: DataFrame) -> DataFrame:
+    """Every top-level field of the records as ``(name, type)``. A field of several JSON types lists them all."""
+    return (
         split_records(lines)
         .select(F.explode(_fields(F.col("record"))))
-        .groupBy("key")
-        .agg(F.schema_of_variant_agg("value"))
-        .orderBy("key")
-        .take(max_columns)
-    )
-    return StructType(
-        [
-            StructField(name, DataType.fromDDL("variant" if "<" in kind or kind == "VOID" else kind))
-            for name, kind in found
-        ]
+        .select("key", json.type_name(F.col("value")).alias("type"))
+        .distinct()
+        .groupBy(json.from_ascii(F.col("key")).alias("name"))
+        .agg(F.array_join(F.sort_array(F.collect_set("type")), " or ").alias("type"))
     )
 
 
 def preview_records(lines: DataFrame, n: int = 5) -> DataFrame:
-    """The first records in file order, each as whole JSON text."""
+    """The first records in file order, each whole and exactly as it is written."""
     # Every line but a blank one or an empty array holds a record, so no other lines need parsing.
     holds_none = F.col("line_text").rlike(r"\A(\s*+|[ \t\r\n]*+\[[ \t\r\n]*+\][ \t\r\n]*+)\z")
-    first = split_records(lines.where(~holds_none).orderBy("line_no").limit(n)).orderBy("line_no", "item_no").limit(n)
-    return first.select("line_no", "item_no", F.to_json("record").alias("record"))
+    first = split_records(lines.where(~holds_none).orderBy("line_no").limit(n), verbatim=F.lit(True))
+    return first.select("line_no", "item_no", F.col("text").alias("record")).orderBy("line_no", "item_no").limit(n)
 
 
 def schema_report(lines: DataFrame) -> DataFrame:
@@ -131,6 +153,7 @@ def schema_report(lines: DataFrame) -> DataFrame:
         levels.append(level.drop("value"))
     return (
         reduce(DataFrame.unionByName, levels)
+        .withColumn("path", json.from_ascii(F.col("path")))
         .distinct()
         .groupBy("path", "json_type")
         .agg(

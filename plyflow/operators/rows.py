@@ -22,6 +22,12 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return conform(spark.range(0).select(), schema).limit(0)
 
 
+def literal_table(spark: SparkSession, rows: Sequence[tuple], fields: str) -> DataFrame:
+    """A few rows of settings as a table. Unlike ``createDataFrame``, reading it starts no Python workers."""
+    values = F.array(*[F.struct(*map(F.lit, row)) for row in rows]).cast(f"array<struct<{fields}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(values))
+
+
 def drop_incomplete_rows(rows: DataFrame, *columns: str) -> DataFrame:
     """Drop the rows in which any of these columns is null. Unlike ``dropna``, this reaches the file scan."""
     for name in columns:

@@ -12,14 +12,15 @@ import pytest
 
 from plyflow import schemas
 from plyflow.cli import main
-from plyflow.jobs import records, statistics
-from plyflow.operators.archive import json_arrays, key_records
+from plyflow.jobs import archive, records, statistics
+from plyflow.operators.archive import array_lines, key_records
 from plyflow.operators.captures import scan_captures
 from plyflow.operators.records import avg_moves, games_by_status, preview_records
 from plyflow.sources import files, topic
 from plyflow.sources.log import load_history
 from plyflow.sources.table_set import TableSet
-from tests.support import T0, at, feed, frame, header, move, record, rows_of, write_tables
+from plyflow.sources.tables import read_log
+from tests.support import T0, at, feed, frame, header, move, record, rows_of, settings, write_tables
 
 GAME = [
     header("g1", "ana", "bo"),
@@ -45,6 +46,16 @@ def json_lines(folder):
     return [json.loads(line) for path in sorted(folder.glob("part-*")) for line in path.read_bytes().splitlines()]
 
 
+def json_values(folder):
+    """The JSON values in a folder's files, taken one after the other, however they are spread over lines."""
+    text, values = b"".join(path.read_bytes() for path in sorted(folder.glob("part-*"))).decode(), []
+    while text:
+        value, end = json.JSONDecoder().raw_decode(text)
+        values.append(value)
+        text = text[end:].lstrip()
+    return values
+
+
 def write_files(folder, contents):
     folder.mkdir(exist_ok=True)
     for name, text in contents.items():
@@ -77,6 +88,18 @@ def test_refreshing_with_the_same_messages_changes_nothing(spark, run, messages,
         assert [card["total_moves"] for card in json_lines(tmp_path / "cards")] == ["2"]
 
 
+def test_a_refresh_writes_only_the_games_and_players_that_it_touches(spark, data_root, tmp_path):
+    before = statistics.publish_stats_tables(read_log(spark, f"{data_root}/sf0.01"), str(tmp_path))
+    regular, games = max(rows_of(before.read(statistics.PLAYER_STATS), "player", "num_games"), key=lambda row: row[1])
+    news = frame(spark, schemas.MESSAGES, feed([header("new", regular, "novice"), move("e2e4"), move("e7e5")]))
+    after = statistics.refresh_stats_tables(news, str(tmp_path))
+    written = {folder.parent.name: len(parquet_rows(folder)) for folder in tmp_path.glob("tables/*/v2-*")}
+    assert written == {"raw_data": 3, "raw_data_marks": 1, "game_stats": 1, "player_stats": 2, "seats": 2}
+    assert (regular, games + 1) in rows_of(after.read(statistics.PLAYER_STATS), "player", "num_games")
+    assert after.read(statistics.GAME_STATS).count() == before.read(statistics.GAME_STATS).count() + 1
+    assert after.version == 2
+
+
 def test_the_whole_chain_and_a_search(run, messages, tmp_path):
     run("feed-to-report", messages, tmp_path)
     assert parquet_rows(tmp_path / "report") == [(1, *REPORT_ROW)]
@@ -124,7 +147,8 @@ def test_summary_reports_columns_and_overwrites_its_results(run, tmp_path, caplo
     folder = write_files(tmp_path / "records", {"a.json": lines})
     with caplog.at_level(logging.INFO, "plyflow"):
         run("summarize", folder, tmp_path)
-    assert "moves:string,status:variant" in caplog.text
+    columns = {row["name"]: row["type"] for row in json_lines(tmp_path / "columns")}
+    assert columns == {"moves": "string", "status": "object or string"}
     assert caplog.text.count("Record: ") == 4
     counts = {row.get("status"): row["nb_games"] for row in json_lines(tmp_path / "games_by_status")}
     assert counts == {"mate": 1, '{"name":"x","id":1}': 1, None: 2}
@@ -136,6 +160,16 @@ def test_summary_reports_columns_and_overwrites_its_results(run, tmp_path, caplo
     assert not (tmp_path / "fresh" / "avg_moves").exists()
 
 
+def test_summary_reports_every_column_and_reads_supplied_types(run, tmp_path):
+    wide = {f"field{n}": n for n in range(10_050)} | {"status": {"id": 3, "name": "mate"}, "moves": ["a", "b", "c"]}
+    folder = write_files(tmp_path / "records", {"a.json": json.dumps(wide)})
+    run("summarize", folder, tmp_path)
+    assert sorted(row["name"] for row in json_lines(tmp_path / "columns")) == sorted(wide)
+    run("summarize", folder, tmp_path, "--schema", "status struct<name:string>, moves array<string>")
+    assert json_lines(tmp_path / "games_by_status") == [{"status": '{"name":"mate"}', "nb_games": 1}]
+    assert json_lines(tmp_path / "avg_moves") == [{"avg_moves": 1.0, "avg_move_count": 3.0}]
+
+
 def test_the_preview_is_the_first_five_records_whole(spark):
     long_record = {"moves": "e2e4 " * 9000}
     lines = [*[" ", "[ ]"] * 5, json.dumps(long_record), "{torn", '[{"n":1},{"n":2},{"n":3},{"n":4}]', '{"n":5}']
@@ -181,16 +215,17 @@ def test_records_for_and_from_kafka(spark):
     assert decoded == [(3, 9, "f", T0, "é", None), (3, 10, "3", T0, None, "bad_utf8")]
 
 
-def test_a_later_load_extends_the_archive_once_and_behind_the_old_records(run, tmp_path):
+@pytest.mark.parametrize("order", [(0, 1, 1), (1, 0, 0)])
+def test_each_load_extends_the_archive_once_and_in_its_place(run, tmp_path, order):
     loads = [
         [(9, "a", at(9), '{"id":"a","n":1}\n{"id":"b"}'), (10, "a", at(9), '{"id":"a","n":2}')],
         [(1, "a", at(0), '{"game_id":"a", "id":"b"}')],
     ]
-    for load_no in (0, 1, 1):
+    for load_no in order:
         folder = write_tables(tmp_path / "in", game_captures=loads[load_no])
         run("archive-captures", f"{folder}/game_captures.parquet", tmp_path / "root", "--load", load_no)
     run("deliver", tmp_path / "root", tmp_path, "--game", "a")
-    assert json_lines(tmp_path / "games") == [[{"id": "a", "n": 1}, {"id": "a", "n": 2}, {"game_id": "a", "id": "b"}]]
+    assert json_values(tmp_path / "games") == [[{"id": "a", "n": 1}, {"id": "a", "n": 2}, {"game_id": "a", "id": "b"}]]
 
 
 def test_exported_records_feed_the_summary(run, messages, tmp_path):
@@ -204,15 +239,36 @@ def test_a_whole_game_is_delivered_with_its_moves(run, tmp_path):
     folder = write_tables(tmp_path / "in", feed_messages=feed([*GAME, '{"id":\n"g2"}']))
     run("archive", f"{folder}/feed_messages.parquet", tmp_path, "--whole-games")
     run("deliver", tmp_path, tmp_path / "one", "--game", "g2")
-    assert json_lines(tmp_path / "one" / "games") == [[{"id": "g2"}]]
-    assert sorted(json_lines(tmp_path / "games"), key=len) == [[{"id": "g2"}], [*GAME[:2], *GAME[3:]]]
-
-
-def test_an_outsized_game_continues_on_further_pages(spark, tiny_blocks):
-    records_of_one_game = [{"id": "g", "n": n} for n in range(100, 200)]
-    archived = key_records(frame(spark, schemas.MESSAGES, feed(records_of_one_game)))
-    pages = rows_of(json_arrays(archived, page_bytes=40 * len(json.dumps(records_of_one_game[0]))))
-    assert [json.loads(text) for _, _, text in pages] == [records_of_one_game[n : n + 40] for n in (0, 40, 80)]
+    assert json_values(tmp_path / "one" / "games") == [[{"id": "g2"}]]
+    assert sorted(json_values(tmp_path / "games"), key=len) == [[{"id": "g2"}], [*GAME[:2], *GAME[3:]]]
+
+
+def test_a_game_of_20_megabytes_is_one_array(spark, tmp_path, tiny_blocks):
+    game = [{"id": "g", "n": n, "note": "x" * 30_000} for n in range(700)]
+    archived = archive.archive_messages(frame(spark, schemas.MESSAGES, feed(game)[::-1]), str(tmp_path))
+    archive.write_game_arrays(archived, str(tmp_path))
+    archive.write_game_files(archived, str(tmp_path))
+    for folder in (tmp_path / "games", tmp_path / "game_files" / "game_id=g"):
+        (path,) = [path for path in folder.glob("part-*") if path.stat().st_size]
+        assert json.loads(path.read_text()) == game
+
+
+def test_a_game_too_large_for_one_task_runs_on_through_the_next_files(spark, tmp_path, tiny_blocks):
+    games = [[{"id": "a"}], [{"id": "g", "n": n} for n in range(300)], [{"id": "z"}] * 2]
+    archived = key_records(frame(spark, schemas.MESSAGES, feed(sum(games, []))))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        files.write_lines(array_lines(archived, part_bytes=1000).select("line"), str(tmp_path), "games")
+    assert len(list((tmp_path / "games").glob("part-*"))) > 3
+    assert json_values(tmp_path / "games") == games
+
+
+def test_part_files_are_read_in_the_order_of_their_numbers(spark, tmp_path):
+    folder = write_files(tmp_path / "lines", {f"part-{n:05d}-x.txt": f"{n}\n" for n in (100_000, 20_000, 3)})
+    assert [row.line_text for row in files.read_lines(spark, str(folder)).orderBy("line_no").collect()] == [
+        "3",
+        "20000",
+        "100000",
+    ]
 
 
 def test_upserts_ignore_order_and_repeats_and_quarantine_missing_ids(spark, run, tmp_path):
@@ -232,8 +288,25 @@ def test_a_stream_and_a_query_from_the_command_line(run, messages, tmp_path):
     assert len(parquet_rows(tmp_path / "feed_segments")) == 2
 
 
-def test_names_survive_on_a_machine_whose_locale_is_not_utf8(spark, tmp_path):
-    folder = write_tables(tmp_path / "in", feed_messages=feed([header("é", "棋\U0001d50e"), move("e2e4")]))
-    command = [sys.executable, "-m", "plyflow", "extract", f"{folder}/feed_messages.parquet", str(tmp_path)]
+def test_text_survives_on_a_machine_whose_locale_is_not_utf8(spark, tmp_path):
+    texts = [
+        '{"z": "Zoë", "a": 1.50, "é": {"ü+%41": 1}}',
+        r'{"ü": "], \"", "status": {"id": 1e2, "by": "\u00e9 é"}, "\u00e9": {}}',
+        r'{"status": 1.0, "\\u00e9": null, "\ud835\udd0e": [1, 2]}',
+    ]
+    folder = write_tables(
+        tmp_path / "in",
+        feed_messages=feed([header("é", "棋\U0001d50e"), move("e2e4")]),
+        record_lines=[(1, f" {texts[0]}"), (2, f"[ {texts[1]} ,{texts[2]}]")],
+    )
+    names = ("preview_records", "record_schema_report", "batch_summary")
+    runs = [["query", name, folder, str(tmp_path)] for name in names]
+    runs.append(["extract", f"{folder}/feed_messages.parquet", str(tmp_path)])
+    command = [sys.executable, "-c", f"from plyflow.cli import main; list(map(main, {runs}))"]
     subprocess.run(command, cwd=Path(__file__).parents[1], env=os.environ | {"LC_ALL": "C"}, check=True, timeout=300)
+
     assert max(parquet_rows(tmp_path / "raw_data"))[3:5] == ("é", "棋\U0001d50e")
+    assert [row[2] for row in parquet_rows(tmp_path / "preview_records")] == texts
+    assert {row[0] for row in parquet_rows(tmp_path / "batch_summary")} == {None, "1.0", r'{"id":1e2,"by":"\u00e9 é"}'}
+    paths = {row[0]: row[2] for row in parquet_rows(tmp_path / "record_schema_report") if row[0][0] not in "azs"}
+    assert paths == {"é": 2, "é.ü+%41": 1, "ü": 1, r"\u00e9": 1, "\U0001d50e": 1}
