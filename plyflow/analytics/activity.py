@@ -30,13 +30,17 @@ def daily_rollup(log: DataFrame) -> DataFrame:
         F.sum("rating").alias("rating_sum"),
         F.count("rating").alias("n_rated"),
     )
-    return seats.cube("activity_date", "feed_id").agg(
+    # A cube of no rows has no grand total. This empty seat provides one, and its other totals are dropped.
+    nobody = log.sparkSession.range(1, numPartitions=1).selectExpr("0L AS n_rows", "0L AS total_moves")
+    totals = seats.unionByName(nobody, allowMissingColumns=True).cube("activity_date", "feed_id").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("total_moves").alias("total_moves"),
         F.count_distinct("game_id").alias("n_games"),
         F.count_distinct("player").alias("n_players"),
         F.try_divide(F.sum("rating_sum"), F.sum("n_rated")).alias("avg_rating"),
+        (F.grouping("activity_date") + F.grouping("feed_id") == 2).alias("is_overall"),
     )
+    return totals.where(F.col("is_overall") | (F.col("n_rows") > 0)).drop("is_overall")
 
 
 def concurrent_games(records: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ from plyflow.operators.rows import drop_incomplete_rows
 from plyflow.operators.sequences import number_rows
 from plyflow.operators.skew import salted_join
 from plyflow.schemas import FEED_ORDER
-from plyflow.scratch import materialize, materialize_and_measure
+from plyflow.scratch import materialize_and_measure
 
-MIN_MOVES = 10
-MIN_SIDES_PER_CONTROL = 10
+# A side with this many timed moves counts as half a game's evidence.
+HALF_GAME_MOVES = 10
+# A time control's norm starts from that of all controls, which counts as this many games.
+POOLED_GAMES = 5
 # A single game can move a score by at most this many standard deviations, since its log may be damaged.
 MAX_DEVIATION = 4.0
 # Half of the clocks' one-second resolution; it keeps the logarithm of "no time at all" finite.
@@ -38,11 +40,11 @@ def _side_habits(log: DataFrame) -> DataFrame:
             F.avg(used).alias("mean_used"),
             F.percentile_approx(used, [0.1, 0.5, 0.9]).alias("deciles"),
         )
-        .where(F.col("n_moves") >= MIN_MOVES)
         .select(
             "player",
             "game_id",
             "n_moves",
+            (F.col("n_moves") / (F.col("n_moves") + HALF_GAME_MOVES)).alias("weight"),
             F.rint(F.col("first_clock") / 30).alias("base"),
             F.floor(F.log2(1 + increment)).alias("increment"),
             mean.alias("think_sec"),
@@ -52,52 +54,57 @@ def _side_habits(log: DataFrame) -> DataFrame:
     )
 
 
-def _below_normal(figure: str) -> Column:
+def _moments() -> dict[str, Column]:
+    """Aggregates: the weighted sums from which the mean and variance of both figures follow."""
+    sums = {f"{name}_{power}": F.col(name) ** power for name in ("pace", "spread") for power in (1, 2)}
+    return {name: F.sum(F.col("weight") * value) for name, value in (sums | {"games": F.lit(1)}).items()}
+
+
+def _below_normal(figure: str, pooled: dict) -> Column:
     """Aggregate: by how many standard deviations a player's games lie below their time controls' norms."""
-    deviation = F.try_divide(F.col(f"usual_{figure}") - F.col(figure), F.col(f"{figure}_deviation"))
-    return F.avg(F.greatest(F.least(F.coalesce(deviation, F.lit(0.0)), F.lit(MAX_DEVIATION)), F.lit(-MAX_DEVIATION)))
+    share = POOLED_GAMES / (pooled["games"] or 1)
+    usual, square = (
+        (F.col(name) + share * (pooled[name] or 0)) / (F.col("games") + POOLED_GAMES)
+        for name in (f"{figure}_1", f"{figure}_2")
+    )
+    deviation = (usual - F.col(figure)) / F.sqrt(F.greatest(square - usual**2, F.lit(1e-6)))
+    bounded = F.greatest(F.least(deviation, F.lit(MAX_DEVIATION)), F.lit(-MAX_DEVIATION))
+    return F.sum(F.col("weight") * bounded) / F.sum("weight")
 
 
 def _style_share(name: str) -> Column:
     """Aggregate: the share of a figure's variance that is personal style, and so doesn't average out."""
-    luck = 1 / F.col("n_games")
+    luck = F.when(F.col("evidence") > 1, 1 / F.col("evidence"))
     share = F.try_divide(F.sum(F.col(name) ** 2 - luck), F.sum(1 - luck))
     return F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
 
 
 def clock_anomalies(log: DataFrame) -> DataFrame:
-    """All players with enough timed moves, ranked by ``anomaly_score``.
+    """All players with a timed move, ranked by ``anomaly_score``.
 
     ``speed_score`` and ``evenness_score`` say, in standard deviations, how much faster and how much more
     evenly the player moves than others with as many games at the same time controls. The anomaly score
-    is the length of their positive part.
+    is the length of their positive part. Short games weigh less, so little evidence gives a score near 0.
     """
     control = ["base", "increment"]
-    sides = materialize(_side_habits(log))
-    norms = (
-        sides.groupBy(control)
-        .agg(
-            F.count("*").alias("n_sides"),
-            *[F.avg(figure).alias(f"usual_{figure}") for figure in ("pace", "spread")],
-            *[F.stddev(figure).alias(f"{figure}_deviation") for figure in ("pace", "spread")],
-        )
-        .where(F.col("n_sides") >= MIN_SIDES_PER_CONTROL)
-    )
+    sides, pooled = materialize_and_measure(_side_habits(log), **_moments())
+    norms = sides.groupBy(control).agg(*[value.alias(name) for name, value in _moments().items()])
     habits, style = materialize_and_measure(
         salted_join(sides, norms, control, spread_by=["player", "game_id"])
         .groupBy("player")
         .agg(
             F.count("*").alias("n_games"),
             F.sum("n_moves").alias("n_moves"),
+            F.sum("weight").alias("evidence"),
             (F.sum(F.col("think_sec") * F.col("n_moves")) / F.sum("n_moves")).alias("avg_think_sec"),
-            _below_normal("pace").alias("speed_score"),
-            _below_normal("spread").alias("evenness_score"),
+            _below_normal("pace", pooled).alias("speed_score"),
+            _below_normal("spread", pooled).alias("evenness_score"),
         ),
         **{name: _style_share(name) for name in ("speed_score", "evenness_score")},
     )
     scored = habits.withColumns(
-        {name: F.col(name) / F.sqrt(share + (1 - share) / F.col("n_games")) for name, share in style.items()}
+        {name: F.col(name) / F.sqrt(share + (1 - share) / F.col("evidence")) for name, share in style.items()}
     )
     score = F.hypot(F.greatest("speed_score", F.lit(0.0)), F.greatest("evenness_score", F.lit(0.0)))
     ranked = number_rows(scored.withColumns({"anomaly_score": score, "_calm": -score}), ["_calm", "player"], "place")
-    return ranked.drop("_calm")
+    return ranked.drop("_calm", "evidence")

@@ -4,10 +4,9 @@ Pairing everyone who shares an opening is quadratic in that opening's popularity
 in *buckets*, one per set of entries that they all have. Two players who share exactly a bucket's entries
 are the more alike the smaller their repertoires, so each member only needs comparing with the bucket's
 smallest repertoires, its *leaders*. Members who share more meet again when a crowded bucket is split by
-one further entry.
+one further entry, which goes on until no bucket is crowded.
 """
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,15 +35,17 @@ def _next_entries(entries: DataFrame, branching: int | None) -> DataFrame:
     """The entries, in ``added``, by which a bucket is split when ``entry`` was the last to join it.
 
     They are the entry's successors in shuffled orders that all players share, so two players get the same
-    one about as often as their repertoires agree.
+    one about as often as their repertoires agree. ``shuffle`` is the order that proposed it.
     """
     if branching is None:
         later = entries.select("player", F.col("entry").alias("added"))
-        return entries.join(later, "player").where(F.col("added") > F.col("entry")).select("player", "entry", "added")
+        pairs = entries.join(later, "player").where(F.col("added") > F.col("entry"))
+        return pairs.select("player", "entry", "added", F.lit(0).alias("shuffle"))
     shuffled = entries.withColumn("shuffle", F.explode(F.lit(list(range(branching)))))
     ordered = shuffled.withColumn("place", F.xxhash64("shuffle", "entry"))
     linked = scan(ordered, ["player", "shuffle"], ["place"], {"next": Following("entry")})
-    return linked.where(F.col("next").isNotNull()).select("player", "entry", F.col("next.entry").alias("added"))
+    added = F.col("next.entry").alias("added")
+    return linked.where(F.col("next").isNotNull()).select("player", "entry", added, "shuffle")
 
 
 def _profiles(held: DataFrame) -> DataFrame:
@@ -60,15 +61,17 @@ def _jaccard(shared: Column, sizes: Column) -> Column:
     return shared / (sizes - shared)
 
 
-def _fill_buckets(
-    entries: DataFrame, n_leaders: int, branching: int | None, max_depth: float
-) -> tuple[DataFrame, DataFrame]:
+def _fill_buckets(entries: DataFrame, n_leaders: int, branching: int | None) -> tuple[DataFrame, DataFrame]:
     """The members and the leaders of all buckets.
 
     A member's ``floor`` is a similarity that it is known to reach with every leader of the bucket it came from.
+    It enters its first split in every shuffled order and then stays with that order, so deeper levels never
+    have more members than the second, even if many players have nearly the same large repertoire.
     """
     next_entries = materialize(_next_entries(entries, branching))
-    members = entries.withColumns({"shared": F.array("entry"), "bucket": F.col("entry"), "floor": F.lit(0.0)})
+    members = entries.withColumns(
+        {"shared": F.array("entry"), "bucket": F.col("entry"), "floor": F.lit(0.0), "follows": F.lit(None).cast("int")}
+    )
     place = F.dense_rank().over(Window.partitionBy("bucket").orderBy("size", "player"))
     is_last = F.col("place") == n_leaders
     all_members, all_leaders = [], []
@@ -77,13 +80,13 @@ def _fill_buckets(
         leaders, found = materialize_and_measure(ranked.distinct(), crowded=F.count_if(is_last))
         all_members.append(members)
         all_leaders.append(leaders)
-        if not found["crowded"] or len(all_members) >= max_depth:
+        if not found["crowded"]:
             return reduce(DataFrame.unionByName, all_members), reduce(DataFrame.unionByName, all_leaders)
         crowded = leaders.where(is_last).select("bucket", F.col("size").alias("last_size"))
         members = materialize(
             salted_join(members, crowded, ["bucket"], spread_by=["player"])
             .join(next_entries, ["player", "entry"])
-            .where(~F.array_contains("shared", F.col("added")))
+            .where(F.col("shuffle") == F.coalesce("follows", "shuffle"))
             .select(
                 "player",
                 "size",
@@ -91,6 +94,7 @@ def _fill_buckets(
                 F.array_append("shared", F.col("added")).alias("shared"),
                 F.col("bucket").bitwiseXOR(F.col("added")).alias("bucket"),
                 _jaccard(F.array_size("shared"), F.col("size") + F.col("last_size")).alias("floor"),
+                F.col("shuffle").alias("follows"),
             )
         )
 
@@ -128,21 +132,19 @@ def _score(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def similar_repertoires(records: DataFrame, neighbours: int = 5, branching: int | None = 2) -> DataFrame:
+def similar_repertoires(records: DataFrame, neighbours: int = 5, branching: int | None = 4) -> DataFrame:
     """The most similar other players of everyone with at least five entries. Similarities are exact.
 
-    Splitting each crowded bucket in ``branching`` ways per member finds nearly all of the best neighbours
+    Splitting crowded buckets along ``branching`` shuffled orders finds nearly all of the best neighbours
     at a cost close to linear. ``None`` splits it in every way, which finds exactly the best ones, at a
     cost that only small pools can afford.
     """
     held = materialize(repertoires(records))
-    profiles, found = materialize_and_measure(_profiles(held), players=F.count("*"))
+    profiles = materialize(_profiles(held))
     hubs = find_heavy_groups(held, ["player"])
     entries = materialize(salted_join(held, profiles.drop("signature"), ["player"], ["entry"], heavy=hubs))
-    # Each further entry makes buckets about ten times smaller.
-    max_depth = math.inf if branching is None else max(2, math.log10(max(found["players"], 1)))
     # One leader may be the member itself, and one more shows that the bucket has members beyond them.
-    members, leaders = _fill_buckets(entries, neighbours + 2, branching, max_depth)
+    members, leaders = _fill_buckets(entries, neighbours + 2, branching)
     scored = _score(_promising_pairs(members, leaders, profiles, hubs), entries)
     both_ways = [
         F.struct(F.col(one).alias("player"), F.col(other).alias("neighbour"))

@@ -1,18 +1,15 @@
 """Who plays whom: the pools that games connect, and the circles within them."""
 
-from pyspark.sql import DataFrame
+import math
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyflow.models.links import follow_merges, name_groups, sender, with_both_ends
 from plyflow.operators.exports import appearances, current_games, side_names
 from plyflow.operators.skew import salted_join
-from plyflow.scratch import materialize, materialize_and_measure
-
-MAX_SWEEPS = 4
-# One node in this many sits each sweep out.
-RESTING = 4
-# A level ends early once fewer than this share of its nodes would rather be elsewhere.
-SETTLED_SHARE = 0.02
+from plyflow.scratch import Iteration, materialize, materialize_and_measure
 
 
 def _acquaintances(records: DataFrame) -> DataFrame:
@@ -39,7 +36,8 @@ def opponent_components(records: DataFrame) -> DataFrame:
     and its neighbours has the smallest hash. The graph shrinks by a constant factor each time, so the
     number of iterations is logarithmic however long the chains are.
     """
-    links, size = materialize_and_measure(_acquaintances(records), links=F.count("*"))
+    graphs = Iteration()
+    links, size = graphs.advance(_acquaintances(records), links=F.count("*"))
     merges = []
     while size["links"] or not merges:
         seed = F.lit(len(merges))
@@ -47,67 +45,82 @@ def opponent_components(records: DataFrame) -> DataFrame:
         chosen = links.groupBy(F.col("source").alias("player")).agg(F.min(F.least(*draws))["name"].alias("group"))
         merges.append(materialize(chosen))
         remaining = _contract(links, merges[-1]).where(F.col("source") != F.col("target"))
-        links, size = materialize_and_measure(remaining, links=F.count("*"))
+        links, size = graphs.advance(remaining, links=F.count("*"))
     return name_groups(follow_merges(merges), "pool")
 
 
 def _best_groups(offers: DataFrame, penalty: float) -> DataFrame:
-    """Each node's ``own`` group and the ``best`` one: most games with it, beyond what chance would give."""
+    """Each node's ``own`` group and the ``best`` one, each with its ``surplus``: games with it beyond chance."""
     degree, is_own = F.col("degree"), F.col("is_own")
     by_chance = penalty * degree * (F.col("volume") - F.when(is_own, degree).otherwise(0))
-    preference = F.struct(F.col("games") - by_chance, is_own, F.struct("volume", "group").alias("offer"))
+    preference = F.struct((F.col("games") - by_chance).alias("surplus"), is_own, "volume", "group")
     return (
         offers.groupBy("target", "degree", "group", "volume")
         .agg(F.sum("games").alias("games"), F.bool_or(F.col("source") == F.col("target")).alias("is_own"))
         .groupBy(F.col("target").alias("player"), "degree")
-        .agg(F.max(preference)["offer"].alias("best"), F.max(F.when(is_own, F.col("group"))).alias("own"))
+        .agg(F.max(preference).alias("best"), F.max(F.when(is_own, preference)).alias("own"))
     )
 
 
-def _move_nodes(links: DataFrame, penalty: float) -> DataFrame | None:
-    """Let nodes move to their best group, sweep after sweep; None if all would rather stay alone.
+def _move_nodes(
+    links: DataFrame, penalty: float, least_gain: float, start: DataFrame | None = None
+) -> DataFrame | None:
+    """Let nodes move to their best group until no moves are left that gain ``least_gain``; None if there are none.
 
-    Two nodes that moved at once could just swap places. So at first a node may only join a larger one, and
-    afterwards nodes take turns to rest.
+    Nodes begin alone, or in their groups of ``start``. The surpluses add up to the modularity, but for a constant.
+    Nodes that move at once can spoil each other's gain, so only a random share of them moves in each sweep. If
+    the modularity doesn't rise, the sweep is undone and tried again with a smaller share.
     """
-    degrees = links.groupBy("target").agg(F.sum("games").alias("degree"))
-    degrees, size = materialize_and_measure(degrees, nodes=F.count("*"))
+    degrees = materialize(links.groupBy("target").agg(F.sum("games").alias("degree")))
     # Every node hears of its neighbours' groups over its links, and of its own over an empty one.
     to_self = degrees.withColumns({"source": F.col("target"), "games": F.lit(0)})
     to_others = salted_join(links.where(F.col("source") != F.col("target")), degrees, ["target"], ["source"])
     state = degrees.select(F.col("target").alias("player"), "degree", F.col("target").alias("group"))
-    has_moved = False
+    if start is not None:
+        state = state.drop("group").join(start, "player")
+    own, best = F.col("own"), F.col("best")
+    sweeps, share, reached, accepted = Iteration(keep=2), 0.5, -math.inf, 0
     with sender(to_others.unionByName(to_self)) as send:
-        for sweep in range(MAX_SWEEPS):
+        for sweep in count():
             volumes = state.groupBy("group").agg(F.sum("degree").alias("volume"))
             groups = salted_join(state.select("player", "group"), volumes, ["group"], spread_by=["player"])
-            is_larger = F.col("best") > F.struct(F.col("degree").alias("volume"), F.col("player").alias("group"))
-            is_awake = F.pmod(F.xxhash64("player"), F.lit(RESTING)) != sweep % RESTING
-            choice = F.when(is_awake if sweep else is_larger, F.col("best.group")).otherwise(F.col("own"))
-            state, found = materialize_and_measure(
-                _best_groups(send(groups), penalty).withColumn("group", choice),
-                restless=F.count_if(F.col("best.group") != F.col("own")),
-                moved=F.count_if(F.col("group") != F.col("own")),
+            tried, found = sweeps.advance(
+                _best_groups(send(groups), penalty), own=_total(own["surplus"]), best=_total(best["surplus"])
             )
-            has_moved = has_moved or found["moved"] > 0
-            if found["restless"] <= (SETTLED_SHARE * size["nodes"] if has_moved else 0):
-                break
-    return state.select("player", "group") if has_moved else None
+            if found["own"] > reached:
+                judged, reached, open_gain = tried, found["own"], float(found["best"] - found["own"])
+                share, accepted = min(1.5 * share, 0.75), accepted + 1
+            else:
+                sweeps.step_back()
+                share = share / 2 if found["own"] < reached else min(1.5 * share, 0.75)
+            if open_gain <= least_gain:
+                return judged.select("player", "own.group") if accepted > 1 else None
+            is_awake = F.pmod(F.xxhash64(F.lit(sweep), "player"), 2**30) < share * 2**30
+            state = judged.withColumn("group", F.when(is_awake, best["group"]).otherwise(own["group"]))
+
+
+def _total(value: Column) -> Column:
+    """Aggregate: a sum that doesn't depend on the order of its terms."""
+    return F.sum(value.cast("decimal(28,12)"))
 
 
-def player_communities(records: DataFrame, resolution: float = 1.0, levels: int = 3) -> DataFrame:
+def player_communities(records: DataFrame, resolution: float = 1.0, tolerance: float = 1e-3) -> DataFrame:
     """Each player's circle, named after its smallest player, and how many of their games lie inside it.
 
-    This is the Louvain method (Blondel et al., 2008): each of the ``levels`` groups the nodes and then
-    treats the groups as nodes. A higher ``resolution`` gives smaller circles. None spans two pools.
+    This is the Louvain method (Blondel et al., 2008): each level groups the nodes and then treats the groups as
+    nodes, and at the end single players may move once more. Sweeps and levels go on until all remaining moves
+    together would add no more than ``tolerance`` to the modularity. A higher ``resolution`` gives smaller circles.
+    None spans two pools.
     """
     played, total = materialize_and_measure(_acquaintances(records), games=F.sum("games"))
+    penalty, least_gain = resolution / (total["games"] or 1), tolerance * (total["games"] or 0)
     links, merges = played, []
-    while total["games"] and (merge := _move_nodes(links, resolution / total["games"])) is not None:
+    while total["games"] and (merge := _move_nodes(links, penalty, least_gain)) is not None:
         merges.append(merge)
-        if len(merges) == levels:
-            break
         links = materialize(_contract(links, merge))
+    if len(merges) > 1:
+        merged = materialize(follow_merges(merges))
+        merges = [_move_nodes(played, penalty, least_gain, start=merged) or merged]
     alone = played.select(F.col("source").alias("player"), F.col("source").alias("group")).distinct()
     members = materialize(name_groups(follow_merges(merges or [alone]), "community"))
 

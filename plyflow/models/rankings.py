@@ -10,8 +10,8 @@ from plyflow.functions.dates import week_start
 from plyflow.models.links import records_of, rivalries, sender, with_both_ends
 from plyflow.operators.exports import appearances, meetings, points
 from plyflow.operators.rows import drop_incomplete_rows, empty_table
-from plyflow.operators.skew import find_heavy_groups
-from plyflow.scratch import materialize, materialize_and_measure, materialize_by
+from plyflow.operators.skew import find_heavy_groups, salted_join
+from plyflow.scratch import Iteration, materialize, materialize_and_measure, materialize_by
 
 DAMPING = 0.85
 
@@ -24,7 +24,7 @@ START_RATING = 1500.0
 WEEKLY_GAIN = 200
 PRIOR_GAMES = 9
 
-# The levels of a search are rewritten as one table when there are this many, to keep plans small.
+# After this many levels, a search rewrites them as one table and drops the links into them.
 LEVELS_PER_TABLE = 8
 
 
@@ -44,12 +44,13 @@ def player_pagerank(records: DataFrame, iterations: int = 20) -> DataFrame:
     n_players = max(size["players"], 1)
     scores, spare = players.withColumn("score", F.lit(1 / n_players)), size["unbeaten"] / n_players
     defeats = rivals.where(F.col("losses") > 0).select("source", "target", F.col("losses").alias("games"))
+    states = Iteration()
     with sender(defeats) as send:
         for _ in range(iterations):
             share = F.col("score") * F.col("games") / F.col("losses")
             passed = send(scores).select(F.col("target").alias("player"), share.alias("share"))
             received = F.coalesce(F.sum("share"), F.lit(0.0)) + spare / n_players
-            scores, found = materialize_and_measure(
+            scores, found = states.advance(
                 _union([players, passed])
                 .groupBy("player")
                 .agg(
@@ -71,36 +72,39 @@ def player_strength(records: DataFrame, tolerance: float = 0.015, max_iterations
     """
     rivals = rivalries(records)
     heavy = find_heavy_groups(rivals, ["source"])
-    wins, losses, strength = F.col("wins"), F.col("losses"), F.col("strength")
+    wins, losses, strength, other = map(F.col, ("wins", "losses", "strength", "other"))
     state = materialize(records_of(rivals)).withColumns(
         {"strength": F.pow((wins + 1) / (losses + 1), 0.7), "velocity": F.lit(0.0)}
     )
-    step, best_error = STRENGTH_STEP, float("inf")
-    for _ in range(max_iterations):
-        own, other = F.col("source_strength"), F.col("target_strength")
-        real = with_both_ends(rivals, state, "strength", heavy).select(
-            F.col("source").alias("player"),
-            (wins * other / (own + other)).alias("lucky"),
-            (losses * own / (own + other)).alias("unlucky"),
-        )
-        imagined = state.withColumns({"lucky": 1 / (strength + 1), "unlucky": strength / (strength + 1)})
-        checked, found = materialize_and_measure(
-            _union([imagined, real])
-            .groupBy("player")
-            .agg(
-                *[F.max(name).alias(name) for name in ("wins", "losses", "strength", "velocity")],
-                *[F.sum(name).alias(name) for name in ("lucky", "unlucky")],
-            ),
-            error=F.max(F.abs(F.col("lucky") - F.col("unlucky")) / (wins + 1)),
-        )
-        error = found["error"] or 0.0
-        if error <= tolerance:
-            return checked.select("player", (wins + losses).alias("games"), "wins", "strength")
-        if error > 2 * best_error:
-            step, best_error = step / 2, error
-        best_error = min(best_error, error)
-        velocity = STRENGTH_MOMENTUM * F.col("velocity") + step * F.log(F.col("lucky") / F.col("unlucky"))
-        state = checked.withColumns({"strength": strength * F.exp(velocity), "velocity": velocity})
+    states, step, best_error = Iteration(), STRENGTH_STEP, float("inf")
+    with sender(rivals) as send:
+        for _ in range(max_iterations):
+            # A link carries its source's strength to its target, for whom the source's losses are wins.
+            sent = send(state.select("player", strength.alias("other"))).select(*rivals.columns, "other")
+            targets = state.select(F.col("player").alias("target"), strength)
+            real = salted_join(sent, targets, ["target"], ["source"], heavy=heavy).select(
+                F.col("target").alias("player"),
+                (losses * other / (strength + other)).alias("lucky"),
+                (wins * strength / (strength + other)).alias("unlucky"),
+            )
+            imagined = state.withColumns({"lucky": 1 / (strength + 1), "unlucky": strength / (strength + 1)})
+            checked, found = states.advance(
+                _union([imagined, real])
+                .groupBy("player")
+                .agg(
+                    *[F.max(name).alias(name) for name in ("wins", "losses", "strength", "velocity")],
+                    *[F.sum(name).alias(name) for name in ("lucky", "unlucky")],
+                ),
+                error=F.max(F.abs(F.col("lucky") - F.col("unlucky")) / (wins + 1)),
+            )
+            error = found["error"] or 0.0
+            if error <= tolerance:
+                return checked.select("player", (wins + losses).alias("games"), "wins", "strength")
+            if error > 2 * best_error:
+                step, best_error = step / 2, error
+            best_error = min(best_error, error)
+            velocity = STRENGTH_MOMENTUM * F.col("velocity") + step * F.log(F.col("lucky") / F.col("unlucky"))
+            state = checked.withColumns({"strength": strength * F.exp(velocity), "velocity": velocity})
     raise ArithmeticError(f"The strengths did not settle in {max_iterations} iterations")
 
 
@@ -110,24 +114,32 @@ def win_chain_distance(records: DataFrame) -> DataFrame:
     players = records_of(rivals)
     champion = players.orderBy(F.desc("wins"), "player").limit(1).select("player")
     frontier = materialize(champion.withColumns({"distance": F.lit(0), "via": F.lit(None).cast("string")}))
-    reached = [frontier]
-    with sender(rivals.where(F.col("losses") > 0).select("source", "target")) as send:
-        while True:
-            frontier, found = materialize_and_measure(
-                send(frontier)
-                .groupBy(F.col("target").alias("player"))
-                .agg((F.min("distance") + 1).alias("distance"), F.min("source").alias("via"))
-                .join(_union(reached), "player", "left_anti"),
-                players=F.count("*"),
-            )
-            if not found["players"]:
-                break
-            reached.append(frontier)
-            if len(reached) > LEVELS_PER_TABLE:
-                reached = [materialize(_union(reached))]
+    reached, graphs = [frontier], Iteration()
+    links = rivals.where(F.col("losses") > 0).select("source", "target")
+    while frontier is not None:
+        closed = reached[-1].select(F.col("player").alias("target"))
+        links, _ = graphs.advance(salted_join(links, closed, ["target"], ["source"], "left_anti"), links=F.count("*"))
+        levels, frontier = _search_on(links, frontier)
+        reached.append(levels)
     return players.select("player").join(_union(reached), "player", "left")
 
 
+def _search_on(links: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The next few levels of a breadth-first search, and the last of them unless the search has ended."""
+    levels: list[DataFrame] = []
+    with sender(links) as send:
+        for _ in range(LEVELS_PER_TABLE):
+            beaten_by = send(frontier).groupBy(F.col("target").alias("player"))
+            frontier = beaten_by.agg((F.min("distance") + 1).alias("distance"), F.min("source").alias("via"))
+            if levels:
+                frontier = frontier.join(_union(levels), "player", "left_anti")
+            frontier, found = materialize_and_measure(frontier, players=F.count("*"))
+            levels.append(frontier)
+            if not found["players"]:
+                return _union(levels), None
+    return materialize(_union(levels)), frontier
+
+
 def weekly_elo_ratings(records: DataFrame) -> DataFrame:
     """Each player's rating after every week they played, with all of a week's games rated as of its start."""
     games = meetings(records, F.unix_date(week_start(F.col("created_at"))).alias("week"))

@@ -16,7 +16,7 @@ from plyflow.models import forecasts
 from plyflow.plans import analysis, fitted
 from plyflow.plans.sql import equivalent_sql
 from plyflow.sources.tables import read_table
-from tests.support import assert_same_rows, at, frame, record, rows_of, run_sql, tuples
+from tests.support import assert_same_rows, at, frame, record, rows_of, run_sql, tuples, write_tables
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -105,6 +105,15 @@ def test_similar_repertoires_come_close_to_the_best(spark, data_dir):
     assert sum(row[3] for row in found) >= 0.95 * sum(row[3] for row in best_five(exact)) > 0
 
 
+def test_similar_repertoires_come_close_when_everyone_plays_the_same_few_openings(spark, tmp_path):
+    rng = random.Random(2)
+    held = [(f"p{player}", opening) for player in range(1000) for opening in rng.sample(range(20), rng.randint(5, 18))]
+    games = [record(n, player, None, moves=f"o{opening} b c d e f") for n, (player, opening) in enumerate(held)]
+    data_dir = write_tables(tmp_path, game_records=games)
+    found, best = rows_of(analysis.similar_repertoires(spark, data_dir)), best_five(all_similarities(data_dir))
+    assert sum(row[3] for row in found) >= 0.95 * sum(row[3] for row in best)
+
+
 def test_exhaustive_splitting_finds_exactly_the_best_neighbours(spark, data_root, tiny_blocks):
     data_dir = f"{data_root}/sf0.01"
     found = similar_repertoires(read_table(spark, data_dir, "game_records"), branching=None)
@@ -212,3 +221,10 @@ def test_a_metronome_and_a_sprinter_top_the_clock_anomalies(spark):
     assert sorted(row.place for row in ranked.values()) == list(range(1, 31))
     assert {ranked["metronome"].place, ranked["sprinter"].place} == {1, 2}
     assert ranked["metronome"].evenness_score > 3 < ranked["sprinter"].speed_score
+
+
+def test_every_player_with_a_timed_move_is_ranked(spark, data_root):
+    statement = "SELECT DISTINCT player FROM source WHERE player IS NOT NULL AND clock_used IS NOT NULL ORDER BY ALL"
+    ranked = rows_of(analysis.clock_anomalies(spark, f"{data_root}/sf0.001"), "player", "anomaly_score")
+    assert [row[:1] for row in ranked] == select(f"{data_root}/sf0.001", statement, "move_think_times")
+    assert all(0 <= score < math.inf for _, score in ranked)

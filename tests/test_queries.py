@@ -70,4 +70,5 @@ class TestEmptyTables:
 
     @pytest.mark.parametrize("name", QUERIES)
     def test_gives_no_rows_but_grand_totals(self, results, name):
-        assert results[name].result() == {"avg_moves": [(None, None)]}.get(name, [])
+        totals = {"avg_moves": [(None, None)], "daily_activity_rollup": [(None, None, 0, 0, 0, 0, None)]}
+        assert results[name].result() == totals.get(name, [])

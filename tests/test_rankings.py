@@ -125,3 +125,43 @@ def test_planted_circles_are_recovered(spark, tiny_blocks):
     inside = Counter(player for pair in pairs for player in pair if pair[0][0] == pair[1][0])
     members = [(player, circle[0], 20, games[player], inside[player]) for circle in circles for player in circle]
     assert found == [*members, ("solo", "solo", 1, 0, 0)]
+
+
+def plain_louvain(links: Counter) -> dict:
+    """Each node's community, moving one node at a time until none gains, level after level."""
+    total, neighbours = sum(links.values()), defaultdict(Counter)
+    for (source, target), games in sorted(links.items()):
+        neighbours[source][target] = games
+    group, volume = {node: node for node in neighbours}, {node: met.total() for node, met in neighbours.items()}
+    before = None
+    while group != before:
+        before = dict(group)
+        for node, met in neighbours.items():
+            volume[group[node]] -= met.total()
+            games = Counter({group[node]: 1e-9})
+            for other in sorted(met.keys() - {node}):
+                games[group[other]] += met[other]
+            group[node] = max(games, key=lambda name: games[name] - met.total() * volume[name] / total)
+            volume[group[node]] += met.total()
+    if len(set(group.values())) == len(group):
+        return group
+    merged = Counter()
+    for (source, target), games in links.items():
+        merged[group[source], group[target]] += games
+    above = plain_louvain(merged)
+    return {node: above[name] for node, name in group.items()}
+
+
+def modularity(links: Counter, group: dict) -> float:
+    volume = Counter()
+    for (source, _), games in links.items():
+        volume[group[source]] += games / links.total()
+    inside = sum(games for (source, target), games in links.items() if group[source] == group[target])
+    return inside / links.total() - sum(share**2 for share in volume.values())
+
+
+def test_circles_are_as_good_as_those_of_a_plain_louvain(spark, data_root):
+    links = Counter((side["player"], side["opponent"]) for side in sides_in(f"{data_root}/sf0.1"))
+    found = pools.player_communities(read_table(spark, f"{data_root}/sf0.1", "game_records"))
+    best = modularity(links, plain_louvain(links))
+    assert modularity(links, dict(rows_of(found, "player", "community"))) >= best - 0.01
