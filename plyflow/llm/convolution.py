@@ -65,7 +65,9 @@ class ConvolutionalClassifier:
             pooled[:, inside] = np.maximum(pooled[:, inside], greatest)
         return self._decide(pooled.T)[1]
 
-    def fit(self, texts: Sequence[np.ndarray], labels: np.ndarray, steps: int = 800, batch: int = 32, rate: float = 0.01):
+    def fit(
+        self, texts: Sequence[np.ndarray], labels: np.ndarray, steps: int = 800, batch: int = 32, rate: float = 0.01
+    ) -> "ConvolutionalClassifier":
         """Minimise the log loss with RMSProp. With fewer than two classes, learn only their share."""
         labels = np.asarray(labels, bool)
         if labels.all() or not labels.any():

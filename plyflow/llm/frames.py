@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plyflow.scratch import materialize_and_measure
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COPIES_PER_STRETCH = 4096
 
 
 def store_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
@@ -19,7 +20,8 @@ def store_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, di
     """
     settings = rows.sparkSession.conf
     before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    if before != "true":
+        settings.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         return materialize_and_measure(rows, count=F.count("*"), **figures)
     finally:
@@ -78,10 +80,12 @@ def with_fields(rows: DataFrame, struct: Column, names: Iterable[str]) -> DataFr
     return rows.withColumn(whole, struct).withColumns({name: F.col(whole)[name] for name in names}).drop(whole)
 
 
-def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few rows of settings as a table. Unlike ``createDataFrame``, reading it starts no Python workers."""
-    values = F.array(*[F.struct(*map(F.lit, row)) for row in rows]).cast(f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(values))
+def fan_out(rows: DataFrame, copies: Column, name: str) -> DataFrame:
+    """Repeat each row ``copies`` times, numbered from 0 in ``name``. Many copies of one row are made by many tasks."""
+    first = F.col(name)
+    stretches = rows.withColumn(name, F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_STRETCH))))
+    spread = stretches.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*stretches.columns))
+    return spread.withColumn(name, F.explode(F.sequence(first, F.least(first + _COPIES_PER_STRETCH, copies) - 1)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -10,7 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyflow.llm.frames import annotate, literal_table, shuffle_partitions, store, store_and_measure
+from plyflow.llm.frames import annotate, shuffle_partitions, store, store_and_measure
+from plyflow.operators.rows import literal_table
 
 
 def source_rates(

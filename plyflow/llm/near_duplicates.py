@@ -11,7 +11,8 @@
    copies. Then only the members outside the group's largest component are set against the other chunks.
 
 So every banded pair is either compared or found to be connected anyway, and a huge group of copies costs in
-proportion to its size.
+proportion to its size. Only many documents that share bands without being connected cost more: their signatures must
+all be compared, though never in one task.
 """
 
 from collections import defaultdict
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyflow.llm.components import connected_components
-from plyflow.llm.frames import annotate, document_key, named, store, store_and_measure, text_bytes
+from plyflow.llm.frames import annotate, document_key, fan_out, named, store, store_and_measure, text_bytes
 from plyflow.llm.minhash import MinHash, shingle_set
 from plyflow.llm.workers import map_rows, map_small_groups, sized_runs
 
@@ -103,10 +104,10 @@ def _with_leader(rows: DataFrame, key: str) -> DataFrame:
 
 def _leader_tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
     """One tile for each chunk of a group, with the leader in all of them."""
-    chunks = F.coalesce("chunks", F.lit(1))
-    own = F.array(F.pmod(F.xxhash64("doc_id", "variant"), chunks))
-    chunk = F.explode(F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), chunks - 1)).otherwise(own))
-    placed = members.join(crowded, "leader", "left").withColumn("row", chunk)
+    drawn = F.when(F.col("doc_id") != F.col("leader"), F.pmod(F.xxhash64("doc_id", "variant"), "chunks"))
+    leaders = fan_out(members.where("doc_id = leader").join(crowded, "leader"), F.col("chunks"), "row")
+    placed = members.join(crowded, "leader", "left").withColumn("row", F.coalesce(drawn, F.lit(0)))
+    placed = placed.unionByName(leaders.where("row > 0"))
     return placed.selectExpr("leader", "row", "row AS column", "doc_id", "variant", "doc_id AS component")
 
 

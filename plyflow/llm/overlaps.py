@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyflow.llm.frames import annotate, document_key, group_count, named, store, store_and_measure, text_bytes
+from plyflow.llm.frames import annotate, document_key, fan_out, group_count, named, store, store_and_measure, text_bytes
 from plyflow.llm.units import Units, doubling_steps, run_hashes, scramble, true_runs
 from plyflow.llm.workers import flatten, nest, prepare_workers, sized_runs
 
@@ -108,13 +108,15 @@ class OverlapSearch:
     def _deal(self, passages: DataFrame, shards: int) -> DataFrame:
         """Give each passage its ``shard``, and mark as ``partial`` those that won't meet all of their owner's."""
         sizes = passages.groupBy("owner").agg(F.ceil(2 * F.sum("size") / self.shard_units).alias("parts"))
-        parts = F.coalesce("parts", F.lit(1))
-        one_part = F.array(F.pmod(F.xxhash64("doc_id", "variant", "start"), parts))
+        parts, part, owned = F.col("parts"), F.col("part"), F.col("owned")
+        crowded = store(sizes.where(parts > 1))
+        drawn = F.when(~owned, F.pmod(F.xxhash64("doc_id", "variant", "start"), parts))
+        placed = passages.join(crowded, "owner", "left").withColumn("part", F.coalesce(drawn, F.lit(0)))
+        copied = fan_out(passages.where(owned).join(crowded, "owner"), parts, "part").where(part > 0)
         return (
-            passages.join(store(sizes.where(parts > 1)), "owner", "left")
-            .withColumn("part", F.explode(F.when(F.col("owned"), F.sequence(F.lit(0), parts - 1)).otherwise(one_part)))
-            .withColumn("shard", (F.pmod("owner", shards) + F.col("part")) % shards)
-            .withColumn("partial", (parts > 1) & (~F.col("owned") | (F.col("part") == 0)))
+            placed.unionByName(copied)
+            .withColumn("shard", (F.pmod("owner", shards) + part) % shards)
+            .withColumn("partial", parts.isNotNull() & (~owned | (part == 0)))
             .select("shard", "partial", "doc_id", "variant", "start", "data")
         )
 

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyflow.llm.frames import annotate, literal_table, store
+from plyflow.llm.frames import annotate, store
+from plyflow.operators.rows import literal_table
 
 ALLOW, BLOCK = "allow", "block"
 # Every URL has this token, so rules without a literal token of their own are tried on all of them.

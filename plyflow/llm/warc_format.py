@@ -40,7 +40,8 @@ class Record(NamedTuple):
 
 def compress_record(headers: Mapping[str, object], block: bytes, level: int) -> bytes:
     """One record as one gzip member, with its block digest and length. Headers whose value is None are left out."""
-    headers = {**headers, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    digest = f"sha256:{hashlib.sha256(block).hexdigest()}"
+    headers = {**headers, "WARC-Block-Digest": digest, "Content-Length": len(block)}
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in headers.items() if value is not None)]
     return zlib.compress(b"".join(["\r\n".join(lines).encode(), _BLANK_LINE, block, _BLANK_LINE]), level, _GZIP)
 

@@ -1,9 +1,11 @@
 """The ready-made corpus queries: against their SQL, on empty tables, and free of Python where they promise it."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from plyflow.llm import frames, queries
 from tests.llm.corpora import write_corpus
@@ -40,8 +42,14 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
 
 @pytest.mark.parametrize("query", [queries.url_verdicts, queries.source_mix])
 def test_no_step_runs_python(spark, data_root, monkeypatch, query):
-    steps, materialize = [], frames.materialize_and_measure
-    monkeypatch.setattr(frames, "materialize_and_measure", lambda rows, **of: steps.append(rows) or materialize(rows, **of))
+    steps, store = [], frames.materialize_and_measure
+    monkeypatch.setattr(frames, "materialize_and_measure", lambda rows, **of: steps.append(rows) or store(rows, **of))
     steps.append(query(spark, f"{data_root}/sf0.001"))
     plans = "".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
-    assert not [word for word in ("Python", "Arrow", "Pandas", "ExistingRDD", "Cartesian", "NestedLoop") if word in plans]
+    assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", plans)
+
+
+def test_one_row_is_copied_by_many_tasks(spark):
+    copies = frames.fan_out(spark.range(1), F.lit(50_000), "copy").select("copy", F.spark_partition_id()).collect()
+    assert sorted(copy for copy, _ in copies) == list(range(50_000))
+    assert len({task for _, task in copies}) > 3

@@ -48,12 +48,12 @@ def test_the_order_is_global_and_independent_of_partitioning(spark, uneven):
         assert mix_sources(uneven.repartition(5), rates).collect() == mixed
     assert mixed == sorted(mixed, key=lambda row: row.shuffle_key)
     assert sum(one.doc_id == other.doc_id for one, other in zip(mixed, mixed[1:])) < 10
-    assert Counter(row.doc_id for row in mix_sources(uneven, rates, seed=1).collect()) != Counter(r.doc_id for r in mixed)
+    assert {row.doc_id for row in mix_sources(uneven, rates, seed=1).collect()} != {row.doc_id for row in mixed}
 
 
 def test_odd_rows_are_copied_like_any_others(spark):
     rows = [(None, "a", "s"), (1, None, "s"), (2, "", "s"), (3, "z" * 500_000, "s"), (4, "b", "s"), (4, "b", "s")]
-    table = with_clashing_columns(frame(spark, DOCUMENTS, [*rows, (5, None, "textless")]), "rate", "copy", "shuffle_key")
+    table = with_clashing_columns(frame(spark, DOCUMENTS, [*rows, (5, None, "mute")]), "rate", "copy", "shuffle_key")
     mixed = mix_sources(table, source_rates(table, epochs=20)).collect()
     copies = {row.doc_id: row.copies for row in mixed}
     assert set(copies) == {None, 1, 2, 3, 4}

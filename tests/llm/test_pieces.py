@@ -20,6 +20,8 @@ from tests.support import frame, rows_of
 FRAGMENTS = [*" ▁\n\r\t\0�aé🙂", "  ", " " * 17, "<s>", "</s>", "<0x41>", "the", "ing", "===="]
 PARTS = st.sampled_from(FRAGMENTS) | st.text(max_size=6) | st.text("aeinrst", max_size=30)
 TEXTS = st.lists(PARTS, max_size=12).map("".join)
+# Often the begin and end ids, the two bytes of "é" and a lone space.
+IDS = st.integers(0, 300) | st.integers(0, 31_999) | st.sampled_from([1, 2, 198, 172, 28_705])
 # The normaliser's settings "add a space in front" and "squeeze spaces", as they are stored in a model file.
 KEEPS_SPACES, SQUEEZES_SPACES, ADDS_NO_SPACE = b"\x18\x01\x20\x00", b"\x18\x01\x20\x01", b"\x18\x00\x20\x00"
 
@@ -34,7 +36,7 @@ def library():
     return SentencePieceProcessor(model_proto=model_file())
 
 
-@pytest.fixture(scope="module", params=[KEEPS_SPACES, SQUEEZES_SPACES, ADDS_NO_SPACE], ids=["plain", "squeezed", "bare"])
+@pytest.fixture(scope="module", params=[KEEPS_SPACES, SQUEEZES_SPACES, ADDS_NO_SPACE], ids=["plain", "tight", "bare"])
 def both(request):
     content = model_file(request.param)
     return PieceCodec(PieceModel.parse(content)), SentencePieceProcessor(model_proto=content)
@@ -48,7 +50,7 @@ def test_any_text_is_encoded_like_the_library(both, raw):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(ids=st.lists(st.integers(0, 300) | st.integers(0, 31_999) | st.sampled_from([1, 2, 198, 172, 28_705]), max_size=8))
+@given(ids=st.lists(IDS, max_size=8))
 def test_any_ids_are_decoded_like_the_library(both, ids):
     codec, library = both
     assert codec.decode(pa.array([ids, []], pa.list_(pa.int32()))) == [library.decode(ids), ""]

@@ -51,7 +51,8 @@ def test_graph_search_reaches_the_recall_on_the_sample(spark, data_root):
 def test_graph_search_reaches_the_recall_among_copies_and_uneven_lengths(spark):
     rows = uneven_vectors(6000)
     table = frame(spark, VECTORS, rows)
-    found = search_graph_index(build_graph_index(table, shard_rows=2000), table.where("vec_id % 20 = 0"), block_rows=100)
+    index = build_graph_index(table, shard_rows=2000)
+    found = search_graph_index(index, table.where("vec_id % 20 = 0"), block_rows=100)
     assert recall(rows_of(found), brute_force(rows)) >= 0.95
 
 

@@ -28,7 +28,8 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path):
     large, small, huge = "é" * 50, "s" * 99, "h" * (17 << 20)
     pages = [(3, large, 2), (2, large, None), (2, large, None), (None, large, 2), (4, small, None), (5, small, None)]
     pages += [(6, None, None), (7, "", None), (8, LOOKS_LIKE_A_RECORD, None), (9, huge, None), (None, "n" * 200, None)]
-    table = frame(spark, PAGES, [(page_id, page_id and "x://a/é b\r\nWARC-Type: x", html) for page_id, html, _ in pages])
+    url = "x://a/é b\r\nWARC-Type: x"
+    table = frame(spark, PAGES, [(page_id, page_id and url, html) for page_id, html, _ in pages])
     write_warc(with_clashing_columns(table, "record_id"), str(tmp_path / "out"))
     records = read_warc(spark, str(tmp_path / "out"))
     assert Counter(rows_of(list_pages(records))) == Counter(listing(*page) for page in pages)
