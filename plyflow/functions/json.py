@@ -131,10 +131,15 @@ def without_margins(text: Column) -> Column:
 
 
 def as_written(document: Column, key: str) -> Column:
-    """The last value of a key in a valid object, spelled as it is there but with no white space between tokens."""
+    """The last value of a key in a valid object, as compact JSON in which numbers are spelled as they are there."""
+
+    def respelled(token: Column) -> Column:
+        in_brackets = F.to_json(F.from_json(F.format_string("[%s]", token), "array<string>"))
+        return F.when(token.startswith('"'), F.trim(in_brackets, F.lit("[]"))).otherwise(token)
+
     pairs = F.filter(members(document), lambda pair: F.json_object_keys(F.format_string("{%s}", pair))[0] == key)
-    compact = F.regexp_replace(F.try_element_at(pairs, F.lit(-1)), rf"({_STRING})|\s++", "$1")
-    return F.regexp_replace(compact, rf"\A{_STRING}:", "")
+    tokens = F.regexp_extract_all(F.try_element_at(pairs, F.lit(-1)), F.lit(rf'{_STRING}|[^"\s]++'), 0)
+    return F.regexp_replace(F.array_join(F.transform(tokens, respelled), ""), rf"\A{_STRING}:", "")
 
 
 def to_ascii(document: Column) -> Column:

@@ -10,8 +10,8 @@ from plyflow.functions import json
 from plyflow.functions.text import token_count
 from plyflow.scratch import materialize_and_measure
 
-# What a parser may spell differently when it writes JSON again: an escape, a fraction, an exponent or a negative zero.
-_RESPELLED = r"\\|[:,\[]\s*+(-0|-?\d++[.eE])"
+# The numbers that a parser may spell differently when it writes JSON again.
+_RESPELLED = r"[:,\[]\s*+(-0|-?\d++[.eE])"
 
 
 def split_records(lines: DataFrame, text_fields: str | None = None, verbatim: Column | None = None) -> DataFrame:

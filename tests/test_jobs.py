@@ -307,6 +307,6 @@ def test_text_survives_on_a_machine_whose_locale_is_not_utf8(spark, tmp_path):
 
     assert max(parquet_rows(tmp_path / "raw_data"))[3:5] == ("é", "棋\U0001d50e")
     assert [row[2] for row in parquet_rows(tmp_path / "preview_records")] == texts
-    assert {row[0] for row in parquet_rows(tmp_path / "batch_summary")} == {None, "1.0", r'{"id":1e2,"by":"\u00e9 é"}'}
+    assert {row[0] for row in parquet_rows(tmp_path / "batch_summary")} == {None, "1.0", '{"id":1e2,"by":"é é"}'}
     paths = {row[0]: row[2] for row in parquet_rows(tmp_path / "record_schema_report") if row[0][0] not in "azs"}
     assert paths == {"é": 2, "é.ü+%41": 1, "ü": 1, r"\u00e9": 1, "\U0001d50e": 1}
