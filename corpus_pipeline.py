@@ -30,7 +30,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies, once. Rows without words or an id are in no group."""
-    return group_near_duplicates(docs).where("kept").select(COLUMNS).distinct()
+    kept = group_near_duplicates(docs).where("kept").select(COLUMNS)
+    # Dropping repeated rows shuffles all texts again, and a look at the ids mostly shows that there are none.
+    return kept if docs.groupBy("doc_id").count().where("count > 1").isEmpty() else kept.distinct()
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
