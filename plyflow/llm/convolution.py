@@ -17,6 +17,7 @@ from plyflow.llm.workers import offsets_of
 TABLE_BITS = 19
 STEM_BYTES = 5
 ROWS_PER_WORD = 4
+MAX_EPOCHS = 80
 # Row 0 stays zero. It pads each text, so that no filter reaches into the next and an empty text has a response.
 _PADDING = 0
 _SLICE_WORDS = 1 << 15
@@ -68,7 +69,11 @@ class ConvolutionalClassifier:
     def fit(
         self, texts: Sequence[np.ndarray], labels: np.ndarray, steps: int = 800, batch: int = 32, rate: float = 0.01
     ) -> "ConvolutionalClassifier":
-        """Minimise the log loss with RMSProp. With fewer than two classes, learn only their share."""
+        """Minimise the log loss with RMSProp, for ``steps`` batches or ``MAX_EPOCHS``, whichever is less.
+
+        With fewer than two classes, learn only their share.
+        """
+        steps = min(steps, MAX_EPOCHS * len(texts) // batch)
         labels = np.asarray(labels, bool)
         if labels.all() or not labels.any():
             self.bias[:] = np.log((labels.sum() + 0.5) / ((~labels).sum() + 1))

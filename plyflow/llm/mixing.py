@@ -48,7 +48,8 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
 
     Adds ``rate``, ``copies``, ``copy`` (from 1) and ``shuffle_key``, by which the whole result is ordered, replacing
     input columns of those names. A source without a rate gives no copies. The draw depends on ``seed``, ``doc_id``
-    and ``text``, any of the last two null or empty, so repeated rows each get the same number of copies.
+    and ``text``, any of the last two null or empty, so repeated rows each get the same number of copies. Texts
+    of any length are copied whole, and an empty table stays empty.
     """
     rated = annotate(
         documents, store(rates.select("source", "rate")), {"source": F.col("source")}, lambda of: {"rate": of["rate"]}

@@ -48,7 +48,7 @@ def group_near_duplicates(
 
     Every input row gives one output row. A text that is null or has no words is linked with nothing, and texts of
     any length count whole. Rows that share an id are one node with the links of all their texts. A row without an
-    id is kept, with a null component.
+    id is kept, with a null component. An empty table stays empty.
     """
     minhash = minhash or MinHash()
     texts = documents.select(*named(document_key()), text_bytes().alias("text"))

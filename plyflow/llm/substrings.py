@@ -32,7 +32,7 @@ def remove_repeated_passages(
 
     Every input row gives one output row. A null text is empty. Rows that share an id take nothing from each other,
     and a row without an id neither loses words nor causes a loss. A very long text is parsed in blocks, but a task
-    must hold about 15 times its size.
+    must hold about 15 times its size. An empty table stays empty.
     """
     search = OverlapSearch(Words, _repeated_runs, min_words, max(1, min_words // 4), shard_words, batch_bytes)
     cut = F.arrow_udf(_cut_spans, from_arrow_type(_RESULT))(text_bytes(), "removed_spans")

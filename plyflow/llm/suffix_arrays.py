@@ -29,7 +29,7 @@ def remove_repeated_bytes(
 
     Every input row gives one output row. A null text is empty. Rows that share an id take nothing from each other,
     and a row without an id neither loses bytes nor causes a loss. A very long text is matched in blocks, but a task
-    must hold about 30 times its size.
+    must hold about 30 times its size. An empty table stays empty.
     """
     search = OverlapSearch(Bytes, _repeated_strings, min_bytes, min_bytes // 2, shard_bytes, batch_bytes)
     cut = F.arrow_udf(_cut_spans, from_arrow_type(_RESULT))(text_bytes(), "removed_spans")

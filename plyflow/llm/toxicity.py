@@ -26,12 +26,12 @@ def train_classifier(
 ) -> ConvolutionalClassifier:
     """Fit a classifier to whole labelled texts: at most ``max_rows`` of them, with at most ``max_bytes`` in all.
 
-    Each label gets half of both bounds. Texts are drawn by a hash of their content, so copies count once and the
-    model doesn't depend on partitioning. Without examples of both labels, the model gives every text one score,
-    which is below one half unless all examples are toxic.
+    Each label gets half of both bounds, and no one text more than a sixty-fourth of the bytes. Texts are drawn by
+    a hash of their content, so copies count once and the model doesn't depend on partitioning. Without examples of
+    both labels, the model gives every text one score, which is below one half unless all examples are toxic.
     """
     texts = documents.select(*named(document_key()), text_bytes().alias("text"))
-    sizes = texts.select("doc_id", "variant", F.length("text").alias("size")).where(F.col("size") <= max_bytes // 2)
+    sizes = texts.select("doc_id", "variant", F.length("text").alias("size")).where(F.col("size") <= max_bytes // 64)
     copies = with_labels(sizes, labels).groupBy("variant", "size", "label")
     distinct = store(copies.agg(F.min("doc_id").alias("doc_id")))
     draw = [F.xxhash64("variant", F.lit(seed)), "size"]
@@ -88,7 +88,7 @@ def judge_toxicity(
 
     The classifier, unless given, and the thresholds are learnt from ``labels``. A language without labels has the
     threshold one half. Every input row gives one output row, with or without an id, a text or a language, and input
-    columns with the three names are replaced.
+    columns with the three names are replaced. Texts of any length count whole, and an empty table stays empty.
     """
     classifier = classifier or train_classifier(documents, labels)
     scores = store(score_documents(documents, classifier).select(*named(document_key()), "lang", "score"))

@@ -1,6 +1,7 @@
 """What the vector searches share: an index in shards of bounded size, and blocks of queries that visit each shard.
 
-A table of vectors has ``vec_id`` and ``embedding``. A shorter vector counts as padded with zeros.
+A table of vectors has ``vec_id`` and ``embedding``; other columns are ignored. Repeated rows count once, and a shorter
+vector counts as padded with zeros.
 """
 
 import math

@@ -44,7 +44,8 @@ def write_warc(
     and are committed by Spark, so a lost executor leaves none half written.
 
     A null ``html`` is an empty payload. A null ``url`` is written as empty, and spaces and control characters in one
-    are percent-encoded. A row without an id sorts after all others, and repeated rows give repeated records.
+    are percent-encoded. A row without an id sorts after all others, and repeated rows give repeated records. Payloads
+    of any length are written whole, other columns are ignored, and an empty table gives no records.
     """
     payload = text_bytes("html")
     key = {"page_id": F.col("page_id"), "digest": F.col("digest")}

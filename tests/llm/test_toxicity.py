@@ -54,7 +54,8 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(spark, monkeypatc
     labels = frame(spark, LABELS, [(number, label) for number, (_, label) in enumerate(examples(200))])
     sample = train_classifier(table, labels, max_rows=20)
     assert len(sample) == 20 and sample == train_classifier(table.repartition(3), labels, max_rows=20)
-    assert 2 <= len(train_classifier(table, labels, max_bytes=1000)) <= 6
+    even = table.withColumn("text", F.lpad(F.col("doc_id").cast("string"), 100, "x"))
+    assert len(train_classifier(even, labels, max_bytes=8000)) == 80
 
 
 def test_wide_filters_learn_word_order():
