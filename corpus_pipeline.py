@@ -3,7 +3,8 @@
     python corpus_pipeline.py DATA_DIR OUTPUT
 
 ``DATA_DIR`` holds ``documents.parquet`` and ``labels.parquet``. Each stage takes the documents that the one before it
-kept, and its result is written as Parquet before the next begins.
+kept, and its result is written as Parquet before the next begins. Stages read whole texts of any length, ignore
+columns beyond those of ``documents``, and turn an empty table into an empty one.
 """
 
 import argparse
@@ -11,13 +12,14 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyflow.llm.frames import store
 from plyflow.llm.mixing import mix_sources, source_rates
 from plyflow.llm.near_duplicates import group_near_duplicates
 from plyflow.llm.queries import default_tokenizer, read_corpus_table
 from plyflow.llm.substrings import remove_repeated_passages
 from plyflow.llm.toxicity import judge_toxicity
+from plyflow.scratch import scratch_folder, scratch_scope
 from plyflow.session import build_session
+from plyflow.sources.files import write_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -29,10 +31,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies, once. Rows without words or an id are in no group."""
+    """Keep the first document of each group of near copies. Rows without words or without an id are in no group.
+
+    Of rows with the same id and text, the one whose other columns sort first stays.
+    """
     kept = group_near_duplicates(docs).where("kept").select(COLUMNS)
     # Dropping repeated rows shuffles all texts again, and a look at the ids mostly shows that there are none.
-    return kept if docs.groupBy("doc_id").count().where("count > 1").isEmpty() else kept.distinct()
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    first = F.min(F.struct(*COLUMNS[2:])).alias("first")
+    return kept.groupBy("doc_id", "text").agg(first).select("doc_id", "text", "first.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,10 +78,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table, keeping each one's result in the shared checkpoint folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    """Apply all stages to ``documents``. Their results stay in the shared folder; their working tables don't."""
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), results, name)
     return docs
 
 
