@@ -8,7 +8,9 @@ that it is never tried again.
 
 import re
 from array import array
+from collections.abc import Collection
 from functools import cached_property, lru_cache
+from itertools import count
 
 import ahocorasick
 import numpy as np
@@ -23,9 +25,10 @@ from plyflow.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 from plyflow.llm.workers import flatten, nest, offsets_of, prepare_workers
 
 SPACE = "▁"
-_WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
-_CACHED_WORDS, _CACHED_PAIRS, _LONGEST_CACHED_WORD = 1 << 18, 1 << 17, 64
+_CACHED_WORDS, _CACHED_PAIRS, _LONGEST_CACHED_WORD = 1 << 19, 1 << 17, 64
+# Frequent words come early, so a full cache is kept. It starts afresh after this many misses, in case texts change.
+_MISSES_PER_REFILL = 16 * _CACHED_WORDS
 
 
 class Tokenizer:
@@ -127,7 +130,7 @@ class _Backtracker(dict):
         self.ids = {piece: _packed([number]) for number, piece in enumerate(model.pieces)}
         self.unknown = _packed([model.types.index(UNKNOWN)])
         self.byte_ids = [self.ids[f"<0x{byte:02X}>"] for byte in range(256)] if BYTE in model.types else None
-        self.words_are_apart = not any(SPACE in piece.lstrip(SPACE) for piece in self.scores)
+        self.words, self.misses = _word_pattern(self.scores), count()
         self.compatible = lru_cache(_CACHED_PAIRS)(lambda left, right: self._merge(left + right) == [left, right])
         # Only pieces that merging makes of their own characters can ever appear.
         reachable = {piece: piece for piece in self.scores if len(self._merge(piece)) == 1} | {SPACE: SPACE}
@@ -140,9 +143,7 @@ class _Backtracker(dict):
         self.automaton.make_automaton()
 
     def encode(self, text: str) -> bytes:
-        if self.words_are_apart and SPACE in self.scores:
-            return b"".join(map(self.__getitem__, _WORD.findall(text)))
-        return self[text]
+        return b"".join(map(self.__getitem__, self.words.findall(text)))
 
     def __missing__(self, word: str) -> bytes:
         ids = []
@@ -153,11 +154,12 @@ class _Backtracker(dict):
                 ids += [self.byte_ids[byte] for byte in piece.encode()]
             elif ids[-1:] != [self.unknown]:
                 ids.append(self.unknown)
-        if len(word) > _LONGEST_CACHED_WORD:
-            return b"".join(ids)
-        if len(self) >= _CACHED_WORDS:
+        packed = b"".join(ids)
+        if next(self.misses) % _MISSES_PER_REFILL == 0:
             self.clear()
-        return self.setdefault(word, b"".join(ids))
+        if len(self) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
+            self[word] = packed
+        return packed
 
     def _split(self, word: str) -> list[str]:
         longest = list(word)
@@ -193,6 +195,24 @@ class _Backtracker(dict):
         return parts
 
 
+def _word_pattern(pieces: Collection[str]) -> re.Pattern:
+    """Cuts a text into words that no piece can reach across, so that each can be encoded alone.
+
+    Characters that occur together in pieces form a class, such as the letters of a script or punctuation. A word
+    is any spaces and then a run of one class. Characters outside the vocabulary are a class too.
+    """
+    if SPACE not in pieces or any(SPACE in piece.lstrip(SPACE) for piece in pieces):
+        return re.compile(".+", re.DOTALL)
+    class_of = {character: frozenset(character) for piece in pieces for character in piece}
+    for letters in filter(None, (piece.lstrip(SPACE) for piece in pieces)):
+        if not class_of[letters[0]].issuperset(letters):
+            joined = frozenset().union(*map(class_of.get, letters))
+            class_of.update(dict.fromkeys(joined, joined))
+    runs = [f"[{re.escape(''.join(members))}]+" for members in dict.fromkeys(class_of.values()) if len(members) > 1]
+    runs += [f"[^{re.escape(''.join(class_of))}]+", "."]
+    return re.compile(f"{SPACE}*(?:{'|'.join(runs)})", re.DOTALL)
+
+
 def _packed(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 
