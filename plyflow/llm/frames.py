@@ -4,7 +4,7 @@ import math
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from plyflow.scratch import materialize_and_measure
@@ -93,5 +93,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def group_count(spark: SparkSession, total: float | None, per_group: float) -> int:
-    """How many groups keep each near or below ``per_group`` and leave no shuffle partition without one."""
-    return max(shuffle_partitions(spark), math.ceil((total or 0) / per_group))
+    """How many groups keep each near or below ``per_group`` and give all shuffle partitions equally many."""
+    partitions = shuffle_partitions(spark)
+    return partitions * max(1, math.ceil((total or 0) / per_group / partitions))
+
+
+def group_evenly(rows: DataFrame, number: str) -> GroupedData:
+    """Group by an ``int`` column, dealing the groups out in turn. Hashing would leave some tasks several times more."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)

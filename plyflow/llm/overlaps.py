@@ -24,14 +24,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyflow.llm.frames import annotate, document_key, fan_out, group_count, named, store, store_and_measure, text_bytes
+from plyflow.llm.frames import (
+    annotate,
+    document_key,
+    fan_out,
+    group_count,
+    group_evenly,
+    named,
+    store,
+    store_and_measure,
+    text_bytes,
+)
 from plyflow.llm.units import Units, doubling_steps, run_hashes, scramble, true_runs
 from plyflow.llm.workers import flatten, nest, prepare_workers, sized_runs
 
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
-_SIGHTINGS = "bucket long, batch long, anchor array<long>, doc_id array<long>, block array<int>, shared array<boolean>"
-_OWNERS = "batch long, anchor array<long>, owner array<long>"
+_SIGHTINGS = "bucket int, batch int, anchor array<long>, doc_id array<long>, block array<int>, shared array<boolean>"
+_OWNERS = "batch int, anchor array<long>, owner array<long>"
 _PASSAGES = "owner long, owned boolean, doc_id long, variant long, start long, size long, data binary"
 _VERDICTS = "doc_id long, variant long, start long, end long, data binary"
 # What an anchor takes in a task, counted as bytes of text.
@@ -88,11 +98,12 @@ class OverlapSearch:
         """Repeated ranges, without ``data``, and unsettled ranges, with it; and the load that those make."""
         spark = texts.sparkSession
         batches = group_count(spark, load, self.batch_bytes)
-        batched = texts.withColumn("batch", F.pmod(F.xxhash64("doc_id", "variant", "start"), batches)).groupBy("batch")
+        number = F.pmod(F.xxhash64("doc_id", "variant", "start"), batches).cast("int")
+        batched = group_evenly(texts.withColumn("batch", number), "batch")
         sightings = batched.applyInArrow(lambda batch: self._report_anchors(batch, batches), _SIGHTINGS)
-        owners = sightings.groupBy("bucket").applyInArrow(_name_owners, _OWNERS)
+        owners = group_evenly(sightings, "bucket").applyInArrow(_name_owners, _OWNERS)
         passages, figures = store_and_measure(
-            batched.cogroup(owners.groupBy("batch")).applyInArrow(
+            batched.cogroup(group_evenly(owners, "batch")).applyInArrow(
                 lambda batch, known: self._cut_passages(batch, known), _PASSAGES
             ),
             units=F.sum("size"),
@@ -147,7 +158,7 @@ class OverlapSearch:
         first, shared = _first_sightings(anchor, doc_id, block, np.zeros(len(anchor), bool))
         kept = np.flatnonzero(first == np.arange(len(first)))
         bucket, lists = _bundle(anchor[kept] % buckets, kept, anchor=anchor, doc_id=doc_id, block=block, shared=shared)
-        return pa.table({"bucket": bucket, "batch": np.full(len(bucket), batch["batch"][0].as_py()), **lists})
+        return pa.table({"bucket": bucket, "batch": pa.repeat(batch["batch"][0], len(bucket)), **lists})
 
     def _cut_passages(self, batch: pa.Table, known: pa.Table) -> pa.Table:
         anchors, owners = flatten(known["anchor"])[0], flatten(known["owner"])[0]
@@ -236,7 +247,7 @@ def _bundle(keys: np.ndarray, rows: np.ndarray, **columns: np.ndarray) -> tuple[
     order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
     starts = np.flatnonzero(_changes(keys[order]))
     offsets, rows = np.append(starts, len(keys)), rows[order]
-    return keys[order[starts]], {name: nest(values[rows], offsets) for name, values in columns.items()}
+    return keys[order[starts]].astype(np.int32), {name: nest(values[rows], offsets) for name, values in columns.items()}
 
 
 def _changes(values: np.ndarray) -> np.ndarray:
