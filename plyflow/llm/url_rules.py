@@ -58,9 +58,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         .agg(F.min(precedence).alias("best"))
         .select("address", "best.rule", "best.verdict")
     )
+    # Addresses compress so well that their table's file size would pass it for broadcasting far too long.
     return annotate(
         located,
-        store(decided),
+        store(decided).hint("merge"),
         {"address": address},
         lambda best: {"rule": best["rule"], "verdict": F.coalesce(best["verdict"], F.lit(default))},
     )
