@@ -77,17 +77,17 @@ def _estimated_bytes(rows: DataFrame) -> int:
 def find_heavy_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HeavyGroups:
     """Look at a uniform sample that grows with the shuffle partitions, reading only the key and order columns.
 
-    This runs the plan behind ``rows``, so pass stored rows or a light projection of them. Files too small
+    This counts and samples ``rows``, so pass stored rows or a light projection of them. Files too small
     to hold a heavy group are not read at all.
     """
     settings = rows.sparkSession.conf
     block_rows = int(settings.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    if _estimated_bytes(rows) < HEAVY_SAMPLES * block_rows * MIN_ROW_BYTES:
-        return HeavyGroups()
-    n_rows = rows.count()
+    wanted = SAMPLES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
+    n_rows = _estimated_bytes(rows) // MIN_ROW_BYTES
+    if n_rows > wanted * block_rows:
+        n_rows = rows.count()
     if n_rows < HEAVY_SAMPLES * block_rows:
         return HeavyGroups()
-    wanted = SAMPLES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
     group = Window.partitionBy("key_hash")
     samples, found = materialize_and_measure(
         rows.select(key_hash(keys).alias("key_hash"), F.struct(*order or [F.lit(0)]).alias("place"))

@@ -108,7 +108,9 @@ class TableSet:
         if not folder["rows"]:
             return None
         if table.bucket_by and folder["rows"] > BUCKET_ROWS:
-            folder = self._write(table, self._scan(table, self._uris([folder])), 0, folder["rows"])
+            (draft,) = [made for made in list(self._made) if folder["path"].endswith(made.name)]
+            folder = self._write(table, self._scan(table, [draft.uri]), 0, folder["rows"])
+            draft.remove()
         folders = [*self._folders.get(table.name, []), folder]
         while len(folders) >= COMPACT_AT and folders[-COMPACT_AT]["level"] == folders[-1]["level"]:
             peers = self._scan(table, self._uris(folders[-COMPACT_AT:]))
