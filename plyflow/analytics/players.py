@@ -37,6 +37,22 @@ def weekly_leaderboard(records: DataFrame, places: int = 10) -> DataFrame:
     ).where(F.col("place") <= places)
 
 
+def player_retention(records: DataFrame) -> DataFrame:
+    """Of the players first seen in each week, how many play in each later week, and how many of them after a pause."""
+    games = current_games(records, week_start(F.col("created_at")).alias("week"), *side_names())
+    # A player's set of weeks is bounded by the calendar, however many games they have.
+    players = appearances(games).groupBy("player").agg(F.collect_set("week").alias("weeks"))
+    has_returned = (F.col("week") > F.col("cohort_week")) & ~F.array_contains("weeks", F.date_sub("week", 7))
+    cohort_size = F.max("n_active").over(Window.partitionBy("cohort_week"))
+    return (
+        players.select("weeks", F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"))
+        .agg(F.count("*").alias("n_active"), F.count_if(has_returned).alias("n_returned"))
+        .select("cohort_week", "weeks_since", cohort_size.alias("cohort_size"), "n_active", "n_returned")
+        .withColumn("retention", F.col("n_active") / F.col("cohort_size"))
+    )
+
+
 def head_to_head(records: DataFrame) -> DataFrame:
     """The lifetime record of every pair who have met; ``player_a`` is the smaller name."""
     white, black = F.col("white_player"), F.col("black_player")

@@ -93,9 +93,7 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Add messages to the stored log and publish it with player and game statistics."""
     history = load_history(spark, args.history) if args.history else None
-    tables = statistics.refresh_stats_tables(_messages(spark, args), args.root, history)
-    if args.export:
-        statistics.export_statistics(tables, args.export)
+    statistics.refresh_stats_tables(_messages(spark, args), args.root, history, args.dashboard)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
@@ -168,6 +166,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         query = landing.land_topic(topic_records(), args.root, interval)
     elif args.job == "archive":
         query = landing.stream_archive_games(messages(), args.root, interval, args.game_files)
+    elif args.job == "game-files":
+        query = landing.stream_game_files(topic_records(), args.root, interval)
     elif args.job == "statuses":
         query = statuses.stream_status_counts(parquet(args.input, schemas.GAME_RECORDS), args.root, interval)
     elif args.job == "latency":
@@ -175,7 +175,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         query = latency.stream_featured_latency(snapshots, messages(), args.root, interval)
     elif args.job == "stats":
         history = load_history(spark, args.history) if args.history else None
-        query = moves.stream_refresh_stats(messages(), args.root, interval, history, args.export)
+        query = moves.stream_refresh_stats(messages(), args.root, interval, history, args.dashboard)
     else:
         query = MESSAGE_STREAMS[args.job](messages(), args.root, interval)
     query.awaitTermination()
@@ -215,7 +215,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     game_files = {"action": "store_true", "help": "write one file per game"}
     history = {"metavar": "PATH", "help": "a move log with which to start, if the root has none yet"}
-    export = {"metavar": "FOLDER", "help": "after each refresh, copy both statistics here as plain Parquet"}
+    dashboard = {"metavar": "FOLDER", "help": "also keep the log and both statistics here, as plain Parquet"}
 
     options = command(_collect, "snapshots", "captures", "output")
     options.add_argument("--kafka", metavar="SERVERS", help="the output is a topic on these servers")
@@ -223,7 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_extract, "messages", "output")
     options = command(_refresh, "messages", "root")
     options.add_argument("--history", **history)
-    options.add_argument("--export", **export)
+    options.add_argument("--dashboard", **dashboard)
 
     options = command(_archive, "messages", "output")
     options.add_argument("--whole-games", action="store_true", help="also keep the moves that don't name their game")
@@ -243,7 +243,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(_search, "workbook", "searches", "output")
 
     options = command(_stream)
-    options.add_argument("job", choices=["land", "stats", "archive", *MESSAGE_STREAMS, "latency", "statuses"])
+    streams = ["land", "stats", "archive", "game-files", *MESSAGE_STREAMS, "latency", "statuses"]
+    options.add_argument("job", choices=streams)
     options.add_argument("input")
     options.add_argument("root")
     options.add_argument("--kafka", metavar="SERVERS", help="the input is a topic on these servers")
@@ -251,7 +252,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--once", action="store_true", help="catch up with the input, then stop")
     options.add_argument("--batch-limit", type=int, help="the most files, or Kafka records, in one batch")
     options.add_argument("--history", **history)
-    options.add_argument("--export", **export)
+    options.add_argument("--dashboard", **dashboard)
     options.add_argument("--game-files", **game_files)
     options.add_argument("--snapshots", metavar="PATH", help="the channel snapshots, for the latency job")
 

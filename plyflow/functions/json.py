@@ -130,6 +130,12 @@ def without_margins(text: Column) -> Column:
     return F.trim(text, F.lit(" \t\r\n"))
 
 
+def depth_change(line: Column) -> Column:
+    """How many more arrays and objects a line of valid JSON opens than it closes."""
+    bare = F.regexp_replace(line, _STRING, "")
+    return F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
+
+
 def as_written(document: Column, key: str) -> Column:
     """The last value of a key in a valid object, as compact JSON in which numbers are spelled as they are there."""
 

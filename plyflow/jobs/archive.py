@@ -6,11 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plyflow.filesystem import Location
 from plyflow.functions import json
-from plyflow.operators.archive import archive_key, array_lines, key_records, key_whole_games, record_of
+from plyflow.operators.archive import archive_key, array_elements, array_lines, key_records, key_whole_games, record_of
 from plyflow.operators.captures import scan_captures
 from plyflow.operators.records import games_by_status, split_records
-from plyflow.sources.files import write_json_results, write_lines, write_table
+from plyflow.operators.rows import empty_table
+from plyflow.scratch import materialize
+from plyflow.sources.files import with_file_order, write_json_results, write_lines, write_table
 from plyflow.sources.table_set import Table, TableSet
 
 log = logging.getLogger(__name__)
@@ -76,16 +79,27 @@ def read_archive(spark: SparkSession, root: str, game_ids: Sequence[str] | None
 
 def write_game_arrays(archive: DataFrame, output: str) -> DataFrame:
     """Write one JSON array per game to ``<output>/games``, a record to a line, and return those lines."""
-    return write_lines(array_lines(archive).select("line"), output, "games")
+    # A line break in a valid record can only be spacing between its tokens.
+    return write_lines(array_lines(archive).select(F.regexp_replace("line", r"[\r\n]", " ")), output, "games")
 
 
 def write_game_files(archive: DataFrame, output: str) -> None:
     """Replace each given game's JSON array in ``<output>/game_files/game_id=<id>``; other games stay.
 
     A file per game suits the few that were requested or just changed. It is too many files for a whole archive.
+    An id of more than 64 bytes might not fit a file name, and is replaced by its SHA-256 there.
     """
-    writer = array_lines(archive).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("game_id").text(f"{output}/game_files")
+    name = F.when(F.octet_length("game_id") <= 64, F.col("game_id")).otherwise(F.sha2("game_id", 256))
+    writer = array_lines(archive.withColumn("game_id", name)).write.option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").partitionBy("game_id").text(f"{output}/game_files")
+
+
+def read_game_files(spark: SparkSession, output: str) -> DataFrame:
+    """Each element of the arrays in ``<output>/game_files``, with its position and the length of its array."""
+    if not Location(spark, f"{output}/game_files").exists():
+        return empty_table(spark, "game_id string, position bigint, record string, n_records bigint")
+    files = spark.read.schema("value string, game_id string").text(f"{output}/game_files", lineSep="\n")
+    return array_elements(materialize(with_file_order(files, "line_no").toDF("line_text", "array", "line_no")))
 
 
 def summarize_archive(lines: DataFrame, output: str) -> DataFrame:

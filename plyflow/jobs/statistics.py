@@ -9,22 +9,27 @@ from plyflow.operators.messages import stamp_ingest_time
 from plyflow.schemas import FEED_ORDER
 from plyflow.scratch import materialize, scratch_scope
 from plyflow.session import run_together
-from plyflow.sources.files import export_tables
+from plyflow.sources.dashboard import extend_log, replace_rows
 from plyflow.sources.log import MOVE_LOG, RAW_DATA, as_log_rows
 from plyflow.sources.table_set import Table, TableSet
 
-PLAYER_STATS = Table("player_stats", stats.PLAYER_TOTALS, stats.merge_player_totals, stats.player_stats_of)
-GAME_STATS = Table("game_stats", stats.GAME_TOTALS, stats.merge_game_totals, stats.game_stats_of)
+PLAYER_STATS = Table("player_stats", stats.PLAYER_TOTALS, stats.merge_player_totals, stats.player_stats_of, "player")
+GAME_STATS = Table("game_stats", stats.GAME_TOTALS, stats.merge_game_totals, stats.game_stats_of, "game_id")
 _SEATS = Table("seats", "player string, game_id string", bucket_by="game_id")
 
 
 def absorb_rows(
-    tables: TableSet, rows: DataFrame, like: DataFrame | None = None, history: DataFrame | None = None
+    tables: TableSet,
+    rows: DataFrame,
+    like: DataFrame | None = None,
+    history: DataFrame | None = None,
+    dashboard: str | None = None,
 ) -> None:
     """Within an update, log the rows that are new and republish both statistics; do nothing if none are.
 
     ``history`` seeds a log that doesn't exist yet. After that only the totals of the new rows' games and
-    players are written. Of the earlier ones, only the seats of those games are read.
+    players are written. Of the earlier ones, only the seats of those games are read. A ``dashboard`` folder
+    keeps all three tables as plain Parquet too.
     """
     new_rows = MOVE_LOG.unseen(tables, as_log_rows(rows), like)
     if history is not None and not tables.has(RAW_DATA):
@@ -43,22 +48,26 @@ def absorb_rows(
         tables.add(GAME_STATS, stats.game_totals(added))
 
     run_together(tables.spark, publish_players, publish_games, lambda: tables.add(MOVE_LOG.marks, added))
+    if dashboard:
+        shown = extend_log(tables, added, dashboard)
+        run_together(
+            tables.spark,
+            lambda: replace_rows(tables, PLAYER_STATS, shown.select("player"), dashboard),
+            lambda: replace_rows(tables, GAME_STATS, shown.select("game_id"), dashboard),
+        )
 
 
-def export_statistics(tables: TableSet, output: str) -> None:
-    """Copy both statistics, whole, to plain Parquet folders of fixed names that any dashboard can read."""
-    export_tables({table.name: tables.read(table) for table in (PLAYER_STATS, GAME_STATS)}, output)
-
-
-def publish_stats_tables(rows: DataFrame, root: str) -> TableSet:
+def publish_stats_tables(rows: DataFrame, root: str, dashboard: str | None = None) -> TableSet:
     """Publish ``raw_data``, ``player_stats`` and ``game_stats`` under ``root`` from ready-made log rows."""
     tables = TableSet(rows.sparkSession, root)
     with scratch_scope(), tables.update():
-        absorb_rows(tables, rows)
+        absorb_rows(tables, rows, dashboard=dashboard)
     return tables
 
 
-def refresh_stats_tables(messages: DataFrame, root: str, history: DataFrame | None = None) -> TableSet:
+def refresh_stats_tables(
+    messages: DataFrame, root: str, history: DataFrame | None = None, dashboard: str | None = None
+) -> TableSet:
     """One cycle: add the messages to the log under ``root`` and replace all three tables together.
 
     ``history`` seeds a log that doesn't exist yet. A position that is already stored keeps its stored
@@ -66,7 +75,7 @@ def refresh_stats_tables(messages: DataFrame, root: str, history: DataFrame | No
     """
     tables = TableSet(messages.sparkSession, root)
     with scratch_scope(), tables.update():
-        absorb_rows(tables, extract_rows(stamp_ingest_time(messages)), like=messages, history=history)
+        absorb_rows(tables, extract_rows(stamp_ingest_time(messages)), messages, history, dashboard)
     return tables
 
 

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plyflow.functions import json
 from plyflow.functions.text import non_empty
 from plyflow.operators.enrich import attach_game_context
 from plyflow.operators.messages import decode_messages, is_kind, may_have_key
-from plyflow.operators.ordered import Following, Total, scan
+from plyflow.operators.ordered import Following, Remaining, Total, scan
 from plyflow.schemas import FEED_ORDER
 
 # The most of one game that a single task writes. A usual game has a hundred thousandth of this.
@@ -71,12 +72,8 @@ def array_lines(archive: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     size, end = F.octet_length("payload"), F.col("bytes_so_far")
     folds = {"bytes_so_far": Total(size), "next": Following(F.lit(True).alias("exists"))}
     placed = scan(archive.select("game_id", "position", "payload"), ["game_id"], ["position"], folds)
-    line = F.concat(
-        F.when(end == size, "[").otherwise(","),
-        # A line break in a valid record can only be spacing between its tokens.
-        F.regexp_replace("payload", r"[\r\n]", " "),
-        F.when(F.col("next").isNull(), "]").otherwise(""),
-    )
+    opening, closing = F.when(end == size, "[").otherwise(","), F.when(F.col("next").isNull(), "]").otherwise("")
+    line = F.concat(opening, "payload", closing)
     lines = placed.select("game_id", end, line.alias("line")).repartitionByRange("game_id", F.floor(end / part_bytes))
     return lines.sortWithinPartitions("game_id", end).drop("bytes_so_far")
 
@@ -84,3 +81,22 @@ def array_lines(archive: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
 def record_of(line: Column) -> Column:
     """The record in one of the ``array_lines``."""
     return F.rtrim(F.substr(line, F.lit(2)), F.lit("]"))
+
+
+def array_elements(lines: DataFrame) -> DataFrame:
+    """``(game_id, position, record, n_records)`` from the ``line_no`` and ``line_text`` of each written ``array``.
+
+    A record with line breaks of its own spans several lines. The depth of nesting tells where the next one begins.
+    """
+    text = F.col("line_text")
+    opens = ((F.col("depth") - json.depth_change(text) <= 1) & text.rlike(r"\A[\[,]")).cast("int")
+    counts = {"record_no": Total(opens), "from_here": Remaining(opens)}
+    numbered = scan(lines, ["array"], ["line_no"], {"depth": Total(json.depth_change(text))}, counts)
+    elements = (
+        numbered.withColumns({"position": F.col("line_no"), "payload": text})
+        .groupBy("array", "record_no", (F.col("record_no") + F.col("from_here") - opens).alias("n_records"))
+        .agg(json.without_margins(record_of(F.array_join(_in_order(), "\n"))).alias("payload"))
+    )
+    return key_records(elements, ["record_no", "n_records"]).selectExpr(
+        "game_id", "position.record_no AS position", "payload AS record", "position.n_records"
+    )

@@ -58,6 +58,11 @@ def player_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.player_streaks(read_table(spark, data_dir, "game_records"))
 
 
+def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each week's new players, how many still play, or come back, in each later week."""
+    return players.player_retention(read_table(spark, data_dir, "game_records"))
+
+
 def player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's sittings, with their games, wins and opponents."""
     return players.player_sessions(read_table(spark, data_dir, "game_records"))

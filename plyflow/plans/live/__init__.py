@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from plyflow.jobs.archive import MESSAGE_ARCHIVE, write_game_arrays
+from plyflow.jobs.archive import MESSAGE_ARCHIVE, read_game_files, write_game_arrays
 from plyflow.jobs.statistics import GAME_STATS, publish_stats_tables
 from plyflow.operators.archive import collect_records
 from plyflow.scratch import scratch_folder
@@ -56,6 +56,12 @@ def stream_archive_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return collect_records(archive)
 
 
+def stream_game_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every element of the per-game JSON arrays that the stream keeps from the broker's records."""
+    tables = _catch_up(landing.stream_game_files, stream_table(spark, data_dir, "topic_records"))
+    return read_game_files(spark, tables.root)
+
+
 def stream_live_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest board, clocks and result of every game in every feed."""
     return _catch_up(moves.stream_live_scoreboard, _messages(spark, data_dir)).read(moves.SCOREBOARD)

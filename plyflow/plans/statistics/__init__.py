@@ -1,10 +1,14 @@
 """Statistics per player and per game."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plyflow.jobs import statistics
 from plyflow.operators import games, stats
-from plyflow.scratch import scratch_folder
+from plyflow.operators.enrich import extract_rows
+from plyflow.operators.rows import literal_table
+from plyflow.scratch import materialize, scratch_folder
+from plyflow.sources.dashboard import read_plain
 from plyflow.sources.files import write_table
 from plyflow.sources.tables import read_log, read_messages
 
@@ -31,6 +35,28 @@ def refresh_stats_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.refresh_stats_tables(messages, scratch_folder(spark), history).read(statistics.PLAYER_STATS)
 
 
+def refresh_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored log, then the new messages in three refreshes; list what a dashboard finds after each."""
+    root, dashboard = scratch_folder(spark), scratch_folder(spark)
+    news = materialize(extract_rows(read_messages(spark, data_dir)))
+    period = sum((F.col("timestamp").cast("date") >= day).cast("int") for day in ("2025-03-10", "2025-03-16"))
+    found = []
+    for refresh_no, rows in enumerate([read_log(spark, data_dir), *(news.where(period == n) for n in range(3))]):
+        statistics.publish_stats_tables(rows, root, dashboard)
+        found.append((refresh_no, *_dashboard_figures(spark, dashboard)))
+    figures = "raw_rows n_players n_games player_games player_moves game_moves n_decided".split()
+    return literal_table(spark, found, ", ".join(["refresh_no: int", *(f"{name}: bigint" for name in figures)]))
+
+
+def _dashboard_figures(spark: SparkSession, folder: str) -> list[int]:
+    log = read_plain(spark, f"{folder}/raw_data", "seq bigint")
+    players = read_plain(spark, f"{folder}/player_stats", "num_games bigint, total_moves bigint")
+    played = read_plain(spark, f"{folder}/game_stats", "total_moves bigint, winner string")
+    n_players, *of_players = players.agg(F.count("*"), F.sum("num_games"), F.sum("total_moves")).first()
+    n_games, *of_games = played.agg(F.count("*"), F.sum("total_moves"), F.count("winner")).first()
+    return [figure or 0 for figure in (log.count(), n_players, n_games, *of_players, *of_games)]
+
+
 def player_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that each player really won and lost."""
     return games.player_wins(read_log(spark, data_dir))

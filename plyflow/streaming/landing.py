@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plyflow.jobs.archive import MESSAGE_ARCHIVE, clustered, write_game_files
 from plyflow.operators.archive import key_records
+from plyflow.operators.skew import rows_matching
 from plyflow.scratch import materialize
 from plyflow.sources.log import PositionLog
 from plyflow.sources.table_set import Table, TableSet
@@ -17,6 +18,11 @@ LANDED_MESSAGES = Table(
     "partition_no bigint, seq bigint, feed_id string, ingest_ts timestamp_ntz, payload string, problem string",
 )
 _LANDING_LOG = PositionLog(LANDED_MESSAGES, "partition_no", "bigint")
+_TOPIC_ARCHIVE = Table(
+    "topic_archive",
+    "game_id string, position struct<partition_no:bigint,seq:bigint>, payload string",
+    bucket_by="game_id",
+)
 
 
 def land_topic(records: DataFrame, root: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
@@ -48,3 +54,19 @@ def stream_archive_games(
             write_game_files(materialize(tables.lookup(MESSAGE_ARCHIVE, added.select("game_id"))), tables.root)
 
     return maintain(messages, root, apply_batch, interval)
+
+
+def stream_game_files(records: DataFrame, root: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Keep one JSON array per game current in ``<root>/game_files``, straight from the topic's records.
+
+    Records may come in any order and again however late. A batch rewrites only the games that it adds to.
+    """
+
+    def apply_batch(batch: DataFrame, tables: TableSet) -> None:
+        arrived = materialize(key_records(decode_records(batch), ["partition_no", "seq"]).distinct())
+        known = materialize(tables.lookup(_TOPIC_ARCHIVE, arrived.select("game_id")))
+        added = tables.add(_TOPIC_ARCHIVE, arrived.join(known, ["game_id", "position"], "left_anti"))
+        if added is not None:
+            write_game_files(rows_matching(known, added.select("game_id")).unionByName(added), tables.root)
+
+    return maintain(records, root, apply_batch, interval)

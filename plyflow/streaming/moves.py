@@ -5,14 +5,12 @@ feed's game, players and turn are kept as one row of a cursor table, committed w
 Unlike a per-key state function, this lets one busy feed be spread over many tasks.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plyflow.functions.aggregates import last_known
-from plyflow.jobs.statistics import absorb_rows, export_statistics
+from plyflow.jobs.statistics import absorb_rows
 from plyflow.operators.enrich import FEED_CURSORS, attach_game_context, feed_cursors, project_log_rows
 from plyflow.operators.messages import stamp_ingest_time
 from plyflow.scratch import materialize
@@ -47,19 +45,17 @@ def stream_refresh_stats(
     root: str,
     interval: str | None = DEFAULT_INTERVAL,
     history: DataFrame | None = None,
-    export_to: str | None = None,
+    dashboard: str | None = None,
 ) -> StreamingQuery:
     """Extend ``raw_data`` and republish it with both statistics whenever a batch brings new rows.
 
-    ``history`` seeds a log that doesn't exist yet. With ``export_to``, each refresh is followed by a plain copy
-    of both statistics.
+    ``history`` seeds a log that doesn't exist yet. A ``dashboard`` folder keeps the tables as plain Parquet too.
     """
 
     def apply_batch(batch: DataFrame, tables: TableSet) -> None:
-        absorb_rows(tables, _advance_feeds(batch, tables), history=history)
+        absorb_rows(tables, _advance_feeds(batch, tables), history=history, dashboard=dashboard)
 
-    export = partial(export_statistics, output=export_to) if export_to else None
-    return maintain(messages, root, apply_batch, interval, export)
+    return maintain(messages, root, apply_batch, interval)
 
 
 def _merge_scores(scores: DataFrame) -> DataFrame:

@@ -19,13 +19,12 @@ def maintain(
     root: str,
     apply_batch: Callable[[DataFrame, TableSet], object],
     interval: str | None = DEFAULT_INTERVAL,
-    after_update: Callable[[TableSet], object] | None = None,
 ) -> StreamingQuery:
     """Start a query that applies each batch to the tables under ``root`` as one update.
 
     The batch's number is committed with its changes, so a batch that Spark delivers again after a stop
     is recognised and not applied twice. The checkpoint lies in ``root`` because the two only make sense
-    together. ``after_update`` runs when a batch has changed the tables, and again if it is delivered again.
+    together.
     """
     spark = stream.sparkSession
     tables = TableSet(spark, root)
@@ -37,11 +36,9 @@ def maintain(
         if tables.has_batch(batch_id):
             # Stateful operators upstream must still run, or their state would miss this batch.
             batch.write.format("noop").mode("append").save()
-        else:
-            with scratch_scope(), tables.update(batch_id):
-                apply_batch(batch, tables)
-        if after_update and tables.has_batch(batch_id):
-            after_update(tables)
+            return
+        with scratch_scope(), tables.update(batch_id):
+            apply_batch(batch, tables)
 
     trigger = {"availableNow": True} if interval is CATCH_UP else {"processingTime": interval}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint.uri)

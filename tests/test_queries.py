@@ -71,4 +71,5 @@ class TestEmptyTables:
     @pytest.mark.parametrize("name", QUERIES)
     def test_gives_no_rows_but_grand_totals(self, results, name):
         totals = {"avg_moves": [(None, None)], "daily_activity_rollup": [(None, None, 0, 0, 0, 0, None)]}
+        totals["refresh_dashboard_tables"] = [(refresh_no, *[0] * 7) for refresh_no in range(4)]
         assert results[name].result() == totals.get(name, [])

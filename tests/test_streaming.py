@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from plyflow import schemas
-from plyflow.jobs.archive import MESSAGE_ARCHIVE
+from plyflow.jobs.archive import MESSAGE_ARCHIVE, read_game_files
 from plyflow.jobs.statistics import GAME_STATS, PLAYER_STATS
 from plyflow.operators.archive import collect_records
 from plyflow.operators.skew import BLOCK_ROWS_SETTING
@@ -58,6 +58,12 @@ JOBS = {
         False,
         lambda t: t.read(statuses.STATUS_COUNTS),
     ),
+    "stream_game_files": (
+        landing.stream_game_files,
+        ["topic_records"],
+        False,
+        lambda t: read_game_files(t.spark, t.root),
+    ),
     "read_topic": (landing.land_topic, ["topic_records"], False, lambda t: t.read(landing.LANDED_MESSAGES)),
 }
 
@@ -197,13 +203,37 @@ def test_a_small_batch_reads_only_the_hours_it_can_match(spark, tmp_path, share_
     assert 0 < share_read("picks") < 0.1 > share_read("arrivals") > 0
 
 
-def test_dashboards_get_plain_statistics_after_each_refresh(spark, tmp_path):
-    pipe = Pipe(spark, tmp_path, moves.stream_refresh_stats, export_to=str(tmp_path / "plain"))
-    pipe.send(feed([header("g", "ana", "bo"), move("e2e4", 60, 60)]))
-    pipe.send(feed([move("e7e5"), move("g1f3", 50, 40)], first_seq=2))
+def test_a_dashboard_catches_up_and_then_gets_only_the_touched_parts(spark, tmp_path, monkeypatch):
+    def shown(name):
+        return sorted(tuple(row.values()) for row in pq.read_table(tmp_path / "plain" / name).to_pylist())
+
+    monkeypatch.setattr("plyflow.sources.dashboard.PART_ROWS", 5)
+    pipe = Pipe(spark, tmp_path, moves.stream_refresh_stats)
+    pipe.send(feed([header(f"old{n}") for n in range(40)]))
+    pipe.run()
+    pipe.options["dashboard"] = str(tmp_path / "plain")
+    pipe.send(feed([header("g", "ana", "bo"), move("e2e4", 60, 60)], first_seq=40))
+    pipe.run()
+    before = set(tmp_path.glob("plain/game_stats/*/*.parquet"))
+    pipe.send(feed([move("e7e5"), move("g1f3", 50, 40)], first_seq=42))
+    pipe.run()
+    assert [row[1] for row in shown("raw_data")] == list(range(44))
+    assert [row[:5] for row in shown("player_stats")] == [("ana", 1, 2, 55.0, 50.0), ("bo", 1, 1, None, None)]
+    assert [row[1] for row in shown("game_stats")] == [3, *[0] * 40]
+    assert len(before) > 5 and len([path for path in before if not path.exists()]) == 1
+
+
+def test_a_game_file_keeps_line_breaks_and_is_left_alone_by_repeats(spark, tmp_path):
+    texts = ['{"id":"g",\r\n"a":[\n[1]\n,"]}"]\n}', '{"game_id":"g"}', json.dumps({"id": "long/" * 99})]
+    rows = [(0, offset, at(0), None, f" {text}\n".encode()) for offset, text in enumerate(texts)]
+    pipe = Pipe(spark, tmp_path, landing.stream_game_files, ["topic_records"])
+    pipe.send(rows, "topic_records")
     pipe.run()
-    players = sorted(tuple(row.values()) for row in pq.read_table(tmp_path / "plain" / "player_stats").to_pylist())
-    assert players == [("ana", 1, 2, 55.0, 50.0, 0), ("bo", 1, 1, None, None, 0)]
+    (path,) = (pipe.root / "game_files").glob("game_id=g/part-*")
+    pipe.send(rows[:1], "topic_records")
+    read_back = rows_of(read_game_files(spark, pipe.run().root))
+    assert json.loads(path.read_text()) == list(map(json.loads, texts[:2]))
+    assert read_back == [("g", 1, texts[0], 2), ("g", 2, texts[1], 2), ("long/" * 99, 1, texts[2], 1)]
 
 
 def test_a_late_message_joins_two_sessions(spark, tmp_path):
