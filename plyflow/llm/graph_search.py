@@ -22,6 +22,7 @@ _NODES = "node int, vec_ids array<long>, embedding array<double>, neighbours arr
 # Nodes are numbered at random, and searches start from the first few, so that no one cluster holds all entries.
 _ENTRIES = 16
 _WALKERS = 256
+_EXPANDED_AT_ONCE = 6
 _NONE = -1
 
 
@@ -135,12 +136,13 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, proposed: np.ndarray, de
     """For each node, keep the nearest proposal, drop those ``alpha`` times nearer to that than to the node, repeat."""
     ends, each = points[proposed], np.arange(len(nodes))
     squared = np.where(proposed == _NONE, np.inf, 2 - 2 * (ends @ points[nodes, :, None])[..., 0])
+    # Between unit vectors, the squared distance is 2 less twice the product.
+    leads_to = ends @ ends.transpose(0, 2, 1).copy() >= (1 - squared / (2 * alpha**2))[:, None]
     kept = np.full((len(nodes), degree), _NONE, np.int32)
     for slot in range(degree):
         nearest = squared.argmin(axis=1)
         kept[:, slot] = np.where(squared[each, nearest] < np.inf, proposed[each, nearest], _NONE)
-        from_kept = 2 - 2 * (ends @ ends[each, nearest, :, None])[..., 0]
-        squared[alpha**2 * from_kept <= squared] = np.inf
+        squared[leads_to[each, nearest]] = np.inf
         squared[each, nearest] = np.inf
     return kept
 
@@ -148,27 +150,40 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, proposed: np.ndarray, de
 def beam_search(
     points: np.ndarray, edges: np.ndarray, entries: np.ndarray, targets: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Walk from the entries towards each target, always expanding the best unexpanded of the ``width`` best nodes seen.
+    """Walk from the entries towards each target, expanding the best few unexpanded of the ``width`` best nodes seen.
 
     Gives those best nodes and the expanded ones, one row per target and padded with -1.
     """
-    each = np.arange(len(targets))[:, None]
-    # The last column stands for -1, which thus always counts as seen.
+    each, at_once = np.arange(len(targets))[:, None], min(width, _EXPANDED_AT_ONCE)
+    # The first column stands for -1, which thus always counts as seen.
     seen = np.zeros((len(targets), len(points) + 1), bool)
-    seen[:, _NONE] = True
+    seen[:, 0] = True
     beam = np.full((len(targets), width), _NONE, np.int32)
-    scores, waiting = np.full(beam.shape, -np.inf, np.float32), np.zeros(beam.shape, bool)
+    losses, waiting = np.full(beam.shape, np.inf, np.float32), np.zeros(beam.shape, bool)
     reached, expanded = np.tile(entries.astype(np.int32), (len(targets), 1)), []
     while True:
-        fresh = ~seen[each, reached]
-        seen[each, reached] = True
-        products = np.where(fresh, (points.take(reached, axis=0) @ targets[:, :, None])[..., 0], -np.inf)
-        beam, scores = np.hstack([beam, np.where(fresh, reached, _NONE)]), np.hstack([scores, products])
-        best = np.argpartition(-scores, width - 1, axis=1)[:, :width] + each * scores.shape[1]
-        beam, scores, waiting = beam.take(best), scores.take(best), np.hstack([waiting, fresh]).take(best)
+        cells = reached + (each * seen.shape[1] + 1)
+        fresh = ~seen.take(cells)
+        # Rows are sorted, so a node that several expanded ones lead to lies beside its repeats.
+        fresh[:, 1:] &= reached[:, 1:] != reached[:, :-1]
+        seen.put(cells, True)
+        beam = np.hstack([beam, np.where(fresh, reached, _NONE)])
+        losses = np.hstack([losses, np.where(fresh, -_products(points, reached, targets), np.inf)])
+        best = np.argpartition(losses, width - 1, axis=1)[:, :width] + each * losses.shape[1]
+        beam, losses, waiting = beam.take(best), losses.take(best), np.hstack([waiting, fresh]).take(best)
         if not waiting.any():
             return beam, np.hstack(expanded)
-        slot = np.where(waiting, scores, -np.inf).argmax(axis=1, keepdims=True)
-        expanded.append(np.where(waiting[each, slot], beam[each, slot], _NONE))
-        waiting[each, slot] = False
-        reached = np.where(expanded[-1] == _NONE, _NONE, edges[expanded[-1][:, 0]])
+        slots = np.argsort(np.where(waiting, losses, np.inf), axis=1)[:, :at_once] + each * width
+        expanded.append(np.where(waiting.take(slots), beam.take(slots), _NONE))
+        waiting.put(slots, False)
+        neighbours = np.where(expanded[-1][:, :, None] == _NONE, _NONE, edges[expanded[-1]])
+        reached = np.sort(neighbours.reshape(len(targets), -1), axis=1)
+        reached = reached[:, (reached != _NONE).any(axis=0)]
+
+
+def _products(points: np.ndarray, reached: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Each target's products with the points that it reached. One by one, those points stay in the CPU's cache."""
+    products = np.zeros(reached.shape, np.float32)
+    for walker in np.flatnonzero((reached != _NONE).any(axis=1)):
+        points.take(reached[walker], axis=0).dot(targets[walker], out=products[walker])
+    return products
