@@ -108,7 +108,7 @@ class OverlapSearch:
             ),
             units=F.sum("size"),
         )
-        shards = self._deal(passages, group_count(spark, figures["units"], self.shard_units))
+        shards = self._deal(passages, figures["units"] or 0)
         windows = F.col("end") - F.col("start") - self.window + 1
         verdicts, figures = store_and_measure(
             shards.groupBy("shard").applyInArrow(lambda shard: self._match(shard), _VERDICTS),
@@ -116,10 +116,14 @@ class OverlapSearch:
         )
         return verdicts, figures["unsettled"]
 
-    def _deal(self, passages: DataFrame, shards: int) -> DataFrame:
+    def _deal(self, passages: DataFrame, total_units: int) -> DataFrame:
         """Give each passage its ``shard``, and mark as ``partial`` those that won't meet all of their owner's."""
-        sizes = passages.groupBy("owner").agg(F.ceil(2 * F.sum("size") / self.shard_units).alias("parts"))
         parts, part, owned = F.col("parts"), F.col("part"), F.col("owned")
+        shards = group_count(passages.sparkSession, total_units, self.shard_units)
+        # A part is as large as an average shard, or larger if the owner's copied passages would make up much of it.
+        worthwhile = F.greatest(F.lit(total_units / shards), 4 * F.sum(F.when(owned, F.col("size"))))
+        part_units = F.least(worthwhile, F.lit(self.shard_units / 2))
+        sizes = passages.groupBy("owner").agg(F.ceil(F.sum("size") / part_units).alias("parts"))
         crowded = store(sizes.where(parts > 1))
         drawn = F.when(~owned, F.pmod(F.xxhash64("doc_id", "variant", "start"), parts))
         placed = passages.join(crowded, "owner", "left").withColumn("part", F.coalesce(drawn, F.lit(0)))
