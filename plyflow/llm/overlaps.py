@@ -92,7 +92,8 @@ class OverlapSearch:
             verdicts = verdicts.union(replace(self, anchor=self.window)._search(again, unsettled)[0])
         repeats = verdicts.where(F.col("data").isNull())
         spans = repeats.groupBy("doc_id", "variant").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        return annotate(documents, spans, document_key(), lambda found: {column: found["spans"]})
+        # The spans grow with the corpus, so they are never broadcast and the plan is the same at every size.
+        return annotate(documents, spans.hint("merge"), document_key(), lambda found: {column: found["spans"]})
 
     def _search(self, texts: DataFrame, load: int | None) -> tuple[DataFrame, int | None]:
         """Repeated ranges, without ``data``, and unsettled ranges, with it; and the load that those make."""
