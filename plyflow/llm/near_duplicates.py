@@ -5,7 +5,7 @@
    copies meet once instead of once per band.
 3. Groups are cut into *tiles* of bounded size. In a tile, members that share a band are compared by their signatures,
    a batch of hashes at a time, and dropped as soon as the threshold has become too unlikely.
-4. Texts are fetched for the survivors alone and compared as full sets. A pair that is already connected is skipped,
+4. The survivors get their texts and are compared as full sets. A pair that is already connected is skipped,
    so a tile of n near copies gives n - 1 links.
 5. In a group of several tiles, each first holds the leader and one chunk of members, which connects nearly all true
    copies. Then only the members outside the group's largest component are set against the other chunks.
@@ -31,6 +31,7 @@ from plyflow.llm.minhash import MinHash, shingle_set
 from plyflow.llm.workers import map_rows, map_small_groups, sized_runs
 
 _SKETCHES = "doc_id long, variant long, n_bytes long, n_shingles long, content binary, signature binary"
+_KEY = ["doc_id", "variant"]
 _TILE = ["leader", "row", "column"]
 _SURVIVORS = (
     "leader long, row long, column long, doc_id long, variant long, component long, seat int, partners array<int>"
@@ -55,7 +56,7 @@ def group_near_duplicates(
     sketches = store(map_rows(texts, partial(_sketch, minhash), _SKETCHES))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     copies = store(_with_leader(linkable, "content").where("doc_id != leader").select("doc_id", "variant", "leader"))
-    originals = linkable.join(copies, ["doc_id", "variant"], "left_anti")
+    originals = linkable.join(copies, _KEY, "left_anti")
 
     # The share of a chunk that a member takes, in whole members so that sums don't depend on their order.
     load = F.least(F.ceil(F.col("n_bytes") * chunk_members / chunk_bytes), F.lit(chunk_members)).alias("load")
@@ -65,15 +66,22 @@ def group_near_duplicates(
         members.groupBy("leader").agg(F.ceil(F.sum("load") / chunk_members).alias("chunks")).where("chunks > 1")
     )
 
-    def link(tiles: DataFrame) -> DataFrame:
-        signed = tiles.join(linkable.select("doc_id", "variant", "signature"), ["doc_id", "variant"])
-        survivors = store(map_small_groups(signed, _TILE, partial(_prune, minhash), _SURVIVORS))
-        fetched = survivors.join(texts, ["doc_id", "variant"]).drop("doc_id", "variant")
-        return map_small_groups(fetched, _TILE, partial(_verify, minhash), "node long, component long")
+    def prune(tiles: DataFrame) -> DataFrame:
+        signed = tiles.join(linkable.select(*_KEY, "signature"), _KEY)
+        return store(map_small_groups(signed, _TILE, partial(_prune, minhash), _SURVIVORS))
 
-    components = connected_components(store(link(_leader_tiles(members, crowded))).union(copies.drop("variant")))
+    # One shuffle of the corpus fetches the texts for both kinds of tile. Their ids are too many to broadcast.
+    near_leaders = prune(_leader_tiles(members, crowded))
+    wanted = near_leaders.select(_KEY).union(members.join(crowded, "leader", "left_semi").select(_KEY)).distinct()
+    fetched = store(texts.join(wanted.hint("merge"), _KEY, "left_semi"))
+
+    def link(survivors: DataFrame) -> DataFrame:
+        with_texts = survivors.join(fetched, _KEY).drop(*_KEY)
+        return map_small_groups(with_texts, _TILE, partial(_verify, minhash), "node long, component long")
+
+    components = connected_components(store(link(near_leaders)).union(copies.drop("variant")))
     if figures["count"]:
-        across, figures = store_and_measure(link(_stray_tiles(members, crowded, components, chunk_members)))
+        across, figures = store_and_measure(link(prune(_stray_tiles(members, crowded, components, chunk_members))))
         if figures["count"]:
             components = connected_components(components.union(across))
 
