@@ -77,7 +77,8 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
             "rule", "verdict", _tokens(open_ended, _WHOLE_TOKEN).alias("token")
         )
     )
-    counts = url_tokens.join(choices, "token", "left_semi").groupBy("token").count()
+    # Counting comes first, or a token that every URL has would meet a long list of rules in one task.
+    counts = url_tokens.groupBy("token").count().join(choices, "token", "left_semi")
     rarity = F.struct(F.col("token") == _ANY_URL, F.coalesce("count", F.lit(0)), "token")
     regex = F.concat(F.lit(r"(?s)\A(?:[^/]*\.)?"), _regex(host, "[^/]*"), F.lit(r"(?![^/])"), _regex(path, ".*"))
     rarest = choices.join(store(counts), "token", "left").groupBy("rule", "verdict").agg(F.min(rarity).alias("rarest"))
