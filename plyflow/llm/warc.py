@@ -57,10 +57,11 @@ def write_warc(
         payload.alias("payload"),
     )
     # Originals are found on digests alone and joined back by page, so copies of one payload never gather in a task.
-    digests = store(records.where(F.col("size") >= min_revisit_bytes).select(*key))
+    # Repeated rows go before the join on the digest: with an aggregation after it, Spark would not split a hot one.
+    digests = store(records.where(F.col("size") >= min_revisit_bytes).select(*key).distinct())
     originals = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("pages"))
     revisits = digests.join(store(originals.where("pages > 1")), "digest").where("NOT page_id <=> original")
-    records = annotate(records, store(revisits.distinct()), key, lambda found: {"original": found["original"]})
+    records = annotate(records, store(revisits), key, lambda found: {"original": found["original"]})
     fields = records.select(
         _record_id(F.col("page_id")),
         F.when(F.col("original").isNotNull(), _record_id(F.col("original"))),
