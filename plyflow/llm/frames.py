@@ -11,6 +11,8 @@ from plyflow.scratch import materialize_and_measure
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COPIES_PER_STRETCH = 4096
+# A task can hold this many rows of one document, which is cheaper than shuffling all texts to drop them.
+_HARMLESS_REPEATS = 4
 
 
 def store_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
@@ -57,6 +59,18 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
+def keyed_texts(documents: DataFrame, column: str) -> DataFrame:
+    """Each document's key, with its text as bytes in ``column``. No row with an id comes more than a few times.
+
+    Identical rows hash alike, so no salt could spread them over tasks. If the ids alone show that there may be many,
+    they are combined before any shuffle.
+    """
+    texts = documents.select(*named(document_key()), text_bytes().alias(column))
+    rows_per_id = texts.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
+    most = rows_per_id.agg(F.max("count")).first()[0] or 0
+    return texts if most <= _HARMLESS_REPEATS else store(texts.distinct())
+
+
 def annotate(
     rows: DataFrame, table: DataFrame, on: Mapping[str, Column], columns: Callable[[Column], dict[str, Column]]
 ) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyflow.llm.components import connected_components
-from plyflow.llm.frames import annotate, document_key, fan_out, named, store, store_and_measure, text_bytes
+from plyflow.llm.frames import annotate, document_key, fan_out, keyed_texts, store, store_and_measure
 from plyflow.llm.minhash import MinHash, shingle_set
 from plyflow.llm.workers import map_rows, map_small_groups, sized_runs
 
@@ -52,7 +52,7 @@ def group_near_duplicates(
     id is kept, with a null component. An empty table stays empty.
     """
     minhash = minhash or MinHash()
-    texts = documents.select(*named(document_key()), text_bytes().alias("text"))
+    texts = keyed_texts(documents, "text")
     sketches = store(map_rows(texts, partial(_sketch, minhash), _SKETCHES))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     copies = store(_with_leader(linkable, "content").where("doc_id != leader").select("doc_id", "variant", "leader"))

@@ -30,10 +30,9 @@ from plyflow.llm.frames import (
     fan_out,
     group_count,
     group_evenly,
-    named,
+    keyed_texts,
     store,
     store_and_measure,
-    text_bytes,
 )
 from plyflow.llm.units import Units, doubling_steps, run_hashes, scramble, true_runs
 from plyflow.llm.workers import flatten, nest, prepare_workers, sized_runs
@@ -84,8 +83,7 @@ class OverlapSearch:
     def with_spans(self, documents: DataFrame, column: str) -> DataFrame:
         """Add an array of the ``(start, end)`` ranges of units that those windows cover. Ranges may overlap."""
         prepare_workers(documents.sparkSession)
-        texts = documents.select(*named(document_key()), F.lit(0).alias("start"), text_bytes().alias("data"))
-        texts = texts.where(F.col("doc_id").isNotNull())
+        texts = keyed_texts(documents, "data").where(F.col("doc_id").isNotNull()).withColumn("start", F.lit(0))
         verdicts, unsettled = self._search(texts, texts.agg(F.sum(F.length("data"))).first()[0])
         if unsettled:
             again = verdicts.where(F.col("data").isNotNull()).select(texts.columns)
