@@ -5,6 +5,9 @@ in *buckets*, one per set of entries that they all have. Two players who share e
 are the more alike the smaller their repertoires, so each member only needs comparing with the bucket's
 smallest repertoires, its *leaders*. Members who share more meet again when a crowded bucket is split by
 one further entry, which goes on until no bucket is crowded.
+
+There are many more pairs than members, so a pair is scored in the task that finds it, and only leaves that
+task if it can be among a player's best. Until the end, players go by numbers in the order of their names.
 """
 
 from functools import reduce
@@ -14,13 +17,15 @@ from pyspark.sql import functions as F
 
 from plyflow.functions.text import first_tokens
 from plyflow.operators.exports import appearances, current_games, side_names
-from plyflow.operators.ordered import Following, scan
-from plyflow.operators.skew import HeavyGroups, find_heavy_groups, salted_join
+from plyflow.operators.ordered import RowNumber, scan
+from plyflow.operators.skew import SALT, find_heavy_groups, salted_join
 from plyflow.scratch import materialize, materialize_and_measure
 
 OPENING_MOVES = 6
 MIN_ENTRIES = 5
 SIGNATURE_WORDS = 4
+# A repertoire of more than this many times the mean size is looked up instead of being sent to all its buckets.
+LONG_REPERTOIRE = 16
 
 
 def repertoires(records: DataFrame) -> DataFrame:
@@ -31,104 +36,189 @@ def repertoires(records: DataFrame) -> DataFrame:
     return played.select("player", F.xxhash64("color", F.array_join("opening", " ")).alias("entry")).distinct()
 
 
-def _next_entries(entries: DataFrame, branching: int | None) -> DataFrame:
-    """The entries, in ``added``, by which a bucket is split when ``entry`` was the last to join it.
+def _successors(shuffle: int) -> Column:
+    """For each of the ``entries``, the index of the next one in a shuffled order that all players share."""
+    places = F.transform("entries", lambda entry, at: F.struct(F.xxhash64(F.lit(shuffle), entry), at.alias("at")))
+    order = F.sort_array(places)["at"]
+    links = F.arrays_zip(order.alias("at"), F.slice(order, 2, F.col("size")).alias("next"))
+    return F.sort_array(links)["next"]
+
+
+def _profiles(held: DataFrame, branching: int | None) -> DataFrame:
+    """One row per repertoire that is large enough, under the number of its ``player``.
 
-    They are the entry's successors in shuffled orders that all players share, so two players get the same
-    one about as often as their repertoires agree. ``shuffle`` is the order that proposed it.
+    It has the sorted ``entries``, their ``successors`` in each order, and a ``signature`` with one bit set per entry.
     """
-    if branching is None:
-        later = entries.select("player", F.col("entry").alias("added"))
-        pairs = entries.join(later, "player").where(F.col("added") > F.col("entry"))
-        return pairs.select("player", "entry", "added", F.lit(0).alias("shuffle"))
-    shuffled = entries.withColumn("shuffle", F.explode(F.lit(list(range(branching)))))
-    ordered = shuffled.withColumn("place", F.xxhash64("shuffle", "entry"))
-    linked = scan(ordered, ["player", "shuffle"], ["place"], {"next": Following("entry")})
-    added = F.col("next.entry").alias("added")
-    return linked.where(F.col("next").isNotNull()).select("player", "entry", added, "shuffle")
-
-
-def _profiles(held: DataFrame) -> DataFrame:
-    """The ``size`` of each repertoire that is large enough, and a ``signature`` with one bit set per entry."""
     word = F.pmod(F.shiftright("entry", 6), F.lit(SIGNATURE_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("entry", F.lit(64)).cast("int"))
     signature = F.array(*[F.bit_or(F.when(word == i, bit).otherwise(0)) for i in range(SIGNATURE_WORDS)])
-    profiles = held.groupBy("player").agg(F.count("*").alias("size"), signature.alias("signature"))
-    return profiles.where(F.col("size") >= MIN_ENTRIES)
+    profiles = (
+        held.groupBy(F.col("player").alias("name"))
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"), signature.alias("signature"))
+        .withColumn("size", F.array_size("entries"))
+        .where(F.col("size") >= MIN_ENTRIES)
+    )
+    if branching:
+        profiles = profiles.withColumn("successors", F.array(*map(_successors, range(branching))))
+    return scan(materialize(profiles), [], ["name"], {"player": RowNumber()})
 
 
 def _jaccard(shared: Column, sizes: Column) -> Column:
     return shared / (sizes - shared)
 
 
-def _fill_buckets(entries: DataFrame, n_leaders: int, branching: int | None) -> tuple[DataFrame, DataFrame]:
-    """The members and the leaders of all buckets.
+def _find_leaders(members: DataFrame, n_leaders: int) -> DataFrame:
+    """The members who are not alone, with whether each ``leads`` and a crowded bucket's ``last_size`` of a leader."""
+    heavy = find_heavy_groups(members, ["bucket"])
+    parts = heavy.scatter(members, ["bucket"], spread_by=["player"])
+    place = F.col("place")
+
+    def ranked(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.withColumn("place", F.dense_rank().over(Window.partitionBy(*keys).orderBy("size", "player")))
+
+    if heavy:
+        # Every part of a heavy bucket is ranked together with copies of the whole bucket's leaders.
+        in_heavy = heavy.mark(members, ["bucket"], "is_heavy").where("is_heavy")
+        leaders = ranked(in_heavy, "bucket").where(place <= n_leaders)
+        copies = heavy.replicate(leaders, ["bucket"]).select("bucket", SALT, "player", "size")
+        parts = parts.unionByName(copies, allowMissingColumns=True)
+    part = Window.partitionBy("bucket", SALT)
+    last_size = F.max(F.when(place == n_leaders, F.col("size"))).over(part)
+    return (
+        ranked(parts, "bucket", SALT)
+        .withColumns({"leads": place <= n_leaders, "last_size": last_size, "n_players": F.max(place).over(part)})
+        .where(F.col("at").isNotNull() & (F.col("n_players") > 1))
+        .select(*members.columns, "leads", "last_size")
+    )
+
 
-    A member's ``floor`` is a similarity that it is known to reach with every leader of the bucket it came from.
-    It enters its first split in every shuffled order and then stays with that order, so deeper levels never
-    have more members than the second, even if many players have nearly the same large repertoire.
+def _split(crowded: DataFrame, profiles: DataFrame, depth: int, branching: int | None) -> DataFrame:
+    """Move the members of crowded buckets of ``depth`` entries on by the successor of the entry they are ``at``.
+
+    Two players get the same successor about as often as their repertoires agree. A member enters its first
+    split in every shuffled order and then ``follows`` that order, so deeper levels never have more members
+    than the second. Its ``floor`` is a similarity that it reaches with every leader of the bucket it leaves.
     """
-    next_entries = materialize(_next_entries(entries, branching))
-    members = entries.withColumns(
-        {"shared": F.array("entry"), "bucket": F.col("entry"), "floor": F.lit(0.0), "follows": F.lit(None).cast("int")}
+    at, follows = F.col("at"), F.col("follows")
+
+    def step(order: Column, to: Column) -> Column:
+        return F.struct(order.alias("order"), to.alias("to"), F.get("entries", to).alias("added"))
+
+    if branching is None:
+        steps = F.transform(F.sequence(at + 1, "size"), lambda to: step(follows, to))
+    else:
+        orders = map(F.lit, range(branching)) if depth == 1 else [follows]
+        steps = F.array(*[step(order, F.get(F.get("successors", order), at)) for order in orders])
+    return (
+        salted_join(crowded.drop("size"), profiles, ["player"], spread_by=["bucket"])
+        .select("player", "size", "bucket", "last_size", F.inline(steps))
+        .where(F.col("added").isNotNull())
+        .select(
+            "player",
+            "size",
+            F.col("order").alias("follows"),
+            F.col("to").alias("at"),
+            F.col("bucket").bitwiseXOR(F.col("added")).alias("bucket"),
+            _jaccard(F.lit(depth), F.col("size") + F.col("last_size")).alias("floor"),
+        )
     )
-    place = F.dense_rank().over(Window.partitionBy("bucket").orderBy("size", "player"))
-    is_last = F.col("place") == n_leaders
-    all_members, all_leaders = [], []
+
+
+def _fill_buckets(profiles: DataFrame, n_leaders: int, branching: int | None) -> tuple[DataFrame, DataFrame]:
+    """The members of all buckets that have several, and each player's best ``floor``."""
+    entering = profiles.select(
+        "player", "size", F.lit(0).alias("follows"), F.posexplode("entries").alias("at", "bucket")
+    ).withColumn("floor", F.lit(0.0))
+    members, floors = [], []
     while True:
-        ranked = members.select("bucket", "player", "size", place.alias("place")).where(F.col("place") <= n_leaders)
-        leaders, found = materialize_and_measure(ranked.distinct(), crowded=F.count_if(is_last))
-        all_members.append(members)
-        all_leaders.append(leaders)
-        if not found["crowded"]:
-            return reduce(DataFrame.unionByName, all_members), reduce(DataFrame.unionByName, all_leaders)
-        crowded = leaders.where(is_last).select("bucket", F.col("size").alias("last_size"))
-        members = materialize(
-            salted_join(members, crowded, ["bucket"], spread_by=["player"])
-            .join(next_entries, ["player", "entry"])
-            .where(F.col("shuffle") == F.coalesce("follows", "shuffle"))
-            .select(
-                "player",
-                "size",
-                F.col("added").alias("entry"),
-                F.array_append("shared", F.col("added")).alias("shared"),
-                F.col("bucket").bitwiseXOR(F.col("added")).alias("bucket"),
-                _jaccard(F.array_size("shared"), F.col("size") + F.col("last_size")).alias("floor"),
-                F.col("shuffle").alias("follows"),
-            )
+        level, found = materialize_and_measure(
+            _find_leaders(entering.drop("floor"), n_leaders), crowded=F.count("last_size")
         )
+        members.append(level.select("bucket", "player", "leads"))
+        floors.append(entering.select("player", "floor"))
+        if not found["crowded"] or branching == 0:
+            best_floors = reduce(DataFrame.unionByName, floors).groupBy("player").agg(F.max("floor").alias("floor"))
+            return reduce(DataFrame.unionByName, members), best_floors
+        entering = materialize(_split(level.where(F.col("last_size").isNotNull()), profiles, len(members), branching))
+
+
+def _promising_pairs(members: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The profiles of each ``member`` and ``leader``, unless their signatures prove them below the member's floor."""
+    heavy = find_heavy_groups(members, ["bucket"])
+    columns = [*members.columns, F.col(SALT).alias("part")]
+    leading = heavy.replicate(members.where(F.col("leads")), ["bucket"]).select(columns)
+    others = heavy.scatter(members.where(~F.col("leads")), ["bucket"], spread_by=["player"]).select(columns)
+    hubs = find_heavy_groups(members, ["player"])
+    seated = salted_join(leading.unionByName(others), profiles, ["player"], ["bucket"], heavy=hubs)
+    profile = F.struct(*profiles.columns)
+    leaders = F.collect_list(F.when(F.col("leads"), profile)).over(Window.partitionBy("bucket", "part"))
+    member, leader = F.col("member"), F.col("leader")
+    sizes = member["size"] + leader["size"]
+    # Every bit in which two signatures differ stands for at least one entry that only one of them has.
+    differing = [member["signature"][i].bitwiseXOR(leader["signature"][i]) for i in range(SIGNATURE_WORDS)]
+    at_most = _jaccard(F.floor((sizes - sum(map(F.bit_count, differing))) / 2), sizes)
+    return (
+        # The window's own shuffle would send each leader's profile twice.
+        seated.repartition("bucket", "part")
+        .select(profile.alias("member"), leaders.alias("leaders"))
+        .select("member", F.explode("leaders").alias("leader"))
+        .where((member["player"] != leader["player"]) & (at_most >= member["floor"]))
+    )
 
 
-def _promising_pairs(members: DataFrame, leaders: DataFrame, profiles: DataFrame, hubs: HeavyGroups) -> DataFrame:
-    """Each member with its leaders, less those whose signatures prove them to be below its best floor."""
-    floors = members.groupBy("player").agg(F.max("floor").alias("floor")).join(profiles, "player")
-    asking = salted_join(members.select("bucket", "player"), floors, ["player"], ["bucket"], heavy=hubs)
-    leading = salted_join(leaders.select("bucket", "player"), profiles, ["player"], ["bucket"], heavy=hubs)
-    leading = leading.select("bucket", F.struct("size", "player").alias("leader"), F.col("signature").alias("theirs"))
-    member, leader = F.struct("size", "player"), F.col("leader")
-    sizes = F.col("size") + leader["size"]
-    # Every bit in which two signatures differ stands for at least one entry that only one of them has.
-    unshared = sum(F.bit_count(F.col("signature")[i].bitwiseXOR(F.col("theirs")[i])) for i in range(SIGNATURE_WORDS))
+def _score(pairs: DataFrame) -> DataFrame:
+    """The exact ``similarity`` of the pairs, from the side of each ``player`` whose floor it reaches.
+
+    A pair whose entries were not both sent comes from its smaller side, with the sum of its ``sizes`` instead.
+    """
+    member, leader, similarity = F.col("member"), F.col("leader"), F.col("similarity")
+    sizes = member["size"] + leader["size"]
+    shared = F.array_size(F.array_intersect(member["entries"], leader["entries"]))
+
+    def seen_by(one: Column, other: Column) -> Column:
+        is_smaller = F.struct(one["size"], one["player"]) < F.struct(other["size"], other["player"])
+        is_wanted = F.coalesce(similarity >= one["floor"], is_smaller)
+        return F.struct(one["player"].alias("player"), other["player"].alias("neighbour"), is_wanted.alias("is_wanted"))
+
     return (
-        salted_join(asking, leading, ["bucket"], ["player"], heavy=find_heavy_groups(members, ["bucket"]))
-        .where((member != leader) & (_jaccard(F.floor((sizes - unshared) / 2), sizes) >= F.col("floor")))
-        .select(
-            F.least(member, leader)["player"].alias("small"),
-            F.greatest(member, leader)["player"].alias("large"),
-            sizes.alias("sizes"),
-        )
-        .distinct()
+        pairs.withColumn("similarity", _jaccard(shared, sizes))
+        .withColumn("sizes", F.when(similarity.isNull(), sizes))
+        .select(F.inline(F.array(seen_by(member, leader), seen_by(leader, member))), "similarity", "sizes")
+        .where("is_wanted")
+        .drop("is_wanted")
     )
 
 
-def _score(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    """The exact similarity of each pair, by looking the smaller repertoire up in the larger one."""
-    held = entries.select("player", "entry")
+def _best(scored: DataFrame, neighbours: int) -> DataFrame:
+    """Each player's best pairs with their ``place``, and all unscored ones; once, however often they met."""
+    unscored = F.when(F.col("similarity").isNull(), F.col("neighbour"))
+    place = F.dense_rank().over(Window.partitionBy("player", "unscored").orderBy(F.desc("similarity"), "neighbour"))
+    placed = scored.withColumn("unscored", unscored).withColumn("place", place)
+    return placed.where(F.col("place") <= neighbours).distinct().drop("unscored")
+
+
+def _look_up(pairs: DataFrame, profiles: DataFrame, longest_sent: float) -> DataFrame:
+    """Score pairs both ways, by looking each ``player``'s entries up in the long repertoire of the ``neighbour``."""
+    entry = F.explode("entries").alias("entry")
+    theirs = profiles.where(F.col("size") > longest_sent).select(F.col("player").alias("neighbour"), entry)
+    reverse = F.struct(F.col("neighbour").alias("player"), F.col("player").alias("neighbour"))
     return (
-        salted_join(materialize(pairs), held.toDF("small", "entry"), ["small"], spread_by=["large"])
-        .join(held.toDF("large", "entry"), ["large", "entry"], "left_semi")
-        .groupBy("small", "large", "sizes")
+        salted_join(pairs, profiles.select("player", "entries"), ["player"], spread_by=["neighbour"])
+        .select(*pairs.columns, entry)
+        .join(theirs, ["neighbour", "entry"], "left_semi")
+        .groupBy(*pairs.columns)
         .agg(_jaccard(F.count("*"), F.col("sizes")).alias("similarity"))
+        .select(F.inline(F.array(F.struct("player", "neighbour"), reverse)), "similarity")
+    )
+
+
+def _with_names(best: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Replace the numbers of ``player`` and ``neighbour`` by their names."""
+    names = profiles.select("player", "name")
+    return (
+        salted_join(materialize(best), names.toDF("neighbour", "their_name"), ["neighbour"], spread_by=["player"])
+        .join(names, "player")
+        .select(F.col("name").alias("player"), F.col("their_name").alias("neighbour"), "place", "similarity")
     )
 
 
@@ -139,20 +229,13 @@ def similar_repertoires(records: DataFrame, neighbours: int = 5, branching: int
     at a cost close to linear. ``None`` splits it in every way, which finds exactly the best ones, at a
     cost that only small pools can afford.
     """
-    held = materialize(repertoires(records))
-    profiles = materialize(_profiles(held))
-    hubs = find_heavy_groups(held, ["player"])
-    entries = materialize(salted_join(held, profiles.drop("signature"), ["player"], ["entry"], heavy=hubs))
+    profiles, found = materialize_and_measure(_profiles(repertoires(records), branching), mean_size=F.avg("size"))
     # One leader may be the member itself, and one more shows that the bucket has members beyond them.
-    members, leaders = _fill_buckets(entries, neighbours + 2, branching)
-    scored = _score(_promising_pairs(members, leaders, profiles, hubs), entries)
-    both_ways = [
-        F.struct(F.col(one).alias("player"), F.col(other).alias("neighbour"))
-        for one, other in (("small", "large"), ("large", "small"))
-    ]
-    best_first = Window.partitionBy("player").orderBy(F.desc("similarity"), "neighbour")
-    return (
-        scored.select(F.inline(F.array(*both_ways)), "similarity")
-        .select("player", "neighbour", F.row_number().over(best_first).alias("place"), "similarity")
-        .where(F.col("place") <= neighbours)
-    )
+    members, floors = _fill_buckets(profiles, neighbours + 2, branching)
+    longest_sent = LONG_REPERTOIRE * (found["mean_size"] or 0)
+    entries = F.when(F.col("size") <= longest_sent, F.col("entries")).alias("entries")
+    sent = profiles.select("player", "size", "signature", entries).join(floors, "player")
+    pairs = materialize(_best(_score(_promising_pairs(members, sent)), neighbours).drop("place"))
+    is_scored = F.col("similarity").isNotNull()
+    looked_up = _look_up(pairs.where(~is_scored).drop("similarity"), profiles, longest_sent)
+    return _with_names(_best(pairs.where(is_scored).drop("sizes").unionByName(looked_up), neighbours), profiles)

@@ -16,7 +16,7 @@ from plyflow.models import forecasts
 from plyflow.plans import analysis, fitted
 from plyflow.plans.sql import equivalent_sql
 from plyflow.sources.tables import read_table
-from tests.support import assert_same_rows, at, frame, record, rows_of, run_sql, tuples, write_tables
+from tests.support import assert_same_rows, at, bytes_moved, frame, record, rows_of, run_sql, tuples, write_tables
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -120,6 +120,28 @@ def test_exhaustive_splitting_finds_exactly_the_best_neighbours(spark, data_root
     assert_same_rows(rows_of(found), best_five(all_similarities(data_dir)))
 
 
+def games_of(held):
+    """One game for each player and opening. Names and openings are made up for the test."""
+    played = [(player, opening) for player, openings in held.items() for opening in openings]
+    return [record(n, player, None, moves=f"o{opening} b c d e f") for n, (player, opening) in enumerate(played)]
+
+
+def test_pairs_of_repertoires_are_not_shuffled_entry_by_entry(spark, tmp_path):
+    rng = random.Random(3)
+    games = games_of({f"p{player}": rng.sample(range(400), 30) for player in range(400)})
+    data_dir = write_tables(tmp_path, game_records=games)
+    assert 0 < bytes_moved(spark, lambda: analysis.similar_repertoires(spark, data_dir)) / len(games) < 800
+
+
+def test_very_long_repertoires_are_scored_exactly(spark, tmp_path, tiny_blocks):
+    rng = random.Random(4)
+    held = {f"p{player}": rng.sample(range(150), rng.randint(5, 7)) for player in range(120)}
+    held |= {"long": range(600), "as long": range(100, 700), "longer": range(50, 750), "niche": range(595, 600)}
+    data_dir = write_tables(tmp_path, game_records=games_of(held))
+    found = similar_repertoires(read_table(spark, data_dir, "game_records"), branching=None)
+    assert_same_rows(rows_of(found), best_five(all_similarities(data_dir)))
+
+
 def log_loss(cases):
     return -statistics.mean(math.log(chance if won else 1 - chance) for won, chance in cases)
 
