@@ -7,6 +7,9 @@
 3. The longest fetch is the game's *backbone*. Other fetches are aligned to it on the positions that it
    reaches exactly once, and supply the moves it lacks between two of them, before it or after it.
 4. A single move that reached no feed, or came without its text, is read off the boards around it.
+
+Moves are shuffled once by feed and once by game. That finishes a game with a single fetch, so only the
+others go through step 3.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +19,7 @@ from plyflow.functions.boards import START_BOARD, move_between, shown_mover, squ
 from plyflow.functions.chess import by_color
 from plyflow.functions.text import non_empty
 from plyflow.operators.messages import decode_messages, is_kind
-from plyflow.operators.ordered import Following, Latest, Previous, Total, TotalSince, Upcoming, scan
+from plyflow.operators.ordered import Following, GrandTotal, Latest, Previous, Total, TotalSince, Upcoming, scan
 from plyflow.operators.skew import salted_join
 from plyflow.schemas import FEED_ORDER
 from plyflow.scratch import materialize
@@ -26,6 +29,7 @@ _AFTER_FIRST_MOVE = r"\Arnbqkbnr/pppppppp/8/8/(8/[1-7]?[PN][1-7]?|[1-7]?P[1-7]?/
 
 _FETCH = ("feed_id", "fetch")
 _MOVE = ("last_move", "fen", "wc", "bc", "feed_id", "seq")
+_IN_FETCH = ("ingest_ts", "from_start", "fetch", "move_no", "gap_before", "gap_after")
 
 
 def _assign_games(messages: DataFrame) -> DataFrame:
@@ -44,17 +48,20 @@ def _assign_games(messages: DataFrame) -> DataFrame:
         .when(is_setup, owned_by(before["header_id"]))
         .when(is_first_move & (before["kind"] == "move") & (before["fen"] != F.col("fen")), owned_by(F.lit(None)))
     )
+    # The position before is only compared with that of a first move, so no other has to be stored twice.
+    first_position = F.when(is_first_move, F.col("fen")).when(F.col("fen").isNotNull(), "")
     needed = ["feed_id", "seq", "ingest_ts", "kind", "id", "game_id", "status", "fen", "lm", "wc", "bc"]
     followed = scan(
         decode_messages(messages).where(is_kind("header", "move") | is_setup).select(needed),
         ["feed_id"],
         ["seq"],
         {
-            "before": Previous("kind", "fen", header_id.alias("header_id")),
+            "before": Previous("kind", first_position.alias("fen"), header_id.alias("header_id")),
             "closing": Upcoming(F.when(is_kind("header"), owned_by(F.when(is_result, header_id)))),
         },
         {"stretch": Latest(stretch)},
         like=messages,
+        stored=True,
     )
     return (
         followed.where(is_kind("move"))
@@ -76,29 +83,73 @@ def _same_mover(neighbour: str) -> Column:
     return F.coalesce((other != fen) & (shown_mover(other) == shown_mover(fen)), F.lit(False))
 
 
+def _read_off_boards() -> dict[str, Column]:
+    """What a move's board and the one ``before`` it show: a gap, the move ``lost`` in it, and a missing text."""
+    is_first = F.col("before").isNull()
+    fen_before = F.when(is_first & F.col("from_start"), f"{START_BOARD} w").otherwise(F.col("before.fen"))
+    color, last_move = shown_mover(F.col("fen")), F.col("last_move")
+    has_gap = F.coalesce(shown_mover(fen_before) == color, is_first & ~F.col("from_start"))
+    boards = F.array(F.struct(squares_of(fen_before).alias("old"), squares_of(F.col("fen")).alias("new")))
+
+    def move_of(mover: Column, reply: Column) -> Column:
+        return F.transform(boards, lambda both: move_between(both["old"], both["new"], mover, reply))[0]
+
+    # Boards are only unpacked for the rare rows that need them.
+    return {
+        "has_gap": has_gap,
+        "lost": F.when(has_gap, move_of(_opponent(color), last_move)),
+        "shown_move": F.when(last_move.isNull(), move_of(color, F.lit(None).cast("string"))),
+    }
+
+
+def _opponent(color: Column) -> Column:
+    return by_color(color, F.lit("black"), F.lit("white"))
+
+
+def _n_plies(lost: Column) -> Column:
+    return 1 + lost.isNotNull().cast("int")
+
+
 def _split_fetches(moves: DataFrame) -> DataFrame:
-    """Drop resends, and add each move's ``fetch`` (its first ``seq``), its ``move_no`` and the gaps beside it."""
-    is_new = ~F.col("before").eqNullSafe(F.struct("fen", "last_move"))
-    opens = is_new & (F.col("from_start") | F.col("before").isNull())
+    """Drop resends, and add each move's ``fetch`` (its first ``seq``), its ``move_no`` and the gaps beside it.
+
+    A game with a single fetch ``is_finished``: it has its ``ply`` and what the boards show, and needs none of those.
+    """
+
+    def in_feed(neighbour: str) -> Column:
+        return F.col(neighbour).isNotNull() & F.col(neighbour)["feed_id"].eqNullSafe(F.col("feed_id"))
+
+    is_new = ~F.col("before").eqNullSafe(F.struct("feed_id", "fen", "last_move"))
+    opens = is_new & (F.col("from_start") | ~in_feed("before"))
+    shown = _read_off_boards()
     fetched = scan(
-        materialize(moves),
-        ["game_id", "feed_id"],
-        ["seq"],
-        {"before": Previous("fen", "last_move"), "after": Following("fen")},
-        {"fetch": Latest(F.when(opens, F.col("seq"))), "move_no": TotalSince(is_new, restart=opens)},
+        moves,
+        ["game_id"],
+        FEED_ORDER,
+        {"before": Previous("feed_id", "fen", "last_move"), "after": Following("feed_id", "fen")},
+        {
+            "fetch": Latest(F.when(opens, F.col("seq"))),
+            "move_no": TotalSince(is_new, restart=opens),
+            "n_fetches": GrandTotal(opens),
+            "ply": Total(F.when(is_new, _n_plies(shown["lost"]))),
+        },
+    )
+    gaps = {"gap_before": _same_mover("before") & ~opens, "gap_after": _same_mover("after") & in_feed("after")}
+    is_finished = F.col("n_fetches") == 1
+    for_merging = [F.when(~is_finished, F.col(name)).alias(name) for name in _IN_FETCH]
+    return (
+        fetched.where(is_new)
+        .withColumns(gaps | shown)
+        .select("game_id", *_MOVE, is_finished.alias("is_finished"), "ply", *shown, *for_merging)
     )
-    gaps = {"gap_before": _same_mover("before") & ~opens, "gap_after": _same_mover("after")}
-    return fetched.where(is_new).withColumns(gaps).drop("before", "after")
 
 
 def _backbones(moves: DataFrame) -> DataFrame:
-    """Each game's longest fetch and its number of fetches."""
+    """Each game's longest fetch."""
     fetches = moves.groupBy("game_id", *_FETCH).agg(
         F.count("*").alias("length"), F.bool_or("from_start").alias("from_start"), F.min("ingest_ts").alias("began")
     )
-    return fetches.groupBy("game_id").agg(
-        F.max(F.struct("length", "from_start", "began", *_FETCH)).alias("backbone"), F.count("*").alias("n_fetches")
-    )
+    return fetches.groupBy("game_id").agg(F.max(F.struct("length", "from_start", "began", *_FETCH)).alias("backbone"))
 
 
 def _bridges(aligned: DataFrame) -> DataFrame:
@@ -140,15 +191,15 @@ def _bridges(aligned: DataFrame) -> DataFrame:
 
 def _merge_fetches(moves: DataFrame) -> DataFrame:
     """Each game's backbone and the bridges into it, ordered by ``slot`` and then ``move_no``."""
-    marked = salted_join(moves, materialize(_backbones(moves)), ["game_id"], spread_by=FEED_ORDER)
+    marked = materialize(salted_join(moves, materialize(_backbones(moves)), ["game_id"], spread_by=FEED_ORDER))
     in_backbone = (F.col("feed_id") == F.col("backbone.feed_id")) & (F.col("fetch") == F.col("backbone.fetch"))
     backbone = marked.where(in_backbone).withColumns({"slot": F.col("move_no"), "move_no": F.lit(0)})
     anchors = (
-        backbone.where(F.col("fen").isNotNull() & (F.col("n_fetches") > 1))
+        backbone.where(F.col("fen").isNotNull())
         .groupBy("game_id", "fen")
         .agg(F.when(F.count("*") == 1, F.min(F.struct("slot", "gap_before", "gap_after"))).alias("anchor"))
     )
-    others = materialize(marked.where(~in_backbone))
+    others = marked.where(~in_backbone)
     aligned = materialize(salted_join(others, anchors, ["game_id", "fen"], spread_by=FEED_ORDER, how="left"))
     spellings = aligned.groupBy("game_id", F.col("anchor.slot").alias("slot")).agg(F.min("last_move").alias("spelling"))
     repaired = backbone.join(spellings, ["game_id", "slot"], "left").withColumn(
@@ -158,24 +209,23 @@ def _merge_fetches(moves: DataFrame) -> DataFrame:
     return repaired.select(columns).unionByName(_bridges(aligned).select(columns))
 
 
-def _read_off_boards(merged: DataFrame) -> DataFrame:
-    """Add ``lost``, the move missing before each row if the boards show it, and fill in missing move texts."""
-    placed = scan(merged, ["game_id"], ["slot", "move_no"], {"before": Previous("fen")})
-    is_first = F.col("before").isNull()
-    fen_before = F.when(is_first & F.col("from_start"), f"{START_BOARD} w").otherwise(F.col("before.fen"))
-    color, last_move = F.col("color"), F.col("last_move")
-    has_gap = F.coalesce(shown_mover(fen_before) == color, is_first & ~F.col("from_start"))
-    # Boards are only unpacked for the rare rows that need them.
-    is_unclear = F.col("has_gap") | last_move.isNull()
-    old, new = F.col("old_squares"), F.col("new_squares")
-    return (
-        placed.withColumn("color", shown_mover(F.col("fen")))
-        .withColumns({"has_gap": has_gap, "other_color": by_color(color, F.lit("black"), F.lit("white"))})
-        .withColumn("old_squares", F.when(is_unclear, squares_of(fen_before)))
-        .withColumn("new_squares", F.when(is_unclear, squares_of(F.col("fen"))))
-        .withColumn("lost", F.when(F.col("has_gap"), move_between(old, new, F.col("other_color"), last_move)))
-        .withColumn("last_move", F.coalesce(last_move, move_between(old, new, color, F.lit(None).cast("string"))))
-        .drop("before", "old_squares", "new_squares")
+def _number_merged(merged: DataFrame) -> DataFrame:
+    """Add the ``ply`` and what the boards show to the merged fetches."""
+    shown = _read_off_boards()
+    passes = {"before": Previous("fen")}, {"ply": Total(_n_plies(shown["lost"]))}
+    return scan(materialize(merged), ["game_id"], ["slot", "move_no"], *passes).withColumns(shown)
+
+
+def _plies(numbered: DataFrame) -> DataFrame:
+    """One row for each move, and one more for a move that was lost before it."""
+    was_lost, is_lost, color = F.col("lost").isNotNull(), F.col("is_lost"), shown_mover(F.col("fen"))
+    return numbered.withColumn("is_lost", F.explode(F.array_distinct(F.array(was_lost, F.lit(False))))).select(
+        "game_id",
+        (F.col("ply") - is_lost.cast("int")).alias("ply"),
+        F.when(is_lost, _opponent(color)).otherwise(color).alias("color"),
+        F.when(is_lost, F.col("lost")).otherwise(F.coalesce("last_move", "shown_move")).alias("last_move"),
+        *[F.when(~is_lost, F.col(name)).alias(name) for name in ("fen", "wc", "bc", *FEED_ORDER)],
+        (F.col("has_gap") & ~was_lost).alias("follows_gap"),
     )
 
 
@@ -185,16 +235,6 @@ def reconstruct_games(messages: DataFrame) -> DataFrame:
     A move that was read off the boards has no message. ``follows_gap`` marks a move before which others
     are still missing.
     """
-    merged = _merge_fetches(materialize(_split_fetches(_assign_games(messages))))
-    was_lost = F.col("lost").isNotNull()
-    completed = materialize(_read_off_boards(materialize(merged)))
-    numbered = scan(completed, ["game_id"], ["slot", "move_no"], {"ply": Total(1 + was_lost.cast("int"))})
-    is_lost = F.col("is_lost")
-    return numbered.withColumn("is_lost", F.explode(F.array_distinct(F.array(was_lost, F.lit(False))))).select(
-        "game_id",
-        (F.col("ply") - is_lost.cast("int")).alias("ply"),
-        F.when(is_lost, F.col("other_color")).otherwise(F.col("color")).alias("color"),
-        F.when(is_lost, F.col("lost")).otherwise(F.col("last_move")).alias("last_move"),
-        *[F.when(~is_lost, F.col(name)).alias(name) for name in ("fen", "wc", "bc", *FEED_ORDER)],
-        (F.col("has_gap") & ~was_lost).alias("follows_gap"),
-    )
+    moves = materialize(_split_fetches(_assign_games(messages)))
+    merged = _merge_fetches(moves.where(~F.col("is_finished")).select("game_id", *_MOVE, *_IN_FETCH))
+    return _plies(moves.where(F.col("is_finished"))).unionByName(_plies(_number_merged(merged)))

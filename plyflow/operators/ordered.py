@@ -15,6 +15,7 @@ from plyflow.operators.skew import HeavyGroups, find_heavy_groups, key_hash
 from plyflow.scratch import materialize
 
 _BLOCK = "_block"
+_IS_HEAVY = "_is_heavy"
 # A node in the search tree of block boundaries settles this many bits of the block number.
 _NODE_BITS = 6
 
@@ -146,6 +147,19 @@ class Remaining(Total):
     descending = True
 
 
+class GrandTotal(Total):
+    """Like ``Total``, but over the whole group."""
+
+    def within(self, block):
+        return self.carry(self.value, block)
+
+    def carry(self, summary, blocks):
+        return F.sum(summary).over(blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    def combine(self, carried, within):
+        return F.coalesce(carried, within)
+
+
 class RowNumber(Total):
     """The row's number in its group, from 1."""
 
@@ -203,6 +217,7 @@ def scan(
     order: Sequence[str],
     *passes: Mapping[str, Fold],
     like: DataFrame | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Add one column per fold, computed over each group of ``keys`` in ascending ``order``.
 
@@ -210,21 +225,37 @@ def scan(
     of earlier passes. Block boundaries are sampled at once from ``like``, a table with the same key and
     order columns that is cheap to read, by default ``rows`` itself.
 
-    Apart from that sample, ``rows`` is computed once. Without heavy groups, all passes share one shuffle.
-    With them, each pass shuffles and stores all columns, so leave out those that nothing needs.
+    Apart from that sample, ``rows`` is computed once, and all passes share one shuffle. If there are heavy
+    groups, all rows are also stored, and each further pass shuffles and stores those groups again, so leave
+    out the columns that nothing needs. ``stored`` asks for a result that is cheap to read again in any case.
     """
     heavy = find_heavy_groups(rows if like is None else like, keys, order)
-    if not heavy:
-        for folds in passes:
-            rows = rows.withColumns(
-                {name: fold.result(fold.within(_window(fold, keys, order))) for name, fold in folds.items()}
-            )
-        return rows
-
-    rows = _number_blocks(rows, keys, order, heavy)
+    if not heavy or not passes:
+        rows = _scan_whole(rows, keys, order, passes)
+        return materialize(rows) if stored else rows
+
+    first, *later = passes
+    rows = heavy.mark(_number_blocks(rows, keys, order, heavy), keys, _IS_HEAVY)
+    rows = _scan_blocks(rows, keys, order, first, ahead=later)
+    if later:
+        results = {name: f"_ahead_{name}" for folds in later for name in folds}
+        light = rows.where(~F.col(_IS_HEAVY)).withColumns({name: F.col(kept) for name, kept in results.items()})
+        rows = rows.where(F.col(_IS_HEAVY)).drop(*results.values())
+        for folds in later:
+            rows = _scan_blocks(rows, keys, order, folds)
+        rows = rows.unionByName(light.drop(*results.values()))
+    return rows.drop(_BLOCK, _IS_HEAVY)
+
+
+def _scan_whole(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], passes: Sequence[Mapping[str, Fold]]
+) -> DataFrame:
+    """The passes as plain windows."""
     for folds in passes:
-        rows = _scan_blocks(rows, keys, order, folds, heavy)
-    return rows.drop(_BLOCK)
+        rows = rows.withColumns(
+            {name: fold.result(fold.within(_window(fold, keys, order))) for name, fold in folds.items()}
+        )
+    return rows
 
 
 def _window(fold: Fold, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -263,9 +294,16 @@ def _number_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], h
 
 
 def _scan_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold], heavy: HeavyGroups
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    folds: Mapping[str, Fold],
+    ahead: Sequence[Mapping[str, Fold]] = (),
 ) -> DataFrame:
-    """One pass: window within each block, summarise the heavy groups' blocks, and add what each receives."""
+    """One pass: window within each block, summarise the heavy groups' blocks, and add what each receives.
+
+    A light group is a single block, so it also gets the results of the passes ``ahead``, as ``_ahead_<name>``.
+    """
     within, summaries, carries, results = {}, [], {}, {}
     for name, fold in folds.items():
         own, received = f"_within_{name}", f"_carried_{name}"
@@ -274,11 +312,25 @@ def _scan_blocks(
         carries[received] = fold.carry(F.col(name), _window(fold, keys, [_BLOCK]))
         results[name] = fold.result(fold.combine(F.col(received), F.col(own)))
 
+    local = rows.withColumns(within)
+    if ahead:
+        names = [name for later in ahead for name in later]
+        # A fold may replace a column that the heavy groups still have to read.
+        inputs = {name: f"_input_{name}" for name in (*folds, *names) if name in rows.columns}
+        local = local.withColumns({copy: F.col(name) for name, copy in inputs.items()})
+        local = local.withColumns({name: fold.result(F.col(f"_within_{name}")) for name, fold in folds.items()})
+        local = (
+            _scan_whole(local, [*keys, _BLOCK], order, ahead)
+            .withColumns({f"_ahead_{name}": F.col(name) for name in names})
+            .withColumns({name: F.col(copy) for name, copy in inputs.items()})
+            .drop(*[inputs.get(name, name) for name in (*folds, *names)])
+        )
+
     block = F.struct(*keys, _BLOCK)
-    local = materialize(heavy.mark(rows, keys, "_is_heavy").withColumns(within))
+    local = materialize(local)
     # The stored rows are sorted by group, so this filter skips the pages of the light ones.
-    blocks = local.where(F.col("_is_heavy")).groupBy(*keys, _BLOCK).agg(*summaries)
+    blocks = local.where(F.col(_IS_HEAVY)).groupBy(*keys, _BLOCK).agg(*summaries)
     handed_on = blocks.withColumns(carries).select(block.alias("_to"), *carries)
     # There is one row per block of a heavy group, so the sample size bounds this broadcast.
     joined = local.join(F.broadcast(handed_on), block == F.col("_to"), "left")
-    return joined.withColumns(results).drop("_to", "_is_heavy", *within, *carries)
+    return joined.withColumns(results).drop("_to", *within, *carries)

@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,6 +87,27 @@ def test_every_fold_matches_brute_force(request, table, readings, split):
     assert_same_rows(rows_of(scan_with_every_fold(table)), expected)
 
 
+@pytest.mark.parametrize("split", [False, True])
+def test_passes_may_replace_a_column_and_total_the_whole_group(request, table, readings, split):
+    if split:
+        request.getfixturevalue("tiny_blocks")
+    value = F.col("value")
+    passes = {"value": ordered.Total(value)}, {"value": ordered.GrandTotal(value)}, {"n": ordered.RowNumber()}
+    expected = []
+    for _, group in groupby(sorted(readings, key=lambda row: (str(row[0]), row[1])), lambda row: row[0]):
+        rows = list(group)
+        total = sum(accumulate(row[2] or 0 for row in rows))
+        expected += [(key, place, total, n) for n, (key, place, _) in enumerate(rows, start=1)]
+    assert_same_rows(rows_of(ordered.scan(table, ["key"], ["place"], *passes)), expected)
+
+
+def test_only_heavy_groups_are_stored_again_for_a_later_pass(table, readings, tiny_blocks, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ordered, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    scan_with_every_fold(table)
+    assert [rows.count() for rows in stored] == [len(readings), sum(row[0] in ("hot", None) for row in readings)]
+
+
 def largest_share_of_the_hot_key(rows):
     counts = rows.withColumn("task", F.spark_partition_id()).toPandas().query("key == 'hot'").task.value_counts()
     return counts.max() / counts.sum()

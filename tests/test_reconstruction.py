@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 
-from plyflow import schemas
+from plyflow import schemas, scratch
 from plyflow.analytics.reconstruction import reconstruct_games
 from plyflow.plans import audits
 from plyflow.plans.sql import equivalent_sql
@@ -80,6 +80,18 @@ def test_fragments_of_every_kind(spark, tiny_blocks):
     assert rows_of(reconstructed.where("follows_gap"), "game_id", "last_move") == [("lossy", "m4")]
 
 
+def test_games_with_a_single_fetch_are_only_stored_by_feed_and_by_game(spark, monkeypatch):
+    payloads = {f"feed{n}": opened(f"whole{n}", *range(1, 51)) for n in range(20)} | FEEDS
+    messages = frame(spark, schemas.MESSAGES, [row for name, sent in payloads.items() for row in feed(sent, name)])
+    stored, write = [], scratch._write
+    monkeypatch.setattr(scratch, "_write", lambda rows, folder: stored.append(write(rows, folder)) or stored[-1])
+    lists = move_lists(reconstruct_games(messages))
+    assert [lists[f"whole{n}"] for n in range(20)] == [[f"m{ply}" for ply in range(1, 51)]] * 20
+    assert lists["patched"] == ["m1", "m2", "m3", "m4", "m5"]
+    moves = [rows.where("feed_id LIKE 'feed%' AND seq >= 2") for rows in stored if "seq" in rows.columns]
+    assert sum(rows.count() for rows in moves) == 2 * 20 * 50
+
+
 def test_more_games_match_their_export_than_any_single_run_does(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     exported = dict(tuples(run_sql(data_dir, equivalent_sql("current_games")).select(["id", "move_list"])))
