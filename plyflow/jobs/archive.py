@@ -13,7 +13,8 @@ from plyflow.operators.captures import scan_captures
 from plyflow.operators.records import games_by_status, split_records
 from plyflow.operators.rows import empty_table
 from plyflow.scratch import materialize
-from plyflow.sources.files import with_file_order, write_json_results, write_lines, write_table
+from plyflow.session import task_count
+from plyflow.sources.files import read_keyed_lines, write_json_results, write_lines, write_table
 from plyflow.sources.table_set import Table, TableSet
 
 log = logging.getLogger(__name__)
@@ -90,7 +91,9 @@ def write_game_files(archive: DataFrame, output: str) -> None:
     An id of more than 64 bytes might not fit a file name, and is replaced by its SHA-256 there.
     """
     name = F.when(F.octet_length("game_id") <= 64, F.col("game_id")).otherwise(F.sha2("game_id", 256))
-    writer = array_lines(archive.withColumn("game_id", name)).write.option("partitionOverwriteMode", "dynamic")
+    # The cost is per file, so partitions merged by their bytes would leave thousands of files to one task.
+    lines = array_lines(archive.withColumn("game_id", name), partitions=task_count(archive.sparkSession))
+    writer = lines.write.option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").partitionBy("game_id").text(f"{output}/game_files")
 
 
@@ -98,8 +101,8 @@ def read_game_files(spark: SparkSession, output: str) -> DataFrame:
     """Each element of the arrays in ``<output>/game_files``, with its position and the length of its array."""
     if not Location(spark, f"{output}/game_files").exists():
         return empty_table(spark, "game_id string, position bigint, record string, n_records bigint")
-    files = spark.read.schema("value string, game_id string").text(f"{output}/game_files", lineSep="\n")
-    return array_elements(materialize(with_file_order(files, "line_no").toDF("line_text", "array", "line_no")))
+    lines = read_keyed_lines(spark, f"{output}/game_files", "game_id")
+    return array_elements(materialize(lines.withColumnRenamed("game_id", "array")))
 
 
 def summarize_archive(lines: DataFrame, output: str) -> DataFrame:

@@ -63,18 +63,20 @@ def collect_records(archive: DataFrame, *figures: Column) -> DataFrame:
     return archive.groupBy("game_id").agg(_in_order().alias("records"), F.count("*").alias("n_records"), *figures)
 
 
-def array_lines(archive: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+def array_lines(archive: DataFrame, part_bytes: int = PART_BYTES, partitions: int | None = None) -> DataFrame:
     """``(game_id, line)``, sorted so that each game's lines spell one JSON array of its records.
 
     A line is ``[`` or a comma, then a record, then ``]`` after the game's last one. A game lies within one
     partition, unless it exceeds ``part_bytes``; then its array may run on through the following ones.
+    Spark merges partitions with few bytes, unless a number of ``partitions`` is given.
     """
     size, end = F.octet_length("payload"), F.col("bytes_so_far")
     folds = {"bytes_so_far": Total(size), "next": Following(F.lit(True).alias("exists"))}
     placed = scan(archive.select("game_id", "position", "payload"), ["game_id"], ["position"], folds)
     opening, closing = F.when(end == size, "[").otherwise(","), F.when(F.col("next").isNull(), "]").otherwise("")
     line = F.concat(opening, "payload", closing)
-    lines = placed.select("game_id", end, line.alias("line")).repartitionByRange("game_id", F.floor(end / part_bytes))
+    lines, part = placed.select("game_id", end, line.alias("line")), ("game_id", F.floor(end / part_bytes))
+    lines = lines.repartitionByRange(partitions, *part) if partitions else lines.repartitionByRange(*part)
     return lines.sortWithinPartitions("game_id", end).drop("bytes_so_far")
 
 

@@ -27,6 +27,11 @@ def build_session(app_name: str = "plyflow", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks should share work that its bytes don't measure: one per shuffle partition, or per core if more."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at the same time, so that one's tasks fill the cores that another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

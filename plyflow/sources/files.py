@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plyflow.functions.dates import EXACT_TIMES
+from plyflow.session import task_count
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FORMAT_OPTIONS = {
     "json": {**EXACT_TIMES, "maxStringLen": str(2**31 - 1), "mode": "FAILFAST"},
     "csv": {
@@ -55,6 +57,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return with_file_order(spark.read.text(path), "line_no").withColumnRenamed("value", "line_text")
 
 
+def read_keyed_lines(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """``(line_text, <key>, line_no)`` of the text files in many small folders ``<path>/<key>=<value>``.
+
+    Spark would start a task to list each folder and another for every few files, which costs more than reading them.
+    """
+    tasks, before = task_count(spark), spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(tasks, int(before)))
+    try:
+        files = spark.read.schema(f"line_text string, {key} string").text(path, lineSep="\n")
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)
+    return with_file_order(files, "line_no").coalesce(tasks)
+
+
 def scan_game_records(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """JSON Lines game records, with an inferred schema unless one is given; arrays give a row per element."""
     return spark.read.json(path, schema=schema, allowSingleQuotes=False)

@@ -143,18 +143,29 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
-def bytes_moved(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
-    """The bytes that are shuffled, spilled and stored for a result when no table is small enough to broadcast."""
+def stages_of_group(spark: SparkSession, group: str) -> list:
+    """The figures of a job group's stages. A stream's group is its run id."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for run in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(run).stageIds}
+    # In a long session, Spark forgets skipped stages first.
+    return [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+
+
+def stages_run(spark: SparkSession, job: Callable[[], object]) -> list:
+    """The figures of the stages that a job runs when no table is small enough to broadcast."""
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-            job().write.format("noop").mode("overwrite").save()
+            job()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    ids = {stage for run in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(run).stageIds}
-    # In a long session, Spark forgets skipped stages first.
-    stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    return stages_of_group(spark, group)
+
+
+def bytes_moved(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """The bytes that are shuffled, spilled and stored for a result when no table is small enough to broadcast."""
+    stages = stages_run(spark, lambda: job().write.format("noop").mode("overwrite").save())
     return sum(stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes() for stage in stages)
