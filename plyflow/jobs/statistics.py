stream_refresh_stats: work from summaries of the new rows

Symptom: One refresh read 28.4 million rows for 3.9 million rows of input, and shuffled its log rows twice.
Evidence: Marks, game totals and seat totals each scanned all added rows. Finding the 2,456 history rows that a batch could repeat shuffled the batch and the whole history, 93 MB.
Fix: Sum the added rows up once, to a few rows per game, and derive marks and both totals from those. The cursor pass also notes where each feed begins, so only history positions inside the batch's range are joined. They are broadcast up to 200,000 and shuffled beyond that. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1166 -> 818 s, shuffle 2.27 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.77 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 4579 -> 3539 s, shuffle 15.45 -> 4.87 GB, spill 1.09 -> 1.09 GB, read 21.05 -> 16.79 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 1040 -> 1309 MB; with hot keys, at 1 GB of input CPU 980 -> 888 s, shuffle 2.27 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.81 GB, longest task 17 -> 25 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from plyflow.operators import stats
 from plyflow.operators.enrich import extract_rows
 from plyflow.operators.messages import stamp_ingest_time
-from plyflow.schemas import FEED_ORDER
 from plyflow.scratch import materialize, scratch_scope
 from plyflow.session import run_together
 from plyflow.sources.dashboard import extend_log, replace_rows
@@ -33,21 +32,23 @@ def absorb_rows(
     """
     new_rows = MOVE_LOG.unseen(tables, as_log_rows(rows), like)
     if history is not None and not tables.has(RAW_DATA):
-        new_rows = as_log_rows(history).unionByName(new_rows.join(history, list(FEED_ORDER), "left_anti"))
+        history = as_log_rows(history)
+        new_rows = history.unionByName(MOVE_LOG.not_in(history, new_rows, like))
     added = tables.add(RAW_DATA, new_rows)
     if added is None:
         return
+    sums = materialize(stats.condense(added))
 
     def publish_players() -> None:
-        counted = tables.lookup(_SEATS, added.select("game_id"))
-        totals = materialize(stats.player_totals(stats.seat_totals(added), counted))
+        counted = tables.lookup(_SEATS, sums.select("game_id"))
+        totals = materialize(stats.player_totals(stats.seat_totals(sums, condensed=True), counted))
         new_seats = totals.where(F.col("num_games") > 0)
         run_together(tables.spark, lambda: tables.add(PLAYER_STATS, totals), lambda: tables.add(_SEATS, new_seats))
 
     def publish_games() -> None:
-        tables.add(GAME_STATS, stats.game_totals(added))
+        tables.add(GAME_STATS, stats.game_totals(sums, condensed=True))
 
-    run_together(tables.spark, publish_players, publish_games, lambda: tables.add(MOVE_LOG.marks, added))
+    run_together(tables.spark, publish_players, publish_games, lambda: tables.add(MOVE_LOG.marks, sums))
     if dashboard:
         shown = extend_log(tables, added, dashboard)
         run_together(

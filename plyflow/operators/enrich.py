@@ -52,10 +52,14 @@ def follow_headers(
     return followed.where(F.col("kind").isNotNull()).drop("_header", "_turns")
 
 
-def feed_cursors(followed: DataFrame) -> DataFrame:
-    """Each feed's last ``seq``, ``header`` and ``turn``: all that a later run needs to go on."""
+def feed_cursors(followed: DataFrame, first: str = "seq") -> DataFrame:
+    """Each feed's last ``seq``, ``header`` and ``turn``: all that a later run needs to go on.
+
+    ``first_seq``, the least value of the column ``first``, tells where the feed's rows began.
+    """
     last = F.max_by(F.struct("seq", "header", "turn"), "seq")
-    return followed.groupBy("feed_id").agg(last.alias("last")).select("feed_id", "last.*")
+    feeds = followed.groupBy("feed_id").agg(last.alias("last"), F.min(first).alias("first_seq"))
+    return feeds.select("feed_id", "last.*", "first_seq")
 
 
 def alternate_color(followed: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Each is computed by way of *totals* that can be merged, so a refresh stores the
 beside the earlier ones instead of reading the history again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyflow.functions.aggregates import placed
@@ -20,12 +20,32 @@ _PLACED = "struct<feed_id:string,seq:bigint,value:string>"
 GAME_TOTALS = f"game_id string, total_moves bigint, status {_PLACED}, winner {_PLACED}"
 
 
-def seat_totals(rows: DataFrame) -> DataFrame:
-    """The totals of each *seat*: a player in a game."""
-    figures = [F.col("last_move").isNotNull().cast("bigint").alias("total_moves")]
+def _moves() -> Column:
+    return F.col("last_move").isNotNull().cast("bigint").alias("total_moves")
+
+
+def _figures() -> list[Column]:
+    """What a log row adds to each of the sums."""
+    figures = [_moves()]
     for name in CLOCKS:
         clock = F.nanvl(F.col(name), F.lit(None))
         figures += [clock.alias(f"{name}_sum"), clock.isNotNull().cast("bigint").alias(f"{name}_count")]
+    return figures
+
+
+def condense(rows: DataFrame) -> DataFrame:
+    """Sum up the log rows that agree in feed, game, player and result, under the last ``seq`` among them.
+
+    This leaves a few rows per game, which still tell the totals of seats and games and where each feed ends.
+    """
+    keys = ("feed_id", "game_id", "player", "status", "winner")
+    groups = rows.select(*keys, "seq", *_figures()).groupBy(*keys)
+    return groups.agg(F.max("seq").alias("seq"), *[F.sum(name).alias(name) for name in _SUMS])
+
+
+def seat_totals(rows: DataFrame, condensed: bool = False) -> DataFrame:
+    """The totals of each *seat*, a player in a game, from log rows or ``condensed`` ones."""
+    figures = _SUMS if condensed else _figures()
     added = drop_incomplete_rows(rows, "player").select("player", "game_id", *figures)
     return added.groupBy("player", "game_id").agg(*[F.sum(name).alias(name) for name in _SUMS])
 
@@ -64,11 +84,11 @@ def player_stats(rows: DataFrame) -> DataFrame:
     return player_stats_of(merge_player_totals(player_totals(seat_totals(rows))))
 
 
-def game_totals(rows: DataFrame) -> DataFrame:
-    """What each log row adds to its game's totals."""
+def game_totals(rows: DataFrame, condensed: bool = False) -> DataFrame:
+    """What each log row, or each ``condensed`` one, adds to its game's totals."""
     return drop_incomplete_rows(rows, "game_id").select(
         "game_id",
-        F.col("last_move").isNotNull().cast("bigint").alias("total_moves"),
+        "total_moves" if condensed else _moves(),
         placed("status").alias("status"),
         placed("winner").alias("winner"),
     )

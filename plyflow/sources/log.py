@@ -12,6 +12,7 @@ from plyflow.scratch import materialize_and_measure
 from plyflow.sources.table_set import Table, TableSet
 
 MAX_BROADCAST_SPANS = 200_000
+MAX_BROADCAST_REPEATS = 200_000
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class PositionLog:
         )
 
     def unseen(self, tables: TableSet, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-        """The rows whose position is not stored. ``like`` holds at least the same positions, more cheaply."""
+        """The rows whose position is not stored. ``like`` spans at least the same positions, more cheaply."""
         if not tables.has(self.table):
             return rows
         spans = (rows if like is None else like).groupBy(self.source).agg(F.min("seq").alias("from_seq"))
@@ -50,6 +51,10 @@ class PositionLog:
             stored = stored.join(F.broadcast(overlaps), self.source).where(F.col("seq") >= F.col("from_seq"))
         return rows.join(stored, [self.source, "seq"], "left_anti")
 
+    def not_in(self, stored: DataFrame, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Like ``unseen``, for ``stored`` rows that are kept elsewhere and so have no marks."""
+        return self._drop_stored(rows, stored, self._spans(rows if like is None else like))
+
     def append(self, tables: TableSet, unseen: DataFrame) -> DataFrame | None:
         """Within an update, store rows that are known to be new. Returns them as stored, or None."""
         added = tables.add(self.table, unseen)
@@ -57,6 +62,27 @@ class PositionLog:
             tables.add(self.marks, added)
         return added
 
+    def _spans(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.source).agg(F.min("seq").alias("from_seq"), F.max("seq").alias("to_seq"))
+
+    def _drop_stored(self, rows: DataFrame, stored: DataFrame, spans: DataFrame) -> DataFrame:
+        """Drop the rows whose position is stored within ``spans``. While those are few, no row is shuffled."""
+        spans, found = materialize_and_measure(
+            spans, sources=F.count("*"), from_seq=F.min("from_seq"), to_seq=F.max("to_seq")
+        )
+        if not found["sources"]:
+            return rows
+        position, seq = [self.source, "seq"], F.col("seq")
+        stored = stored.select(position).where(seq.between(found["from_seq"], found["to_seq"]))
+        if found["sources"] <= MAX_BROADCAST_SPANS:
+            stored = stored.join(F.broadcast(spans), self.source).where(seq.between(F.col("from_seq"), F.col("to_seq")))
+        # Adaptive execution would find out how few they are only after it had shuffled the rows.
+        repeats, size = materialize_and_measure(stored.select(position), n_rows=F.count("*"))
+        if not size["n_rows"]:
+            return rows
+        strategy = "broadcast" if size["n_rows"] <= MAX_BROADCAST_REPEATS else "merge"
+        return rows.join(repeats.hint(strategy), position, "left_anti")
+
 
 RAW_DATA = Table("raw_data", schemas.RAW_DATA)
 MOVE_LOG = PositionLog(RAW_DATA, "feed_id", "string")

@@ -19,23 +19,30 @@ from plyflow.sources.table_set import Table, TableSet
 from plyflow.sources.tables import spread_messages
 from plyflow.streaming.sink import DEFAULT_INTERVAL, maintain
 
-CURSORS = Table("feed_cursors", FEED_CURSORS, feed_cursors, bucket_by="feed_id")
+CURSORS = Table(
+    "feed_cursors",
+    f"{FEED_CURSORS}, first_seq bigint",
+    lambda cursors: feed_cursors(cursors, first="first_seq"),
+    bucket_by="feed_id",
+)
 
 
-def _advance_feeds(batch: DataFrame, tables: TableSet, *extra: str) -> DataFrame:
-    """The batch's log rows, with the feeds' cursors moved past them."""
+def _advance_feeds(batch: DataFrame, tables: TableSet, *extra: str) -> tuple[DataFrame, DataFrame]:
+    """The batch's log rows and each feed's first and last position among them, with the cursors moved past them."""
     messages = spread_messages(stamp_ingest_time(batch))
-    cursors = tables.lookup(CURSORS, batch.select("feed_id")) if tables.has(CURSORS) else None
+    cursors = tables.lookup(CURSORS, batch.select("feed_id")).drop("first_seq") if tables.has(CURSORS) else None
     rows = materialize(project_log_rows(attach_game_context(messages, cursors, extra), "header", "turn", *extra))
-    tables.add(CURSORS, rows)
-    return rows
+    moved = tables.add(CURSORS, feed_cursors(rows))
+    ends = rows if moved is None else moved.select("feed_id", F.explode(F.array("first_seq", "seq")).alias("seq"))
+    return rows, ends
 
 
 def stream_enrich_moves(messages: DataFrame, root: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
     """Append the log row of every header and move to ``raw_data``, once each."""
 
     def apply_batch(batch: DataFrame, tables: TableSet) -> None:
-        MOVE_LOG.append(tables, MOVE_LOG.unseen(tables, _advance_feeds(batch, tables)))
+        rows, ends = _advance_feeds(batch, tables)
+        MOVE_LOG.append(tables, MOVE_LOG.unseen(tables, rows, like=ends))
 
     return maintain(messages, root, apply_batch, interval)
 
@@ -53,7 +60,8 @@ def stream_refresh_stats(
     """
 
     def apply_batch(batch: DataFrame, tables: TableSet) -> None:
-        absorb_rows(tables, _advance_feeds(batch, tables), history=history, dashboard=dashboard)
+        rows, ends = _advance_feeds(batch, tables)
+        absorb_rows(tables, rows, like=ends, history=history, dashboard=dashboard)
 
     return maintain(messages, root, apply_batch, interval)
 
@@ -85,7 +93,8 @@ def stream_live_scoreboard(messages: DataFrame, root: str, interval: str | None
     """Upsert the latest board, clocks and result of every game that a batch touches into ``scoreboard``."""
 
     def apply_batch(batch: DataFrame, tables: TableSet) -> None:
-        rows = _advance_feeds(batch, tables, "fen").where(F.col("game_id").isNotNull())
+        rows, _ = _advance_feeds(batch, tables, "fen")
+        rows = rows.where(F.col("game_id").isNotNull())
         tables.add(SCOREBOARD, rows.withColumns({"n_moves": F.col("color").isNotNull(), "last_seq": F.col("seq")}))
 
     return maintain(messages, root, apply_batch, interval)

@@ -133,7 +133,7 @@ def test_a_failed_batch_publishes_nothing_and_resumes_with_the_turn_intact(spark
 
     pipe.send(feed([move("e7e5")], first_seq=3))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr("plyflow.operators.stats.game_totals", lambda rows: 1 / 0)
+        patch.setattr("plyflow.operators.stats.game_totals", lambda rows, condensed: 1 / 0)
         pipe.run()
     assert TableSet(spark, pipe.root).read(RAW_DATA).count() == 2
 
