@@ -8,7 +8,7 @@ from plyflow.operators.enrich import extract_rows
 from plyflow.operators.messages import stamp_ingest_time
 from plyflow.scratch import materialize, scratch_scope
 from plyflow.session import run_together
-from plyflow.sources.dashboard import extend_log, replace_rows
+from plyflow.sources.dashboard import extend_log, is_behind, replace_rows
 from plyflow.sources.log import MOVE_LOG, RAW_DATA, as_log_rows
 from plyflow.sources.table_set import Table, TableSet
 
@@ -51,10 +51,11 @@ def absorb_rows(
     run_together(tables.spark, publish_players, publish_games, lambda: tables.add(MOVE_LOG.marks, sums))
     if dashboard:
         shown = extend_log(tables, added, dashboard)
+        changed = shown if is_behind(tables, dashboard) else sums
         run_together(
             tables.spark,
-            lambda: replace_rows(tables, PLAYER_STATS, shown.select("player"), dashboard),
-            lambda: replace_rows(tables, GAME_STATS, shown.select("game_id"), dashboard),
+            lambda: replace_rows(tables, PLAYER_STATS, changed.select("player"), dashboard),
+            lambda: replace_rows(tables, GAME_STATS, changed.select("game_id"), dashboard),
         )
 
 

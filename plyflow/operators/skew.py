@@ -128,10 +128,29 @@ def salted_join(
     return joined.drop(SALT, _SALTS, "_matched")
 
 
-def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class StoredKeys:
+    """Distinct keys, stored and measured once for any number of lookups. ``n_complete`` of them hold no null."""
+
+    rows: DataFrame
+    n_complete: int
+    n_bytes: int
+
+
+def store_keys(keys: DataFrame) -> StoredKeys:
+    """Store the distinct rows of ``keys``."""
+    stored, size = materialize_and_measure(
+        keys.distinct(),
+        n_complete=F.call_function("count", *keys.columns),
+        n_bytes=F.sum(F.octet_length(F.to_json(F.struct(*keys.columns)))),
+    )
+    return StoredKeys(stored, size["n_complete"], size["n_bytes"] or 0)
+
+
+def rows_matching(rows: DataFrame, keys: DataFrame | StoredKeys) -> DataFrame:
     """The rows that agree with some row of ``keys``. While the keys are few, the rows are not shuffled."""
-    row_bytes = F.octet_length(F.to_json(F.struct(*keys.columns)))
-    keys, size = materialize_and_measure(keys.distinct(), n_bytes=F.sum(row_bytes))
-    if (size["n_bytes"] or 0) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return salted_join(rows, keys, keys.columns, spread_by=rows.columns, how="left_semi")
+    if not isinstance(keys, StoredKeys):
+        keys = store_keys(keys)
+    if keys.n_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(keys.rows), keys.rows.columns, "left_semi")
+    return salted_join(rows, keys.rows, keys.rows.columns, spread_by=rows.columns, how="left_semi")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plyflow.filesystem import Location
 from plyflow.operators.rows import empty_table
-from plyflow.operators.skew import rows_matching
+from plyflow.operators.skew import rows_matching, store_keys
 from plyflow.schemas import FEED_ORDER
 from plyflow.scratch import materialize, materialize_and_measure
 from plyflow.sources.files import write_table
@@ -28,10 +28,16 @@ def read_plain(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if Location(spark, path).exists() else empty_table(spark, schema)
 
 
+def is_behind(tables: TableSet, folder: str) -> bool:
+    """Whether the folder missed the last committed refresh."""
+    last = Location(tables.spark, f"{folder}/{RAW_DATA.name}/refresh={tables.version}")
+    return tables.version > 0 and not last.exists()
+
+
 def extend_log(tables: TableSet, added: DataFrame, folder: str) -> DataFrame:
     """Within an update, copy its ``added`` rows, and those of any refreshes that the folder missed; return them."""
     log = Location(tables.spark, f"{folder}/{RAW_DATA.name}")
-    if tables.version and not (log / f"refresh={tables.version}").exists():
+    if is_behind(tables, folder):
         copied = read_plain(tables.spark, log.uri, "feed_id string, seq bigint, refresh bigint")
         earlier = copied.where(F.col("refresh") <= tables.version)
         added = materialize(tables.read(RAW_DATA).join(earlier, list(FEED_ORDER), "left_anti"))
@@ -41,11 +47,12 @@ def extend_log(tables: TableSet, added: DataFrame, folder: str) -> DataFrame:
 def replace_rows(tables: TableSet, table: Table, keys: DataFrame, folder: str) -> None:
     """Within an update, bring these keys' rows up to date. A key stays in the part that it was first put in."""
     path, (key,) = f"{folder}/{table.name}", keys.columns
-    current, size = materialize_and_measure(tables.lookup(table, keys), keys=F.count("*"))
+    wanted = store_keys(keys)
+    current = tables.lookup(table, wanted)
     stored = read_plain(tables.spark, path, f"{current.schema.toDDL()}, part string")
-    number = F.pmod(F.xxhash64(key), max(1, math.ceil(size["keys"] / PART_ROWS)))
+    number = F.pmod(F.xxhash64(key), max(1, math.ceil(wanted.n_complete / PART_ROWS)))
     new_part = F.format_string(f"r{tables.version // REFRESHES_PER_PART}-%d", number)
-    homes = rows_matching(stored.select(key, "part"), current.select(key))
+    homes = rows_matching(stored.select(key, "part"), wanted)
     placed, touched = materialize_and_measure(
         current.join(homes, key, "left").withColumn("part", F.coalesce("part", new_part)), parts=F.collect_set("part")
     )

@@ -38,18 +38,9 @@ class PositionLog:
         """The rows whose position is not stored. ``like`` spans at least the same positions, more cheaply."""
         if not tables.has(self.table):
             return rows
-        spans = (rows if like is None else like).groupBy(self.source).agg(F.min("seq").alias("from_seq"))
-        overlaps, found = materialize_and_measure(
-            spans.join(tables.read(self.marks), self.source).where(F.col("from_seq") <= F.col("seq")).drop("seq"),
-            sources=F.count("*"),
-            from_seq=F.min("from_seq"),
-        )
-        if not found["sources"]:
-            return rows
-        stored = tables.read(self.table).select(self.source, "seq").where(F.col("seq") >= found["from_seq"])
-        if found["sources"] <= MAX_BROADCAST_SPANS:
-            stored = stored.join(F.broadcast(overlaps), self.source).where(F.col("seq") >= F.col("from_seq"))
-        return rows.join(stored, [self.source, "seq"], "left_anti")
+        spans = self._spans(rows if like is None else like).join(tables.read(self.marks), self.source)
+        overlaps = spans.where(F.col("from_seq") <= F.col("seq")).drop("seq")
+        return self._drop_stored(rows, tables.read(self.table), overlaps)
 
     def not_in(self, stored: DataFrame, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
         """Like ``unseen``, for ``stored`` rows that are kept elsewhere and so have no marks."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plyflow.filesystem import Location, OwnFolder
 from plyflow.operators.rows import conform, empty_table
-from plyflow.operators.skew import rows_matching
+from plyflow.operators.skew import StoredKeys, rows_matching
 
 # This many folders of the same age class are rewritten as one, which keeps their number logarithmic.
 COMPACT_AT = 16
@@ -76,11 +76,12 @@ class TableSet:
         """The table's rows; none if it has never been written."""
         return self._read(table, self.paths(table))
 
-    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
+    def lookup(self, table: Table, keys: DataFrame | StoredKeys) -> DataFrame:
         """The table's rows that match a row of ``keys``, picked out before anything is merged."""
         folders = self._folders.get(table.name, [])
         counts = list({folder["buckets"] for folder in folders if "buckets" in folder})
-        wanted = keys.agg(*[F.collect_set(table.bucket(count)) for count in counts]).first() if counts else ()
+        values = keys.rows if isinstance(keys, StoredKeys) else keys
+        wanted = values.agg(*[F.collect_set(table.bucket(count)) for count in counts]).first() if counts else ()
         paths = self._uris([folder for folder in folders if "buckets" not in folder])
         for count, buckets in zip(counts, wanted):
             names = {f"bucket={bucket}" for bucket in buckets}
@@ -132,7 +133,7 @@ class TableSet:
             return empty_table(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _read(self, table: Table, paths: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+    def _read(self, table: Table, paths: Sequence[str], keys: DataFrame | StoredKeys | None = None) -> DataFrame:
         rows = self._scan(table, paths)
         if keys is not None and paths:
             rows = rows_matching(rows, keys)

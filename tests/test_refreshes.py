@@ -3,14 +3,25 @@
 import pytest
 
 from plyflow import schemas
-from plyflow.jobs.statistics import GAME_STATS, PLAYER_STATS, absorb_rows
+from plyflow.jobs.statistics import GAME_STATS, PLAYER_STATS, absorb_rows, publish_stats_tables
 from plyflow.operators import stats
 from plyflow.sources.log import MOVE_LOG, RAW_DATA
 from plyflow.sources.table_set import TableSet
 from plyflow.sources.tables import read_log, stream_table
 from plyflow.streaming.moves import stream_refresh_stats
 from plyflow.streaming.sink import CATCH_UP
-from tests.support import assert_same_rows, feed, frame, header, move, rows_of, settings, stages_of_group, write_tables
+from tests.support import (
+    assert_same_rows,
+    feed,
+    frame,
+    header,
+    move,
+    rows_of,
+    settings,
+    stages_of_group,
+    stages_run,
+    write_tables,
+)
 
 N_ROWS = 2000
 
@@ -68,3 +79,31 @@ def test_a_batch_without_rows_still_publishes_the_history(spark, tmp_path):
     stream, root = stream_table(spark, data, "feed_messages"), str(tmp_path / "root")
     stream_refresh_stats(stream, root, CATCH_UP, read_log(spark, data)).awaitTermination()
     assert rows_of(TableSet(spark, root).read(GAME_STATS)) == [("g", 1, None, None)]
+
+
+def test_a_dashboard_refresh_neither_shuffles_its_rows_nor_searches_them_for_keys(spark, tmp_path):
+    def refresh(first_seq):
+        rows = [logged("f", first_seq + n) for n in range(N_ROWS)]
+        data = write_tables(tmp_path / f"from-{first_seq}", move_history=rows)
+        publish_stats_tables(read_log(spark, data), str(tmp_path / "root"), str(tmp_path / "plain"))
+
+    refresh(0)
+    stages = stages_run(spark, lambda: refresh(N_ROWS - 5))
+    games = spark.read.parquet(str(tmp_path / "plain" / "game_stats"))
+    assert rows_of(games, "game_id", "total_moves") == [("g", 2 * N_ROWS - 5)]
+    # The stored positions once, and the new rows twice before they are logged and twice after.
+    assert 0 < sum(stage.inputRecords() for stage in stages) < 5.5 * N_ROWS
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < N_ROWS / 10
+
+
+def test_a_dashboard_follows_refreshes_with_null_keys_repeats_or_no_rows(spark, tmp_path):
+    nameless = [logged("f", 0, game_id=None, player=None)]
+    doubled = [logged("f", 2, game_id="", player=""), logged("f", 1), logged("f", 1), logged(None, 0, game_id=None)]
+    for rows in (nameless, [], nameless + doubled, doubled[:3]):
+        rows = frame(spark, schemas.RAW_DATA, rows)
+        tables = publish_stats_tables(rows, str(tmp_path / "root"), str(tmp_path / "plain"))
+    assert tables.version == 2
+    whole = frame(spark, schemas.RAW_DATA, nameless + doubled)
+    expected = {"raw_data": whole, "player_stats": stats.player_stats(whole), "game_stats": stats.game_stats(whole)}
+    for name, table in expected.items():
+        assert rows_of(spark.read.parquet(str(tmp_path / "plain" / name)), *table.columns) == rows_of(table)
